@@ -10,6 +10,9 @@ from rosterflow.schema import ddl, text_columns
 # The member of a decoded record that holds the original text if that was no JSON object.
 UNREADABLE = "_unreadable"
 
+# The JSON type of each kind of variant that is no number.
+_JSON_TYPES = {"STRING": "string", "VOID": "null", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array"}
+
 
 def evaluated_once(value: Column) -> Column:
     """Select ``value`` so that it is computed once per row, whatever later steps do with it.
@@ -41,9 +44,9 @@ def decode_json(text: Column, fields: Sequence[str]) -> Column:
 
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: ``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``."""
-    openers = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
-    by_opener = F.create_map(*(F.lit(text) for entry in openers.items() for text in entry))
-    return F.coalesce(F.try_element_at(by_opener, F.left(F.to_json(value), F.lit(1))), F.lit("number"))
+    sql_type = F.substring_index(F.schema_of_variant(value), "<", 1)
+    names = F.create_map(*(F.lit(text) for entry in _JSON_TYPES.items() for text in entry))
+    return F.coalesce(F.try_element_at(names, sql_type), F.when(value.isNotNull(), "number"))
 
 
 def members(value: Column) -> Column:

@@ -26,6 +26,7 @@ REJECTED_RESPONSE_COLUMNS = {
 # The reasons that lie with the request rather than with the body.
 FETCH_PROBLEMS = ("transport_error", "http_error")
 
+_FIRST_RESULT = "$.results[0]"
 _PROFILE_OF_VARIANTS = nested_type(dict.fromkeys(PROFILE_PATHS, "variant"))
 _PARENT_PATHS = tuple(dict.fromkeys(path.rpartition(".")[0] for path in PROFILE_PATHS if "." in path))
 # The JSON values that count as "no profile here".
@@ -47,7 +48,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
 def first_result(document: Column) -> Column:
     """The first element under ``results``, or null if there is none."""
-    return F.try_variant_get(document, "$.results[0]", "variant")
+    return F.try_variant_get(document, _FIRST_RESULT, "variant")
 
 
 def result_problem(document: Column) -> Column:
@@ -63,7 +64,7 @@ def result_problem(document: Column) -> Column:
 def judge_responses(responses: DataFrame) -> DataFrame:
     """Add each response's first ``profile``, the ``reason`` to drop it (null to keep it) and its ``missing_path``."""
     document = F.col("document")
-    shaped = parse_responses(responses).select("*", _profile_of(first_result(document)))
+    shaped = parse_responses(responses).select("*", _profile_at(document, _FIRST_RESULT))
     missing_path = _first_null(F.col("profile"), PROFILE_PATHS)
     reason = F.coalesce(fetch_problem(), result_problem(document), F.lit("missing_field"))
     return (
@@ -94,7 +95,7 @@ def complete_profiles(responses: DataFrame) -> DataFrame:
     return (
         parse_responses(responses)
         .select("request_id", results)
-        .select("request_id", "result_index", _profile_of(F.col("result")))
+        .select("request_id", "result_index", _profile_at(F.col("result"), "$"))
         .where(_first_null(F.col("profile"), PROFILE_PATHS).isNull())
     )
 
@@ -114,8 +115,8 @@ def flat_fields(profile: Column, keep_type: Collection[str] = ()) -> list[Column
     return fields
 
 
-def _profile_of(result: Column) -> Column:
-    return evaluated_once(F.try_variant_get(result, "$", _PROFILE_OF_VARIANTS)).alias("profile")
+def _profile_at(value: Column, path: str) -> Column:
+    return evaluated_once(F.try_variant_get(value, path, _PROFILE_OF_VARIANTS)).alias("profile")
 
 
 def _at(profile: Column, path: str) -> Column:

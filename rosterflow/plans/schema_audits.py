@@ -1,89 +1,92 @@
 """Audits that discover the shape that the JSON really has, without knowing its keys in advance."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow import crosscheck as sql
-from rosterflow.functions.jsontext import elements, evaluated_once, json_type, members
-from rosterflow.schema import MESSAGE_ORDER, POSITION, USER_FIELDS
+from rosterflow.functions.jsontext import evaluated_once, json_type, members
+from rosterflow.schema import MESSAGE_ORDER, USER_FIELDS
+from rosterflow.session import ship_with_tasks
 from rosterflow.sources.recorded import read_table, user_topic
 
-_NODES = "array<struct<path: string, value: variant>>"
-_SIGHTINGS = "array<struct<json_path: string, json_type: string>>"
+ship_with_tasks(__name__)
+
+_JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
 
 
 def key_drift(messages: DataFrame, schema_fields: tuple[str, ...] = USER_FIELDS) -> DataFrame:
     """How often, and from when to when, each top-level key had each JSON type, or a schema field was ``absent``."""
     fields = F.col("fields")
-
-    def sighting(name: Column, kind: Column) -> Column:
-        return F.struct(name.alias("field_name"), kind.alias("json_type"))
-
-    present = F.transform(F.map_entries(fields), lambda entry: sighting(entry["key"], json_type(entry["value"])))
-    lacking = F.array_except(F.lit(list(schema_fields)), F.map_keys(fields))
-    shape = F.concat(present, F.transform(lacking, lambda name: sighting(name, F.lit("absent"))))
+    parsed = members(F.try_parse_json(F.col("msg_value").cast("string")))
+    shapes = (
+        messages.select(*MESSAGE_ORDER, evaluated_once(parsed).alias("fields"))
+        .select(*MESSAGE_ORDER, F.map_keys(fields).alias("keys"), F.transform(F.map_values(fields), json_type).alias("types"))
+        .distinct()
+        # Most messages share a few shapes, so the shapes are counted before they are taken apart.
+        .groupBy("keys", "types")
+        .agg(F.count("*").alias("messages"), F.min("msg_timestamp").alias("first"), F.max("msg_timestamp").alias("last"))
+    )
+    names = F.concat("keys", F.array_except(F.lit(list(schema_fields)), "keys"))
     return (
-        messages.select(*MESSAGE_ORDER, "msg_value")
-        .dropDuplicates(list(POSITION))
-        .select("*", evaluated_once(members(F.try_parse_json(F.col("msg_value").cast("string")))).alias("fields"))
-        .select("msg_timestamp", F.inline(shape))
-        .groupBy("field_name", "json_type")
+        shapes.select("*", F.inline(F.arrays_zip(names.alias("field_name"), F.col("types").alias("type"))))
+        .groupBy("field_name", F.coalesce("type", F.lit("absent")).alias("json_type"))
         .agg(
             F.col("field_name").isin(*schema_fields).alias("in_schema"),
-            F.count("*").alias("messages"),
-            F.min("msg_timestamp").alias("first_seen"),
-            F.max("msg_timestamp").alias("last_seen"),
+            F.sum("messages").alias("messages"),
+            F.min("first").alias("first_seen"),
+            F.max("last").alias("last_seen"),
         )
     )
 
 
 def path_census(responses: DataFrame) -> DataFrame:
-    """For every path and JSON type at any depth of the bodies, how many values and how many responses have it."""
-    bodies = responses.select("request_id", "body").dropDuplicates(["request_id"])
-    documents = bodies.select("body", evaluated_once(F.try_parse_json("body")).alias("document")).dropna()
-    # A document cannot be nested deeper than it has opening brackets.
-    sightings = _walk(F.col("document"), F.regexp_count("body", F.lit(r"[\[{]")))
-    return (
-        documents.groupBy(sightings.alias("sightings"))
-        .count()
-        .select(F.monotonically_increasing_id().alias("shape"), "count", "sightings")
-        .select("shape", "count", F.inline("sightings"))
-        .groupBy("shape", "count", "json_path", "json_type")
-        .agg(F.sum("count").alias("occurrences"))
-        .groupBy("json_path", "json_type")
-        .agg(F.sum("occurrences").alias("occurrences"), F.sum("count").alias("responses"))
+    """For every path and JSON type at any depth of the bodies, how many values and how many responses have it.
+
+    Spark has no function that recurses, so tasks walk the bodies in Python and pass on only each batch's counts.
+    """
+    bodies = responses.select("request_id", "body").dropna().dropDuplicates(["request_id"]).select("body")
+    counts = bodies.mapInArrow(_count_paths, "json_path string, json_type string, occurrences bigint, responses bigint")
+    return counts.groupBy("json_path", "json_type").agg(
+        F.sum("occurrences").alias("occurrences"), F.sum("responses").alias("responses")
     )
 
 
-def _walk(document: Column, depth_bound: Column) -> Column:
-    """The path and type of every value in a document, found level by level."""
-
-    def node(path: Column, value: Column) -> Column:
-        return F.struct(path.alias("path"), value.alias("value"))
-
-    def children(parent: Column) -> Column:
-        path, value = parent["path"], parent["value"]
-        return F.coalesce(
-            F.transform(
-                F.map_entries(members(value)), lambda entry: node(F.concat_ws(".", path, entry["key"]), entry["value"])
-            ),
-            F.transform(elements(value), lambda element: node(F.concat(path, F.lit("[]")), element)),
-            F.array().cast(_NODES),
-        )
-
-    def sighting(found: Column) -> Column:
-        return F.struct(found["path"].alias("json_path"), json_type(found["value"]).alias("json_type"))
-
-    def state(level: Column, seen: Column) -> Column:
-        return F.struct(level.alias("level"), seen.alias("seen"))
-
-    def descend(walk: Column, _: Column) -> Column:
-        level = walk["level"]
-        deeper = state(F.flatten(F.transform(level, children)), F.concat(walk["seen"], F.transform(level, sighting)))
-        return F.when(F.array_size(level) > 0, deeper).otherwise(walk)
-
-    start = state(F.array(node(F.lit("$"), document)).cast(_NODES), F.array().cast(_SIGHTINGS))
-    return F.aggregate(F.sequence(F.lit(0), depth_bound), start, descend)["seen"]
+def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        occurrences, responses = Counter(), Counter()
+        for body in batch["body"].to_pylist():
+            found = _paths_and_types(body)
+            occurrences.update(found)
+            responses.update(set(found))
+        if occurrences:
+            yield pa.record_batch(
+                {
+                    # A key may hold half a surrogate pair, which UTF-8 cannot express.
+                    "json_path": [path.encode(errors="replace").decode() for path, _ in occurrences],
+                    "json_type": [_JSON_TYPES[kind] for _, kind in occurrences],
+                    "occurrences": list(occurrences.values()),
+                    "responses": [responses[sighting] for sighting in occurrences],
+                }
+            )
+
+
+def _paths_and_types(body: str) -> list[tuple[str, type]]:
+    try:
+        # Reading NaN and Infinity as integers refuses them, as they are no JSON.
+        nodes = [("$", json.loads(body, parse_int=float, parse_constant=int))]
+    except (ValueError, RecursionError):
+        return []
+    for path, value in nodes:
+        if isinstance(value, dict):
+            nodes += [(f"{path}.{key}", member) for key, member in value.items()]
+        elif isinstance(value, list):
+            nodes += [(f"{path}[]", element) for element in value]
+    return [(path, type(value)) for path, value in nodes]
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def parsed_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
         parse_responses(read_table(spark, data_dir, "api_responses").where(fetch_problem().isNull()))
         .select(
             "request_id",
-            F.when(document.isNotNull(), json_type(document)).alias("json_type"),
+            json_type(document).alias("json_type"),
             F.array_size(elements(document, "$.results")).alias("results"),
         )
         .distinct()

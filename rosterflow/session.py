@@ -7,19 +7,30 @@ from contextlib import contextmanager
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-# Without Hadoop's native library, the default checkpoint manager starts a process for every rename on a local disk.
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Every micro-batch builds its plan anew; recording a call site for each column would double that time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams run in cloned sessions, which can reuse each other's generated code only without isolation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 _LOCAL_SETTINGS = {
+    # Without Hadoop's native library, the default manager starts a process for every rename on a local disk.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
+    # Local files are cheap to open, so even small ones are worth splitting over the cores.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.buffer.pageSize": "4m",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. Without ``master``, the cluster and its settings come from ``spark-submit``."""
-    builder = SparkSession.builder.appName("rosterflow").config("spark.sql.session.timeZone", "UTC")
+    """Start a session. Without ``master``, the cluster comes from ``spark-submit``. Jobs accept any other session too."""
+    builder = SparkSession.builder.appName("rosterflow").config(map=_SETTINGS)
     if master:
         builder = builder.master(master)
         if master.startswith("local"):

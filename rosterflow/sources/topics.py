@@ -4,7 +4,7 @@ import json
 import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,9 @@ class Topic(Protocol):
 
     name: str
 
+    def create(self) -> Self:
+        """Make sure that a consumer can subscribe before the first message is sent."""
+
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         """Send each row's ``msg_value`` without a key. Returns once all are written, and raises if any is not.
 
@@ -62,6 +65,10 @@ class KafkaTopic:
     max_block_ms: int = 10_000
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def create(self) -> Self:
+        """Does nothing: topics are created by the broker or by its operators."""
+        return self
+
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         messages.select(F.col("msg_value").alias("value")).write.format("kafka").options(**self.write_options()).save()
 
@@ -111,8 +118,7 @@ class FolderTopic:
     name: str = USER_TOPIC
     files_per_batch: int | None = None
 
-    def create(self) -> "FolderTopic":
-        """Make the folder if it is absent, so that a consumer can start before the first message."""
+    def create(self) -> Self:
         SharedPath(self.spark, self.location).make_folder()
         return self
 
