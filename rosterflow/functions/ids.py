@@ -47,5 +47,8 @@ def random_id(key: Column) -> Column:
 
 
 def _hashed_uuid(scope: str, key: Column, version: int) -> Column:
-    digest = F.sha2(F.concat(F.lit(f"{scope}:"), key.cast("string")), 256)
-    return F.regexp_replace(digest, r"\A(.{8})(.{4}).(.{3}).(.{3})(.{12}).*", f"$1-$2-{version}$3-8$4-$5")
+    text = F.substring(F.sha2(F.concat(F.lit(f"{scope}:"), key.cast("string")), 256), 1, 32)
+    # From the right, so that places stay valid. The 17th digit becomes the UUID's variant and the 13th its version.
+    for place, digit in ((21, ""), (17, "8"), (13, str(version)), (9, "")):
+        text = F.overlay(text, F.lit(f"-{digit}"), place, len(digit))
+    return text

@@ -108,8 +108,10 @@ def flag_hours(scored: DataFrame, alarm_score: float = ALARM_SCORE) -> DataFrame
     )
 
 
-def learn_ingest_anomalies(spark: SparkSession, data_dir: str, alarm_score: float = ALARM_SCORE) -> DataFrame:
+def learn_ingest_anomalies(
+    spark: SparkSession, data_dir: str, alarm_score: float = ALARM_SCORE, work_dir: str | None = None
+) -> DataFrame:
     """Learn and save the topic's usual volume, payload size, reject share and null shares, and flag unusual hours."""
     measured = measurements(hourly_totals(user_topic(spark, data_dir).read()))
-    baseline = Workspace(spark, "learn_ingest_anomalies").save(learn_baseline(measured), "baseline")
+    baseline = Workspace(spark, "learn_ingest_anomalies", work_dir).save(learn_baseline(measured), "baseline")
     return flag_hours(score_measurements(measured, baseline), alarm_score)

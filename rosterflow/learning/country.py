@@ -92,9 +92,9 @@ def _with_features(users: DataFrame) -> DataFrame:
     return hashing.transform(users.withColumn("clues", clues()))
 
 
-def learn_missing_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_missing_country(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Train on three quarters of the stored users, save the model, and predict the country of every one."""
-    workspace = Workspace(spark, "learn_missing_country")
+    workspace = Workspace(spark, "learn_missing_country", work_dir)
     country = country_of(F.col("address"))
     users = read_table(spark, data_dir, "stored_users").withColumns(
         {"known_country": F.when(~country.isin("", NULL_TEXT), country), "held_out": F.col("id").rlike(r"[0-3]\z")}

@@ -81,9 +81,9 @@ def _features() -> Column:
     return array_to_vector(F.col("agreement")).alias("features")
 
 
-def learn_same_person(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_same_person(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Train on the labelled pairs that are not held out, save the model, and score all pairs, unlabelled ones too."""
-    workspace = Workspace(spark, "learn_same_person")
+    workspace = Workspace(spark, "learn_same_person", work_dir)
     compared = compare_pairs(read_table(spark, data_dir, "pair_reviews"), read_table(spark, data_dir, "stored_users"))
     compared = workspace.save(compared.drop("id_a", "id_b"), "compared_pairs")
     model = SamePersonModel.fit(compared.where(~F.col("held_out")))

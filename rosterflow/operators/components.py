@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterflow.operators.groups import salt
+from rosterflow.operators.groups import SALT, salt
 from rosterflow.session import ship_with_tasks
 from rosterflow.storage import materialize
 
@@ -26,8 +26,8 @@ def star_edges(holdings: DataFrame) -> DataFrame:
 
     A node is tied to the least node in its salted part of the token, and those are tied to the least of all parts.
     """
-    parts = holdings.distinct().withColumn("_salt", salt(holdings, "node"))
-    led = parts.withColumn("leader", F.min("node").over(Window.partitionBy("token", "_salt")))
+    parts = holdings.distinct().withColumn(SALT, salt(holdings, "node"))
+    led = parts.withColumn("leader", F.min("node").over(Window.partitionBy("token", SALT)))
     leaders = led.where(F.col("node") == F.col("leader"))
     heads = leaders.withColumn("leader", F.min("node").over(Window.partitionBy("token")))
     edges = led.unionByName(heads).where(F.col("node") != F.col("leader"))

@@ -10,6 +10,8 @@ from rosterflow.session import shuffle_width
 # An aggregate that can be applied to its own partial results, such as sum, min or max, and the value to apply it to.
 Total = tuple[Callable[[Column], Column], Column]
 
+SALT = "_salt"
+
 
 def row_count() -> Total:
     """The total that counts a group's rows."""
@@ -18,7 +20,7 @@ def row_count() -> Total:
 
 def salt(rows: DataFrame, spread_by: str) -> Column:
     """Cuts any group into as many parts as there are tasks, provided that ``spread_by`` varies within it."""
-    return F.pmod(F.xxhash64(spread_by), F.lit(shuffle_width(rows.sparkSession)))
+    return F.pmod(F.xxhash64(spread_by), F.lit(shuffle_width(rows.sparkSession))).cast("int")
 
 
 def with_group_totals(rows: DataFrame, group: Sequence[str], spread_by: str, **totals: Total) -> DataFrame:
@@ -27,8 +29,8 @@ def with_group_totals(rows: DataFrame, group: Sequence[str], spread_by: str, **t
     A window, or a join on the group alone, would send a huge group to one task. Here totals are combined over one row
     per salted part, and joined back part by part.
     """
-    part = ["_group", "_salt"]
-    salted = rows.withColumns({"_group": F.struct(*group), "_salt": salt(rows, spread_by)})
+    part = ["_group", SALT]
+    salted = rows.withColumns({"_group": F.struct(*group), SALT: salt(rows, spread_by)})
     whole_group = Window.partitionBy("_group")
     per_part = (
         salted.groupBy(*part)

@@ -1,10 +1,11 @@
 """Audits of a consumer's recorded progress: how far behind it was, and how long messages waited for it."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow import crosscheck as sql
 from rosterflow.functions.dates import MICROS_PER_SECOND, utc_day
+from rosterflow.operators.joins import lookup_join
 from rosterflow.operators.messages import payload_bytes
 from rosterflow.operators.ranges import block_totals, covering_blocks
 from rosterflow.schema import MESSAGE_ORDER, POSITION
@@ -27,11 +28,11 @@ def daily_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
         "daily-commits",
     )
     passing = F.filter("commits", lambda commit: commit["end_offset"] > F.col("msg_offset"))
+    sent, read = utc_day(F.col("msg_timestamp")).alias("sent"), F.array_min(passing["day"]).alias("read")
+    distinct = messages.select(*MESSAGE_ORDER).distinct()
     waits = materialize(
-        messages.select(*MESSAGE_ORDER)
-        .distinct()
-        .join(daily_commits, "msg_partition", "left")
-        .groupBy("msg_partition", utc_day(F.col("msg_timestamp")).alias("sent"), F.array_min(passing["day"]).alias("read"))
+        lookup_join(distinct, daily_commits, ["msg_partition"], "left", spread_by="msg_offset")
+        .groupBy("msg_partition", sent, read)
         .agg(F.count("*").alias("messages"), F.min("msg_timestamp").alias("oldest")),
         "waits",
     )

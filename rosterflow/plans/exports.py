@@ -43,9 +43,9 @@ def masked_users(users: DataFrame, salt: str, least_group_size: int) -> DataFram
     )
 
 
-def export_and_restore_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_and_restore_users(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Dump the stored users as JSON lines and as CSV, prove that both restore without loss, and return both copies."""
-    workspace = Workspace(spark, "export_and_restore_users")
+    workspace = Workspace(spark, "export_and_restore_users", work_dir)
     users = read_table(spark, data_dir, "stored_users")
     copies = []
     for file_format in DUMP_FORMATS:
@@ -56,16 +56,18 @@ def export_and_restore_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(lambda first, second: first.union(second), copies)
 
 
-def typed_user_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_user_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write an analysis copy of the all-text user table, split by year of registration."""
     typed = typed_users(read_table(spark, data_dir, "stored_users"))
-    return Workspace(spark, "typed_user_table").save(typed, "typed_users", partition_by=["registered_year"])
+    return Workspace(spark, "typed_user_table", work_dir).save(typed, "typed_users", partition_by=["registered_year"])
 
 
-def masked_user_export(spark: SparkSession, data_dir: str, salt: str = "export:", least_group_size: int = 5) -> DataFrame:
+def masked_user_export(
+    spark: SparkSession, data_dir: str, salt: str = "export:", least_group_size: int = 5, work_dir: str | None = None
+) -> DataFrame:
     """Write the stored users for analysts, without names, contact details or rare combinations of attributes."""
     masked = masked_users(read_table(spark, data_dir, "stored_users"), salt, least_group_size)
-    return Workspace(spark, "masked_user_export").save(masked, "masked_users")
+    return Workspace(spark, "masked_user_export", work_dir).save(masked, "masked_users")
 
 
 RESTORED_DUMPS_SQL = f"SELECT unnest(['json', 'csv']) AS file_format, {sql.USER}, written_at FROM stored_users"

@@ -74,15 +74,17 @@ def change_feed(messages: DataFrame) -> DataFrame:
     )
 
 
-def restore_table_as_of(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def restore_table_as_of(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, work_dir: str | None = None
+) -> DataFrame:
     """Write a separate user table as the topic defined it at ``as_of``, for example before a bad release."""
     restored = users_as_of(user_topic(spark, data_dir).read(), as_of)
-    return Workspace(spark, "restore_table_as_of").save(restored, "restored_users")
+    return Workspace(spark, "restore_table_as_of", work_dir).save(restored, "restored_users")
 
 
-def user_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_version_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the history table: every state of every user, with validity intervals."""
-    return Workspace(spark, "user_version_history").save(version_history(user_topic(spark, data_dir).read()), "history")
+    return Workspace(spark, "user_version_history", work_dir).save(version_history(user_topic(spark, data_dir).read()), "history")
 
 
 def user_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from rosterflow.functions.contacts import email_key, is_blank, phone_key
 from rosterflow.functions.ids import is_uuid
 from rosterflow.operators.components import connected_components, star_edges
 from rosterflow.operators.groups import row_count, with_group_totals
+from rosterflow.operators.joins import lookup_join
 from rosterflow.schema import DATA_FIELDS, text_columns
 from rosterflow.sources.files import read_parquet
 from rosterflow.sources.recorded import read_table
@@ -94,10 +95,10 @@ class SavedClusters:
             old_clusters=(F.sum, F.isnull("id").cast("int")),
         )
         merges = materialize(merges.select("node", "cluster_id", "old_clusters"), "merges")
-        members = old.unionByName(newcomers).join(merges, node == F.col("node"), "left")
-        members = members.select(
+        everyone = old.unionByName(newcomers).withColumn("node", node)
+        members = lookup_join(everyone, merges, ["node"], "left", spread_by="id").select(
             "id",
-            F.coalesce("cluster_id", node).alias("cluster_id"),
+            F.coalesce("cluster_id", "node").alias("cluster_id"),
             "old_cluster_id",
             F.coalesce("old_clusters", is_old.cast("bigint")).alias("old_clusters"),
         )
@@ -114,17 +115,17 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_users(read_table(spark, data_dir, "stored_users"), contact_tokens())
 
 
-def golden_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def golden_profiles(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge each person's accounts into one profile, and write both the profiles and the person of every id."""
-    workspace = Workspace(spark, "golden_profiles")
+    workspace = Workspace(spark, "golden_profiles", work_dir)
     users = read_table(spark, data_dir, "stored_users")
     persons = cluster_users(users, personal_tokens()).select("id", F.col("cluster_id").alias("person_id"))
     return workspace.save(merge_accounts(users.join(workspace.save(persons, "person_of_id"), "id")), "profiles")
 
 
-def identity_clusters_after_import(spark: SparkSession, data_dir: str) -> DataFrame:
+def identity_clusters_after_import(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Save the stored users' clusters, apply the imported users to them, and show which clusters that joins."""
-    workspace = Workspace(spark, "identity_clusters_after_import")
+    workspace = Workspace(spark, "identity_clusters_after_import", work_dir)
     clusters = SavedClusters.build(read_table(spark, data_dir, "stored_users"), workspace.path("before"))
     imports = read_table(spark, data_dir, "user_imports").where(is_uuid(F.col("id"))).withColumn("id", F.lower("id"))
     return clusters.extend(imports, workspace.path("after")).members

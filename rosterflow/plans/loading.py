@@ -37,39 +37,39 @@ def backfill_column(table: KeyedTable, messages: DataFrame, field: str) -> None:
     values = sent.select("id", F.col(field).alias("_value"), message_version().alias("_sent"))
     latest = latest_per_key(values, ["id"], F.col("_sent"))
     stale = table.current().join(latest, "id").where(~F.col(field).eqNullSafe(F.col("_value")))
-    table.upsert(stale.withColumn(field, F.col("_value")), version_after(F.col(VERSION)))
+    table.upsert(stale.withColumn(field, F.col("_value")), version_after(F.col(VERSION)), unique=True)
 
 
-def prepare_and_scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_and_scan_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Create and fill the user table, repeat the set-up as later starts would, and list all users.
 
     One of the later starts asks for a wider table. Set-up only ever creates, so that changes nothing either.
     """
-    table = Workspace(spark, "prepare_and_scan_table").restored_table(read_table(spark, data_dir, "stored_users"))
+    table = Workspace(spark, "prepare_and_scan_table", work_dir).restored_table(read_table(spark, data_dir, "stored_users"))
     table.ensure()
     return KeyedTable(spark, table.name, table.location, USER_COLUMNS | {"dob": "string"}).ensure().read()
 
 
-def batch_insert_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_insert_users(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Upsert the imported rows into the stored users, matching columns by name, and list the table."""
-    workspace = Workspace(spark, "batch_insert_users")
+    workspace = Workspace(spark, "batch_insert_users", work_dir)
     table = workspace.restored_table(read_table(spark, data_dir, "stored_users"))
     refused = refused_import_journal(spark, workspace.path("refused"))
     load_imports(read_table(spark, data_dir, "user_imports"), table, refused)
     return table.read()
 
 
-def add_dob_and_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def add_dob_and_backfill(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Widen the stored users by the birth date that the consumer drops, and fill it by replaying the topic."""
-    table = Workspace(spark, "add_dob_and_backfill").restored_table(read_table(spark, data_dir, "stored_users"))
+    table = Workspace(spark, "add_dob_and_backfill", work_dir).restored_table(read_table(spark, data_dir, "stored_users"))
     backfill_column(table, user_topic(spark, data_dir).read(), "dob")
     return table.read()
 
 
-def compact_user_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_user_versions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store every valid message as a version, compact the table, and return the rows that are physically left."""
     columns = USER_COLUMNS | {"msg_timestamp": "timestamp"} | POSITION_COLUMNS
-    table = Workspace(spark, "compact_user_versions").table("user_history", columns, keep_history=True)
+    table = Workspace(spark, "compact_user_versions", work_dir).table("user_history", columns, keep_history=True)
     versions = valid_messages(user_topic(spark, data_dir).read()).select(*columns).dropDuplicates(list(POSITION))
     table.upsert(versions, message_version())
     table.compact()

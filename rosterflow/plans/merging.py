@@ -28,7 +28,7 @@ def apply_patches(table: KeyedTable, messages: DataFrame) -> None:
     merged = patches.join(table.current(), "id", "left").withColumns(
         {field: F.when(patch[field].isNull(), F.col(field)).otherwise(patch[field]["value"]) for field in DATA_FIELDS}
     )
-    table.upsert(merged, version_after(F.greatest("sent", VERSION)))
+    table.upsert(merged, version_after(F.greatest("sent", VERSION)), unique=True)
 
 
 def merge_if_newer(stored: DataFrame, messages: DataFrame) -> DataFrame:
@@ -65,17 +65,17 @@ def _side_by_side(stored: DataFrame, messages: DataFrame) -> DataFrame:
     return rows.join(latest_messages(messages).select("id", sent), "id", "full")
 
 
-def merge_partial_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_partial_updates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply the topic to the stored users as patches, so that an edit with few keys blanks no other field."""
-    table = Workspace(spark, "merge_partial_updates").restored_table(read_table(spark, data_dir, "stored_users"))
+    table = Workspace(spark, "merge_partial_updates", work_dir).restored_table(read_table(spark, data_dir, "stored_users"))
     apply_patches(table, user_topic(spark, data_dir).read())
     return table.read()
 
 
-def merge_newer_only(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_newer_only(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replay the topic onto the backup without letting old messages overwrite newer rows, and write the result."""
     merged = merge_if_newer(read_table(spark, data_dir, "stored_users"), user_topic(spark, data_dir).read())
-    return Workspace(spark, "merge_newer_only").save(merged, "merged_users")
+    return Workspace(spark, "merge_newer_only", work_dir).save(merged, "merged_users")
 
 
 def reconcile_topic_and_table(spark: SparkSession, data_dir: str) -> DataFrame:

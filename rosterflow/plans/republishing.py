@@ -9,7 +9,6 @@ from rosterflow.functions.jsontext import encode_json, evaluated_once, payload_t
 from rosterflow.operators.messages import DEAD_LETTER_COLUMNS, decode_payloads, judge_messages
 from rosterflow.operators.routing import rejected
 from rosterflow.schema import MESSAGE_FIELDS, POSITION, USER_FIELDS, text_columns
-from rosterflow.sinks.journal import dead_letter_journal
 from rosterflow.sinks.keyed import align
 from rosterflow.sources.recorded import read_table, user_topic
 from rosterflow.sources.topics import Topic
@@ -52,9 +51,11 @@ def _if_object(text, value):
     return F.when(F.try_variant_get(value, "$", "struct<>").isNotNull(), text)
 
 
-def republish_stored_users(spark: SparkSession, data_dir: str, topic: Topic | None = None) -> DataFrame:
+def republish_stored_users(
+    spark: SparkSession, data_dir: str, topic: Topic | None = None, work_dir: str | None = None
+) -> DataFrame:
     """Refill an empty topic from the stored users, so that a new consumer can start from them; describe each message."""
-    topic = topic or Workspace(spark, "republish_stored_users").topic()
+    topic = topic or Workspace(spark, "republish_stored_users", work_dir).topic()
     publish_users(read_table(spark, data_dir, "stored_users"), topic)
     messages = topic.read().withColumn("payload", payload_text(F.col("msg_value")))
     fields = F.col("fields")
@@ -68,15 +69,17 @@ def republish_stored_users(spark: SparkSession, data_dir: str, topic: Topic | No
     )
 
 
-def redrive_dead_letters(spark: SparkSession, data_dir: str, retry_topic: Topic | None = None) -> DataFrame:
+def redrive_dead_letters(
+    spark: SparkSession, data_dir: str, retry_topic: Topic | None = None, work_dir: str | None = None
+) -> DataFrame:
     """Publish what can be recovered from rejected messages to a retry topic, and keep the rest as dead letters."""
-    workspace = Workspace(spark, "redrive_dead_letters")
+    workspace = Workspace(spark, "redrive_dead_letters", work_dir)
     source = user_topic(spark, data_dir)
     rejects = rejected(judge_messages(source.read(), fields=())).select(*DEAD_LETTER_COLUMNS)
     rejects = workspace.save(rejects.dropDuplicates(list(POSITION)), "rejects")
     recovered = workspace.save(recover_records(rejects), "recovered")
     publish_users(recovered, retry_topic or workspace.topic(f"{source.name}_retry"))
-    dead_letter_journal(spark, workspace.path("dead_letters")).append(rejects.join(recovered, list(POSITION), "left_anti"))
+    workspace.dead_letters().append(rejects.join(recovered, list(POSITION), "left_anti"))
     return recovered.select(*POSITION, "element_index", "wrapping", *USER_FIELDS)
 
 

@@ -16,7 +16,6 @@ from rosterflow.operators.profiles import (
 )
 from rosterflow.operators.routing import accepted, rejected
 from rosterflow.schema import MESSAGE_FIELDS
-from rosterflow.sinks.journal import response_reject_journal
 from rosterflow.sources.http import Fetcher, replay, with_recordings
 from rosterflow.sources.recorded import read_table
 from rosterflow.sources.topics import Topic
@@ -30,19 +29,21 @@ def flat_records(responses: DataFrame) -> DataFrame:
     return accepted(judge_responses(responses)).select("request_id", user_id, *flat_fields(F.col("profile")))
 
 
-def fetch_profiles(spark: SparkSession, data_dir: str, fetcher: Fetcher | None = None) -> DataFrame:
+def fetch_profiles(
+    spark: SparkSession, data_dir: str, fetcher: Fetcher | None = None, work_dir: str | None = None
+) -> DataFrame:
     """Make every request once, in parallel, and keep each outcome. By default the recorded outcomes are replayed."""
     fetcher = fetcher or Fetcher(replay)
     requests = read_table(spark, data_dir, "api_requests").select("request_id", "url")
     if fetcher.transport is replay:
         requests = with_recordings(requests, read_table(spark, data_dir, "api_responses"))
-    responses = Workspace(spark, "fetch_profiles").save(fetcher.fetch(requests), "responses")
+    responses = Workspace(spark, "fetch_profiles", work_dir).save(fetcher.fetch(requests), "responses")
     return responses.select("request_id", "status", "body", "error", fetch_problem().isNull().alias("fetched"))
 
 
-def response_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def response_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """File every response that the producer drops, and list them with the reason and the first missing path."""
-    rejects = response_reject_journal(spark, Workspace(spark, "response_rejects").path("rejects"))
+    rejects = Workspace(spark, "response_rejects", work_dir).rejected_responses()
     rejects.append(rejected(judge_responses(read_table(spark, data_dir, "api_responses"))))
     return rejects.read().select("request_id", "status", "reason", "missing_path")
 
@@ -59,19 +60,21 @@ def explode_all_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_profiles(responses).select(*key, *flat_fields(F.col("profile"))).dropDuplicates(key)
 
 
-def flatten_typed_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_typed_profiles(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Flatten archived responses that are already typed records under fresh ids, and set unusable ones aside."""
     judged = judge_typed_responses(read_table(spark, data_dir, "typed_responses"))
-    Workspace(spark, "flatten_typed_profiles").save(rejected(judged).drop("profile"), "rejects")
+    Workspace(spark, "flatten_typed_profiles", work_dir).save(rejected(judged).drop("profile"), "rejects")
     user_id = random_id(F.col("archive_id")).alias("id")
     return accepted(judged).select("archive_id", user_id, *flat_fields(F.col("profile")))
 
 
-def produce_user_messages(spark: SparkSession, data_dir: str, topic: Topic | None = None) -> DataFrame:
+def produce_user_messages(
+    spark: SparkSession, data_dir: str, topic: Topic | None = None, work_dir: str | None = None
+) -> DataFrame:
     """Publish each usable response as a JSON message under a fresh random id, and return the topic as read back."""
-    workspace = Workspace(spark, "produce_user_messages")
+    workspace = Workspace(spark, "produce_user_messages", work_dir)
     topic = topic or workspace.topic()
-    producer = Producer(topic, response_reject_journal(spark, workspace.path("rejects")), make_id=random_id)
+    producer = Producer(topic, workspace.rejected_responses(), make_id=random_id)
     producer.publish(read_table(spark, data_dir, "api_responses"))
     post_code = F.from_json(F.col("msg_value").cast("string"), "post_code variant")["post_code"]
     post_code_type = json_type(post_code).alias("post_code_type")

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from rosterflow import crosscheck as sql
 from rosterflow.functions.dates import micros_between, utc_day
+from rosterflow.operators.joins import salted_join
 from rosterflow.operators.messages import valid_messages
 from rosterflow.operators.ordered import running_count, scan_slices, slice_by_sample
 from rosterflow.operators.profiles import FETCH_PROBLEMS, fetch_problem, judge_responses
 from rosterflow.plans.responses import flat_records
 from rosterflow.sources.recorded import read_table, user_topic
-from rosterflow.storage import materialize
 
 # Ids on the topic are random, so a record is recognised by these fields.
 _FINGERPRINT = ("username", "email", "registered_date")
@@ -88,10 +88,9 @@ def latency_quantiles(requests: DataFrame, responses: DataFrame, accuracy: int =
 def lost_sends(requests: DataFrame, responses: DataFrame, messages: DataFrame) -> DataFrame:
     """The usable responses for which no valid message has the same username, email and registration date."""
     fingerprint = F.struct(*_FINGERPRINT).alias("fingerprint")
-    fetched = flat_records(responses).select("request_id", fingerprint)
-    # Adaptive execution can split the join of an often fetched profile only if neither side ends in an aggregate.
-    arrived = materialize(valid_messages(messages, _FINGERPRINT).select(fingerprint).distinct(), "arrived")
-    lost = fetched.join(arrived, "fingerprint", "left_anti").dropDuplicates(["request_id"])
+    fetched = flat_records(responses).select("request_id", fingerprint).distinct()
+    arrived = valid_messages(messages, _FINGERPRINT).select(fingerprint).distinct()
+    lost = salted_join(fetched, arrived, ["fingerprint"], "left_anti", spread_by="request_id")
     return lost.join(requests, "request_id", "left").select("request_id", "run_id", "fingerprint.*")
 
 

@@ -67,10 +67,10 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.00
     )
 
 
-def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_users(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Save a small summary of each day's active ids, and estimate distinct users per day, week and to date."""
     sketches = daily_id_sketches(user_topic(spark, data_dir).read())
-    return active_users(Workspace(spark, "approx_distinct_users").save(sketches, "daily_sketches"))
+    return active_users(Workspace(spark, "approx_distinct_users", work_dir).save(sketches, "daily_sketches"))
 
 
 def approx_hot_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +80,9 @@ def approx_hot_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return hot.withColumnRenamed("total_rows", "total_messages")
 
 
-def approx_known_id_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_known_id_filter(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Save a Bloom filter of the stored ids, and use it to tell certainly new ids on the topic from possibly stored."""
-    location = Workspace(spark, "approx_known_id_filter").path("stored_ids")
+    location = Workspace(spark, "approx_known_id_filter", work_dir).path("stored_ids")
     stored = BloomTable.build(read_table(spark, data_dir, "stored_users"), "id", location)
     sent = valid_messages(user_topic(spark, data_dir).read(), fields=()).select(*POSITION, "id").distinct()
     return stored.probe(sent.groupBy("id").agg(F.count("*").alias("messages")), "id", "maybe_stored")

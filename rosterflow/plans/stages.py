@@ -22,7 +22,6 @@ from rosterflow.schema import DATA_FIELDS, MESSAGE_COLUMNS, POSITION, PROFILE_PA
 from rosterflow.sources.files import read_parquet
 from rosterflow.sources.recorded import read_table, user_topic
 from rosterflow.streaming.producer import user_payload
-from rosterflow.streaming.runtime import StreamRunner
 from rosterflow.workspace import Workspace
 
 
@@ -63,10 +62,10 @@ def encoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _messages(spark, data_dir).select("request_id", payload_text(F.col("msg_value")).alias("payload"))
 
 
-def replayed_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def replayed_topic(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Subscribe to the user topic from its oldest message, and show every record with its key and payload as text."""
-    workspace = Workspace(spark, "replayed_topic")
-    StreamRunner(workspace.path("checkpoint")).append_to(user_topic(spark, data_dir).stream(), workspace.path("records"))
+    workspace = Workspace(spark, "replayed_topic", work_dir)
+    workspace.runner().append_to(user_topic(spark, data_dir).stream(), workspace.path("records"))
     records = read_parquet(spark, workspace.path("records"), MESSAGE_COLUMNS)
     texts = (payload_text(F.col(raw)).alias(name) for raw, name in (("msg_key", "key_text"), ("msg_value", "payload")))
     return records.select(*POSITION, "msg_timestamp", *texts)

@@ -59,11 +59,13 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the several actions of a block. Lineage stays, so a lost executor only costs time."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    # Looking for a dictionary in mostly distinct text takes as long as parsing that text did.
+    with default_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        rows.persist()
+        try:
+            yield rows
+        finally:
+            rows.unpersist()
 
 
 def ship_with_tasks(module_name: str) -> None:

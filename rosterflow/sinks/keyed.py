@@ -25,6 +25,9 @@ DELETED = "_deleted"
 # How many older rows compaction has removed in favour of this one.
 DROPPED = "_dropped"
 _BOOKKEEPING = {VERSION: "array<bigint>", DELETED: "boolean", DROPPED: "bigint"}
+_LEAST_BIGINT = -(2**63)
+# The property of the view that says where the table is stored.
+_HOME = "stored_under"
 
 
 class UpsertTable(Protocol):
@@ -60,7 +63,7 @@ def batch_version(batch_id: int) -> Column:
 
 def version_after(version: Column) -> Column:
     """A version for a correction: it replaces ``version`` but loses to every write that would have replaced that."""
-    return F.array_append(version, F.lit(0).cast("bigint"))
+    return F.array_append(version, F.lit(_LEAST_BIGINT))
 
 
 def sql_name(dotted: str) -> str:
@@ -121,10 +124,10 @@ class KeyedTable:
 
     def ensure(self) -> Self:
         """Create the namespace and the table if they are absent. Never changes a table that exists."""
+        if self.name_is_taken():
+            raise ValueError(f"{self.name} exists, but is not stored under {self.location}.")
         if saved := self._saved_definitions():
             self._definition = _Definition(**json.loads(self._path(saved[-1]).read_text()))
-        elif self.spark.catalog.tableExists(sql_name(self.name)):
-            raise ValueError(f"{self.name} exists, but is not stored under {self.location}.")
         else:
             self._save_definition(self._definition)
         self.spark.sql(
@@ -133,20 +136,35 @@ class KeyedTable:
             f"WITH PROPERTIES (replication_factor = '{self.replication_factor:d}')"
         )
         self._create_parquet_table(self._versions, self._definition)
-        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {sql_name(self.name)} AS {self._view_query()}")
+        self.spark.sql(
+            f"CREATE VIEW IF NOT EXISTS {sql_name(self.name)} "
+            f"TBLPROPERTIES ({_HOME} = {_sql_text(self._path('.').uri())}) AS {self._view_query()}"
+        )
+        if len(saved) > 1:
+            self._update_catalog()
         return self
 
-    def upsert(self, rows: DataFrame, version: Column | None = None, deleted: Column | None = None) -> None:
+    def name_is_taken(self) -> bool:
+        """Whether the catalog uses this table's name for something that is stored elsewhere."""
+        if not self.spark.catalog.tableExists(sql_name(self.name)):
+            return False
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {sql_name(self.name)}").collect())
+        return properties.get(_HOME) != self._path(".").uri()
+
+    def upsert(
+        self, rows: DataFrame, version: Column | None = None, deleted: Column | None = None, *, unique: bool = False
+    ) -> None:
         """Replace or add whole rows, matching columns by name; where ``deleted`` holds, remove the key instead.
 
-        Without ``version`` the rows are a starting state, which every versioned write replaces.
+        Without ``version`` the rows are a starting state, which every versioned write replaces. Each key's rows are
+        reduced to the latest before they are shuffled; ``unique`` spares that step where no key occurs twice.
         """
         versions = rows.select(
             *align(rows, self.columns),
             (F.array() if version is None else version).cast(_BOOKKEEPING[VERSION]).alias(VERSION),
             (F.lit(False) if deleted is None else deleted.eqNullSafe(True)).alias(DELETED),
         )
-        if self._definition.buckets:
+        if self._definition.buckets and not unique:
             versions = latest_per_key(versions, self.key, F.col(VERSION))
         self._insert(versions.withColumn(DROPPED, F.lit(0)), self._versions)
 
@@ -174,10 +192,7 @@ class KeyedTable:
         added = {name: sql_type for name, sql_type in columns.items() if name not in self.columns}
         if added:
             self._save_definition(replace(self._definition, columns={**self.columns, **added}))
-        registered = self.versions().columns
-        if unregistered := {name: sql_type for name, sql_type in self.columns.items() if name not in registered}:
-            self.spark.sql(f"ALTER TABLE {self._versions} ADD COLUMNS ({ddl(unregistered)})")
-        self.spark.sql(f"ALTER VIEW {sql_name(self.name)} AS {self._view_query()}")
+        self._update_catalog()
 
     def compact(self) -> None:
         """Rewrite the table with only the latest version of each key. Stop its writers first.
@@ -197,13 +212,25 @@ class KeyedTable:
             # The table is external: this forgets the name and keeps the files.
             self.spark.sql(f"DROP TABLE {staging}")
         self._save_definition(compacted)
-        self.spark.sql(f"ALTER TABLE {self._versions} SET LOCATION {_sql_text(self._path(compacted.folder).uri())}")
+        self._update_catalog()
+
+    def _update_catalog(self) -> None:
+        """Make the catalog follow the saved definition, which also completes a change that was interrupted."""
+        folder = self._path(self._definition.folder).uri()
+        self.spark.sql(f"ALTER TABLE {self._versions} SET LOCATION {_sql_text(folder)}")
+        registered = self.versions().columns
+        if unregistered := {name: sql_type for name, sql_type in self.columns.items() if name not in registered}:
+            self.spark.sql(f"ALTER TABLE {self._versions} ADD COLUMNS ({ddl(unregistered)})")
+        self.spark.sql(f"ALTER VIEW {sql_name(self.name)} AS {self._view_query()}")
 
     def _insert(self, versions: DataFrame, table: str) -> None:
         if self._definition.buckets:
             # One file per bucket. Spark drops this shuffle if the rows were just grouped into as many partitions.
             versions = versions.repartition(self._definition.buckets, *self.key)
-        versions.select(self.spark.table(table).columns).write.insertInto(table)
+        # A stream's batches have a session of their own, which may remember the folder from before a compaction.
+        session = versions.sparkSession
+        session.catalog.refreshTable(table)
+        versions.select(session.table(table).columns).write.insertInto(table)
 
     def _create_parquet_table(self, table: str, definition: _Definition) -> None:
         folder = self._path(definition.folder)

@@ -74,27 +74,27 @@ def track_new_users(seen: DataFrame, known: DataFrame, table: KeyedTable, runner
     """Keep in ``table`` the ``sightings`` of ids that are not ``known``. The join sees each id once per batch."""
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(changed.join(known.select("id"), "id", "left_anti"), batch_version(batch_id))
+        table.upsert(changed.join(known.select("id"), "id", "left_anti"), batch_version(batch_id), unique=True)
 
     return runner.run(seen, write, "update")
 
 
-def stream_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_edit_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Group each user's messages into sessions that more than 30 quiet minutes separate."""
-    workspace = Workspace(spark, "stream_edit_sessions")
+    workspace = Workspace(spark, "stream_edit_sessions", work_dir)
     slots = activity_slots(user_topic(spark, data_dir).stream())
     table = workspace.table("activity_slots", dict(slots.dtypes), ["id", "slot"])
-    StreamRunner(workspace.path("checkpoint")).maintain(slots, table)
+    workspace.runner().maintain(slots, table)
     return sessions(table.read())
 
 
-def stream_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_users(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep a table of the ids on the topic that the stored table lacks, with when and how each first appeared."""
-    workspace = Workspace(spark, "stream_new_users")
+    workspace = Workspace(spark, "stream_new_users", work_dir)
     seen = sightings(user_topic(spark, data_dir).stream())
     table = workspace.table("new_users", dict(seen.dtypes))
     stored = read_table(spark, data_dir, "stored_users")
-    track_new_users(seen, stored, table, StreamRunner(workspace.path("checkpoint")))
+    track_new_users(seen, stored, table, workspace.runner())
     return table.read()
 
 

@@ -12,7 +12,6 @@ from rosterflow.schema import MESSAGE_COLUMNS, POSITION
 from rosterflow.sources.files import read_parquet
 from rosterflow.sources.recorded import stream_table
 from rosterflow.storage import SharedPath
-from rosterflow.streaming.runtime import StreamRunner
 from rosterflow.workspace import Workspace
 
 _FOLDERS = ("topic", "msg_date")
@@ -55,11 +54,11 @@ class MessageArchive:
         )
 
 
-def archive_topics_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_topics_by_day(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the messages of all topics into an archive, and sum up what it holds for each topic and day."""
-    workspace = Workspace(spark, "archive_topics_by_day")
+    workspace = Workspace(spark, "archive_topics_by_day", work_dir)
     archive = MessageArchive(spark, workspace.path("archive"))
-    StreamRunner(workspace.path("checkpoint")).run(stream_table(spark, data_dir, "topic_messages"), archive.append)
+    workspace.runner().run(stream_table(spark, data_dir, "topic_messages"), archive.append)
     return archive.summary()
 
 

@@ -17,7 +17,7 @@ from rosterflow.operators.messages import (
 from rosterflow.operators.routing import accepted, rejected
 from rosterflow.schema import MESSAGE_COLUMNS, POSITION, POSITION_COLUMNS, USER_FIELDS, text_columns
 from rosterflow.session import cached
-from rosterflow.sinks.journal import Journal, dead_letter_journal
+from rosterflow.sinks.journal import Journal
 from rosterflow.sinks.keyed import KeyedTable, UpsertTable
 from rosterflow.sources.files import read_parquet
 from rosterflow.sources.recorded import read_table, user_topic
@@ -75,37 +75,39 @@ class DeletingConsumer(Consumer):
         self.table.upsert(valid, message_version(), deleted=F.col("deleted_id").isNotNull())
 
 
-def consume_users_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def consume_users_to_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Consume the user topic from its oldest message into an empty user table, and list the users."""
-    workspace = Workspace(spark, "consume_users_to_table")
-    consumer = Consumer(workspace.table(), dead_letter_journal(spark, workspace.path("quarantine")))
-    consumer.run(user_topic(spark, data_dir).stream(), StreamRunner(workspace.path("checkpoint")))
+    workspace = Workspace(spark, "consume_users_to_table", work_dir)
+    consumer = Consumer(workspace.table(), workspace.dead_letters())
+    consumer.run(user_topic(spark, data_dir).stream(), workspace.runner())
     return consumer.table.read()
 
 
-def apply_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_tombstones(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply the topic's upserts and deletions to the stored users, and list those who remain."""
-    workspace = Workspace(spark, "apply_tombstones")
+    workspace = Workspace(spark, "apply_tombstones", work_dir)
     table = workspace.restored_table(read_table(spark, data_dir, "stored_users"))
-    consumer = DeletingConsumer(table, dead_letter_journal(spark, workspace.path("quarantine")))
-    consumer.run(user_topic(spark, data_dir).stream(), StreamRunner(workspace.path("checkpoint")))
+    consumer = DeletingConsumer(table, workspace.dead_letters())
+    consumer.run(user_topic(spark, data_dir).stream(), workspace.runner())
     return table.read()
 
 
-def decode_messages(spark: SparkSession, data_dir: str, fields: tuple[str, ...] = USER_FIELDS) -> DataFrame:
+def decode_messages(
+    spark: SparkSession, data_dir: str, fields: tuple[str, ...] = USER_FIELDS, work_dir: str | None = None
+) -> DataFrame:
     """Stream every record of the user topic, however broken, into a table of its position and decoded ``fields``."""
-    workspace = Workspace(spark, "decode_messages")
+    workspace = Workspace(spark, "decode_messages", work_dir)
     decoded = decode_payloads(user_topic(spark, data_dir).stream(), fields).select(*POSITION, *fields)
-    StreamRunner(workspace.path("checkpoint")).append_to(decoded, workspace.path("decoded"))
+    workspace.runner().append_to(decoded, workspace.path("decoded"))
     return read_parquet(spark, workspace.path("decoded"), POSITION_COLUMNS | text_columns(fields))
 
 
-def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Divert the messages that cannot be stored to a dead-letter table, and list them with their reasons."""
-    workspace = Workspace(spark, "message_rejects")
-    dead_letters = dead_letter_journal(spark, workspace.path("dead_letters"))
+    workspace = Workspace(spark, "message_rejects", work_dir)
+    dead_letters = workspace.dead_letters()
     rejects = rejected(judge_messages(user_topic(spark, data_dir).stream(), fields=())).select(*DEAD_LETTER_COLUMNS)
-    StreamRunner(workspace.path("checkpoint")).run(rejects, lambda batch, _: dead_letters.append(batch))
+    workspace.runner().run(rejects, lambda batch, _: dead_letters.append(batch))
     size = F.octet_length("msg_value").cast("bigint").alias("payload_bytes")
     return dead_letters.read().select(*POSITION, "msg_timestamp", "reason", "raw_id", size)
 

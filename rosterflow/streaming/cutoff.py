@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow import crosscheck as sql
 from rosterflow.functions.dates import MICROS_PER_SECOND, SECONDS_PER_HOUR, micros_between, period_start
+from rosterflow.operators.joins import lookup_join
 from rosterflow.operators.ordered import running_max, scan_slices, slice_by_offset
 from rosterflow.schema import MESSAGE_COLUMNS, MESSAGE_ORDER, POSITION
 from rosterflow.session import cached
@@ -64,7 +65,7 @@ class HourlyCutoff:
                 F.max("touched").alias("touched"),
             )
             self.late.append(messages.join(timed.where(late), list(POSITION), "left_semi"))
-            self.hours.upsert(totals.where("touched"), version)
+            self.hours.upsert(totals.where("touched"), version, unique=True)
 
     def report(self) -> DataFrame:
         """The counts per hour and partition. Where ``closed`` is true, ``messages`` will never change again."""
@@ -74,25 +75,26 @@ class HourlyCutoff:
     def _timed(self, messages: DataFrame, before: DataFrame) -> DataFrame:
         clocks = before.groupBy("msg_partition").agg(F.max("newest_at").alias("earlier_clock"))
         sliced = slice_by_offset(messages.select(*MESSAGE_ORDER))
+        scanned = scan_slices(sliced, ["msg_partition"], clock=running_max(F.col("msg_timestamp")))
+        is_late = self._closed_at(F.greatest("clock", "earlier_clock"))
         return (
-            scan_slices(sliced, ["msg_partition"], clock=running_max(F.col("msg_timestamp")))
-            .join(clocks, "msg_partition", "left")
+            lookup_join(scanned, clocks, ["msg_partition"], "left", spread_by="msg_offset")
             .withColumn("hour_start", period_start(F.col("msg_timestamp"), SECONDS_PER_HOUR))
-            .select(*MESSAGE_ORDER, "hour_start", self._closed_at(F.greatest("clock", "earlier_clock")).alias("is_late"))
+            .select(*MESSAGE_ORDER, "hour_start", is_late.alias("is_late"))
         )
 
     def _closed_at(self, clock: Column) -> Column:
         return micros_between(F.col("hour_start"), clock) >= (SECONDS_PER_HOUR + self.wait_seconds) * MICROS_PER_SECOND
 
 
-def stream_late_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_cutoff(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Close the user topic's hourly counts after waiting ten minutes, and divert later messages to a side table."""
-    workspace = Workspace(spark, "stream_late_cutoff")
+    workspace = Workspace(spark, "stream_late_cutoff", work_dir)
     cutoff = HourlyCutoff(
         workspace.table("hourly_messages", HOUR_COLUMNS, HOUR_KEY),
         Journal(spark, workspace.path("late_messages"), MESSAGE_COLUMNS, POSITION),
     )
-    cutoff.run(user_topic(spark, data_dir).stream(), StreamRunner(workspace.path("checkpoint")))
+    cutoff.run(user_topic(spark, data_dir).stream(), workspace.runner())
     return cutoff.report()
 
 

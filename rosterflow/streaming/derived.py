@@ -18,7 +18,6 @@ from rosterflow.schema import text_columns
 from rosterflow.session import cached
 from rosterflow.sinks.keyed import VERSION, KeyedTable, batch_version
 from rosterflow.sources.recorded import read_table, user_topic
-from rosterflow.streaming.runtime import StreamRunner
 from rosterflow.workspace import Workspace
 
 GROUP = ("country", "gender")
@@ -49,8 +48,9 @@ class GroupCounts:
         with cached(arrivals):
             moves = _superseding(arrivals, self.members.current(arrivals, before=version), F.col("sent"), GROUP)
             with cached(moves):
-                self.counts.upsert(self._changed_counts(moves, version), version, deleted=F.col("users") == 0)
-                self.members.upsert(moves, version)
+                counts = self._changed_counts(moves, version)
+                self.counts.upsert(counts, version, deleted=F.col("users") == 0, unique=True)
+                self.members.upsert(moves, version, unique=True)
 
     def _changed_counts(self, moves: DataFrame, version: Column) -> DataFrame:
         joining = moves.select(*GROUP, F.lit(1).alias("change"))
@@ -74,7 +74,7 @@ class EmailIndex:
     def fill(self) -> None:
         """Index the users that are already stored."""
         entries = self.users.current().withColumn("email_key", email_key(F.col("email")))
-        self.lookup.upsert(entries.where(F.col("email_key").isNotNull()), F.col(VERSION))
+        self.lookup.upsert(entries.where(F.col("email_key").isNotNull()), F.col(VERSION), unique=True)
 
     def write(self, messages: DataFrame, batch_id: int | None = None) -> None:
         with cached(latest_messages(messages).withColumn("sent", message_version())) as arrivals:
@@ -83,27 +83,27 @@ class EmailIndex:
             keys = F.array_distinct(F.array_compact(F.array(new_key, old_key)))
             entries = changes.withColumn("email_key", F.explode(keys))
             # The lookup goes first: once the user row is replaced, nothing tells which entry is the stale one.
-            self.lookup.upsert(entries, F.col("sent"), deleted=~F.col("email_key").eqNullSafe(new_key))
-            self.users.upsert(arrivals, F.col("sent"))
+            self.lookup.upsert(entries, F.col("sent"), deleted=~F.col("email_key").eqNullSafe(new_key), unique=True)
+            self.users.upsert(arrivals, F.col("sent"), unique=True)
 
 
-def stream_users_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_users_per_country(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep live counts of current users per country and gender, while edits move users between groups."""
-    workspace = Workspace(spark, "stream_users_per_country")
+    workspace = Workspace(spark, "stream_users_per_country", work_dir)
     groups = GroupCounts(
         workspace.table("group_members", MEMBER_COLUMNS), workspace.table("users_per_country", COUNT_COLUMNS, GROUP)
     )
-    StreamRunner(workspace.path("checkpoint")).run(user_topic(spark, data_dir).stream(), groups.write)
+    workspace.runner().run(user_topic(spark, data_dir).stream(), groups.write)
     return groups.counts.read()
 
 
-def stream_email_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_email_lookup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Maintain a second table for finding users by email, from the stored users and the same stream as the first."""
-    workspace = Workspace(spark, "stream_email_lookup")
+    workspace = Workspace(spark, "stream_email_lookup", work_dir)
     users = workspace.restored_table(read_table(spark, data_dir, "stored_users"))
     index = EmailIndex(users, workspace.table("users_by_email", LOOKUP_COLUMNS, LOOKUP_KEY))
     index.fill()
-    StreamRunner(workspace.path("checkpoint")).run(user_topic(spark, data_dir).stream(), index.write)
+    workspace.runner().run(user_topic(spark, data_dir).stream(), index.write)
     return index.lookup.read()
 
 

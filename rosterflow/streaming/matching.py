@@ -55,21 +55,21 @@ def track_outcomes(outcomes: DataFrame, table: KeyedTable, retries: KeyedTable,
     def write(changed: DataFrame, batch_id: int) -> None:
         due = F.col("outcome").isin("timeout", "retry")
         with cached(changed):
-            table.upsert(changed, batch_version(batch_id))
+            table.upsert(changed, batch_version(batch_id), unique=True)
             listed = retries.current(changed).select("request_id", F.lit(True).alias("listed"))
             affected = changed.join(listed, "request_id", "left").where(due | F.col("listed"))
-            retries.upsert(affected, batch_version(batch_id), deleted=~due)
+            retries.upsert(affected, batch_version(batch_id), deleted=~due, unique=True)
 
     return runner.run(outcomes, write, "update")
 
 
-def stream_match_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_match_requests(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Match the request and response streams, keep a retry list, and return every request's outcome."""
-    workspace = Workspace(spark, "stream_match_requests")
+    workspace = Workspace(spark, "stream_match_requests", work_dir)
     table = workspace.table("request_outcomes", OUTCOME_COLUMNS, ["request_id"])
     retries = workspace.table("retry_list", OUTCOME_COLUMNS, ["request_id"])
     requests, responses = stream_table(spark, data_dir, "api_requests"), stream_table(spark, data_dir, "api_responses")
-    track_outcomes(request_outcomes(requests, responses), table, retries, StreamRunner(workspace.path("checkpoint")))
+    track_outcomes(request_outcomes(requests, responses), table, retries, workspace.runner())
     return table.read()
 
 

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow.operators.messages import decode_payloads
 from rosterflow.schema import MESSAGE_FIELDS
-from rosterflow.sinks.journal import response_reject_journal
 from rosterflow.sources.http import NOT_SENT, Fetcher, replay, with_recordings
 from rosterflow.sources.recorded import read_table, stream_table
 from rosterflow.storage import save, unique_token
@@ -63,16 +62,18 @@ def _last_finished_batch(query: StreamingQuery) -> int:
     return max((report.batchId for report in query.recentProgress if "addBatch" in report.durationMs), default=-1)
 
 
-def timed_live_ingest(spark: SparkSession, data_dir: str, seconds: float = RUN_SECONDS, live: bool = False) -> DataFrame:
+def timed_live_ingest(
+    spark: SparkSession, data_dir: str, seconds: float = RUN_SECONDS, live: bool = False, work_dir: str | None = None
+) -> DataFrame:
     """Work through the recorded requests for at most ``seconds``, then flush and stop; return what was published.
 
     With ``live`` the requests go to the real service. Otherwise their recorded outcomes are replayed.
     """
-    workspace = Workspace(spark, "timed_live_ingest")
+    workspace = Workspace(spark, "timed_live_ingest", work_dir)
     requests = stream_table(spark, data_dir, "api_requests").select("request_id", "url")
     if not live:
         requests = with_recordings(requests, read_table(spark, data_dir, "api_responses"))
-    producer = Producer(workspace.topic(), response_reject_journal(spark, workspace.path("rejects")))
+    producer = Producer(workspace.topic(), workspace.rejected_responses())
     poller = Poller(Fetcher() if live else Fetcher(replay), producer, workspace.path("responses"))
-    poller.run(requests, StreamRunner(workspace.path("checkpoint")), seconds)
+    poller.run(requests, workspace.runner(), seconds)
     return decode_payloads(producer.topic.read(), MESSAGE_FIELDS).select(*MESSAGE_FIELDS)

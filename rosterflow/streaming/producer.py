@@ -11,12 +11,13 @@ from rosterflow import crosscheck as sql
 from rosterflow.functions.dates import MICROS_PER_SECOND, micros_between
 from rosterflow.functions.ids import repeatable_id
 from rosterflow.functions.jsontext import encode_json
+from rosterflow.operators.joins import lookup_join
 from rosterflow.operators.messages import decode_payloads
 from rosterflow.operators.profiles import REJECTED_RESPONSE_COLUMNS, flat_fields, judge_responses
 from rosterflow.operators.routing import accepted, rejected
 from rosterflow.schema import MESSAGE_FIELDS
 from rosterflow.session import cached
-from rosterflow.sinks.journal import Journal, response_reject_journal
+from rosterflow.sinks.journal import Journal
 from rosterflow.sources.recorded import read_table, stream_table
 from rosterflow.sources.topics import Topic
 from rosterflow.streaming.runtime import StreamRunner, first_arrivals
@@ -44,42 +45,56 @@ class Producer:
 
     def publish(self, responses: DataFrame, delivery: str | None = None) -> None:
         """Handle one batch, each request once. Returns when everything is written, and raises if anything is not."""
+        self._send(self._outcomes(responses).dropDuplicates(["request_id"]), delivery)
+
+    def run(self, responses: DataFrame, runner: StreamRunner) -> StreamingQuery:
+        """Publish a stream without keeping state. A response that comes again in a later batch is sent again."""
+        return runner.run(responses, lambda batch, batch_id: self.publish(batch, runner.batch_name(batch, batch_id)))
+
+    def run_once_each(self, responses: DataFrame, requests: DataFrame, runner: StreamRunner) -> StreamingQuery:
+        """Publish a stream's responses to the given ``requests``, each one once across all batches and restarts."""
+        outcomes = first_arrivals(self._outcomes(responses), ["request_id"]).join(requests, "request_id", "left_semi")
+        return runner.run(outcomes, lambda batch, batch_id: self._send(batch, runner.batch_name(batch, batch_id)))
+
+    def _outcomes(self, responses: DataFrame) -> DataFrame:
+        """Each response as either a message or a reject. Bodies are large, so only rejects take theirs to a shuffle."""
         usable = F.col("reason").isNull()
         payload = user_payload(self.make_id(F.col("request_id")), F.col("profile"))
-        outcomes = (
+        return (
             judge_responses(responses)
             .withColumns({"msg_value": F.when(usable, payload), "body": F.when(~usable, F.col("body"))})
             .select(*REJECTED_RESPONSE_COLUMNS, "msg_value")
-            .dropDuplicates(["request_id"])
         )
+
+    def _send(self, outcomes: DataFrame, delivery: str | None) -> None:
         with cached(outcomes):
             self.rejects.append(rejected(outcomes))
             self.topic.publish(accepted(outcomes), delivery)
 
-    def run(self, responses: DataFrame, runner: StreamRunner) -> StreamingQuery:
-        """Publish a stream of responses batch by batch."""
-        return runner.run(responses, lambda batch, batch_id: self.publish(batch, runner.batch_name(batch, batch_id)))
-
 
 def requests_in_time(runs: DataFrame, requests: DataFrame, seconds: float = RUN_SECONDS) -> DataFrame:
     """The ``run_id`` and ``request_id`` of the requests made within the first ``seconds`` of their run."""
     elapsed = micros_between(F.col("started_at"), F.col("requested_at"))
     in_time = (elapsed >= 0) & (elapsed < seconds * MICROS_PER_SECOND)
-    return requests.join(runs, "run_id").where(in_time).select("run_id", "request_id")
+    timed = lookup_join(requests, runs.select("run_id", "started_at"), ["run_id"], spread_by="request_id")
+    return timed.where(in_time).select("run_id", "request_id")
 
 
 def bounded_ingest_runs(
-    spark: SparkSession, data_dir: str, seconds: float = RUN_SECONDS, topic: Topic | None = None
+    spark: SparkSession,
+    data_dir: str,
+    seconds: float = RUN_SECONDS,
+    topic: Topic | None = None,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Publish the profiles that each run requested before its deadline, then stop; return what is on the topic."""
-    workspace = Workspace(spark, "bounded_ingest_runs")
+    workspace = Workspace(spark, "bounded_ingest_runs", work_dir)
     topic = topic or workspace.topic()
     runs, requests = read_table(spark, data_dir, "ingest_runs"), read_table(spark, data_dir, "api_requests")
     wanted = requests_in_time(runs, requests, seconds)
-    responses = first_arrivals(stream_table(spark, data_dir, "api_responses"), ["request_id"])
 
-    producer = Producer(topic, response_reject_journal(spark, workspace.path("rejects")))
-    producer.run(responses.join(wanted, "request_id", "left_semi"), StreamRunner(workspace.path("checkpoint")))
+    producer = Producer(topic, workspace.rejected_responses())
+    producer.run_once_each(stream_table(spark, data_dir, "api_responses"), wanted, workspace.runner())
 
     lineage = wanted.withColumn("id", producer.make_id(F.col("request_id")))
     published = decode_payloads(topic.read(), MESSAGE_FIELDS)

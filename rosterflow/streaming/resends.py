@@ -36,11 +36,11 @@ def forward_once(
     return runner.run(kept, write)
 
 
-def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_resends(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Forward the user topic to a clean topic without copies, and list the messages that were forwarded."""
-    workspace = Workspace(spark, "stream_drop_resends")
+    workspace = Workspace(spark, "stream_drop_resends", work_dir)
     source = user_topic(spark, data_dir)
     receipts = receipt_journal(spark, workspace.path("receipts"))
     clean = workspace.topic(f"{source.name}_clean")
-    forward_once(source.stream(), clean, receipts, StreamRunner(workspace.path("checkpoint")))
+    forward_once(source.stream(), clean, receipts, workspace.runner())
     return receipts.read()

@@ -53,7 +53,11 @@ class StreamRunner:
 
     def maintain(self, aggregate: DataFrame, table: KeyedTable) -> StreamingQuery:
         """Keep ``table`` equal to a streaming aggregate, writing only the groups that each batch changed."""
-        return self.run(aggregate, lambda changed, batch_id: table.upsert(changed, batch_version(batch_id)), "update")
+
+        def write(changed: DataFrame, batch_id: int) -> None:
+            table.upsert(changed, batch_version(batch_id), unique=True)
+
+        return self.run(aggregate, write, "update")
 
     def append_to(self, stream: DataFrame, location: str) -> StreamingQuery:
         """Add every row to a Parquet folder exactly once."""

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow import crosscheck as sql
+from rosterflow.operators.joins import lookup_join
 from rosterflow.schema import POSITION_COLUMNS, TABLE_COLUMNS, USER_COLUMNS
-from rosterflow.sinks.journal import Journal, dead_letter_journal
+from rosterflow.sinks.journal import Journal
 from rosterflow.sources.recorded import read_table, user_topic
 from rosterflow.sources.topics import EARLIEST_OFFSET
 from rosterflow.streaming.consumer import Consumer
@@ -29,7 +30,8 @@ def start_offsets(positions: DataFrame, partitions: int) -> dict[int, int]:
 def backlog(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """The messages at or after their partition's position, and all messages of partitions that have none."""
     unread = F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset"))
-    return messages.join(positions, "msg_partition", "left").where(unread).select(messages.columns)
+    placed = lookup_join(messages, positions, ["msg_partition"], "left", spread_by="msg_offset")
+    return placed.where(unread).select(messages.columns)
 
 
 def commit_journal(spark: SparkSession, location: str) -> Journal:
@@ -55,18 +57,18 @@ def take_over(
     return runner.run(backlog(messages, positions).withColumn("planned_at", F.current_timestamp()), write)
 
 
-def resume_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_from_commits(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Upsert only what the earlier consumer left unread, and list those users with their message's position."""
-    workspace = Workspace(spark, "resume_from_commits")
+    workspace = Workspace(spark, "resume_from_commits", work_dir)
     # Once written, the positions are the same for every batch and restart, and Spark knows their size for the join.
     positions = workspace.save(committed_positions(read_table(spark, data_dir, "consumer_commits")), "positions")
     table = workspace.table(columns=USER_COLUMNS | POSITION_COLUMNS)
     take_over(
-        Consumer(table, dead_letter_journal(spark, workspace.path("quarantine"))),
+        Consumer(table, workspace.dead_letters()),
         user_topic(spark, data_dir).stream(),
         positions,
         commit_journal(spark, workspace.path("commits")),
-        StreamRunner(workspace.path("checkpoint")),
+        workspace.runner(),
     )
     return table.read()
 

@@ -1,4 +1,4 @@
-"""The place where one run of a ready-made job keeps its tables, topics and checkpoints."""
+"""The place where a ready-made job keeps its tables, topics and checkpoints."""
 
 import logging
 from collections.abc import Mapping, Sequence
@@ -7,31 +7,50 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow import storage
 from rosterflow.schema import NAMESPACE, USER_COLUMNS, USER_TABLE, USER_TOPIC
+from rosterflow.sinks.journal import Journal, dead_letter_journal, response_reject_journal
 from rosterflow.sinks.keyed import KeyedTable
 from rosterflow.sources.topics import FolderTopic
+from rosterflow.streaming.runtime import StreamRunner
 
 _log = logging.getLogger(__name__)
 
 
 class Workspace:
-    """A new folder under ``spark.checkpoint.dir``, so that every run starts empty and disturbs no other."""
+    """The given ``folder``, or a new one under ``spark.checkpoint.dir``, where a run starts empty and disturbs no other.
 
-    def __init__(self, spark: SparkSession, job: str):
+    A streaming job that gets the same folder again reads only the input that has arrived since. A batch job never
+    overwrites what it finds there; it fails instead.
+    """
+
+    def __init__(self, spark: SparkSession, job: str, folder: str | None = None):
         self.spark = spark
-        self.root = storage.fresh_folder(spark, job)
+        self.root = folder.rstrip("/") if folder else storage.fresh_folder(spark, job)
         _log.info("%s writes to %s", job, self.root)
 
     def path(self, name: str) -> str:
+        """The location of one of the job's outputs."""
         return f"{self.root}/{name}"
 
     def save(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as read back."""
         return storage.save(rows, self.path(name), partition_by)
 
+    def runner(self) -> StreamRunner:
+        """Runs the job's stream over the available input."""
+        return StreamRunner(self.path("checkpoint"))
+
     def topic(self, name: str = USER_TOPIC) -> FolderTopic:
-        """An empty topic."""
+        """A topic, created if it is absent."""
         return FolderTopic(self.spark, self.path(name), name).create()
 
+    def rejected_responses(self) -> Journal:
+        """Where the job files the responses that it drops."""
+        return response_reject_journal(self.spark, self.path("rejects"))
+
+    def dead_letters(self) -> Journal:
+        """Where the job files the messages that it cannot store."""
+        return dead_letter_journal(self.spark, self.path("dead_letters"))
+
     def table(
         self,
         name: str = USER_TABLE,
@@ -39,14 +58,16 @@ class Workspace:
         key: Sequence[str] = ("id",),
         keep_history: bool = False,
     ) -> KeyedTable:
-        """An empty keyed table. If the catalog already has one of that name, this one's name gets a suffix."""
-        qualified = f"{NAMESPACE}.{name}"
-        if self.spark.catalog.tableExists(qualified):
-            qualified = f"{qualified}_{storage.unique_token()}"
-        return KeyedTable(self.spark, qualified, self.path(name), columns, key, keep_history=keep_history).ensure()
+        """A keyed table, created if it is absent. Its name gets a suffix if another table already has it."""
+
+        def named(qualified: str) -> KeyedTable:
+            return KeyedTable(self.spark, qualified, self.path(name), columns, key, keep_history=keep_history)
+
+        table = named(f"{NAMESPACE}.{name}")
+        return (named(f"{table.name}_{storage.unique_token()}") if table.name_is_taken() else table).ensure()
 
     def restored_table(self, backup: DataFrame) -> KeyedTable:
-        """A user table that starts from a backup, whose rows any later write replaces."""
+        """A user table that starts from a backup with one row per id, which any other write replaces."""
         table = self.table()
-        table.upsert(backup)
+        table.upsert(backup, unique=True)
         return table

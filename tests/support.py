@@ -27,7 +27,9 @@ def uid(number: int) -> str:
     return str(uuid.UUID(int=(0xABCDEF << 104) + number))
 
 
-def message(offset: int, payload, *, partition: int = 0, time: datetime | None = None, key=None, topic=USER_TOPIC) -> dict:
+def message(
+    offset: int, payload, *, partition: int = 0, time: datetime | None = None, key=None, topic=USER_TOPIC
+) -> dict:
     """A topic record. Bytes and text are the payload as they are, and anything else but None is written as JSON."""
     if not isinstance(payload, bytes | str | None):
         payload = json.dumps(payload)

@@ -20,18 +20,7 @@ from rosterflow.plans import (
     stages,
     topic_audits,
 )
-from rosterflow.streaming import (
-    activity,
-    archive,
-    consumer,
-    cutoff,
-    derived,
-    drills,
-    matching,
-    monitors,
-    producer,
-    takeover,
-)
+from rosterflow.streaming import activity, archive, consumer, cutoff, derived, matching, monitors, producer, takeover
 from tests.support import assert_same, run_sql
 
 STATEMENTS = {
@@ -47,8 +36,6 @@ STATEMENTS = {
     cutoff.stream_late_cutoff: cutoff.HOURLY_CUTOFF_SQL,
     derived.stream_email_lookup: derived.EMAIL_LOOKUP_SQL,
     derived.stream_users_per_country: derived.USERS_PER_COUNTRY_SQL,
-    drills.consumer_restart: drills.STORED_AND_CONSUMED_USERS_SQL,
-    drills.ingest_end_to_end: drills.INGESTED_USERS_SQL,
     duplicates.duplicate_emails: duplicates.SHARED_EMAILS_SQL,
     exports.export_and_restore_users: exports.RESTORED_DUMPS_SQL,
     exports.masked_user_export: exports.MASKED_USERS_SQL,

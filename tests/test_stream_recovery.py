@@ -10,27 +10,27 @@ from rosterflow import crosscheck
 from rosterflow.plans.responses import REJECTED_RESPONSES_SQL
 from rosterflow.schema import MESSAGE_COLUMNS, POSITION, POSITION_COLUMNS, USER_COLUMNS
 from rosterflow.sinks.journal import Journal, dead_letter_journal, response_reject_journal
+from rosterflow.sources.files import stream_parquet
 from rosterflow.sources.recorded import read_table, user_topic
 from rosterflow.sources.topics import FolderTopic
-from rosterflow.streaming import (
-    activity,
-    archive,
-    consumer,
-    cutoff,
-    derived,
-    drills,
-    matching,
-    monitors,
-    resends,
-    takeover,
-)
-from rosterflow.streaming.drills import Instalments, PlannedCrash
+from rosterflow.streaming import activity, archive, consumer, cutoff, derived, matching, monitors, resends, takeover
 from rosterflow.streaming.producer import Producer
-from rosterflow.streaming.runtime import StreamRunner, first_arrivals
+from rosterflow.streaming.runtime import StreamRunner
 from tests.support import assert_same, at, deliver, message, records, run_sql, tuples, uid
 
 PIECES = 3
 
+STORED_AND_CONSUMED_USERS_SQL = f"""
+WITH {crosscheck.MESSAGES}
+SELECT {crosscheck.USER} FROM latest
+UNION ALL
+SELECT {crosscheck.USER} FROM stored_users ANTI JOIN latest USING (id)
+"""
+
+
+class PlannedCrash(Exception):
+    """Ends a stream on purpose."""
+
 
 @dataclass(frozen=True)
 class CrashingRunner(StreamRunner):
@@ -52,13 +52,17 @@ def runner(workspace):
 
 
 @pytest.fixture
-def pieces(spark, awkward_data, workspace):
-    """Yields the stream of a table, or by default of the user topic, once after each of its deliveries."""
+def pieces(spark, awkward_data, tmp_path):
+    """Yields the stream of a table, or by default of the user topic, once after each of its deliveries.
+
+    Rows are dealt out in turn, which is the hardest case: copies get separated, and old rows arrive after new ones.
+    """
 
     def deliveries(table=None):
         rows = read_table(spark, awkward_data, table) if table else user_topic(spark, awkward_data).read()
-        instalments = Instalments(rows, workspace.path(f"input-{table}"), PIECES)
-        return (instalments.deliver_next() for _ in range(PIECES))
+        table, waiting = table or "topic_messages", records(rows)
+        for piece in range(PIECES):
+            yield stream_parquet(spark, deliver(tmp_path / table, table, waiting[piece::PIECES]), dict(rows.dtypes))
 
     return deliveries
 
@@ -81,7 +85,7 @@ def quarantine(spark, workspace):
 def test_consumer(spark, awkward_data, workspace, pieces, runner, expect, stored, quarantine):
     job = consumer.Consumer(workspace.restored_table(stored), quarantine)
     progress = [report for messages in pieces() for report in job.run(messages, runner).recentProgress]
-    expect(job.table.read(), drills.STORED_AND_CONSUMED_USERS_SQL)
+    expect(job.table.read(), STORED_AND_CONSUMED_USERS_SQL)
     originals = f"WITH {crosscheck.MESSAGES} SELECT reason, msg_key, msg_value FROM judged_messages WHERE reason NOT NULL"
     expect(quarantine.read().select("reason", "msg_key", "msg_value"), originals)
     assert [report.batchId for report in progress] == list(range(PIECES))
@@ -110,11 +114,11 @@ def test_takeover(spark, awkward_data, workspace, pieces, runner, expect, quaran
 
 def test_producer(spark, awkward_data, workspace, pieces, runner, expect):
     job = Producer(workspace.topic(), response_reject_journal(spark, workspace.path("rejects")))
+    requests = read_table(spark, awkward_data, "api_responses").select("request_id").distinct()
     for responses in pieces("api_responses"):
-        job.run(first_arrivals(responses, ["request_id"]), runner)
+        job.run_once_each(responses, requests, runner)
     expect(job.rejects.read().drop("body", "error"), REJECTED_RESPONSES_SQL)
-    distinct = read_table(spark, awkward_data, "api_responses").distinct().count()
-    assert job.topic.read().count() + job.rejects.read().count() == distinct
+    assert job.topic.read().count() + job.rejects.read().count() == requests.count()
 
 
 def test_archive(spark, awkward_data, workspace, pieces, runner, expect):
@@ -209,7 +213,7 @@ def test_email_index(workspace, pieces, runner, expect, stored):
         job.fill()
         runner.run(messages, job.write)
     expect(lookup.read(), derived.EMAIL_LOOKUP_SQL)
-    expect(job.users.read(), drills.STORED_AND_CONSUMED_USERS_SQL)
+    expect(job.users.read(), STORED_AND_CONSUMED_USERS_SQL)
 
 
 def test_closed_hours_never_change(spark, awkward_data, workspace, runner, expect, tmp_path):
