@@ -4,11 +4,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.functions.ids import random_id
-from rosterflow.jobs import ready_made_jobs
+from rosterflow.jobs import Job, ready_made_jobs
 from rosterflow.plans.loading import load_imports, refused_import_journal
 from rosterflow.schema import NAMESPACE, RESPONSE_COLUMNS, TABLE_COLUMNS, USER_TABLE, USER_TOPIC
 from rosterflow.session import build_session
@@ -18,7 +19,7 @@ from rosterflow.sinks.keyed import KeyedTable, UpsertTable
 from rosterflow.sources.files import read_parquet, stream_parquet
 from rosterflow.sources.http import Fetcher
 from rosterflow.sources.topics import FolderTopic, KafkaTopic, Topic
-from rosterflow.streaming.consumer import Consumer, DeletingConsumer
+from rosterflow.streaming.consumer import Consumer
 from rosterflow.streaming.ingest import Ingest
 from rosterflow.streaming.polling import Poller, endless_requests
 from rosterflow.streaming.producer import RUN_SECONDS, Producer
@@ -31,6 +32,7 @@ _OPTIONS = {
     "imports": {"required": True, "help": "Parquet file or folder of user rows with an import_seq"},
     "broker": {"required": True, "help": f"{_KAFKA}HOST:PORT, or a folder that holds the topic"},
     "topic": {"default": USER_TOPIC},
+    "kafka-option": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "for the Kafka connector"},
     "store": {"required": True, "help": f"{_CASSANDRA}HOST, or a folder that holds the table"},
     "table": {"default": f"{NAMESPACE}.{USER_TABLE}"},
     "replication-factor": {"type": int, "default": 1, "help": "for a namespace that has to be created"},
@@ -39,6 +41,7 @@ _OPTIONS = {
     "quarantine": {"required": True, "help": "folder for the messages that cannot be stored"},
     "every": {"help": "keep running at this interval, such as '10 seconds', instead of stopping when caught up"},
     "apply-deletions": {"action": "store_true", "help": "obey tombstones; needs a table in a folder"},
+    "compact-every": {"type": int, "help": "compact after this many batches; needs a table in a folder"},
     "url": {"required": True, "help": "address of the profile service"},
     "seconds": {"type": float, "default": RUN_SECONDS, "help": "length of the run"},
     "timeout": {"type": float, "default": 10.0, "help": "seconds to wait for one answer"},
@@ -48,7 +51,7 @@ _OPTIONS = {
     "data": {"required": True, "help": "folder of recorded tables"},
     "output": {"help": "new Parquet folder for the result; without it the first rows are printed"},
 }
-_TOPIC = ("broker", "topic")
+_TOPIC = ("broker", "topic", "kafka-option")
 _TABLE = ("store", "table", "replication-factor")
 
 
@@ -69,10 +72,7 @@ def poll(spark: SparkSession, args: argparse.Namespace) -> None:
 def consume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert a topic's messages into the user table."""
     quarantine = dead_letter_journal(spark, args.quarantine)
-    if args.apply_deletions:
-        consumer = DeletingConsumer(_folder_table(spark, args), quarantine)
-    else:
-        consumer = Consumer(_table(spark, args), quarantine)
+    consumer = Consumer(_table(spark, args), quarantine, args.apply_deletions, args.compact_every)
     consumer.run(_topic(spark, args).stream(), StreamRunner(args.checkpoint, args.every))
 
 
@@ -102,12 +102,31 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made job over a folder of recorded tables."""
-    return ready_made_jobs()[args.name](spark, args.data)
+    function = ready_made_jobs()[args.name]
+    return function(spark, args.data, **{name: getattr(args, name) for name in _settable(function)})
+
+
+def _settable(function: Job) -> dict[str, dict]:
+    """The arguments of ``add_argument`` for each parameter of a job that can be written as text."""
+    readers = {int: int, float: float, str: str, str | None: str, date: date.fromisoformat, datetime: _instant}
+    options = {}
+    for name, parameter in list(inspect.signature(function).parameters.items())[2:]:
+        if parameter.annotation is bool:
+            options[name] = {"action": "store_true"}
+        elif reader := readers.get(parameter.annotation):
+            options[name] = {"type": reader, "default": parameter.default, "help": "default: %(default)s"}
+    return options
+
+
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
 def _topic(spark: SparkSession, args: argparse.Namespace) -> Topic:
     if args.broker.startswith(_KAFKA):
-        return KafkaTopic(spark, args.broker.removeprefix(_KAFKA), args.topic)
+        options = dict(option.split("=", 1) for option in args.kafka_option)
+        return KafkaTopic(spark, args.broker.removeprefix(_KAFKA), args.topic, options=options)
     return FolderTopic(spark, args.broker, args.topic)
 
 
@@ -129,7 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = {
         produce: ("responses", *_TOPIC, "rejects"),
         poll: (*polling, *_TOPIC, "rejects", "checkpoint"),
-        consume: (*_TOPIC, *_TABLE, "quarantine", "checkpoint", "every", "apply-deletions"),
+        consume: (*_TOPIC, *_TABLE, "quarantine", "checkpoint", "every", "apply-deletions", "compact-every"),
         ingest: ("responses", *_TOPIC, *_TABLE, "rejects", "quarantine", "checkpoint", "every", "output"),
         load: ("imports", *_TABLE, "rejects"),
         scan: (*_TABLE, "output"),
@@ -144,7 +163,10 @@ def _parser() -> argparse.ArgumentParser:
     jobs = subparsers.add_parser("job", help=job.__doc__).add_subparsers(required=True, dest="name", metavar="NAME")
     for name, function in ready_made_jobs().items():
         summary = inspect.getdoc(function).splitlines()[0].replace("%", "%%")
-        _add_options(jobs.add_parser(name, help=summary), ("data", "output")).set_defaults(run=job)
+        job_parser = _add_options(jobs.add_parser(name, help=summary), ("data", "output"))
+        job_parser.set_defaults(run=job)
+        for parameter, settings in _settable(function).items():
+            job_parser.add_argument(f"--{parameter.replace('_', '-')}", **settings)
     return parser
 
 

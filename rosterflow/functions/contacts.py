@@ -9,6 +9,11 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (F.trim(text) == "")
 
 
+def text_key(text: Column) -> Column:
+    """The text without outer spaces and in lower case, or null if nothing is left."""
+    return F.nullif(F.lower(F.trim(text)), F.lit(""))
+
+
 def email_key(email: Column) -> Column:
     """The email without outer spaces and in lower case, or null if it has no ``@``."""
     return F.when(email.contains("@"), F.lower(F.trim(email)))

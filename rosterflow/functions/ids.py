@@ -32,6 +32,12 @@ def repaired_id(text: Column) -> Column:
     return F.when(digits.rlike(_UUID_WITHOUT_HYPHENS), F.lower(regrouped))
 
 
+def mentioned_ids(text: Column) -> Column:
+    """The canonical form of every id that stands anywhere in a text, in any case and with or without hyphens."""
+    found = F.regexp_extract_all(text, F.lit("-?".join(_UUID_GROUPS)), 0)
+    return F.array_distinct(F.transform(found, repaired_id))
+
+
 def repeatable_id(key: Column, scope: str = "users") -> Column:
     """A version-8 UUID that depends only on ``scope`` and ``key``, so a record sent again replaces itself."""
     return _hashed_uuid(scope, key, version=8)

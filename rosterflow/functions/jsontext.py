@@ -28,6 +28,11 @@ def encode_json(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).cast("binary")
 
 
+def digest(*fields: Column | str) -> Column:
+    """A short stand-in for several fields, which is equal exactly if all of them are, with null equal to null."""
+    return F.unhex(F.sha2(encode_json(*fields), 256))
+
+
 def payload_text(payload: Column) -> Column:
     """Bytes as UTF-8 text, with U+FFFD in place of invalid sequences."""
     return F.make_valid_utf8(payload.cast("string"))

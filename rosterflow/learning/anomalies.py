@@ -48,7 +48,7 @@ def _pooled_deviation() -> Column:
 
 
 def measurements(totals: DataFrame) -> DataFrame:
-    """One row per hour and metric: what was ``observed``, and its ``level`` on a scale where chance ``noise`` is known."""
+    """One row per hour and metric: what was ``observed``, and its ``level`` on a scale with known ``noise``."""
 
     def metric(name: str, observed: Column, level: Column, noise: Column) -> Column:
         parts = {"metric": F.lit(name), "observed": observed.cast("double"), "level": level, "noise": noise}
@@ -72,7 +72,7 @@ def measurements(totals: DataFrame) -> DataFrame:
 
 
 def learn_baseline(measured: DataFrame) -> DataFrame:
-    """For every metric and hour of the day, the ``expected`` value and the usual level with its spread over the days."""
+    """Per metric and hour of the day, the ``expected`` value and the usual level with its spread over the days."""
     key = ("metric", "hour_of_day")
     deviation = F.abs(F.col("level") - F.col("usual_level"))
     return (

@@ -78,8 +78,8 @@ class CountryModel:
     def predict(self, users: DataFrame) -> DataFrame:
         """Add each user's most likely ``predicted_country`` and its probability, ``confidence``."""
         if not self.classifier:
-            nothing = F.lit(None)
-            return users.withColumns({"predicted_country": nothing.cast("string"), "confidence": nothing.cast("double")})
+            nulls = {"predicted_country": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
+            return users.withColumns(nulls)
         return self.classifier.transform(_with_features(users)).select(
             *users.columns,
             F.get(F.lit(self.countries), F.col("prediction").cast("int")).alias("predicted_country"),

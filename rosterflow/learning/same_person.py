@@ -7,8 +7,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.functions.contacts import phone_key
+from rosterflow.functions.contacts import phone_key, text_key
 from rosterflow.learning.evaluation import report_quality
+from rosterflow.operators.joins import salted_join
 from rosterflow.schema import DATA_FIELDS
 from rosterflow.sources.recorded import read_table
 from rosterflow.storage import SharedPath, materialize
@@ -19,13 +20,21 @@ TYPO_EDITS = 2
 
 
 def compare_pairs(pairs: DataFrame, users: DataFrame) -> DataFrame:
-    """Keep the pairs whose ``id_a`` and ``id_b`` are both stored, and add ``agreement``, an array of 0s and 1s.
+    """Keep the distinct rows whose ``id_a`` and ``id_b`` are both stored, and add ``agreement``, a list of 0s and 1s.
 
-    For each field it says whether the two values are equal, whether they are at most a typo apart, and whether they are
-    further apart. A missing value is none of the three. Nothing depends on the order of the two ids.
+    For each field it says whether the two values are equal, whether they are at most a typo apart, and whether they
+    are further apart. A missing value is none of the three. Nothing depends on the order of the two ids.
     """
-    profiles = users.select("id", F.struct(*(_comparable(field).alias(field) for field in DATA_FIELDS)))
-    joined = pairs.join(profiles.toDF("id_a", "a"), "id_a").join(profiles.toDF("id_b", "b"), "id_b")
+    profile = F.struct(*(_comparable(field).alias(field) for field in DATA_FIELDS)).alias("profile")
+    ends = pairs.distinct().select(F.struct("*").alias("pair"), F.explode(F.array("id_a", "id_b")).alias("id"))
+    both = F.col("both")
+    joined = (
+        salted_join(ends, users.select("id", profile), ["id"], spread_by="pair")
+        .groupBy("pair")
+        .agg(F.collect_list("profile").alias("both"))
+        .where(F.size(both) == 2)
+        .select("pair.*", both[0].alias("a"), both[1].alias("b"))
+    )
     edits = {field: F.levenshtein(f"a.{field}", f"b.{field}", TYPO_EDITS) for field in DATA_FIELDS}
     tests = (test for found in map(F.col, edits) for test in (found == 0, found >= 0, found < 0))
     agreement = F.array(*(F.when(test, 1.0).otherwise(0.0) for test in tests))
@@ -34,7 +43,7 @@ def compare_pairs(pairs: DataFrame, users: DataFrame) -> DataFrame:
 
 def _comparable(field: str) -> Column:
     value = F.col(field)
-    return phone_key(value) if field == "phone" else F.nullif(F.lower(F.trim(value)), F.lit(""))
+    return phone_key(value) if field == "phone" else text_key(value)
 
 
 @dataclass(frozen=True)

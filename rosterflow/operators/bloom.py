@@ -1,8 +1,8 @@
 """A Bloom filter that is a table, so that no machine ever has to hold all of it.
 
 It is a split-block filter (Putze, Sanders and Singler, 2007): a key picks one row and sets one bit in each of its eight
-words. Building is an aggregate and probing is a join. At 32 keys per row it takes 2.25 bytes per key and wrongly accepts
-about one unknown key in a thousand.
+words. Building is an aggregate and probing is a join. At 32 keys per row it takes 2.25 bytes per key and wrongly
+accepts about one unknown key in a thousand.
 """
 
 import math

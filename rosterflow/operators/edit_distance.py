@@ -23,7 +23,7 @@ LONGEST_FOR_DELETIONS = 48
 def similar_texts(texts: DataFrame, max_edits: int, crowded_block: int = CROWDED_BLOCK) -> DataFrame:
     """Pair up the rows of each ``block``, in which no ``text`` occurs twice, that are at most ``max_edits`` apart.
 
-    Returns each pair once: its ``block``, the other columns of its rows as the structs ``a`` and ``b``, and ``distance``.
+    Returns each pair once: its ``block``, the rest of its rows as the structs ``a`` and ``b``, and ``distance``.
     """
     row = F.struct(*(name for name in texts.columns if name != "block"))
     sized = with_group_totals(texts, ["block"], "text", texts=row_count()).where(F.col("texts") > 1)

@@ -30,9 +30,10 @@ def payload_bytes() -> Column:
     return F.coalesce(F.octet_length("msg_value"), F.lit(0)).cast("bigint")
 
 
-def deleted_id() -> Column:
-    """The id that a tombstone, a message with an id as its key and no payload, asks to delete; else null."""
-    return F.when(F.col("msg_value").isNull(), canonical_id(payload_text(F.col("msg_key"))))
+def each_once(messages: DataFrame) -> DataFrame:
+    """One topic's messages without repeated deliveries. Select the columns you need first, as all are shuffled."""
+    # Rows with text are de-duplicated by sorting, which is fastest if the column that varies most comes first.
+    return messages.dropDuplicates(["msg_offset", "msg_partition"])
 
 
 def decode_payloads(messages: DataFrame, fields: Sequence[str] = USER_FIELDS) -> DataFrame:
@@ -62,6 +63,15 @@ def judge_messages(messages: DataFrame, fields: Sequence[str] = DATA_FIELDS) ->
     return _with_record(messages, ["id", *fields]).withColumn("reason", reason).withColumns(columns).drop("_record")
 
 
+def admit_tombstones(judged: DataFrame) -> DataFrame:
+    """Also accept the judged messages that have an id as their key and no payload, and mark them as ``deletes``."""
+    deleted_id = F.when(F.col("msg_value").isNull(), canonical_id(payload_text(F.col("msg_key"))))
+    deletes = deleted_id.isNotNull()
+    return judged.withColumns(
+        {"deletes": deletes, "id": F.coalesce(deleted_id, "id"), "reason": F.when(~deletes, F.col("reason"))}
+    )
+
+
 def valid_messages(messages: DataFrame, fields: Sequence[str] = DATA_FIELDS) -> DataFrame:
     """The messages that can be stored, with ``id`` and ``fields`` added. Repeated deliveries are still there."""
     return accepted(judge_messages(messages, fields)).drop("reason", "raw_id")

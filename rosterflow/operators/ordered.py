@@ -21,7 +21,7 @@ PLACE = "_place"
 SLICE = "_slice"
 _UNSPLIT = -1
 
-OFFSET_SLICE_BITS = 16
+OFFSET_SLICE_BITS = 13
 _SAMPLES_PER_TASK = 32
 _MAX_SAMPLES = 50_000
 
@@ -53,21 +53,31 @@ def following(value: Column) -> Scan:
     )
 
 
+def running_sum(value: Column) -> Scan:
+    """The sum of a value that is never null, up to and including this row."""
+    return _running(F.sum, lambda own, carried: own + F.coalesce(carried, F.lit(0)), value)
+
+
 def running_count(condition: Column) -> Scan:
     """How many rows up to and including this one meet the condition."""
-    return Scan(
-        F.count_if(condition),
-        lambda count, slices: F.sum(count).over(_up_to(slices, -1)),
-        lambda carried, rows: F.count_if(condition).over(_up_to(rows, 0)) + F.coalesce(carried, F.lit(0)),
-    )
+    return running_sum(F.when(condition, 1).otherwise(0))
 
 
 def running_max(value: Column) -> Scan:
     """The greatest value up to and including this row."""
+    return _running(F.max, F.greatest, value)
+
+
+def running_min(value: Column) -> Scan:
+    """The least value up to and including this row."""
+    return _running(F.min, F.least, value)
+
+
+def _running(total: Callable[[Column], Column], combine: Callable[[Column, Column], Column], value: Column) -> Scan:
     return Scan(
-        F.max(value),
-        lambda greatest, slices: F.max(greatest).over(_up_to(slices, -1)),
-        lambda carried, rows: F.greatest(F.max(value).over(_up_to(rows, 0)), carried),
+        total(value),
+        lambda summary, slices: total(summary).over(_up_to(slices, -1)),
+        lambda carried, rows: combine(total(value).over(_up_to(rows, 0)), carried),
     )
 
 
@@ -86,10 +96,10 @@ def scan_slices(sliced: DataFrame, group: Sequence[str], **scans: Scan) -> DataF
     return sliced.join(carried, slice_key, "left").withColumns(finished)
 
 
-def slice_by_offset(messages: DataFrame, bits: int = OFFSET_SLICE_BITS) -> DataFrame:
+def slice_by_offset(messages: DataFrame, bits: int = OFFSET_SLICE_BITS, backwards: bool = False) -> DataFrame:
     """Slice topic partitions, in which each offset occurs once, into runs of ``2 ** bits`` offsets."""
-    first_offset = F.shiftleft(F.shiftright("msg_offset", bits), bits)
-    return messages.withColumns({PLACE: F.col("msg_offset"), SLICE: first_offset})
+    place = F.bitwise_not("msg_offset") if backwards else F.col("msg_offset")
+    return messages.withColumns({PLACE: place, SLICE: F.shiftleft(F.shiftright(place, bits), bits)})
 
 
 def slice_by_sample(rows: DataFrame, key: str, order: Column) -> DataFrame:

@@ -25,8 +25,8 @@ REJECTED_RESPONSE_COLUMNS = {
 }
 # The reasons that lie with the request rather than with the body.
 FETCH_PROBLEMS = ("transport_error", "http_error")
+FIRST_RESULT = "$.results[0]"
 
-_FIRST_RESULT = "$.results[0]"
 _PROFILE_OF_VARIANTS = nested_type(dict.fromkeys(PROFILE_PATHS, "variant"))
 _PARENT_PATHS = tuple(dict.fromkeys(path.rpartition(".")[0] for path in PROFILE_PATHS if "." in path))
 # The JSON values that count as "no profile here".
@@ -48,23 +48,25 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
 def first_result(document: Column) -> Column:
     """The first element under ``results``, or null if there is none."""
-    return F.try_variant_get(document, _FIRST_RESULT, "variant")
+    return F.try_variant_get(document, FIRST_RESULT, "variant")
 
 
 def result_problem(document: Column) -> Column:
     """Why a parsed body offers no profile, ``malformed_json``, ``no_result`` or ``empty_result``, or null."""
     result = first_result(document)
+    # Writing a whole profile out as text is slow, and one that has a name is not empty.
+    nameless = F.try_variant_get(result, "$.name", "variant").isNull()
     return (
         F.when(document.isNull(), "malformed_json")
         .when(result.isNull(), "no_result")
-        .when(F.to_json(result).isin(*_EMPTY_VALUES), "empty_result")
+        .when(nameless & F.to_json(result).isin(*_EMPTY_VALUES), "empty_result")
     )
 
 
 def judge_responses(responses: DataFrame) -> DataFrame:
     """Add each response's first ``profile``, the ``reason`` to drop it (null to keep it) and its ``missing_path``."""
     document = F.col("document")
-    shaped = parse_responses(responses).select("*", _profile_at(document, _FIRST_RESULT))
+    shaped = parse_responses(responses).select("*", _profile_at(document, FIRST_RESULT))
     missing_path = _first_null(F.col("profile"), PROFILE_PATHS)
     reason = F.coalesce(fetch_problem(), result_problem(document), F.lit("missing_field"))
     return (

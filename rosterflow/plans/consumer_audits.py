@@ -1,10 +1,11 @@
-"""Audits of a consumer's recorded progress: how far behind it was, and how long messages waited for it."""
+"""Audits of a consumer's recorded progress: how far behind it was, when it paused, and how long messages waited."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterflow import crosscheck as sql
-from rosterflow.functions.dates import MICROS_PER_SECOND, utc_day
+from rosterflow.functions.dates import MICROS_PER_SECOND, SECONDS_PER_HOUR, micros_between, period_number, utc_day
+from rosterflow.operators.commits import finished
 from rosterflow.operators.joins import lookup_join
 from rosterflow.operators.messages import payload_bytes
 from rosterflow.operators.ranges import block_totals, covering_blocks
@@ -20,7 +21,7 @@ def daily_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     interval first, so only the few intervals, not the messages, are spread over their days.
     """
     daily_commits = materialize(
-        _finished(commits)
+        finished(commits)
         .groupBy("msg_partition", utc_day(F.col("committed_at")).alias("day"))
         .agg(F.max("end_offset").alias("end_offset"))
         .groupBy("msg_partition")
@@ -78,7 +79,7 @@ def commit_delays(messages: DataFrame, commits: DataFrame) -> DataFrame:
     committed = F.unix_micros("committed_at")
     total_delay = F.sum(committed.cast("decimal(19, 0)") * F.col("messages") - F.col("sent_total")).cast("double")
     return (
-        _finished(commits)
+        finished(commits)
         .withColumn("block", F.explode_outer(covering_blocks(F.col("start_offset"), F.col("end_offset"))))
         .join(blocks, ["msg_partition", "block"], "left")
         .groupBy("batch_id")
@@ -90,8 +91,34 @@ def commit_delays(messages: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-def _finished(commits: DataFrame) -> DataFrame:
-    return commits.where(F.col("committed_at").isNotNull())
+def pauses(messages: DataFrame, commits: DataFrame, longer_than_seconds: int) -> DataFrame:
+    """Every long gap between one commit and the next, with the messages that were sent during it.
+
+    No long gap fits into a time slot of the least length, so only each slot's first and last commit are compared. The
+    calendar bounds their number, and a slot touches at most two gaps.
+    """
+
+    def slot(instant: str) -> Column:
+        return period_number(F.col(instant), longer_than_seconds)
+
+    busy = finished(commits).groupBy(slot("committed_at").alias("slot"))
+    length = micros_between(F.col("paused_at"), F.col("resumed_at"))
+    gaps = materialize(
+        busy.agg(F.min("committed_at").alias("resumed_at"), F.max("committed_at").alias("last"))
+        .select(F.lag("last").over(Window.orderBy("slot")).alias("paused_at"), "resumed_at")
+        .where(length > longer_than_seconds * MICROS_PER_SECOND),
+        "pauses",
+    )
+    sent = messages.select(*MESSAGE_ORDER).distinct().withColumn("slot", slot("msg_timestamp"))
+    touched = gaps.withColumn("slot", F.explode(F.sequence(slot("paused_at"), slot("resumed_at"))))
+    backlogs = (
+        lookup_join(sent, touched, ["slot"], spread_by="msg_offset")
+        .where((F.col("paused_at") < F.col("msg_timestamp")) & (F.col("msg_timestamp") <= F.col("resumed_at")))
+        .groupBy("paused_at")
+        .agg(F.count("*").alias("messages"))
+    )
+    measured = gaps.withColumn("seconds", length / MICROS_PER_SECOND)
+    return measured.join(backlogs, "paused_at", "left").fillna({"messages": 0})
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +131,23 @@ def commit_delay_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return commit_delays(user_topic(spark, data_dir).read(), read_table(spark, data_dir, "consumer_commits"))
 
 
+def consumer_pauses(spark: SparkSession, data_dir: str, longer_than_seconds: int = SECONDS_PER_HOUR) -> DataFrame:
+    """Find the times in which the consumer committed nothing, and how many messages piled up in each."""
+    commits = read_table(spark, data_dir, "consumer_commits")
+    return pauses(user_topic(spark, data_dir).read(), commits, longer_than_seconds)
+
+
+PAUSES_SQL = f"""
+WITH {sql.MESSAGES},
+gaps AS (
+    SELECT lag(committed_at) OVER (ORDER BY committed_at) AS paused_at, committed_at AS resumed_at,
+        (epoch_us(resumed_at) - epoch_us(paused_at)) / 1e6 AS seconds
+    FROM consumer_commits WHERE committed_at IS NOT NULL)
+SELECT gaps.*, count(msg_offset) AS messages
+FROM gaps LEFT JOIN delivered ON msg_timestamp > paused_at AND msg_timestamp <= resumed_at
+WHERE seconds > 3600 GROUP BY ALL
+"""
+
 DAILY_LAG_SQL = f"""
 WITH {sql.MESSAGES},
 dated AS (SELECT *, {sql.utc_date("msg_timestamp")} AS sent FROM delivered),

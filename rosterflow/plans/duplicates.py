@@ -87,7 +87,8 @@ def similar_name_pairs(spark: SparkSession, data_dir: str, max_edits: int = 2) -
 
 
 SHARED_EMAILS_SQL = """
-SELECT lower(trim(email, ' ')) AS email_key, count(*) AS accounts, count(DISTINCT [first_name, last_name]) AS distinct_names,
+SELECT lower(trim(email, ' ')) AS email_key, count(*) AS accounts,
+    count(DISTINCT [first_name, last_name]) AS distinct_names,
     first(id ORDER BY written_at DESC, id) AS newest_id, min(written_at) AS first_written_at,
     max(written_at) AS last_written_at
 FROM stored_users WHERE contains(email, '@') GROUP BY 1 HAVING count(*) > 1

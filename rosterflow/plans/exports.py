@@ -9,9 +9,10 @@ from rosterflow import crosscheck as sql
 from rosterflow.functions.addresses import address_parts, country_of
 from rosterflow.functions.contacts import email_domain
 from rosterflow.functions.dates import parse_instant, utc_date
-from rosterflow.operators.groups import row_count, with_group_totals
+from rosterflow.operators.joins import lookup_join
 from rosterflow.sinks.dumps import DUMP_FORMATS, dump, restore, verify
 from rosterflow.sources.recorded import read_table
+from rosterflow.storage import materialize
 from rosterflow.workspace import Workspace
 
 
@@ -34,11 +35,12 @@ def masked_users(users: DataFrame, salt: str, least_group_size: int) -> DataFram
         "gender": F.col("gender"),
         "registered_year": F.year(utc_date(parse_instant(F.col("registered_date")))),
     }
-    coarse = users.withColumns(attributes).select("id", *attributes)
-    suppressed = F.col("group_size") < least_group_size
-    return with_group_totals(coarse, list(attributes), "id", group_size=row_count()).select(
+    coarse = users.withColumns(attributes).select("id", F.struct(*attributes).alias("group"))
+    common = materialize(coarse.groupBy("group").count().where(F.col("count") >= least_group_size), "common-groups")
+    suppressed = F.isnull("count")
+    return lookup_join(coarse, common, ["group"], "left", spread_by="id").select(
         F.sha2(F.concat(F.lit(salt), "id"), 256).alias("user_token"),
-        *(F.when(~suppressed, F.col(name)).alias(name) for name in attributes),
+        *(F.when(~suppressed, F.col("group")[name]).alias(name) for name in attributes),
         suppressed.alias("suppressed"),
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow import crosscheck as sql
-from rosterflow.operators.messages import message_version, valid_messages
+from rosterflow.operators.messages import each_once, message_version, valid_messages
 from rosterflow.operators.ordered import following, previous, running_count, scan_slices, slice_by_sample
 from rosterflow.schema import DATA_FIELDS, MESSAGE_ORDER, POSITION
 from rosterflow.sources.recorded import user_topic
@@ -21,9 +21,7 @@ def users_as_of(messages: DataFrame, as_of: datetime) -> DataFrame:
     # Later messages are only counted, so their fields stay out of the shuffles.
     state = F.when(in_time, F.struct(*DATA_FIELDS, F.col("msg_timestamp").alias("version_at")))
     return (
-        valid_messages(messages)
-        .select("id", *MESSAGE_ORDER, state.alias("state"))
-        .dropDuplicates(list(POSITION))
+        each_once(valid_messages(messages).select("id", *MESSAGE_ORDER, state.alias("state")))
         .groupBy("id")
         .agg(
             F.max_by("state", F.when(in_time, message_version())).alias("state"),
@@ -52,8 +50,8 @@ def version_history(messages: DataFrame) -> DataFrame:
         version_no=running_count(F.lit(True)),
         valid_to=following(F.col("msg_timestamp")),
     )
-    valid_from = F.col("msg_timestamp").alias("valid_from")
-    return versions.select("id", "version_no", "state.*", valid_from, "valid_to", F.isnull("valid_to").alias("is_current"))
+    valid_from, is_current = F.col("msg_timestamp").alias("valid_from"), F.isnull("valid_to").alias("is_current")
+    return versions.select("id", "version_no", "state.*", valid_from, "valid_to", is_current)
 
 
 def change_feed(messages: DataFrame) -> DataFrame:
@@ -84,7 +82,8 @@ def restore_table_as_of(
 
 def user_version_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the history table: every state of every user, with validity intervals."""
-    return Workspace(spark, "user_version_history", work_dir).save(version_history(user_topic(spark, data_dir).read()), "history")
+    history = version_history(user_topic(spark, data_dir).read())
+    return Workspace(spark, "user_version_history", work_dir).save(history, "history")
 
 
 def user_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from rosterflow import crosscheck as sql
 from rosterflow.functions.ids import id_problem
 from rosterflow.operators.latest import latest_per_key
-from rosterflow.operators.messages import message_version, valid_messages
+from rosterflow.operators.messages import each_once, message_version, valid_messages
 from rosterflow.operators.routing import accepted, rejected
-from rosterflow.schema import POSITION, POSITION_COLUMNS, TABLE_COLUMNS, USER_COLUMNS
+from rosterflow.schema import POSITION_COLUMNS, TABLE_COLUMNS, USER_COLUMNS
 from rosterflow.sinks.journal import Journal
 from rosterflow.sinks.keyed import DROPPED, VERSION, KeyedTable, UpsertTable, version_after
 from rosterflow.sources.recorded import read_table, user_topic
@@ -45,7 +45,8 @@ def prepare_and_scan_table(spark: SparkSession, data_dir: str, work_dir: str | N
 
     One of the later starts asks for a wider table. Set-up only ever creates, so that changes nothing either.
     """
-    table = Workspace(spark, "prepare_and_scan_table", work_dir).restored_table(read_table(spark, data_dir, "stored_users"))
+    workspace = Workspace(spark, "prepare_and_scan_table", work_dir)
+    table = workspace.restored_table(read_table(spark, data_dir, "stored_users"))
     table.ensure()
     return KeyedTable(spark, table.name, table.location, USER_COLUMNS | {"dob": "string"}).ensure().read()
 
@@ -61,7 +62,8 @@ def batch_insert_users(spark: SparkSession, data_dir: str, work_dir: str | None
 
 def add_dob_and_backfill(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Widen the stored users by the birth date that the consumer drops, and fill it by replaying the topic."""
-    table = Workspace(spark, "add_dob_and_backfill", work_dir).restored_table(read_table(spark, data_dir, "stored_users"))
+    workspace = Workspace(spark, "add_dob_and_backfill", work_dir)
+    table = workspace.restored_table(read_table(spark, data_dir, "stored_users"))
     backfill_column(table, user_topic(spark, data_dir).read(), "dob")
     return table.read()
 
@@ -70,7 +72,7 @@ def compact_user_versions(spark: SparkSession, data_dir: str, work_dir: str | No
     """Store every valid message as a version, compact the table, and return the rows that are physically left."""
     columns = USER_COLUMNS | {"msg_timestamp": "timestamp"} | POSITION_COLUMNS
     table = Workspace(spark, "compact_user_versions", work_dir).table("user_history", columns, keep_history=True)
-    versions = valid_messages(user_topic(spark, data_dir).read()).select(*columns).dropDuplicates(list(POSITION))
+    versions = each_once(valid_messages(user_topic(spark, data_dir).read()).select(*columns))
     table.upsert(versions, message_version())
     table.compact()
     return table.versions().select(*columns, F.col(DROPPED).alias("versions_dropped"))
@@ -80,7 +82,8 @@ STORED_USERS_SQL = f"SELECT {sql.USER} FROM stored_users"
 
 USERS_AFTER_IMPORT_SQL = f"""
 WITH winners AS (
-    SELECT * REPLACE (lower(id) AS id), NULL::VARCHAR AS picture FROM user_imports WHERE regexp_full_match(id, {sql.UUID})
+    SELECT * REPLACE (lower(id) AS id), NULL::VARCHAR AS picture
+    FROM user_imports WHERE regexp_full_match(id, {sql.UUID})
     QUALIFY row_number() OVER (PARTITION BY lower(id) ORDER BY import_seq DESC) = 1)
 SELECT {sql.USER} FROM winners
 UNION ALL

@@ -1,10 +1,11 @@
 """Jobs that set the topic against the stored users: patching, replaying onto a backup, and comparing."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow import crosscheck as sql
-from rosterflow.operators.messages import latest_messages, message_version, valid_messages
+from rosterflow.operators.messages import latest_messages
+from rosterflow.operators.patches import field_patches, patched
 from rosterflow.schema import DATA_FIELDS
 from rosterflow.sinks.keyed import VERSION, KeyedTable, version_after
 from rosterflow.sources.recorded import read_table, user_topic
@@ -12,22 +13,8 @@ from rosterflow.workspace import Workspace
 
 
 def apply_patches(table: KeyedTable, messages: DataFrame) -> None:
-    """Merge messages field by field: the last one that has a key sets it, even to null, and other fields stay."""
-    # Only a null field can be an absent one, so a complete payload is not parsed again for its keys.
-    complete = F.concat(*DATA_FIELDS).isNotNull()
-    keys = F.when(complete, F.lit(list(DATA_FIELDS))).otherwise(F.json_object_keys(F.col("msg_value").cast("string")))
-    sent = valid_messages(messages).select("id", *DATA_FIELDS, keys.alias("keys"), message_version().alias("sent"))
-
-    def last_sent(field: str) -> Column:
-        return F.max_by(F.struct(F.col(field).alias("value")), F.when(F.array_contains("keys", field), F.col("sent")))
-
-    patches = sent.groupBy("id").agg(
-        F.max("sent").alias("sent"), F.struct(*(last_sent(field).alias(field) for field in DATA_FIELDS)).alias("patch")
-    )
-    patch = F.col("patch")
-    merged = patches.join(table.current(), "id", "left").withColumns(
-        {field: F.when(patch[field].isNull(), F.col(field)).otherwise(patch[field]["value"]) for field in DATA_FIELDS}
-    )
+    """Merge messages into the table field by field, over whatever it holds."""
+    merged = patched(field_patches(messages), table.current())
     table.upsert(merged, version_after(F.greatest("sent", VERSION)), unique=True)
 
 
@@ -67,7 +54,8 @@ def _side_by_side(stored: DataFrame, messages: DataFrame) -> DataFrame:
 
 def merge_partial_updates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply the topic to the stored users as patches, so that an edit with few keys blanks no other field."""
-    table = Workspace(spark, "merge_partial_updates", work_dir).restored_table(read_table(spark, data_dir, "stored_users"))
+    workspace = Workspace(spark, "merge_partial_updates", work_dir)
+    table = workspace.restored_table(read_table(spark, data_dir, "stored_users"))
     apply_patches(table, user_topic(spark, data_dir).read())
     return table.read()
 
@@ -86,7 +74,8 @@ def reconcile_topic_and_table(spark: SparkSession, data_dir: str) -> DataFrame:
 _LAST_SENT = "first([{0}] ORDER BY " + sql.NEWEST_FIRST + ") FILTER (json_exists(record, '$.{0}')) AS {0}"
 PATCHED_USERS_SQL = f"""
 WITH {sql.MESSAGES}, patches AS (SELECT id, {sql.each(_LAST_SENT)} FROM valid GROUP BY id)
-SELECT id, {sql.each("if(p.{0} IS NULL, s.{0}, p.{0}[1]) AS {0}")} FROM stored_users AS s FULL JOIN patches AS p USING (id)
+SELECT id, {sql.each("if(p.{0} IS NULL, s.{0}, p.{0}[1]) AS {0}")}
+FROM stored_users AS s FULL JOIN patches AS p USING (id)
 """
 
 NEWER_ONLY_MERGE_SQL = f"""

@@ -39,7 +39,7 @@ def monthly_registrations(users: DataFrame) -> DataFrame:
 
 
 def demographic_cube(users: DataFrame, on: date) -> DataFrame:
-    """Users by country, gender and ten-year age band with all subtotals; ``rolled_up`` has a bit per totalled column."""
+    """Users by country, gender and ten-year age band with subtotals; ``rolled_up`` has a bit per totalled column."""
     age = completed_years(utc_date(parse_instant(F.col("dob"))), on)
     dimensions = users.select(
         country_of(F.col("address")).alias("country"), "gender", (F.floor(age / 10) * 10).cast("int").alias("age_band")
@@ -54,9 +54,8 @@ def demographic_cube(users: DataFrame, on: date) -> DataFrame:
 
 def top_places(locations: DataFrame, top: int) -> DataFrame:
     """Each country's places up to rank ``top``, ties included, with their share of its profiles."""
-    places = (
-        locations.dropna(subset=["country", "city"]).groupBy("country", "state", "city").agg(F.count("*").alias("profiles"))
-    )
+    located = locations.dropna(subset=["country", "city"])
+    places = located.groupBy("country", "state", "city").agg(F.count("*").alias("profiles"))
     totals = places.groupBy("country").agg(F.sum("profiles").alias("total"))
     # With rank as the only window function, Spark applies the limit in every task before shuffling by country.
     rank = F.rank().over(Window.partitionBy("country").orderBy(F.desc("profiles")))
@@ -83,7 +82,8 @@ def top_cities_by_country(spark: SparkSession, data_dir: str, top: int = 5) -> D
 
 MONTHLY_REGISTRATIONS_SQL = f"""
 WITH users AS (
-    SELECT id, {sql.COUNTRY} AS country, date_trunc('month', {sql.strict_instant("registered_date")})::DATE AS month_start
+    SELECT id, {sql.COUNTRY} AS country,
+        date_trunc('month', {sql.strict_instant("registered_date")})::DATE AS month_start
     FROM stored_users),
 months AS (
     SELECT country, unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start

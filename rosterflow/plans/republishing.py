@@ -1,13 +1,21 @@
-"""Jobs that put records back on a topic: the stored users, and dead letters that can be repaired."""
+"""Jobs that put records back on a topic: the stored users, repaired dead letters, and each id's last message."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow import crosscheck as sql
 from rosterflow.functions.ids import repaired_id
 from rosterflow.functions.jsontext import encode_json, evaluated_once, payload_text
-from rosterflow.operators.messages import DEAD_LETTER_COLUMNS, decode_payloads, judge_messages
-from rosterflow.operators.routing import rejected
+from rosterflow.operators.latest import latest_per_key
+from rosterflow.operators.messages import (
+    DEAD_LETTER_COLUMNS,
+    admit_tombstones,
+    decode_payloads,
+    each_once,
+    judge_messages,
+    message_version,
+)
+from rosterflow.operators.routing import accepted, rejected
 from rosterflow.schema import MESSAGE_FIELDS, POSITION, USER_FIELDS, text_columns
 from rosterflow.sinks.keyed import align
 from rosterflow.sources.recorded import read_table, user_topic
@@ -28,16 +36,11 @@ def recover_records(dead_letters: DataFrame) -> DataFrame:
     text = payload_text(F.col("msg_value"))
     opener = F.left(F.btrim(text, F.lit(" \t\r\n")), F.lit(1))
     wrapping = F.when(opener == "{", "none").when(opener == "[", "array").when(opener.isin('"', "'"), "string")
-
-    # As a member of an object, a payload is parsed whole or not at all; on its own, a cut array would yield a part.
-    def as_member(sql_type: str):
-        parsed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), f"value {sql_type}, _corrupt_record string")
-        return F.transform(F.array(parsed), lambda member: F.when(member["_corrupt_record"].isNull(), member["value"]))[0]
-
+    listed = F.zip_with(_parse_whole(text, "array<string>"), _parse_whole(text, "array<variant>"), _if_object)
     candidates = (
         F.when(wrapping == "none", F.array(text))
-        .when(wrapping == "array", F.zip_with(as_member("array<string>"), as_member("array<variant>"), _if_object))
-        .when(wrapping == "string", F.array(as_member("string")))
+        .when(wrapping == "array", listed)
+        .when(wrapping == "string", F.array(_parse_whole(text, "string")))
     )
     unwrapped = dead_letters.select(
         *POSITION, F.posexplode(candidates).alias("element_index", "msg_value"), wrapping.alias("wrapping")
@@ -46,15 +49,28 @@ def recover_records(dead_letters: DataFrame) -> DataFrame:
     return records.where(F.col("id").isNotNull()).drop("msg_value")
 
 
-def _if_object(text, value):
+def _parse_whole(text: Column, sql_type: str) -> Column:
+    # As a member of an object, a payload is parsed whole or not at all; on its own, a cut array would yield a part.
+    parsed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), f"value {sql_type}, _corrupt_record string")
+    return F.transform(F.array(parsed), lambda member: F.when(member["_corrupt_record"].isNull(), member["value"]))[0]
+
+
+def _if_object(text: Column, value: Column) -> Column:
     # As text, an element that is a string cannot be told from the object that it may spell out.
     return F.when(F.try_variant_get(value, "$", "struct<>").isNotNull(), text)
 
 
+def last_payloads(messages: DataFrame) -> DataFrame:
+    """Each id's last valid payload, byte for byte, or its tombstone if that came later, with the id as ``msg_key``."""
+    writes = accepted(admit_tombstones(judge_messages(messages, fields=())))
+    keyed = writes.select(F.col("id").alias("msg_key"), "msg_value", message_version().alias("sent"))
+    return latest_per_key(keyed, ["msg_key"], F.col("sent")).drop("sent")
+
+
 def republish_stored_users(
     spark: SparkSession, data_dir: str, topic: Topic | None = None, work_dir: str | None = None
 ) -> DataFrame:
-    """Refill an empty topic from the stored users, so that a new consumer can start from them; describe each message."""
+    """Refill an empty topic from the stored users, for a new consumer to start from, and describe each message."""
     topic = topic or Workspace(spark, "republish_stored_users", work_dir).topic()
     publish_users(read_table(spark, data_dir, "stored_users"), topic)
     messages = topic.read().withColumn("payload", payload_text(F.col("msg_value")))
@@ -76,13 +92,29 @@ def redrive_dead_letters(
     workspace = Workspace(spark, "redrive_dead_letters", work_dir)
     source = user_topic(spark, data_dir)
     rejects = rejected(judge_messages(source.read(), fields=())).select(*DEAD_LETTER_COLUMNS)
-    rejects = workspace.save(rejects.dropDuplicates(list(POSITION)), "rejects")
+    rejects = workspace.save(each_once(rejects), "rejects")
     recovered = workspace.save(recover_records(rejects), "recovered")
     publish_users(recovered, retry_topic or workspace.topic(f"{source.name}_retry"))
     workspace.dead_letters().append(rejects.join(recovered, list(POSITION), "left_anti"))
     return recovered.select(*POSITION, "element_index", "wrapping", *USER_FIELDS)
 
 
+def compact_user_topic(
+    spark: SparkSession, data_dir: str, topic: Topic | None = None, work_dir: str | None = None
+) -> DataFrame:
+    """Publish one keyed message per id, from which a new consumer builds the same table without the whole history."""
+    source = user_topic(spark, data_dir)
+    topic = topic or Workspace(spark, "compact_user_topic", work_dir).topic(f"{source.name}_compacted")
+    topic.publish(last_payloads(source.read()))
+    return topic.read().select(
+        payload_text(F.col("msg_key")).alias("id"),
+        F.isnull("msg_value").alias("deleted"),
+        payload_text(F.col("msg_value")).alias("payload"),
+    )
+
+
+LAST_PAYLOADS_SQL = f"WITH {sql.MESSAGES}, {sql.LAST_WRITES} SELECT id, deletes AS deleted, payload FROM last_writes"
+
 RECOVERED_RECORDS_SQL = f"""
 WITH {sql.MESSAGES},
 dead AS (SELECT *, if(json_valid(payload), payload, NULL) AS document FROM judged_messages WHERE reason IS NOT NULL),

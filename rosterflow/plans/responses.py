@@ -97,7 +97,8 @@ FLAT_RECORDS_SQL = f"WITH {sql.RESPONSES} SELECT request_id, id, {sql.FLAT} FROM
 
 ALL_PROFILES_SQL = f"""
 WITH {sql.RESPONSES},
-lists AS (SELECT request_id, json_extract(document, '$.results[*]') AS results FROM responses WHERE NOT {sql.FETCH_FAILED}),
+lists AS (
+    SELECT request_id, json_extract(document, '$.results[*]') AS results FROM responses WHERE NOT {sql.FETCH_FAILED}),
 results AS (SELECT request_id, unnest(range(len(results)))::INT AS result_index, unnest(results) AS profile FROM lists)
 SELECT request_id, result_index, {sql.FLATTEN} FROM results WHERE profile IS NOT NULL AND {sql.MISSING_PATH} IS NULL
 """

@@ -1,19 +1,15 @@
-"""Audits of the producer: whether it ran, how the profile service behaved, and whether its messages arrived."""
+"""Audits of the producer: whether it ran, and how the profile service behaved."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow import crosscheck as sql
-from rosterflow.functions.dates import micros_between, utc_day
-from rosterflow.operators.joins import salted_join
-from rosterflow.operators.messages import valid_messages
-from rosterflow.operators.ordered import running_count, scan_slices, slice_by_sample
+from rosterflow.functions.dates import MICROS_PER_SECOND, micros_between, utc_day
+from rosterflow.operators.ordered import running_count, running_sum, scan_slices, slice_by_sample
 from rosterflow.operators.profiles import FETCH_PROBLEMS, fetch_problem, judge_responses
-from rosterflow.plans.responses import flat_records
-from rosterflow.sources.recorded import read_table, user_topic
+from rosterflow.sources.recorded import read_table
 
-# Ids on the topic are random, so a record is recognised by these fields.
-_FINGERPRINT = ("username", "email", "registered_date")
+_HOST = "://([^/?#]*)"
 _QUANTILES = {"p50_us": 0.5, "p95_us": 0.95, "p99_us": 0.99}
 
 
@@ -85,13 +81,38 @@ def latency_quantiles(requests: DataFrame, responses: DataFrame, accuracy: int =
     )
 
 
-def lost_sends(requests: DataFrame, responses: DataFrame, messages: DataFrame) -> DataFrame:
-    """The usable responses for which no valid message has the same username, email and registration date."""
-    fingerprint = F.struct(*_FINGERPRINT).alias("fingerprint")
-    fetched = flat_records(responses).select("request_id", fingerprint).distinct()
-    arrived = valid_messages(messages, _FINGERPRINT).select(fingerprint).distinct()
-    lost = salted_join(fetched, arrived, ["fingerprint"], "left_anti", spread_by="request_id")
-    return lost.join(requests, "request_id", "left").select("request_id", "run_id", "fingerprint.*")
+def outcomes_by_load(requests: DataFrame, responses: DataFrame, timeout_seconds: float) -> DataFrame:
+    """For each number of requests that were in flight when one started, itself included, how those requests fared.
+
+    A request without a response counts as failed, and as in flight until the timeout.
+    """
+    answers = responses.select("request_id", "status", "finished_at", fetch_problem().isNull().alias("succeeded"))
+    began = F.unix_micros("requested_at")
+    ended = F.coalesce(F.unix_micros("finished_at"), began + round(timeout_seconds * MICROS_PER_SECOND))
+    edges = F.array(
+        F.struct(began.alias("instant"), F.lit(1).alias("change")),
+        F.struct(F.greatest(ended, began + 1).alias("instant"), F.lit(-1).alias("change")),
+    )
+    starts = F.col("change") == 1
+    counted = {
+        "requests": starts,
+        "failures": starts & ~F.col("succeeded").eqNullSafe(True),
+        "throttled": starts & (F.col("status") == 429),
+    }
+    timeline = (
+        requests.join(answers.distinct(), "request_id", "left")
+        .select(F.regexp_extract("url", _HOST, 1).alias("host"), "status", "succeeded", F.inline(edges))
+        .groupBy("host", "instant")
+        .agg(F.sum("change").alias("change"), *(F.count_if(test).alias(name) for name, test in counted.items()))
+    )
+    sliced = slice_by_sample(timeline, "host", F.array("instant"))
+    return (
+        scan_slices(sliced, ["host"], in_flight=running_sum(F.col("change")))
+        .where(F.col("requests") > 0)
+        .groupBy("host", "in_flight")
+        .agg(*(F.sum(name).alias(name) for name in counted))
+        .withColumn("failure_rate", F.col("failures") / F.col("requests"))
+    )
 
 
 def daily_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,9 +130,9 @@ def approx_fetch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency_quantiles(*_requests_and_responses(spark, data_dir))
 
 
-def lost_send_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find usable profiles that were fetched but never reached the topic."""
-    return lost_sends(*_requests_and_responses(spark, data_dir), user_topic(spark, data_dir).read())
+def fetch_concurrency_report(spark: SparkSession, data_dir: str, timeout_seconds: float = 10) -> DataFrame:
+    """Show how failures and throttling depend on the number of requests in flight, to choose a safe concurrency."""
+    return outcomes_by_load(*_requests_and_responses(spark, data_dir), timeout_seconds)
 
 
 def _requests_and_responses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -143,8 +164,16 @@ SELECT run_id, arg_min(request_id, place) AS first_request_id, arg_max(request_i
 FROM attempts WHERE failed GROUP BY run_id, streak
 """
 
-LOST_SENDS_SQL = f"""
-WITH {sql.RESPONSES}, {sql.MESSAGES}
-SELECT request_id, run_id, username, email, registered_date FROM records AS r LEFT JOIN api_requests USING (request_id)
-WHERE NOT EXISTS (SELECT 1 FROM valid AS m WHERE {sql.each("m.{0} IS NOT DISTINCT FROM r.{0}", _FINGERPRINT, " AND ")})
+OUTCOMES_BY_LOAD_SQL = f"""
+WITH spans AS (
+    SELECT *, regexp_extract(url, '{_HOST}', 1) AS host, {sql.FETCH_FAILED} AS failed, epoch_us(requested_at) AS began,
+        greatest(coalesce(epoch_us(finished_at), began + 10000000), began + 1) AS ended
+    FROM api_requests LEFT JOIN (SELECT DISTINCT * FROM api_responses) USING (request_id)),
+loads AS (
+    SELECT *, (SELECT count(*) FROM spans AS o WHERE o.host = s.host AND o.began <= s.began AND s.began < o.ended)
+        AS in_flight
+    FROM spans AS s)
+SELECT host, in_flight, count(*) AS requests, count(*) FILTER (failed) AS failures,
+    count(*) FILTER (status = 429) AS throttled, failures / requests AS failure_rate
+FROM loads GROUP BY host, in_flight
 """

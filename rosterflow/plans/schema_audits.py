@@ -23,13 +23,15 @@ def key_drift(messages: DataFrame, schema_fields: tuple[str, ...] = USER_FIELDS)
     """How often, and from when to when, each top-level key had each JSON type, or a schema field was ``absent``."""
     fields = F.col("fields")
     parsed = members(F.try_parse_json(F.col("msg_value").cast("string")))
+    keys, types = F.map_keys(fields).alias("keys"), F.transform(F.map_values(fields), json_type).alias("types")
+    sent = F.col("msg_timestamp")
     shapes = (
         messages.select(*MESSAGE_ORDER, evaluated_once(parsed).alias("fields"))
-        .select(*MESSAGE_ORDER, F.map_keys(fields).alias("keys"), F.transform(F.map_values(fields), json_type).alias("types"))
+        .select(*MESSAGE_ORDER, keys, types)
         .distinct()
         # Most messages share a few shapes, so the shapes are counted before they are taken apart.
         .groupBy("keys", "types")
-        .agg(F.count("*").alias("messages"), F.min("msg_timestamp").alias("first"), F.max("msg_timestamp").alias("last"))
+        .agg(F.count("*").alias("messages"), F.min(sent).alias("first"), F.max(sent).alias("last"))
     )
     names = F.concat("keys", F.array_except(F.lit(list(schema_fields)), "keys"))
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.dates import utc_date
 from rosterflow.operators.bloom import BloomTable
-from rosterflow.operators.messages import valid_messages
+from rosterflow.operators.messages import each_once, valid_messages
 from rosterflow.schema import POSITION, USER_FIELDS
 from rosterflow.sources.recorded import read_table, user_topic
 from rosterflow.workspace import Workspace
@@ -20,7 +20,8 @@ _MERGE_GROUPS = 256
 
 def daily_id_sketches(messages: DataFrame) -> DataFrame:
     """Per UTC day, the exact number of valid messages and a HyperLogLog ``sketch`` of their ids."""
-    sent = valid_messages(messages, fields=()).select(*POSITION, "id", utc_date(F.col("msg_timestamp")).alias("msg_date"))
+    day = utc_date(F.col("msg_timestamp")).alias("msg_date")
+    sent = valid_messages(messages, fields=()).select(*POSITION, "id", day)
     sketch = F.hll_sketch_agg("id", _HLL_PRECISION)
     return sent.distinct().groupBy("msg_date").agg(F.count("*").alias("messages"), sketch.alias("sketch"))
 
@@ -53,6 +54,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.00
     tracked, reported = round(3.5 / error), round(1 / (share - error)) + 1
     sketch = F.call_function("approx_top_k_accumulate", F.col("field_value"), F.lit(tracked))
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    commonest = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(reported))
     return (
         rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .unpivot("merge_group", list(columns), "field_name", "field_value")
@@ -61,7 +63,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.00
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
         .groupBy("field_name")
         .agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))
-        .select("field_name", "total_rows", F.inline(F.call_function("approx_top_k_estimate", "sketch", F.lit(reported))))
+        .select("field_name", "total_rows", F.inline(commonest))
         .where(F.col("item").isNotNull() & (F.col("count") >= share * F.col("total_rows")))
         .select("field_name", F.col("item").alias("field_value"), F.col("count").alias("estimated_count"), "total_rows")
     )
@@ -76,7 +78,7 @@ def approx_distinct_users(spark: SparkSession, data_dir: str, work_dir: str | No
 def approx_hot_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ids and field values that dominate the topic, which exposes hot keys and placeholder values."""
     users = valid_messages(user_topic(spark, data_dir).read()).select(*POSITION, *USER_FIELDS)
-    hot = frequent_values(users.dropDuplicates(list(POSITION)), USER_FIELDS)
+    hot = frequent_values(each_once(users), USER_FIELDS)
     return hot.withColumnRenamed("total_rows", "total_messages")
 
 

@@ -10,9 +10,9 @@ from rosterflow.functions.ids import id_problem, repeatable_id
 from rosterflow.functions.jsontext import elements, evaluated_once, json_type, payload_text
 from rosterflow.operators.messages import decode_payloads, judge_messages, latest_messages, valid_messages
 from rosterflow.operators.profiles import (
+    FIRST_RESULT,
     absent_paths,
     fetch_problem,
-    first_result,
     judge_responses,
     parse_responses,
     result_problem,
@@ -45,10 +45,13 @@ def parsed_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offered_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first result, as JSON text, of every response that did not fail and is not empty."""
-    document = F.col("document")
-    offering = parse_responses(read_table(spark, data_dir, "api_responses")).where(result_problem(document).isNull())
-    return offering.select("request_id", F.to_json(first_result(document)).alias("profile")).dropDuplicates(["request_id"])
+    """The first result, as text, of every response that did not fail and is not empty."""
+    return (
+        parse_responses(read_table(spark, data_dir, "api_responses"))
+        .where(result_problem(F.col("document")).isNull())
+        .select("request_id", F.get_json_object("body", FIRST_RESULT).alias("profile"))
+        .dropDuplicates(["request_id"])
+    )
 
 
 def missing_profile_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,10 +101,11 @@ def current_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intake_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many responses, messages and import rows are accepted, and how many are set aside for each reason."""
+    imports = read_table(spark, data_dir, "user_imports")
     judged = {
         "responses": judge_responses(read_table(spark, data_dir, "api_responses")).select("request_id", "reason"),
         "messages": judge_messages(user_topic(spark, data_dir).read(), fields=()).select(*POSITION, "reason"),
-        "imports": read_table(spark, data_dir, "user_imports").select("import_seq", id_problem(F.col("id")).alias("reason")),
+        "imports": imports.select("import_seq", id_problem(F.col("id")).alias("reason")),
     }
     outcome = F.coalesce("reason", F.lit("accepted")).alias("outcome")
     outcomes = (rows.distinct().select(F.lit(source).alias("source"), outcome) for source, rows in judged.items())
@@ -149,7 +153,8 @@ judged AS (
     UNION ALL
     SELECT 'messages', reason FROM judged_messages
     UNION ALL
-    SELECT 'imports', CASE WHEN id IS NULL THEN 'missing_key' WHEN NOT regexp_full_match(id, {sql.UUID}) THEN 'invalid_key' END
+    SELECT 'imports',
+        CASE WHEN id IS NULL THEN 'missing_key' WHEN NOT regexp_full_match(id, {sql.UUID}) THEN 'invalid_key' END
     FROM (SELECT DISTINCT * FROM user_imports))
 SELECT source, coalesce(reason, 'accepted') AS outcome, count(*) AS records FROM judged GROUP BY ALL
 """

@@ -36,6 +36,8 @@ DATA_FIELDS = USER_FIELDS[1:]
 # What identifies a message within a topic, and what decides which of two messages is the later one.
 POSITION = ("msg_partition", "msg_offset")
 MESSAGE_ORDER = ("msg_timestamp", *POSITION)
+# What identifies a message among all topics. Spark sorts fastest if the column that varies most comes first.
+MESSAGE_IDENTITY = ("msg_offset", "msg_partition", "topic")
 
 
 def text_columns(names: Iterable[str]) -> dict[str, str]:

@@ -29,7 +29,7 @@ _LOCAL_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. Without ``master``, the cluster comes from ``spark-submit``. Jobs accept any other session too."""
+    """Start a session. Without ``master``, the cluster comes from ``spark-submit``. Jobs accept any session."""
     builder = SparkSession.builder.appName("rosterflow").config(map=_SETTINGS)
     if master:
         builder = builder.master(master)

@@ -37,7 +37,7 @@ def dump(rows: DataFrame, location: str, file_format: str) -> None:
 
 def restore(spark: SparkSession, location: str, file_format: str, schema: StructType) -> DataFrame:
     """Read a dump. A malformed row fails the read."""
-    rows = spark.read.format(file_format).schema(schema).options(**_OPTIONS[file_format], mode="FAILFAST").load(location)
+    rows = spark.read.load(location, file_format, schema, mode="FAILFAST", **_OPTIONS[file_format])
     if file_format == "csv":
         rows = _replace_in_text(rows, [(escaped, plain) for plain, escaped in reversed(_CSV_ESCAPES.items())])
     return rows

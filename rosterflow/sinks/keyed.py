@@ -179,7 +179,7 @@ class KeyedTable:
         return self.spark.table(self._versions)
 
     def current(self, keys: DataFrame | None = None, before: Column | None = None) -> DataFrame:
-        """The visible rows with their ``VERSION``: optionally only some ``keys``, or as they were ``before`` a version."""
+        """The visible rows with their ``VERSION``, optionally of some ``keys`` or as of ``before`` a version."""
         versions = self.versions()
         if keys is not None:
             versions = versions.join(keys.select(*self.key), self.key, "left_semi")

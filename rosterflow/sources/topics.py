@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.schema import MESSAGE_COLUMNS, USER_TOPIC
@@ -36,9 +36,10 @@ class Topic(Protocol):
         """Make sure that a consumer can subscribe before the first message is sent."""
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
-        """Send each row's ``msg_value`` without a key. Returns once all are written, and raises if any is not.
+        """Send each row's ``msg_value``, under its ``msg_key`` if there is such a column.
 
-        ``delivery`` names this set of messages, so that a topic which is able to can ignore it the second time.
+        Returns once all are written, and raises if any is not. ``delivery`` names this set of messages, so that a
+        topic which is able to can ignore it the second time.
         """
 
     def read(self) -> DataFrame:
@@ -70,7 +71,7 @@ class KafkaTopic:
         return self
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
-        messages.select(F.col("msg_value").alias("value")).write.format("kafka").options(**self.write_options()).save()
+        to_kafka_columns(messages).write.format("kafka").options(**self.write_options()).save()
 
     def read(self) -> DataFrame:
         return from_kafka_columns(self.spark.read.format("kafka").options(**self.read_options()).load())
@@ -99,6 +100,11 @@ class KafkaTopic:
         return options | dict(self.options)
 
 
+def to_kafka_columns(messages: DataFrame) -> DataFrame:
+    """Select what the Kafka connector sends."""
+    return messages.select(_key(messages).alias("key"), F.col("msg_value").alias("value"))
+
+
 def from_kafka_columns(records: DataFrame) -> DataFrame:
     """Give the Kafka connector's rows the names and types of ``MESSAGE_COLUMNS``."""
     return records.select(
@@ -134,7 +140,7 @@ class FolderTopic:
             (row_in_task + time.time_ns()).alias("msg_offset"),
             partition.alias("msg_partition"),
             F.lit(self.name).alias("topic"),
-            F.lit(None).cast("binary").alias("msg_key"),
+            _key(messages).alias("msg_key"),
             "msg_value",
             F.date_trunc("millisecond", F.current_timestamp()).alias("msg_timestamp"),
             F.lit(0).alias("timestamp_type"),
@@ -154,3 +160,7 @@ class FolderTopic:
     def _layout(self) -> dict[str, bool]:
         """Look into the folders of deliveries, unless the folders are partitions, as in an archive."""
         return {"recursiveFileLookup": not SharedPath(self.spark, f"{self.location}/*=*").has_match()}
+
+
+def _key(messages: DataFrame) -> Column:
+    return (F.col("msg_key") if "msg_key" in messages.columns else F.lit(None)).cast("binary")

@@ -45,7 +45,11 @@ def sessions(slots: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFr
         slots.withColumn("opens", quiet > gap_seconds * MICROS_PER_SECOND)
         .withColumn("session", F.count_if("opens").over(in_order))
         .groupBy("id", "session")
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("messages").alias("messages"))
+        .agg(
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.sum("messages").alias("messages"),
+        )
         .drop("session")
     )
 

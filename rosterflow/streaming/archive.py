@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from rosterflow import crosscheck as sql
 from rosterflow.functions.dates import utc_date, utc_day
 from rosterflow.operators.messages import payload_bytes
-from rosterflow.schema import MESSAGE_COLUMNS, POSITION
+from rosterflow.schema import MESSAGE_COLUMNS, MESSAGE_IDENTITY
 from rosterflow.sources.files import read_parquet
 from rosterflow.sources.recorded import stream_table
 from rosterflow.storage import SharedPath
 from rosterflow.workspace import Workspace
 
 _FOLDERS = ("topic", "msg_date")
-_IDENTITY = ["topic", *POSITION]
+_IDENTITY = list(MESSAGE_IDENTITY)
 
 
 @dataclass(frozen=True)

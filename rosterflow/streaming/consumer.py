@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from rosterflow import crosscheck as sql
 from rosterflow.operators.messages import (
     DEAD_LETTER_COLUMNS,
+    admit_tombstones,
     decode_payloads,
-    deleted_id,
     judge_messages,
     message_version,
 )
@@ -31,48 +31,41 @@ class Consumer:
 
     The table's columns decide which keys are decoded. Rows are versioned by their message's time and position, so
     neither arrival order nor writing a batch twice changes the result.
+
+    Two options need a ``KeyedTable``. ``apply_deletions`` obeys tombstones; a deletion is a version too, so no older
+    message can undo it. ``compact_every`` compacts the table after that many batches, which keeps its reads fast.
     """
 
     table: UpsertTable
     quarantine: Journal
+    apply_deletions: bool = False
+    compact_every: int | None = None
+
+    def __post_init__(self) -> None:
+        if (self.apply_deletions or self.compact_every) and not isinstance(self.table, KeyedTable):
+            raise ValueError("Deletions and compaction need a KeyedTable.")
 
     def run(self, messages: DataFrame, runner: StreamRunner) -> StreamingQuery:
         """Create the table if it is absent, then consume a stream of messages."""
         self.table.ensure()
         return runner.run(messages, self.write)
 
-    def write(self, messages: DataFrame, batch_id: int | None = None) -> None:
+    def write(self, messages: DataFrame, batch_id: int = 0) -> None:
         """Handle one batch, parsing each payload once."""
         fields = [name for name in self.table.columns if name != "id" and name not in MESSAGE_COLUMNS]
+        judged = judge_messages(messages, fields)
+        if self.apply_deletions:
+            judged = admit_tombstones(judged)
         # Only dead letters need their bytes; leaving them out for the rest halves what is cached.
         originals = {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in ("msg_key", "msg_value")}
-        with cached(self._judge(messages, fields).withColumns(originals)) as judged:
-            self.quarantine.append(rejected(judged))
-            self._store(accepted(judged))
-
-    def _judge(self, messages: DataFrame, fields: list[str]) -> DataFrame:
-        return judge_messages(messages, fields)
-
-    def _store(self, valid: DataFrame) -> None:
-        self.table.upsert(valid, message_version())
-
-
-@dataclass(frozen=True)
-class DeletingConsumer(Consumer):
-    """A consumer that also obeys tombstones. A deletion is a version too, so no older message can undo it."""
-
-    table: KeyedTable
-
-    def _judge(self, messages: DataFrame, fields: list[str]) -> DataFrame:
-        deleted = F.col("deleted_id")
-        return (
-            judge_messages(messages, fields)
-            .withColumn("deleted_id", deleted_id())
-            .withColumns({"id": F.coalesce(deleted, "id"), "reason": F.when(deleted.isNull(), F.col("reason"))})
-        )
-
-    def _store(self, valid: DataFrame) -> None:
-        self.table.upsert(valid, message_version(), deleted=F.col("deleted_id").isNotNull())
+        with cached(judged.withColumns(originals)) as batch:
+            self.quarantine.append(rejected(batch))
+            if self.apply_deletions:
+                self.table.upsert(accepted(batch), message_version(), deleted=F.col("deletes"))
+            else:
+                self.table.upsert(accepted(batch), message_version())
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.table.compact()
 
 
 def consume_users_to_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -87,7 +80,7 @@ def apply_tombstones(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Apply the topic's upserts and deletions to the stored users, and list those who remain."""
     workspace = Workspace(spark, "apply_tombstones", work_dir)
     table = workspace.restored_table(read_table(spark, data_dir, "stored_users"))
-    consumer = DeletingConsumer(table, workspace.dead_letters())
+    consumer = Consumer(table, workspace.dead_letters(), apply_deletions=True)
     consumer.run(user_topic(spark, data_dir).stream(), workspace.runner())
     return table.read()
 
@@ -115,15 +108,10 @@ def message_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = N
 LATEST_USERS_SQL = f"WITH {sql.MESSAGES} SELECT {sql.USER} FROM latest"
 
 SURVIVING_USERS_SQL = f"""
-WITH {sql.MESSAGES},
-writes AS (
-    SELECT {sql.USER}, {sql.OLDEST_FIRST}, false AS deletes FROM valid
-    UNION ALL BY NAME
-    SELECT lower(decode(msg_key, 'replace')) AS id, {sql.OLDEST_FIRST}, true AS deletes
-    FROM delivered WHERE msg_value IS NULL AND regexp_full_match(decode(msg_key, 'replace'), {sql.UUID}))
-SELECT {sql.USER} FROM writes QUALIFY row_number() OVER (PARTITION BY id ORDER BY {sql.NEWEST_FIRST}) = 1 AND NOT deletes
+WITH {sql.MESSAGES}, {sql.LAST_WRITES}
+SELECT {sql.USER} FROM last_writes WHERE NOT deletes
 UNION ALL
-SELECT {sql.USER} FROM stored_users ANTI JOIN writes USING (id)
+SELECT {sql.USER} FROM stored_users ANTI JOIN last_writes USING (id)
 """
 
 DECODED_MESSAGES_SQL = f"""

@@ -28,14 +28,14 @@ LOOKUP_COLUMNS = text_columns([*LOOKUP_KEY, "username"])
 
 
 def _superseding(arrivals: DataFrame, current: DataFrame, sent: Column, keep: Sequence[str]) -> DataFrame:
-    """The arrivals that are newer than their id's current row, with that row's ``keep`` columns as the struct ``old``."""
+    """The arrivals that are newer than their id's current row, with that row's ``keep`` columns as ``old``."""
     old = current.select("id", F.struct(sent.alias("sent"), *keep).alias("old"))
     return arrivals.join(old, "id", "left").where(F.col("old").isNull() | (F.col("sent") > F.col("old.sent")))
 
 
 @dataclass(frozen=True)
 class GroupCounts:
-    """Keeps ``counts`` of users per country and gender, with the help of ``members``, which says who is counted where."""
+    """Keeps ``counts`` of users per country and gender. ``members`` records who is counted where."""
 
     members: KeyedTable
     counts: KeyedTable

@@ -13,7 +13,7 @@ from rosterflow.streaming.runtime import StreamRunner
 
 @dataclass(frozen=True)
 class Ingest:
-    """Joins a producer to a consumer by the producer's topic. Each has a checkpoint of its own under ``checkpoints``."""
+    """Joins a producer to a consumer by the producer's topic. Each has its own folder under ``checkpoints``."""
 
     producer: Producer
     consumer: Consumer

@@ -89,7 +89,8 @@ FROM judged_messages GROUP BY 1
 
 FETCH_ERROR_RATE_SQL = f"""
 WITH placed AS (
-    SELECT {sql.period_start("finished_at", 5)} - to_seconds(unnest([0, 5])) AS window_start, {sql.FETCH_FAILED} AS failed
+    SELECT {sql.period_start("finished_at", 5)} - to_seconds(unnest([0, 5])) AS window_start,
+        {sql.FETCH_FAILED} AS failed
     FROM (SELECT DISTINCT * FROM api_responses))
 SELECT window_start, window_start + INTERVAL 10 SECONDS AS window_end, count(*) AS responses,
     count(*) FILTER (failed) AS failures, failures / responses AS failure_rate,

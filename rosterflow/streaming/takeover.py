@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow import crosscheck as sql
+from rosterflow.operators.commits import finished
 from rosterflow.operators.joins import lookup_join
 from rosterflow.schema import POSITION_COLUMNS, TABLE_COLUMNS, USER_COLUMNS
 from rosterflow.sinks.journal import Journal
 from rosterflow.sources.recorded import read_table, user_topic
 from rosterflow.sources.topics import EARLIEST_OFFSET
+from rosterflow.storage import materialize
 from rosterflow.streaming.consumer import Consumer
 from rosterflow.streaming.runtime import StreamRunner
 from rosterflow.workspace import Workspace
@@ -17,8 +19,7 @@ from rosterflow.workspace import Workspace
 
 def committed_positions(commits: DataFrame) -> DataFrame:
     """Each partition's ``next_offset``. A batch that never finished does not count, so it is done again."""
-    finished = commits.where(F.col("committed_at").isNotNull())
-    return finished.groupBy("msg_partition").agg(F.max("end_offset").alias("next_offset"))
+    return finished(commits).groupBy("msg_partition").agg(F.max("end_offset").alias("next_offset"))
 
 
 def start_offsets(positions: DataFrame, partitions: int) -> dict[int, int]:
@@ -60,8 +61,8 @@ def take_over(
 def resume_from_commits(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Upsert only what the earlier consumer left unread, and list those users with their message's position."""
     workspace = Workspace(spark, "resume_from_commits", work_dir)
-    # Once written, the positions are the same for every batch and restart, and Spark knows their size for the join.
-    positions = workspace.save(committed_positions(read_table(spark, data_dir, "consumer_commits")), "positions")
+    # Written once, so that the batches do not each work the positions out again.
+    positions = materialize(committed_positions(read_table(spark, data_dir, "consumer_commits")), "positions")
     table = workspace.table(columns=USER_COLUMNS | POSITION_COLUMNS)
     take_over(
         Consumer(table, workspace.dead_letters()),

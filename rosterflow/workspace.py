@@ -16,7 +16,7 @@ _log = logging.getLogger(__name__)
 
 
 class Workspace:
-    """The given ``folder``, or a new one under ``spark.checkpoint.dir``, where a run starts empty and disturbs no other.
+    """The given ``folder``, or a new one under ``spark.checkpoint.dir``, in which a run starts empty.
 
     A streaming job that gets the same folder again reads only the input that has arrived since. A batch job never
     overwrites what it finds there; it fails instead.

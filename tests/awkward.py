@@ -28,7 +28,10 @@ _VALUES = {
         *("None None, Lundo, Verra, None", "Lundo, Verra, Ostia", "no separator", ", , , ", "a,b,c,d", "4 Way, A, B, "),
     ],
     "post_code": ["4711", " 4711", "04711"],
-    "email": [f"u{number}@mail.example" for number in range(40)] + [" U1@Mail.Example ", "@x.y", "a@b", "a@@b.c", "a@ B "],
+    "email": [
+        *(f"u{number}@mail.example" for number in range(40)),
+        *(" U1@Mail.Example ", "@x.y", "a@b", "a@@b.c", "a@ B "),
+    ],
     "username": ["ann1", "ann2"],
     "dob": _DATES,
     "registered_date": _DATES,
@@ -36,7 +39,8 @@ _VALUES = {
     "picture": ["https://img.example/1.jpg"],
 }
 # Seconds after the start: on and beside the edges of windows, sessions, hours and days.
-_TIMES = [0, 0.001, 1, 60, 299.999, 300, 1800, 3600, 3600.001, 4200, 5400.002, 86_399.999, 86_400, 15 * 86_400, 16 * 86_400]
+_TIMES = [0, 0.001, 1, 60, 299.999, 300, 1800, 3600, 3600.001, 4200, 5400.002]
+_TIMES += [86_399.999, 86_400, 15 * 86_400, 16 * 86_400]
 
 
 def tables() -> dict[str, list[dict]]:
@@ -61,8 +65,8 @@ def tables() -> dict[str, list[dict]]:
             draw, [{"import_seq": seq, "id": _loose_id(draw, 40, 80), **_fields(draw)} for seq in range(-5, 45)]
         ),
         "pair_reviews": [
-            {"review_id": number, "id_a": uid(number), "id_b": uid(number // 2), "same_person": label, "held_out": number > 50}
-            for number, label in enumerate([True, False, None] * 25)
+            {"review_id": n, "id_a": uid(n), "id_b": uid(n // 2), "same_person": label, "held_out": n > 50}
+            for n, label in enumerate([True, False, None] * 25)
         ],
     }
 
@@ -85,13 +89,17 @@ def _loose_id(draw: random.Random, low: int, high: int) -> str | None:
 def _stored_users(draw: random.Random) -> list[dict]:
     return [
         *(user(number, at(draw.choice(_TIMES)), **_fields(draw)) for number in range(10, 70)),
-        *(user(100 + number, at(0.000001), **dict.fromkeys(DATA_FIELDS, text)) for number, text in enumerate(ODD_TEXTS)),
+        *(user(100 + n, at(0.000001), **dict.fromkeys(DATA_FIELDS, text)) for n, text in enumerate(ODD_TEXTS)),
         user(1, registered_date="0001-01-01T00:00:00.000Z", address="x, Early") | {"id": uid(1).upper()},
         user(2, registered_date="9999-12-31T23:59:59.999Z", address="x, Late") | {"id": "no uuid"},
         user(3, registered_date="1582-10-10T00:00:00.000Z", address="x, Julian") | {"id": ""},
     ]
 
 
+def _quoted_twice(value) -> str:
+    return json.dumps(json.dumps(value))
+
+
 def _messages(draw: random.Random) -> list[dict]:
     def payload():
         record = {"id": _loose_id(draw, 0, 25), **_fields(draw)}
@@ -103,7 +111,7 @@ def _messages(draw: random.Random) -> list[dict]:
                 record | {"post_code": 4711, "gender": True, "phone": {"home": [1, None]}, "Email": "x", "a.b": []},
                 draw.choice(["", " \t\r\n", "junk", "null", "17", '"ok"', "[]", b"\xff\xfe", json.dumps(record)[:-9]]),
                 draw.choice([[record], [None, record, 3, partial, [record]], [json.dumps(record), {}, record]]),
-                draw.choice([json.dumps(json.dumps(record)), json.dumps([record, record])[:-3], json.dumps(json.dumps([record]))]),
+                draw.choice([_quoted_twice(record), json.dumps([record, record])[:-3], _quoted_twice([record])]),
             ]
         )
 
@@ -157,8 +165,8 @@ def _responses(draw: random.Random, requests: list[dict]) -> list[dict]:
     rows = [response(100 + place, body=body) for place, body in enumerate(bodies)]
     rows += [response(200 + place, first, _profile(draw)) for place, first in enumerate(firsts)]
     for asked in requests[5:]:
-        status, error = draw.choice([*[(200, None)] * 9, (399, None), (400, None), (429, None), (599, None), (600, None)])
-        status, error = draw.choice([*[(status, error)] * 9, (None, None), (None, "refused"), (200, ""), (429, "reset")])
+        answer = draw.choice([*[200] * 9, 399, 400, 429, 599, 600]), None
+        status, error = draw.choice([*[answer] * 9, (None, None), (None, "refused"), (200, ""), (429, "reset")])
         finished = asked["requested_at"] + (at(draw.choice([-1, 0, 0.25, 10, 10.000001])) - at(0))
         results = [_profile(draw) for _ in range(draw.choice([0, 1, 1, 1, 1, 3]))]
         rows.append(response(asked["request_id"], *results, status=status, error=error, time=finished))

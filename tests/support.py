@@ -130,7 +130,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 def assert_same(result: DataFrame, expected: pa.Table) -> None:
     """Equal names, types and rows, in any order, allowing floats their rounding."""
     actual = result.toArrow()
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     for got, wanted in zip(tuples(actual), tuples(expected), strict=False):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} instead of {wanted}"
     assert actual.num_rows == expected.num_rows

@@ -29,17 +29,19 @@ def test_produce_consume_compact_and_scan(run, awkward_data):
     run("produce", "broker rejects", responses=f"{awkward_data}/api_responses.parquet", topic="people")
     run("consume", "broker store quarantine checkpoint", topic="people")
     run("compact", "store")
-    assert tuples(run("scan", "store output"), *DATA_FIELDS) == tuples(run_sql(CREATED_USERS_SQL, awkward_data), *DATA_FIELDS)
+    expected = run_sql(CREATED_USERS_SQL, awkward_data)
+    assert tuples(run("scan", "store output"), *DATA_FIELDS) == tuples(expected, *DATA_FIELDS)
 
 
 def test_ingest(run, awkward_data):
-    users = run("ingest", "broker store rejects quarantine checkpoint output", responses=f"{awkward_data}/api_responses.parquet")
+    responses = f"{awkward_data}/api_responses.parquet"
+    users = run("ingest", "broker store rejects quarantine checkpoint output", responses=responses)
     assert_same(users, run_sql(CREATED_USERS_SQL, awkward_data))
 
 
 def test_a_load_replaces_what_was_consumed_before_it(run, tmp_path):
-    sent = [message(number, {"id": uid(number), "email": "sent"}) for number in (1, 2, 3)] + [message(4, None, key=uid(3))]
-    deliver(tmp_path / "broker", "topic_messages", sent)
+    sent = [message(number, {"id": uid(number), "email": "sent"}) for number in (1, 2, 3)]
+    deliver(tmp_path / "broker", "topic_messages", [*sent, message(4, None, key=uid(3))])
     deliver(tmp_path / "imports", "user_imports", [{"import_seq": 0, "id": uid(2), "email": "loaded"}])
     run("consume --apply-deletions", "broker store quarantine checkpoint")
     run("load", "imports store rejects")

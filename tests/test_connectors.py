@@ -42,13 +42,15 @@ def test_kafka_options(spark):
     shared = {"kafka.bootstrap.servers": "broker.example:9092", "kafka.client.id": "test"}
     reading = {"subscribe": "users_created", "startingOffsets": "earliest", "maxOffsetsPerTrigger": "5"}
     assert topic.read_options() == shared | reading | {"minPartitions": "4"}
-    assert topic.write_options() == shared | {"topic": "users_created", "kafka.acks": "all", "kafka.max.block.ms": "10000"}
+    writing = {"topic": "users_created", "kafka.acks": "all", "kafka.max.block.ms": "10000"}
+    assert topic.write_options() == shared | writing
     resumed = KafkaTopic(spark, "broker.example:9092", start_offsets={0: 7, 1: -2})
     assert json.loads(resumed.read_options()["startingOffsets"]) == {"users_created": {"0": 7, "1": -2}}
 
 
 def test_kafka_rows_become_messages(spark):
-    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    schema = "key binary, value binary, topic string, partition int, offset bigint, "
+    schema += "timestamp timestamp, timestampType int"
     messages = from_kafka_columns(spark.createDataFrame([(b"k", b"v", "users_created", 3, 9, at(9), 0)], schema))
     assert messages.dtypes == list(MESSAGE_COLUMNS.items())
     assert records(messages) == [message(9, "v", partition=3, key="k")]
@@ -60,7 +62,8 @@ def test_cassandra_set_up_is_valid_sql_that_only_creates(spark):
     parser = spark._jsparkSession.sessionState().sqlParser()
     assert [parser.parsePlan(text).nodeName() for text in (keyspace, definition)] == ["CreateNamespace", "CreateTable"]
     assert "IF NOT EXISTS `cassandra`.`spark_streams` " in keyspace and "replication_factor = '3'" in keyspace
-    assert "IF NOT EXISTS `cassandra`.`spark_streams`.`created_users`" in definition and definition.endswith("BY (`id`)")
+    assert "IF NOT EXISTS `cassandra`.`spark_streams`.`created_users`" in definition
+    assert definition.endswith("BY (`id`)")
     assert table.catalog_settings()["spark.sql.catalog.cassandra.spark.cassandra.connection.host"] == "store.example"
 
 

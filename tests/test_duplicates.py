@@ -24,7 +24,7 @@ def levenshtein(a: str, b: str) -> int:
 def all_similar_users(users: list[dict]) -> list[tuple]:
     by_post_code = {}
     for row in users:
-        first, last, post_code = ((row.get(field) or "").strip(" ") for field in ("first_name", "last_name", "post_code"))
+        first, last, post_code = ((row.get(key) or "").strip(" ") for key in ("first_name", "last_name", "post_code"))
         if first and last and post_code:
             by_post_code.setdefault(post_code, []).append((row["id"], f"{first} {last}", row.get("address")))
     return sorted(
@@ -49,7 +49,8 @@ def test_both_kinds_of_signature_find_every_pair(spark, crowded_block, max_edits
     lengths = [1, 2, 3, 5, 9, *range(LONGEST_FOR_DELETIONS - 1, LONGEST_FOR_DELETIONS + 3)]
     stems = {length: "".join(draw.choices("aé😀", k=length)) for length in lengths}
     blocks = {block: sorted({mistyped(draw, stem) for _ in range(25)}) for block, stem in stems.items()}
-    texts = spark.createDataFrame([(block, text) for block in blocks for text in blocks[block]], "block int, text string")
+    rows = [(block, text) for block in blocks for text in blocks[block]]
+    texts = spark.createDataFrame(rows, "block int, text string")
 
     found = records(similar_texts(texts, max_edits, crowded_block))
     assert sorted((row["block"], *sorted([row["a"]["text"], row["b"]["text"]]), row["distance"]) for row in found) == [
@@ -66,7 +67,7 @@ def test_similar_name_pairs_equal_comparing_all_neighbours(spark, data_dir):
 
 
 def test_namesakes_in_many_tiles_are_each_paired_once(spark):
-    users = [user(number, first_name="Ann", last_name="Lee" if number % 3 else "Lea", post_code="1") for number in range(40)]
+    users = [user(n, first_name="Ann", last_name="Lee" if n % 3 else "Lea", post_code="1") for n in range(40)]
     assert tuples(similar_names(frame(spark, "stored_users", users), users_per_tile=4)) == all_similar_users(users)
 
 
@@ -75,4 +76,5 @@ def test_extending_saved_clusters_batch_by_batch_equals_clustering_everyone(spar
     SavedClusters.build(first, workspace.path("0"))
     for step, batch in enumerate(batches):
         clusters = SavedClusters.load(spark, workspace.path(str(step))).extend(batch, workspace.path(str(step + 1)))
-    assert tuples(clusters.members, "id", "cluster_id") == tuples(run_sql(IDENTITY_CLUSTERS_SQL, recorded_data), "id", "cluster_id")
+    expected = run_sql(IDENTITY_CLUSTERS_SQL, recorded_data)
+    assert tuples(clusters.members, "id", "cluster_id") == tuples(expected, "id", "cluster_id")

@@ -25,7 +25,10 @@ def apply(spark, function, values, sql_type="string"):
         (ids.id_problem, {PLAIN: None, None: "missing_key", "": "invalid_key", PLAIN.replace("0", "٠"): "invalid_key"}),
         (ids.repaired_id, {f" {{{PLAIN.upper()}}}\r\n": PLAIN, PLAIN.replace("-", ""): PLAIN, f"{PLAIN}0": None}),
         (addresses.country_of, {"a, b": "b", "a, ": "", "a,b": "None", None: "None", "a,  b ": " b "}),
-        (addresses.is_complete_address, {"a, b, c, d": True, ", b, c, d": True, "b, c, d": False, "a, None, c, d": False}),
+        (
+            addresses.is_complete_address,
+            {"a, b, c, d": True, ", b, c, d": True, "b, c, d": False, "a, None, c, d": False},
+        ),
         (contacts.email_key, {" A@B.c ": "a@b.c", "\ta@b": "\ta@b", "@": "@", "ab": None}),
         (contacts.email_domain, {"a@b@ C.D ": "c.d", "a@": "", "a": None}),
         (contacts.is_plausible_email, {"a@b.c": True, "a@.": True, "a.b@c": False, "@b.c": False, "a @b.c": False}),

@@ -5,22 +5,36 @@ import pytest
 from rosterflow.jobs import ready_made_jobs
 from rosterflow.plans import (
     consumer_audits,
+    delivery_audits,
     duplicates,
     exports,
     history,
     identity,
     loading,
     merging,
+    privacy,
     quality,
     reports,
     republishing,
     responses,
     run_audits,
     schema_audits,
+    screening,
     stages,
     topic_audits,
 )
-from rosterflow.streaming import activity, archive, consumer, cutoff, derived, matching, monitors, producer, takeover
+from rosterflow.streaming import (
+    activity,
+    archive,
+    consumer,
+    cutoff,
+    derived,
+    matching,
+    monitors,
+    patching,
+    producer,
+    takeover,
+)
 from tests.support import assert_same, run_sql
 
 STATEMENTS = {
@@ -33,7 +47,11 @@ STATEMENTS = {
     consumer.message_rejects: consumer.REJECTED_MESSAGES_SQL,
     consumer_audits.commit_delay_per_batch: consumer_audits.COMMIT_DELAYS_SQL,
     consumer_audits.consumer_lag: consumer_audits.DAILY_LAG_SQL,
+    consumer_audits.consumer_pauses: consumer_audits.PAUSES_SQL,
     cutoff.stream_late_cutoff: cutoff.HOURLY_CUTOFF_SQL,
+    delivery_audits.lost_send_audit: delivery_audits.LOST_SENDS_SQL,
+    delivery_audits.stale_overwrite_audit: delivery_audits.STALE_OVERWRITES_SQL,
+    delivery_audits.trace_profile_delivery: delivery_audits.DELIVERY_TRACES_SQL,
     derived.stream_email_lookup: derived.EMAIL_LOOKUP_SQL,
     derived.stream_users_per_country: derived.USERS_PER_COUNTRY_SQL,
     duplicates.duplicate_emails: duplicates.SHARED_EMAILS_SQL,
@@ -56,22 +74,27 @@ STATEMENTS = {
     merging.reconcile_topic_and_table: merging.RECONCILIATION_SQL,
     monitors.stream_fetch_error_rate: monitors.FETCH_ERROR_RATE_SQL,
     monitors.stream_topic_throughput: monitors.TOPIC_THROUGHPUT_SQL,
+    patching.stream_partial_updates: merging.PATCHED_USERS_SQL,
+    privacy.cross_topic_leaks: privacy.LEAKED_USERS_SQL,
+    privacy.erase_deleted_users: privacy.ERASED_ROWS_SQL,
     producer.bounded_ingest_runs: producer.RECORDS_IN_TIME_SQL,
     quality.column_quality_profile: quality.TEXT_PROFILE_SQL,
     quality.validate_stored_users: quality.FIELD_PROBLEMS_SQL,
     reports.age_gender_country_cube: reports.DEMOGRAPHIC_CUBE_SQL,
     reports.registrations_by_month: reports.MONTHLY_REGISTRATIONS_SQL,
     reports.top_cities_by_country: reports.TOP_PLACES_SQL,
+    republishing.compact_user_topic: republishing.LAST_PAYLOADS_SQL,
     republishing.redrive_dead_letters: republishing.RECOVERED_RECORDS_SQL,
     responses.explode_all_results: responses.ALL_PROFILES_SQL,
     responses.fetch_profiles: responses.FETCH_OUTCOMES_SQL,
     responses.flatten_responses: responses.FLAT_RECORDS_SQL,
     responses.response_rejects: responses.REJECTED_RESPONSES_SQL,
     run_audits.daily_run_report: run_audits.RUN_REPORT_SQL,
+    run_audits.fetch_concurrency_report: run_audits.OUTCOMES_BY_LOAD_SQL,
     run_audits.fetch_failure_streaks: run_audits.FAILURE_STREAKS_SQL,
-    run_audits.lost_send_audit: run_audits.LOST_SENDS_SQL,
     schema_audits.payload_schema_drift: schema_audits.KEY_DRIFT_SQL,
     schema_audits.response_path_census: schema_audits.PATH_CENSUS_SQL,
+    screening.screen_imports: screening.SCREENED_IMPORTS_SQL,
     stages.coerced_values: stages.COERCED_VALUES_SQL,
     stages.created_users: stages.CREATED_USERS_SQL,
     stages.current_users: stages.CURRENT_USERS_SQL,

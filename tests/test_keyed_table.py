@@ -47,7 +47,8 @@ def test_set_up_with_an_empty_catalog_finds_the_table_as_it_was(spark, workspace
     write(table, *((str(number), "old", 1) for number in range(20)))
     table.compact()
     forget(table)
-    again = KeyedTable(spark.newSession(), table.name, table.location, USER_COLUMNS | {"dob": "string"}, buckets=7).ensure()
+    wider = USER_COLUMNS | {"dob": "string"}
+    again = KeyedTable(spark.newSession(), table.name, table.location, wider, buckets=7).ensure()
     write(again, *((str(number), "new", 2) for number in range(10)))
     assert tuple(again.read().columns) == USER_FIELDS
     assert emails(again) == sorted((str(number), "new" if number < 10 else "old") for number in range(20))
@@ -92,7 +93,8 @@ def test_an_interrupted_compaction_leaves_the_table_readable(workspace, monkeypa
 
 def test_a_backfill_can_be_repeated_and_does_not_outrank_later_messages(spark, workspace):
     table = workspace.restored_table(frame(spark, "stored_users", [user(1, email="kept"), user(2)]))
-    sent = [message(1, {"id": uid(1), "dob": "1990"}), message(2, {"id": uid(1)}), message(3, {"id": uid(3), "dob": "x"})]
+    payloads = [{"id": uid(1), "dob": "1990"}, {"id": uid(1)}, {"id": uid(3), "dob": "x"}]
+    sent = [message(offset, payload) for offset, payload in enumerate(payloads, 1)]
     for _ in range(2):
         backfill_column(table, frame(spark, "topic_messages", sent), "dob")
         assert tuples(table.read(), "id", "email", "dob") == [(uid(1), "kept", "1990"), (uid(2), None, None)]
@@ -106,8 +108,8 @@ def test_loading_and_patching_twice_equals_doing_so_once(spark, awkward_data, wo
     table = workspace.restored_table(read_table(spark, awkward_data, "stored_users"))
     imports = read_table(spark, awkward_data, "user_imports")
     refused = refused_import_journal(spark, workspace.path("refused"))
-    steps = [lambda: apply_patches(table, user_topic(spark, awkward_data).read()), lambda: load_imports(imports, table, refused)]
-    for step in steps:
+    messages = user_topic(spark, awkward_data).read()
+    for step in (lambda: apply_patches(table, messages), lambda: load_imports(imports, table, refused)):
         step()
         once = tuples(table.read()), tuples(refused.read())
         step()

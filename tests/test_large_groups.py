@@ -33,7 +33,7 @@ def assert_scans_equal_windows(rows, sliced, order):
 def test_sampled_slices_split_a_hot_key_even_if_its_times_are_all_equal(spark):
     draw = random.Random(1)
     made = [("hot", 5, number, draw.randrange(1_000)) for number in range(3_000)]
-    made += [(f"key {draw.randrange(2_000)}", draw.randrange(9), number, draw.randrange(1_000)) for number in range(6_000)]
+    made += [(f"key {draw.randrange(2_000)}", draw.randrange(9), n, draw.randrange(1_000)) for n in range(6_000)]
     rows = spark.createDataFrame(made, "key string, time bigint, number bigint, value int")
     sliced = ordered.slice_by_sample(rows, "key", F.array("time", "number"))
     assert max(Counter(tuples(sliced, "key", ordered.SLICE)).values()) < 1_000

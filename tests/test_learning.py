@@ -16,7 +16,8 @@ from tests.support import at, data_folder, frame, message, records, tuples, uid,
 
 
 def test_quality_counts_only_labelled_held_out_rows(spark):
-    rows = [(True, "a", "a"), (True, "a", "a"), (True, "a", "b"), (True, "b", None), (True, None, "a"), (False, "b", "b")]
+    rows = [(True, "a", "a"), (True, "a", "a"), (True, "a", "b"), (True, "b", None)]
+    rows += [(True, None, "a"), (False, "b", "b")]
     scored = spark.createDataFrame(rows, "held_out boolean, truth string, guess string")
     assert tuples(held_out_quality(scored, "truth", "guess")) == [(4, 0.5, pytest.approx(1 / 3))]
 
@@ -24,7 +25,8 @@ def test_quality_counts_only_labelled_held_out_rows(spark):
 def test_same_person_on_held_out_pairs(spark, recorded_data):
     scored = learn_same_person(spark, recorded_data)
     assert held_out_quality(scored, "same_person", "predicted").first().mean_recall >= 0.9
-    assert all(0 <= score <= 1 and predicted == (score >= 0.5) for score, predicted in tuples(scored, "score", "predicted"))
+    for score, predicted in tuples(scored, "score", "predicted"):
+        assert 0 <= score <= 1 and predicted == (score >= 0.5)
 
 
 def test_neither_held_out_labels_nor_the_order_of_ids_change_a_score(spark, awkward_data, tmp_path):
@@ -64,9 +66,13 @@ def test_country_of_held_out_users(spark, recorded_data):
 
 
 def test_held_out_addresses_change_no_prediction(spark, awkward_data, tmp_path):
-    users = [row | {"address": "moved, Elsewhere"} if row["id"].endswith(tuple("0123")) else row for row in awkward.tables()["stored_users"]]
+    users = [
+        row | {"address": "moved, Elsewhere"} if row["id"].endswith(tuple("0123")) else row
+        for row in awkward.tables()["stored_users"]
+    ]
     folders = (awkward_data, data_folder(tmp_path, stored_users=users))
-    before, after = (tuples(learn_missing_country(spark, folder), "id", "predicted_country", "confidence") for folder in folders)
+    shown = ("id", "predicted_country", "confidence")
+    before, after = (tuples(learn_missing_country(spark, folder), *shown) for folder in folders)
     assert before == after and len(before) == len(users)
     assert all(0 <= confidence <= 1 for *_, confidence in before)
 
@@ -74,18 +80,21 @@ def test_held_out_addresses_change_no_prediction(spark, awkward_data, tmp_path):
 @pytest.mark.parametrize(("country", "prediction"), [("Ostia", ("Ostia", 1.0)), (None, (None, None))])
 def test_a_saved_country_model_of_one_country_or_none(spark, workspace, country, prediction):
     users = frame(spark, "stored_users", [user(1), user(2, phone="555")])
-    CountryModel.fit(users.withColumn("known_country", F.lit(country).cast("string"))).save(spark, workspace.path("model"))
+    model = CountryModel.fit(users.withColumn("known_country", F.lit(country).cast("string")))
+    model.save(spark, workspace.path("model"))
     predicted = CountryModel.load(spark, workspace.path("model")).predict(users)
     assert tuples(predicted, "predicted_country", "confidence") == [prediction] * 2
 
 
 def test_planted_incidents_are_flagged_and_the_daily_burst_is_not(spark, tmp_path):
     draw, messages = random.Random(5), []
-    incidents = {30: "messages", 72: "messages", 100: "reject_share", 150: "null_share.email", 200: "mean_payload_bytes"}
+    incidents = {30: "messages", 72: "messages", 100: "reject_share"}
+    incidents |= {150: "null_share.email", 200: "mean_payload_bytes"}
     for hour in range(12 * 24):
         usual = 200 if hour % 24 == 0 else 30
         for _ in range({30: 150, 72: 0}.get(hour, int(draw.gauss(usual, usual**0.5)))):
-            payload = {"id": uid(len(messages)), **dict.fromkeys(DATA_FIELDS, "x" * draw.randint(5, 30 if hour == 200 else 9))}
+            text = "x" * draw.randint(5, 30 if hour == 200 else 9)
+            payload = {"id": uid(len(messages)), **dict.fromkeys(DATA_FIELDS, text)}
             if draw.random() < (0.6 if hour == 100 else 0.03):
                 payload["id"] = payload["id"].replace("-", "?")
             if draw.random() < (0.8 if hour == 150 else 0.05):

@@ -38,7 +38,8 @@ def test_decoding_is_lenient_but_never_returns_part_of_a_broken_payload(spark):
 
 def test_the_verdict_does_not_depend_on_the_fields_asked_for(spark):
     start = f'{{"id": "{uid(1)}", "email": '
-    messages = messages_of(spark, [start + rest for rest in ('"a"}', '"a\\x"}', '"a\nb"}', "[1,]}", "01}", '{"k": ', '"a"')])
+    endings = ('"a"}', '"a\\x"}', '"a\nb"}', "[1,]}", "01}", '{"k": ', '"a"')
+    messages = messages_of(spark, [start + ending for ending in endings])
     reasons = [tuples(judge_messages(messages, fields), "msg_offset", "reason") for fields in ((), ["email"])]
     assert reasons[0] == reasons[1] == [(0, None), *((offset, "malformed_json") for offset in range(1, 7))]
 
@@ -54,7 +55,8 @@ def test_dead_letters_are_unwrapped_once_and_never_completed(spark):
     record = {"id": uid(1).upper().replace("-", ""), "post_code": 1.50, "dob": "1990"}
     text = json.dumps(record)
     payloads = [text, f" [7, {text}, {json.dumps(text)}, [{text}], {text}]", json.dumps(text), f"{text} tail"]
-    payloads += [f"[{text}, {text[:-1]}", f"[{text}", json.dumps(json.dumps(text)), json.dumps(f"[{text}]"), '{"id": "1"}']
+    payloads += [f"[{text}, {text[:-1]}", f"[{text}"]
+    payloads += [json.dumps(json.dumps(text)), json.dumps(f"[{text}]"), '{"id": "1"}']
     recovered = republishing.recover_records(messages_of(spark, payloads))
     places = [(0, 0, "none"), (1, 1, "array"), (1, 4, "array"), (2, 0, "string"), (3, 0, "none")]
     assert tuples(recovered, "msg_offset", "element_index", "wrapping") == places
@@ -75,11 +77,12 @@ def test_republished_payloads_hold_exactly_the_stored_values(spark, data_dir):
         fields = [(field, stored[row["id"]].get(field)) for field in MESSAGE_FIELDS]
         assert list(json.loads(row["payload"]).items()) == fields
         nulls = sum(value is None for _, value in fields)
-        assert (row["topic"], row["has_key"], row["field_count"], row["null_count"]) == ("users_created", False, 12, nulls)
+        assert (row["topic"], row["has_key"]) == ("users_created", False)
+        assert (row["field_count"], row["null_count"]) == (12, nulls)
 
 
 def test_a_new_subscription_sees_the_whole_backlog_of_its_topic(spark, data_dir):
     raw = tuples(user_topic(spark, data_dir).read(), "msg_partition", "msg_offset", "msg_value")
-    expected = [(partition, offset, value and value.decode(errors="replace")) for partition, offset, value in raw if value != b""]
+    expected = [(*place, value and value.decode(errors="replace")) for *place, value in raw if value != b""]
     replayed = stages.replayed_topic(spark, data_dir).where("payload IS DISTINCT FROM ''")
     assert tuples(replayed, "msg_partition", "msg_offset", "payload") == expected

@@ -61,7 +61,8 @@ def test_a_message_has_twelve_fields_in_order_with_nulls_and_the_post_code_type(
     assert sorted(json.dumps(payload["post_code"]) for payload in payloads) == ['"007"', "4711", "[1]", "null"]
     for payload in payloads:
         assert tuple(payload) == MESSAGE_FIELDS
-        assert (payload["first_name"], payload["phone"], payload["address"]) == ("Zoë", None, "None  Row, None, , Ostia")
+        assert (payload["first_name"], payload["phone"]) == ("Zoë", None)
+        assert payload["address"] == "None  Row, None, , Ostia"
     assert tuples(producer.rejects.read()) == [(9, 503, "http_error", None, "cut {", None)]
 
 
@@ -81,7 +82,8 @@ def test_produced_messages_are_the_flat_records_under_lasting_random_ids(spark,
 
 
 def test_encoded_messages_parse_back_to_the_flat_records(spark, data_dir):
-    parsed = {row["request_id"]: json.loads(row["payload"], parse_int=str) for row in records(stages.encoded_messages(spark, data_dir))}
+    encoded = records(stages.encoded_messages(spark, data_dir))
+    parsed = {row["request_id"]: json.loads(row["payload"], parse_int=str) for row in encoded}
     assert parsed == {row.pop("request_id"): row for row in run_sql(responses.FLAT_RECORDS_SQL, data_dir).to_pylist()}
 
 
@@ -113,7 +115,8 @@ def test_typed_profiles_equal_a_plain_flattening(spark, data_dir):
 
 def test_typed_rejects_have_reasons(spark, awkward_data):
     judged = judge_typed_responses(read_table(spark, awkward_data, "typed_responses")).select("reason")
-    assert Counter(reason for (reason,) in tuples(judged)) == {None: 25, "no_result": 2, "empty_result": 1, "missing_field": 7}
+    reasons = Counter(reason for (reason,) in tuples(judged))
+    assert reasons == {None: 25, "no_result": 2, "empty_result": 1, "missing_field": 7}
 
 
 def test_run_length_is_a_parameter(spark, tmp_path):

@@ -23,7 +23,8 @@ def valid(data_dir):
 
 
 def about_as_many_users(valid, first, last):
-    return pytest.approx(len({row["id"] for row in valid if first <= row["msg_timestamp"].date() <= last}), rel=0.03, abs=1)
+    users = {row["id"] for row in valid if first <= row["msg_timestamp"].date() <= last}
+    return pytest.approx(len(users), rel=0.03, abs=1)
 
 
 def test_distinct_users(spark, data_dir, valid):
@@ -57,7 +58,8 @@ def assert_finds_frequent_values(found, exact: Counter, total: int):
     estimates = {(field, value): count for field, value, count, _ in found}
     assert len(estimates) == len(found) and {row[-1] for row in found} == {total}
     assert {key for key, count in exact.items() if count >= 0.004 * total} <= estimates.keys()
-    assert all(exact[key] >= 0.002 * total and abs(count - exact[key]) <= 0.001 * total for key, count in estimates.items())
+    for key, count in estimates.items():
+        assert exact[key] >= 0.002 * total and abs(count - exact[key]) <= 0.001 * total
 
 
 def test_hot_values(spark, data_dir, valid):
@@ -82,7 +84,8 @@ def test_known_id_filter(spark, data_dir, valid):
 
 
 def test_a_saved_bloom_filter_is_small_and_rarely_wrong(spark, workspace):
-    keys = spark.range(400_000).select(F.md5(F.col("id").cast("string")).alias("key"), (F.col("id") < 200_000).alias("known"))
+    number = F.col("id")
+    keys = spark.range(400_000).select(F.md5(number.cast("string")).alias("key"), (number < 200_000).alias("known"))
     BloomTable.build(keys.where("known"), "key", workspace.path("filter"))
     answers = BloomTable.load(spark, workspace.path("filter")).probe(keys, "key", "maybe")
     accepted = dict(tuples(answers.groupBy("known").agg(F.count_if("maybe"))))

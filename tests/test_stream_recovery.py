@@ -86,14 +86,14 @@ def test_consumer(spark, awkward_data, workspace, pieces, runner, expect, stored
     job = consumer.Consumer(workspace.restored_table(stored), quarantine)
     progress = [report for messages in pieces() for report in job.run(messages, runner).recentProgress]
     expect(job.table.read(), STORED_AND_CONSUMED_USERS_SQL)
-    originals = f"WITH {crosscheck.MESSAGES} SELECT reason, msg_key, msg_value FROM judged_messages WHERE reason NOT NULL"
-    expect(quarantine.read().select("reason", "msg_key", "msg_value"), originals)
+    originals = "SELECT reason, msg_key, msg_value FROM judged_messages WHERE reason NOT NULL"
+    expect(quarantine.read().select("reason", "msg_key", "msg_value"), f"WITH {crosscheck.MESSAGES} {originals}")
     assert [report.batchId for report in progress] == list(range(PIECES))
     assert sum(report.numInputRows for report in progress) == user_topic(spark, awkward_data).read().count()
 
 
 def test_deleting_consumer(workspace, pieces, runner, expect, stored, quarantine):
-    job = consumer.DeletingConsumer(workspace.restored_table(stored), quarantine)
+    job = consumer.Consumer(workspace.restored_table(stored), quarantine, apply_deletions=True)
     for messages in pieces():
         job.run(messages, runner)
     expect(job.table.read(), consumer.SURVIVING_USERS_SQL)
@@ -168,7 +168,8 @@ def test_monitors(workspace, pieces, runner, expect, source, aggregate, statemen
 def test_a_maximum_delay_drops_only_what_is_later_than_that(spark, workspace, tmp_path):
     table = workspace.table("windows", {"window_start": "timestamp", "messages": "bigint"}, ["window_start"])
     for batch in ([(0, 0), (1, 10)], [(2, 10)], [(3, 0), (4, 9.5)]):
-        folder = deliver(tmp_path, "topic_messages", [message(offset, {}, time=at(hours=hour)) for offset, hour in batch])
+        sent = [message(offset, {}, time=at(hours=hour)) for offset, hour in batch]
+        folder = deliver(tmp_path, "topic_messages", sent)
         windows = monitors.topic_throughput(FolderTopic(spark, folder).stream(), max_delay="1 hour")
         StreamRunner(workspace.path("checkpoint")).maintain(windows, table)
     assert tuples(table.read()) == [(at(0), 1), (at(hours=9.5), 1), (at(hours=10), 2)]
@@ -191,7 +192,8 @@ def test_new_users(workspace, pieces, runner, expect, stored):
 
 
 def test_matching(workspace, pieces, runner, expect):
-    table, retries = (workspace.table(name, matching.OUTCOME_COLUMNS, ["request_id"]) for name in ("outcomes", "retries"))
+    table = workspace.table("outcomes", matching.OUTCOME_COLUMNS, ["request_id"])
+    retries = workspace.table("retries", matching.OUTCOME_COLUMNS, ["request_id"])
     for requests, responses in zip(pieces("api_requests"), pieces("api_responses"), strict=True):
         matching.track_outcomes(matching.request_outcomes(requests, responses), table, retries, runner)
     expect(table.read(), matching.REQUEST_OUTCOMES_SQL)
@@ -233,5 +235,5 @@ def test_a_source_error_fails_the_consumer_and_leaves_nothing_running(spark, wor
     folder = deliver(tmp_path, "topic_messages", [message(0, {"id": uid(1)})])
     (tmp_path / "damaged.parquet").write_text("made up for the test: not Parquet")
     with pytest.raises(StreamingQueryException):
-        consumer.Consumer(workspace.table(), quarantine).run(FolderTopic(spark, folder).stream(), StreamRunner(workspace.path("c")))
+        consumer.Consumer(workspace.table(), quarantine).run(FolderTopic(spark, folder).stream(), workspace.runner())
     assert not spark.streams.active
