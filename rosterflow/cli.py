@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,36 +24,61 @@ from rosterflow.streaming.consumer import Consumer
 from rosterflow.streaming.ingest import Ingest
 from rosterflow.streaming.polling import Poller, endless_requests
 from rosterflow.streaming.producer import RUN_SECONDS, Producer
-from rosterflow.streaming.runtime import StreamRunner
+from rosterflow.streaming.runtime import Pace, StreamRunner
 
 _KAFKA, _CASSANDRA = "kafka://", "cassandra://"
 
 _OPTIONS = {
+    "requests": {"required": True, "help": "Parquet file or folder with a request_id and a url in each row"},
     "responses": {"required": True, "help": "Parquet file or folder of the profile service's responses"},
     "imports": {"required": True, "help": "Parquet file or folder of user rows with an import_seq"},
     "broker": {"required": True, "help": f"{_KAFKA}HOST:PORT, or a folder that holds the topic"},
-    "topic": {"default": USER_TOPIC},
+    "topic": {"default": USER_TOPIC, "help": "default: %(default)s"},
     "kafka-option": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "for the Kafka connector"},
     "store": {"required": True, "help": f"{_CASSANDRA}HOST, or a folder that holds the table"},
-    "table": {"default": f"{NAMESPACE}.{USER_TABLE}"},
+    "table": {"default": f"{NAMESPACE}.{USER_TABLE}", "help": "default: %(default)s"},
     "replication-factor": {"type": int, "default": 1, "help": "for a namespace that has to be created"},
+    "buckets": {"type": int, "help": "for a table in a folder that has to be created; default: shuffle partitions"},
     "checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
     "rejects": {"required": True, "help": "folder for the input rows that are set aside"},
     "quarantine": {"required": True, "help": "folder for the messages that cannot be stored"},
     "every": {"help": "keep running at this interval, such as '10 seconds', instead of stopping when caught up"},
     "apply-deletions": {"action": "store_true", "help": "obey tombstones; needs a table in a folder"},
-    "compact-every": {"type": int, "help": "compact after this many batches; needs a table in a folder"},
+    "compact-every": {"type": int, "help": "compact tables in folders after this many batches"},
     "url": {"required": True, "help": "address of the profile service"},
-    "seconds": {"type": float, "default": RUN_SECONDS, "help": "length of the run"},
-    "timeout": {"type": float, "default": 10.0, "help": "seconds to wait for one answer"},
-    "concurrency": {"type": int, "default": 1, "help": "most requests in flight at once"},
-    "requests-per-batch": {"type": int, "default": 100},
+    "seconds": {"type": float, "default": RUN_SECONDS, "help": "length of the run; default: %(default)s"},
+    "timeout": {"type": float, "default": 10.0, "help": "seconds to wait for one answer; default: %(default)s"},
+    "concurrency": {"type": int, "default": 1, "help": "most requests in flight at once; default: %(default)s"},
+    "attempts": {"type": int, "default": 1, "help": "most tries for a request that fails; default: %(default)s"},
+    "requests-per-batch": {"type": int, "default": 100, "help": "default: %(default)s"},
     "keep-responses": {"required": True, "help": "folder for the raw responses"},
-    "data": {"required": True, "help": "folder of recorded tables"},
+    "data": {"default": ".", "help": "folder of recorded tables"},
     "output": {"help": "new Parquet folder for the result; without it the first rows are printed"},
 }
 _TOPIC = ("broker", "topic", "kafka-option")
-_TABLE = ("store", "table", "replication-factor")
+_TABLE = ("store", "table", "replication-factor", "buckets")
+_FETCHER = ("timeout", "concurrency", "attempts", "keep-responses")
+_PACE = ("every", "compact-every")
+
+# How a parameter of a ready-made job is written on the command line, by its type.
+_PARAMETER_OPTIONS = {
+    bool: {"action": "store_true"},
+    int: {"type": int},
+    float: {"type": float},
+    str: {},
+    str | None: {},
+    date: {"type": date.fromisoformat},
+    datetime: {"type": datetime.fromisoformat, "help": "in UTC unless it has an offset; default: %(default)s"},
+    tuple[int, ...]: {"type": int, "nargs": "+"},
+    tuple[str, ...]: {"nargs": "+"},
+    Topic | None: {"help": f"{_KAFKA}HOST:PORT/NAME, or a folder that is named like its topic"},
+}
+
+
+def fetch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make every request of a table, in parallel, and write the responses to a new folder."""
+    requests = read_parquet(spark, args.requests, TABLE_COLUMNS["api_requests"]).select("request_id", "url")
+    _fetcher(args).fetch(requests).write.parquet(args.keep_responses)
 
 
 def produce(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -64,16 +90,17 @@ def produce(spark: SparkSession, args: argparse.Namespace) -> None:
 def poll(spark: SparkSession, args: argparse.Namespace) -> None:
     """Poll the live profile service for a fixed time and publish what it returns."""
     producer = Producer(_topic(spark, args), response_reject_journal(spark, args.rejects))
-    poller = Poller(Fetcher(timeout=args.timeout, concurrency=args.concurrency), producer, args.keep_responses)
     requests = endless_requests(spark, args.url, args.requests_per_batch)
-    poller.run(requests, StreamRunner(args.checkpoint, every="0 seconds"), args.seconds)
+    runner = StreamRunner(args.checkpoint, Pace(every="0 seconds"))
+    Poller(_fetcher(args), producer, args.keep_responses).run(requests, runner, args.seconds)
 
 
 def consume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert a topic's messages into the user table."""
-    quarantine = dead_letter_journal(spark, args.quarantine)
-    consumer = Consumer(_table(spark, args), quarantine, args.apply_deletions, args.compact_every)
-    consumer.run(_topic(spark, args).stream(), StreamRunner(args.checkpoint, args.every))
+    table = _folder_table(spark, args) if args.apply_deletions or args.compact_every else _table(spark, args)
+    consumer = Consumer(table, dead_letter_journal(spark, args.quarantine), args.apply_deletions)
+    runner = StreamRunner(args.checkpoint, Pace(args.every, args.compact_every), [table] if args.compact_every else [])
+    consumer.run(_topic(spark, args).stream(), runner)
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -81,7 +108,7 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     producer = Producer(_topic(spark, args).create(), response_reject_journal(spark, args.rejects))
     consumer = Consumer(_table(spark, args), dead_letter_journal(spark, args.quarantine))
     responses = stream_parquet(spark, args.responses, RESPONSE_COLUMNS)
-    return Ingest(producer, consumer, args.checkpoint).run(responses, args.every)
+    return Ingest(producer, consumer, args.checkpoint).run(responses, Pace(args.every))
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -103,31 +130,40 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 def job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made job over a folder of recorded tables."""
     function = ready_made_jobs()[args.name]
-    return function(spark, args.data, **{name: getattr(args, name) for name in _settable(function)})
+    values = {parameter.name: _parameter_value(spark, args, parameter) for parameter in _settable(function)}
+    return function(spark, args.data, **values)
+
+
+def _settable(function: Job) -> list[inspect.Parameter]:
+    _, _, *optional = inspect.signature(function).parameters.values()
+    return [parameter for parameter in optional if parameter.annotation in (*_PARAMETER_OPTIONS, Pace)]
 
 
-def _settable(function: Job) -> dict[str, dict]:
-    """The arguments of ``add_argument`` for each parameter of a job that can be written as text."""
-    readers = {int: int, float: float, str: str, str | None: str, date: date.fromisoformat, datetime: _instant}
-    options = {}
-    for name, parameter in list(inspect.signature(function).parameters.items())[2:]:
-        if parameter.annotation is bool:
-            options[name] = {"action": "store_true"}
-        elif reader := readers.get(parameter.annotation):
-            options[name] = {"type": reader, "default": parameter.default, "help": "default: %(default)s"}
-    return options
+def _parameter_value(spark: SparkSession, args: argparse.Namespace, parameter: inspect.Parameter) -> Any:
+    if parameter.annotation is Pace:
+        return Pace(args.every, args.compact_every)
+    value = getattr(args, parameter.name)
+    if parameter.annotation is datetime:
+        return value if value.tzinfo else value.replace(tzinfo=UTC)
+    if parameter.annotation == Topic | None and value:
+        servers, _, name = value.rstrip("/").rpartition("/")
+        return _open_topic(spark, servers if value.startswith(_KAFKA) else value, name, args.kafka_option)
+    return value
 
 
-def _instant(text: str) -> datetime:
-    moment = datetime.fromisoformat(text)
-    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+def _fetcher(args: argparse.Namespace) -> Fetcher:
+    return Fetcher(timeout=args.timeout, concurrency=args.concurrency, attempts=args.attempts)
 
 
 def _topic(spark: SparkSession, args: argparse.Namespace) -> Topic:
-    if args.broker.startswith(_KAFKA):
-        options = dict(option.split("=", 1) for option in args.kafka_option)
-        return KafkaTopic(spark, args.broker.removeprefix(_KAFKA), args.topic, options=options)
-    return FolderTopic(spark, args.broker, args.topic)
+    return _open_topic(spark, args.broker, args.topic, args.kafka_option)
+
+
+def _open_topic(spark: SparkSession, broker: str, name: str, kafka_options: Sequence[str]) -> Topic:
+    if broker.startswith(_KAFKA):
+        options = dict(option.split("=", 1) for option in kafka_options)
+        return KafkaTopic(spark, broker.removeprefix(_KAFKA), name, options=options)
+    return FolderTopic(spark, broker, name)
 
 
 def _table(spark: SparkSession, args: argparse.Namespace) -> UpsertTable:
@@ -140,15 +176,15 @@ def _table(spark: SparkSession, args: argparse.Namespace) -> UpsertTable:
 def _folder_table(spark: SparkSession, args: argparse.Namespace) -> KeyedTable:
     if args.store.startswith(_CASSANDRA):
         raise SystemExit("This works only on a table in a folder.")
-    return KeyedTable(spark, args.table, args.store, replication_factor=args.replication_factor)
+    return KeyedTable(spark, args.table, args.store, buckets=args.buckets, replication_factor=args.replication_factor)
 
 
 def _parser() -> argparse.ArgumentParser:
-    polling = ("url", "seconds", "timeout", "concurrency", "requests-per-batch", "keep-responses")
     commands = {
+        fetch: ("requests", *_FETCHER),
         produce: ("responses", *_TOPIC, "rejects"),
-        poll: (*polling, *_TOPIC, "rejects", "checkpoint"),
-        consume: (*_TOPIC, *_TABLE, "quarantine", "checkpoint", "every", "apply-deletions", "compact-every"),
+        poll: ("url", "seconds", "requests-per-batch", *_FETCHER, *_TOPIC, "rejects", "checkpoint"),
+        consume: (*_TOPIC, *_TABLE, "quarantine", "checkpoint", *_PACE, "apply-deletions"),
         ingest: ("responses", *_TOPIC, *_TABLE, "rejects", "quarantine", "checkpoint", "every", "output"),
         load: ("imports", *_TABLE, "rejects"),
         scan: (*_TABLE, "output"),
@@ -158,22 +194,33 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="such as local[8]; leave out under spark-submit")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, options in commands.items():
-        _add_options(subparsers.add_parser(command.__name__, help=command.__doc__), options).set_defaults(run=command)
+        command_parser = subparsers.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        _add_options(command_parser, options)
+        command_parser.set_defaults(run=command)
 
     jobs = subparsers.add_parser("job", help=job.__doc__).add_subparsers(required=True, dest="name", metavar="NAME")
     for name, function in ready_made_jobs().items():
-        summary = inspect.getdoc(function).splitlines()[0].replace("%", "%%")
-        job_parser = _add_options(jobs.add_parser(name, help=summary), ("data", "output"))
+        description = inspect.getdoc(function)
+        job_parser = jobs.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        _add_job_options(job_parser, function)
         job_parser.set_defaults(run=job)
-        for parameter, settings in _settable(function).items():
-            job_parser.add_argument(f"--{parameter.replace('_', '-')}", **settings)
     return parser
 
 
-def _add_options(parser: argparse.ArgumentParser, options: Sequence[str]) -> argparse.ArgumentParser:
+def _add_options(parser: argparse.ArgumentParser, options: Sequence[str]) -> None:
     for option in options:
         parser.add_argument(f"--{option}", **_OPTIONS[option])
-    return parser
+
+
+def _add_job_options(parser: argparse.ArgumentParser, function: Job) -> None:
+    _add_options(parser, ("data", "output", "kafka-option"))
+    for parameter in _settable(function):
+        if parameter.annotation is Pace:
+            _add_options(parser, _PACE)
+        else:
+            settings = {"default": parameter.default, "help": "default: %(default)s"}
+            flag = f"--{parameter.name.replace('_', '-')}"
+            parser.add_argument(flag, **(settings | _PARAMETER_OPTIONS[parameter.annotation]))
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -60,15 +60,14 @@ valid AS (
     FROM judged_messages WHERE reason IS NULL),
 latest AS (SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY id ORDER BY {NEWEST_FIRST}) = 1)"""
 
-# Defines ``last_writes``: each id's last valid message or tombstone. Follows ``MESSAGES``.
-LAST_WRITES = f"""
-last_writes AS (
-    FROM (
-        SELECT *, false AS deletes FROM valid
-        UNION ALL BY NAME
-        SELECT *, lower(decode(msg_key, 'replace')) AS id, true AS deletes
-        FROM delivered WHERE msg_value IS NULL AND regexp_full_match(decode(msg_key, 'replace'), {UUID}))
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY {NEWEST_FIRST}) = 1)"""
+# Defines ``writes``, the valid messages and tombstones, and ``last_writes``, each id's last. Follows ``MESSAGES``.
+WRITES = f"""
+writes AS (
+    SELECT *, false AS deletes FROM valid
+    UNION ALL BY NAME
+    SELECT *, lower(decode(msg_key, 'replace')) AS id, true AS deletes
+    FROM delivered WHERE msg_value IS NULL AND regexp_full_match(decode(msg_key, 'replace'), {UUID})),
+last_writes AS (FROM writes QUALIFY row_number() OVER (PARTITION BY id ORDER BY {NEWEST_FIRST}) = 1)"""
 
 # Defines ``consumed``: the valid messages with the time at which a commit first passed them. Follows ``MESSAGES``.
 CONSUMED = """

@@ -5,9 +5,9 @@ import secrets
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_UUID_GROUPS = tuple(f"([0-9a-fA-F]{{{digits}}})" for digits in (8, 4, 4, 4, 12))
+_UUID_GROUPS = tuple(rf"\p{{XDigit}}{{{digits}}}" for digits in (8, 4, 4, 4, 12))
 _UUID = rf"\A{'-'.join(_UUID_GROUPS)}\z"
-_UUID_WITHOUT_HYPHENS = rf"\A{''.join(_UUID_GROUPS)}\z"
+_UUID_WITHOUT_HYPHENS = rf"\A({')('.join(_UUID_GROUPS)})\z"
 
 
 def is_uuid(text: Column) -> Column:

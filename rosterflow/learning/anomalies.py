@@ -16,12 +16,14 @@ from rosterflow.storage import materialize
 from rosterflow.workspace import Workspace
 
 ALARM_SCORE = 4.0
+# Silence is watched for this long. Otherwise one message from a wrong clock would make years of it look normal.
+WATCHED_SILENCE_HOURS = 7 * 24
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
 
 
 def hourly_totals(messages: DataFrame) -> DataFrame:
-    """Counts and sizes for every hour from the first message to the last, silent hours included."""
+    """Counts and sizes for every hour with messages, and for the silent hours that follow one up to the last."""
     valid = F.isnull("reason")
     nulls = {f"null_{field}": valid & F.isnull(field) for field in DATA_FIELDS}
     facts = judge_messages(messages).select(
@@ -35,10 +37,11 @@ def hourly_totals(messages: DataFrame) -> DataFrame:
     sizes = {"mean_size": F.avg("size"), "size_deviation": F.stddev_pop("size")}
     busy = facts.distinct().groupBy("hour").agg(*(total.alias(name) for name, total in (counts | sizes).items()))
     busy = materialize(busy, "hourly-totals")
-    hours = busy.agg(
-        F.sequence(F.min("hour"), F.max("hour")).alias("hours"), _pooled_deviation().alias("usual_size_deviation")
-    ).select(F.explode("hours").alias("hour"), "usual_size_deviation")
-    return hours.join(busy, "hour", "left").fillna(0, list(counts))
+    last_hour, deviation = busy.agg(F.max("hour"), _pooled_deviation()).first()
+    watched = F.sequence("hour", F.least(F.col("hour") + WATCHED_SILENCE_HOURS, F.lit(last_hour)))
+    hours = busy.select(F.explode(watched).alias("hour")).distinct()
+    totals = hours.join(busy, "hour", "left").fillna(0, list(counts))
+    return totals.withColumn("usual_size_deviation", F.lit(deviation).cast("double"))
 
 
 def _pooled_deviation() -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions.contacts import phone_key, text_key
 from rosterflow.learning.evaluation import report_quality
 from rosterflow.operators.joins import salted_join
+from rosterflow.plans.duplicates import similar_names
 from rosterflow.schema import DATA_FIELDS
 from rosterflow.sources.recorded import read_table
 from rosterflow.storage import SharedPath, materialize
@@ -17,6 +18,8 @@ from rosterflow.workspace import Workspace
 
 # Values this close count as one value with a typing mistake.
 TYPO_EDITS = 2
+# Between these scores a pair is worth labelling by hand.
+DOUBTFUL_SCORES = (0.1, 0.9)
 
 
 def compare_pairs(pairs: DataFrame, users: DataFrame) -> DataFrame:
@@ -100,3 +103,20 @@ def learn_same_person(spark: SparkSession, data_dir: str, work_dir: str | None =
     scored = model.score(compared).select("review_id", "held_out", "same_person", "score", "predicted")
     report_quality(scored, "same_person", "predicted", workspace.path("quality"))
     return scored
+
+
+def score_similar_users(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Tell double registrations from namesakes among the users with the same post code and nearly the same name.
+
+    Uses the model that ``learn_same_person`` saved in ``model_dir``, or else trains one in the same way. The pairs
+    marked ``doubtful`` are those that the model would learn most from.
+    """
+    users = read_table(spark, data_dir, "stored_users")
+    if model_dir:
+        model = SamePersonModel.load(spark, model_dir)
+    else:
+        training = read_table(spark, data_dir, "pair_reviews").where(~F.col("held_out"))
+        model = SamePersonModel.fit(compare_pairs(training, users))
+    candidates = materialize(similar_names(users).select("id_a", "id_b"), "candidates")
+    scored = model.score(compare_pairs(candidates, users)).drop("agreement")
+    return scored.withColumn("doubtful", F.col("score").between(*DOUBTFUL_SCORES))

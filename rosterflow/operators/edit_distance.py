@@ -1,95 +1,103 @@
 """An exact self-join of texts by Levenshtein distance that never compares all pairs of a block.
 
-Texts get signatures such that any two within the distance share one, and only texts that do are compared. Two kinds
-are used, both complete:
+Cut into ``k + 1`` segments, a text keeps one of them intact under ``k`` edits (Li, Deng, Wang and Feng, "Pass-Join",
+2011). So every text is *filed* under each of its segments, and *seeks* texts that are no longer than itself under the
+few pieces of its own that could be such a segment. Only texts that meet under one signature are compared.
 
-* Segments (Li, Deng, Wang and Feng, "Pass-Join", 2011). Cut into ``k + 1`` segments, a text keeps one of them intact
-  under ``k`` edits. These are few and cheap, but in a crowded block a common beginning would pair up too many texts.
-* Deletions. Two texts within ``k`` edits become equal when at most ``k`` characters are deleted from each. These are
-  many, but only texts within ``2k`` edits share one, however crowded the block is.
+A common beginning, such as a popular first name, crowds its signature. The texts that meet there are not compared yet.
+With the shared segment cut out they are still at most ``k`` edits apart, so the same step is applied to what remains of
+them, until no signature is crowded. No pair is lost, and only crowded texts pay for the further steps.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.operators.groups import row_count, with_group_totals
+from rosterflow.operators.joins import lookup_join
+from rosterflow.storage import materialize
 
-# From this many texts in a block, comparing by segments can cost more than shuffling deletions.
-CROWDED_BLOCK = 2_000
-# Longer texts have too many deletions, and segments long enough to tell them apart.
-LONGEST_FOR_DELETIONS = 48
+# A signature is crowded with more texts than this for each character that remains of them. Below that, comparing is
+# cheaper than cutting further.
+TEXTS_PER_CHARACTER = 16
 
 
-def similar_texts(texts: DataFrame, max_edits: int, crowded_block: int = CROWDED_BLOCK) -> DataFrame:
+def similar_texts(texts: DataFrame, max_edits: int, texts_per_character: int = TEXTS_PER_CHARACTER) -> DataFrame:
     """Pair up the rows of each ``block``, in which no ``text`` occurs twice, that are at most ``max_edits`` apart.
 
     Returns each pair once: its ``block``, the rest of its rows as the structs ``a`` and ``b``, and ``distance``.
     """
-    row = F.struct(*(name for name in texts.columns if name != "block"))
-    sized = with_group_totals(texts, ["block"], "text", texts=row_count()).where(F.col("texts") > 1)
-    text, length, crowded = F.col("text"), F.length("text"), F.col("texts") >= crowded_block
+    filed, seeking = _uncut(texts, "a", max_surplus=0), _uncut(texts, "b", max_surplus=max_edits)
+    candidates = []
+    while True:
+        filed, seeking = _file(filed, max_edits), _seek(seeking, max_edits)
+        room = (texts_per_character * (F.length("rest") + 1)).alias("room")
+        crowded = filed.groupBy("signature", room).count().where(F.col("count") > F.col("room"))
+        crowded = materialize(crowded.select("signature", F.lit(True).alias("crowded")), "crowded-signatures")
+        if crowded.isEmpty():
+            candidates.append(_meetings(filed, seeking))
+            break
+        filed = lookup_join(filed, crowded, ["signature"], "left", spread_by="a")
+        seeking = lookup_join(seeking, crowded, ["signature"], "left", spread_by="b")
+        candidates.append(_meetings(filed.where(F.isnull("crowded")), seeking.where(F.isnull("crowded"))))
+        filed, seeking = (materialize(side.where("crowded").drop("crowded"), "crowded") for side in (filed, seeking))
 
-    # The shorter text of a pair decides which kind of signature finds it.
-    offered = F.when(crowded & (length <= LONGEST_FOR_DELETIONS), _deletions(text, max_edits)).otherwise(
-        _own_segments(text, max_edits)
-    )
-    sought = F.concat(
-        _only_if(crowded & (length <= LONGEST_FOR_DELETIONS + max_edits), _deletions(text, max_edits)),
-        _only_if(~crowded | (length > LONGEST_FOR_DELETIONS), _segments_of_shorter(text, max_edits)),
-    )
-    shorter = sized.select("block", row.alias("a"), F.explode(offered).alias("signature"))
-    longer = sized.select("block", row.alias("b"), F.explode(sought).alias("signature"))
     return (
-        shorter.join(longer, ["block", "signature"])
-        .where(_by_length(F.col("a.text")) < _by_length(F.col("b.text")))
-        .select("block", "a", "b", F.levenshtein("a.text", "b.text", max_edits).alias("distance"))
+        reduce(lambda found, more: found.union(more), candidates)
+        .withColumn("distance", F.levenshtein("a.text", "b.text", max_edits))
         .where(F.col("distance") >= 0)
         .distinct()
     )
 
 
-def _by_length(text: Column) -> Column:
-    return F.struct(F.length(text).alias("length"), text.alias("text"))
+def _uncut(texts: DataFrame, side: str, max_surplus: int) -> DataFrame:
+    """Each row as the struct ``side``, once for every ``surplus`` by which it may be longer than its partner."""
+    row = F.struct(*(name for name in texts.columns if name != "block")).alias(side)
+    surplus = F.explode(F.lit(list(range(max_surplus + 1)))).alias("surplus")
+    signature = F.xxhash64("block", _partner_length())
+    return texts.select("block", row, F.col("text").alias("rest"), surplus).withColumn("signature", signature)
 
 
-def _only_if(condition: Column, signatures: Column) -> Column:
-    return F.when(condition, signatures).otherwise(F.array().cast("array<bigint>"))
+def _file(rows: DataFrame, max_edits: int) -> DataFrame:
+    # What is too short to cut is dealt to one of the segment numbers instead, which splits its crowd all the same.
+    dealt = F.col("number") == F.pmod(F.xxhash64("signature", "a"), F.lit(max_edits + 1))
+    placed = _with_segment_numbers(rows, max_edits).withColumn("shift", F.lit(0))
+    return _cut(placed.where(_can_be_cut(max_edits) | dealt), max_edits)
 
 
-def _segment(text: Column, cut_length: Column, number: int, max_edits: int, shift: int = 0) -> Column:
-    """The signature of the characters of ``text`` at, or ``shift`` beside, a segment of a text of ``cut_length``."""
-    start, end = (F.floor(cut_length * edge / (max_edits + 1)).cast("int") for edge in (number, number + 1))
-    return F.xxhash64(cut_length, F.lit(number), F.substring(text, start + (1 + shift), end - start))
+def _seek(rows: DataFrame, max_edits: int) -> DataFrame:
+    # Some intact segment has at most `number` edits before it and at most `max_edits - number` after it.
+    number, shift = F.col("number"), F.col("shift")
+    reachable = (F.abs(shift) <= number) & (F.abs(F.col("surplus") - shift) <= max_edits - number)
+    shifts = F.explode(F.lit(list(range(-max_edits, max_edits + 1))))
+    placed = _with_segment_numbers(rows, max_edits).withColumn("shift", shifts)
+    return _cut(placed.where(F.when(_can_be_cut(max_edits), reachable).otherwise(shift == 0)), max_edits)
 
 
-def _own_segments(text: Column, max_edits: int) -> Column:
-    return F.array(*(_segment(text, F.length(text), number, max_edits) for number in range(max_edits + 1)))
+def _cut(placed: DataFrame, max_edits: int) -> DataFrame:
+    """Move the characters at, or ``shift`` beside, the segment ``number`` from the ``rest`` into the ``signature``."""
+    length, number = F.when(_can_be_cut(max_edits), _partner_length()).otherwise(0), F.col("number")
+    start, end = (F.floor(length * edge / (max_edits + 1)).cast("int") for edge in (number, number + 1))
+    position, size = start + F.col("shift") + 1, end - start
+    signature = F.xxhash64("signature", number, F.substring("rest", position, size))
+    rest = F.overlay("rest", F.lit(""), position, size)
+    return placed.withColumns({"signature": signature, "rest": rest}).drop("number", "shift")
 
 
-def _segments_of_shorter(text: Column, max_edits: int) -> Column:
-    # Some intact segment has at most `number` edits before it and at most `max_edits - number` after it.
-    return F.array(
-        *(
-            _segment(text, F.length(text) - surplus, number, max_edits, shift)
-            for surplus in range(max_edits + 1)
-            for number in range(max_edits + 1)
-            for shift in range(-number, number + 1)
-            if abs(surplus - shift) <= max_edits - number
-        )
-    )
+def _meetings(filed: DataFrame, seeking: DataFrame) -> DataFrame:
+    key = ["signature", "block"]
+    met = filed.select(*key, "a").join(seeking.select(*key, "b", "surplus"), key)
+    # Texts of equal length meet in both orders, and each meets itself.
+    return met.where((F.col("surplus") > 0) | (F.col("a.text") < F.col("b.text"))).select("block", "a", "b")
 
 
-def _deletions(text: Column, max_edits: int) -> Column:
-    return F.array_distinct(_variants(text, F.lit(1), max_edits))
+def _with_segment_numbers(rows: DataFrame, max_edits: int) -> DataFrame:
+    return rows.withColumn("number", F.explode(F.lit(list(range(max_edits + 1)))))
 
 
-def _variants(text: Column, start: Column, deletions: int) -> Column:
-    """Hashes of ``text`` with up to ``deletions`` characters deleted from position ``start`` on."""
-    itself = F.array(F.xxhash64(text))
-    if deletions == 0:
-        return itself
+def _partner_length() -> Column:
+    return F.length("rest") - F.col("surplus")
 
-    def without(position: Column) -> Column:
-        return _variants(F.overlay(text, F.lit(""), position, F.lit(1)), position, deletions - 1)
 
-    return F.concat(itself, F.flatten(F.transform(F.sequence(start, F.greatest(start, F.length(text))), without)))
+def _can_be_cut(max_edits: int) -> Column:
+    return _partner_length() > max_edits

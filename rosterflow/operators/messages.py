@@ -77,6 +77,11 @@ def valid_messages(messages: DataFrame, fields: Sequence[str] = DATA_FIELDS) ->
     return accepted(judge_messages(messages, fields)).drop("reason", "raw_id")
 
 
+def upserts_and_deletions(messages: DataFrame, fields: Sequence[str] = DATA_FIELDS) -> DataFrame:
+    """Like ``valid_messages``, but with the tombstones too, for which ``deletes`` is true."""
+    return accepted(admit_tombstones(judge_messages(messages, fields))).drop("reason", "raw_id")
+
+
 def latest_messages(messages: DataFrame, fields: Sequence[str] = DATA_FIELDS) -> DataFrame:
     """Each id's last valid message: its ``fields``, time and position."""
     versions = valid_messages(messages, fields).select("id", *fields, *MESSAGE_ORDER)

@@ -67,10 +67,11 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     """Add each response's first ``profile``, the ``reason`` to drop it (null to keep it) and its ``missing_path``."""
     document = F.col("document")
     shaped = parse_responses(responses).select("*", _profile_at(document, FIRST_RESULT))
-    missing_path = _first_null(F.col("profile"), PROFILE_PATHS)
+    missing_path = F.col("missing_path")
     reason = F.coalesce(fetch_problem(), result_problem(document), F.lit("missing_field"))
     return (
-        shaped.withColumn("reason", F.when(missing_path.isNotNull(), reason))
+        shaped.withColumn("missing_path", _first_null(F.col("profile"), PROFILE_PATHS))
+        .withColumn("reason", F.when(missing_path.isNotNull(), reason))
         .withColumn("missing_path", F.when(F.col("reason") == "missing_field", missing_path))
         .drop("document")
     )

@@ -1,11 +1,13 @@
 """Audits of a consumer's recorded progress: how far behind it was, when it paused, and how long messages waited."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterflow import crosscheck as sql
 from rosterflow.functions.dates import MICROS_PER_SECOND, SECONDS_PER_HOUR, micros_between, period_number, utc_day
-from rosterflow.operators.commits import finished
+from rosterflow.operators.commits import finished, with_commit_time
 from rosterflow.operators.joins import lookup_join
 from rosterflow.operators.messages import payload_bytes
 from rosterflow.operators.ranges import block_totals, covering_blocks
@@ -13,6 +15,8 @@ from rosterflow.schema import MESSAGE_ORDER, POSITION
 from rosterflow.sources.recorded import read_table, user_topic
 from rosterflow.storage import materialize
 
+RETENTION_HOURS = (1, 6, 24, 72, 168)
+
 
 def daily_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """For every partition and day, the offset committed by midnight and the messages that were still waiting then.
@@ -121,6 +125,33 @@ def pauses(messages: DataFrame, commits: DataFrame, longer_than_seconds: int) ->
     return measured.join(backlogs, "paused_at", "left").fillna({"messages": 0})
 
 
+def retention_losses(messages: DataFrame, commits: DataFrame, retention_hours: Sequence[int]) -> DataFrame:
+    """For every partition and retention period, the messages that the broker would have dropped before their commit.
+
+    Those ``read_too_late`` were committed only after the period had passed. Those ``expired_unread`` were never
+    committed, and were older than the period when the topic's newest message was sent.
+    """
+    sent = F.unix_micros("msg_timestamp")
+    newest = F.lit(messages.agg(F.max(sent)).first()[0])
+    waited = F.coalesce(F.unix_micros("committed_at"), newest) - sent
+
+    def losses(hours: int) -> Column:
+        expired = waited > hours * SECONDS_PER_HOUR * MICROS_PER_SECOND
+        return F.struct(
+            F.lit(hours).alias("retention_hours"),
+            F.count("*").alias("messages"),
+            F.count_if(expired & F.isnotnull("committed_at")).alias("read_too_late"),
+            F.count_if(expired & F.isnull("committed_at")).alias("expired_unread"),
+        )
+
+    return (
+        with_commit_time(messages.select(*MESSAGE_ORDER), commits)
+        .groupBy("msg_partition")
+        .agg(F.array(*map(losses, retention_hours)).alias("losses"))
+        .select("msg_partition", F.inline("losses"))
+    )
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how far the consumer was behind on each partition of the user topic at the end of every day."""
     return daily_lag(user_topic(spark, data_dir).read(), read_table(spark, data_dir, "consumer_commits"))
@@ -137,6 +168,28 @@ def consumer_pauses(spark: SparkSession, data_dir: str, longer_than_seconds: int
     return pauses(user_topic(spark, data_dir).read(), commits, longer_than_seconds)
 
 
+def retention_loss_audit(
+    spark: SparkSession, data_dir: str, retention_hours: tuple[int, ...] = RETENTION_HOURS
+) -> DataFrame:
+    """Show how many messages the consumer would have lost under each retention period, to choose a safe one."""
+    commits = read_table(spark, data_dir, "consumer_commits")
+    return retention_losses(user_topic(spark, data_dir).read(), commits, retention_hours)
+
+
+RETENTION_LOSSES_SQL = f"""
+WITH {sql.MESSAGES},
+waits AS (
+    SELECT msg_partition, msg_timestamp, unnest({list(RETENTION_HOURS)}) AS retention_hours, (
+        SELECT min(c.committed_at) FROM consumer_commits AS c
+        WHERE c.msg_partition = m.msg_partition AND c.end_offset > m.msg_offset) AS read_at
+    FROM delivered AS m),
+expiries AS (
+    SELECT *, msg_timestamp + to_hours(retention_hours) AS expiry, max(msg_timestamp) OVER () AS now FROM waits)
+SELECT msg_partition, retention_hours, count(*) AS messages, count(*) FILTER (read_at > expiry) AS read_too_late,
+    count(*) FILTER (read_at IS NULL AND now > expiry) AS expired_unread
+FROM expiries GROUP BY ALL
+"""
+
 PAUSES_SQL = f"""
 WITH {sql.MESSAGES},
 gaps AS (

@@ -55,8 +55,8 @@ def delivery_traces(requests: DataFrame, responses: DataFrame, messages: DataFra
 def stale_overwrites(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """The ids for which a later batch brought an older message with other values than the newest one consumed.
 
-    A store in which the last write wins, as Cassandra's does, now shows that ``stale`` message in place of the
-    ``newest``. Within a batch the newest message is taken to win.
+    A consumer that lets the last write win has left that ``stale`` message in its table in place of the ``newest``.
+    Within a batch the newest message is taken to win.
     """
     sent = valid_messages(messages).select("id", *MESSAGE_ORDER, digest(*DATA_FIELDS).alias("state"))
     message = F.struct(*MESSAGE_ORDER, "state")

@@ -10,7 +10,7 @@ from rosterflow.functions.contacts import email_key, is_blank, phone_key
 from rosterflow.functions.ids import is_uuid
 from rosterflow.operators.components import connected_components, star_edges
 from rosterflow.operators.groups import row_count, with_group_totals
-from rosterflow.operators.joins import lookup_join
+from rosterflow.operators.joins import lookup_join, salted_join
 from rosterflow.schema import DATA_FIELDS, text_columns
 from rosterflow.sources.files import read_parquet
 from rosterflow.sources.recorded import read_table
@@ -83,7 +83,7 @@ class SavedClusters:
         touched = added.unionByName(self.holders.join(added.select("token").distinct(), "token", "left_semi"))
         old = self.members.select("id", F.col("cluster_id").alias("old_cluster_id"))
         node, is_old = F.coalesce("old_cluster_id", "id"), F.isnotnull("old_cluster_id")
-        touched = materialize(touched.join(old, "id", "left"), "touched")
+        touched = materialize(salted_join(touched, old, ["id"], "left", spread_by="token"), "touched")
         newcomers = touched.where(~is_old).select("id", "old_cluster_id").distinct()
 
         components = connected_components(star_edges(touched.select(node.alias("node"), "token").dropna()))

@@ -10,8 +10,7 @@ from rosterflow.functions.contacts import email_key
 from rosterflow.functions.ids import mentioned_ids
 from rosterflow.operators.joins import lookup_join
 from rosterflow.operators.latest import latest_per_key
-from rosterflow.operators.messages import admit_tombstones, judge_messages, message_version, valid_messages
-from rosterflow.operators.routing import accepted
+from rosterflow.operators.messages import message_version, upserts_and_deletions, valid_messages
 from rosterflow.schema import MESSAGE_IDENTITY, MESSAGE_ORDER, USER_TOPIC
 from rosterflow.sources.recorded import read_table, user_topic
 from rosterflow.storage import materialize
@@ -20,7 +19,7 @@ from rosterflow.workspace import Workspace
 
 def deleted_users(messages: DataFrame) -> DataFrame:
     """The ids whose last write on the topic is a tombstone, with its time as ``deleted_at``."""
-    writes = accepted(admit_tombstones(judge_messages(messages, fields=()))).select("id", "deletes", *MESSAGE_ORDER)
+    writes = upserts_and_deletions(messages, fields=()).select("id", "deletes", *MESSAGE_ORDER)
     last = latest_per_key(writes, ["id"], message_version())
     return last.where("deletes").select("id", F.col("msg_timestamp").alias("deleted_at"))
 
@@ -106,7 +105,7 @@ def _mentions_sql(table: str, text: str) -> str:
 
 
 ERASED_ROWS_SQL = f"""
-WITH {sql.MESSAGES}, {sql.LAST_WRITES}
+WITH {sql.MESSAGES}, {sql.WRITES}
 SELECT id, msg_timestamp AS deleted_at,
     {_mentions_sql("topic_messages", "concat(decode(msg_key, 'replace'), ' ') || decode(msg_value, 'replace')")},
     {_mentions_sql("stored_users", "id")}, {_mentions_sql("user_imports", "id")}

@@ -9,13 +9,13 @@ from rosterflow.functions.jsontext import encode_json, evaluated_once, payload_t
 from rosterflow.operators.latest import latest_per_key
 from rosterflow.operators.messages import (
     DEAD_LETTER_COLUMNS,
-    admit_tombstones,
     decode_payloads,
     each_once,
     judge_messages,
     message_version,
+    upserts_and_deletions,
 )
-from rosterflow.operators.routing import accepted, rejected
+from rosterflow.operators.routing import rejected
 from rosterflow.schema import MESSAGE_FIELDS, POSITION, USER_FIELDS, text_columns
 from rosterflow.sinks.keyed import align
 from rosterflow.sources.recorded import read_table, user_topic
@@ -62,7 +62,7 @@ def _if_object(text: Column, value: Column) -> Column:
 
 def last_payloads(messages: DataFrame) -> DataFrame:
     """Each id's last valid payload, byte for byte, or its tombstone if that came later, with the id as ``msg_key``."""
-    writes = accepted(admit_tombstones(judge_messages(messages, fields=())))
+    writes = upserts_and_deletions(messages, fields=())
     keyed = writes.select(F.col("id").alias("msg_key"), "msg_value", message_version().alias("sent"))
     return latest_per_key(keyed, ["msg_key"], F.col("sent")).drop("sent")
 
@@ -113,7 +113,7 @@ def compact_user_topic(
     )
 
 
-LAST_PAYLOADS_SQL = f"WITH {sql.MESSAGES}, {sql.LAST_WRITES} SELECT id, deletes AS deleted, payload FROM last_writes"
+LAST_PAYLOADS_SQL = f"WITH {sql.MESSAGES}, {sql.WRITES} SELECT id, deletes AS deleted, payload FROM last_writes"
 
 RECOVERED_RECORDS_SQL = f"""
 WITH {sql.MESSAGES},

@@ -12,15 +12,18 @@ from rosterflow.schema import NAMESPACE, USER_COLUMNS, USER_TABLE, ddl
 from rosterflow.sinks.keyed import VERSION, align, sql_name
 
 _CATALOG_CLASS = "com.datastax.spark.connector.datasource.CassandraCatalog"
+# Not a column of the table: the connector passes it on as the timestamp of each row's write.
+WRITE_TIME = "write_time"
+_EARLIEST_WRITE_TIME = 1
 
 
 @dataclass(frozen=True)
 class CassandraTable:
     """The table ``<keyspace>.<table>``. Needs the connector on the class path.
 
-    Versions order the rows of one write. Between writes Cassandra decides, in favour of the one that came last, so a
-    message that arrives late replaces a newer one. The connector creates the key as text; it also fills and reads an
-    existing table whose key is a UUID.
+    A version must start with a time in microseconds. That becomes the row's write time, so a message that arrives late
+    loses to a newer one from an earlier batch. Between equal times from different batches, Cassandra decides. The
+    connector creates the key as text; it also fills and reads an existing table whose key is a UUID.
     """
 
     spark: SparkSession
@@ -39,7 +42,7 @@ class CassandraTable:
         return self
 
     def upsert(self, rows: DataFrame, version: Column | None = None) -> None:
-        self.rows_to_write(rows, version).writeTo(self._table).append()
+        self.rows_to_write(rows, version).writeTo(self._table).option("writetime", WRITE_TIME).append()
 
     def read(self) -> DataFrame:
         return self.spark.table(self._table).select(*self.columns)
@@ -60,11 +63,12 @@ class CassandraTable:
         ]
 
     def rows_to_write(self, rows: DataFrame, version: Column | None = None) -> DataFrame:
-        """The table's columns of each key's latest row, so that a busy key costs the cluster one write per batch."""
+        """Each key's latest row with its ``WRITE_TIME``, so that a busy key costs the cluster one write per batch."""
         if version is None:
-            return rows.select(align(rows, self.columns))
+            return rows.select(*align(rows, self.columns), F.lit(_EARLIEST_WRITE_TIME).cast("bigint").alias(WRITE_TIME))
         versions = rows.select(*align(rows, self.columns), version.alias(VERSION))
-        return latest_per_key(versions, [self.key], F.col(VERSION)).select(*self.columns)
+        latest = latest_per_key(versions, [self.key], F.col(VERSION))
+        return latest.select(*self.columns, F.col(VERSION)[0].alias(WRITE_TIME))
 
     @property
     def _table(self) -> str:

@@ -8,6 +8,7 @@ A version is an array of integers, compared from left to right. The empty array
 """
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Protocol, Self
@@ -20,6 +21,8 @@ from rosterflow.schema import USER_COLUMNS, ddl
 from rosterflow.session import shuffle_width
 from rosterflow.storage import SharedPath, unique_token
 
+_log = logging.getLogger(__name__)
+
 VERSION = "_version"
 DELETED = "_deleted"
 # How many older rows compaction has removed in favour of this one.
@@ -213,6 +216,12 @@ class KeyedTable:
             self.spark.sql(f"DROP TABLE {staging}")
         self._save_definition(compacted)
         self._update_catalog()
+        _log.info("Compacted %s. Delete when no reader needs them: %s", self.name, " ".join(self.unused_folders()))
+
+    def unused_folders(self) -> list[str]:
+        """The folders that compactions have left behind. Deleting them is up to the table's owner."""
+        names = (name for name in self._path(".").child_names() if name.startswith("versions"))
+        return [f"{self.location}/{name}" for name in names if name != self._definition.folder]
 
     def _update_catalog(self) -> None:
         """Make the catalog follow the saved definition, which also completes a change that was interrupted."""

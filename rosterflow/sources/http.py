@@ -1,11 +1,15 @@
 """Fetching a table of requests on the executors. A failed request becomes a row; it never fails the job."""
 
+import math
+import random
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
+from http import HTTPStatus
 from typing import Any
 
 import pyarrow as pa
@@ -58,17 +62,23 @@ def with_recordings(requests: DataFrame, responses: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Fetcher:
-    """Turns requests into responses with at most ``concurrency`` of them in flight across the whole cluster."""
+    """Turns requests into responses with at most ``concurrency`` of them in flight across the whole cluster.
+
+    With several ``attempts``, a request that fails, is throttled or meets a server error is made again after a pause
+    of about ``backoff`` seconds, which doubles each time. Its last outcome counts.
+    """
 
     transport: Transport = http_get
     timeout: float = 10.0
     concurrency: int | None = None
+    attempts: int = 1
+    backoff: float = 0.5
 
     def __post_init__(self) -> None:
-        if self.concurrency is not None and self.concurrency < 1:
-            raise ValueError("concurrency must be at least 1")
+        if self.attempts < 1 or (self.concurrency is not None and self.concurrency < 1):
+            raise ValueError("attempts and concurrency must be at least 1")
 
-    def fetch(self, requests: DataFrame, deadline: float | None = None) -> DataFrame:
+    def fetch(self, requests: DataFrame, deadline: float = math.inf) -> DataFrame:
         """One row of ``RESPONSE_COLUMNS`` per request; by default one request is in flight per core.
 
         Requests whose turn comes after ``deadline``, in seconds since the epoch, get the error ``NOT_SENT``. Every
@@ -77,26 +87,36 @@ class Fetcher:
         cores = requests.sparkSession.sparkContext.defaultParallelism
         concurrency = self.concurrency or cores
         tasks = min(concurrency, cores)
-        work = _fetch_task(self.transport, self.timeout, concurrency // tasks, deadline)
+        work = partial(self._fetch_batches, threads=concurrency // tasks, deadline=deadline)
         return requests.repartition(tasks, "request_id").mapInArrow(work, ddl(RESPONSE_COLUMNS))
 
-
-def _fetch_task(transport: Transport, timeout: float, threads: int, deadline: float | None) -> Callable:
-    def attempt(request: Mapping[str, Any]) -> dict[str, Any]:
-        if deadline is not None and time.time() >= deadline:
-            outcome = {"error": NOT_SENT}
-        else:
-            try:
-                status, body = transport(request, timeout)
-                outcome = {"status": status, "body": body}
-            except Exception as failure:
-                outcome = {"error": str(failure) if failure.args else type(failure).__name__}
-        return {"request_id": request["request_id"], "finished_at": time.time_ns() // 1_000, **outcome}
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _fetch_batches(
+        self, batches: Iterator[pa.RecordBatch], threads: int, deadline: float
+    ) -> Iterator[pa.RecordBatch]:
+        respond = partial(self._respond, deadline=deadline)
         with ThreadPoolExecutor(threads) as pool:
             each = pool.map if threads > 1 else map
             for batch in batches:
-                yield pa.RecordBatch.from_pylist(list(each(attempt, batch.to_pylist())), _ARROW_RESPONSE)
+                yield pa.RecordBatch.from_pylist(list(each(respond, batch.to_pylist())), _ARROW_RESPONSE)
+
+    def _respond(self, request: Mapping[str, Any], deadline: float) -> dict[str, Any]:
+        outcome = self._attempt(request) if time.time() < deadline else {"error": NOT_SENT}
+        for retry in range(self.attempts - 1):
+            # Uneven pauses keep the requests that failed together from coming back together.
+            pause = self.backoff * 2**retry * random.uniform(0.5, 1.5)
+            if not _is_passing_trouble(outcome.get("status")) or time.time() + pause >= deadline:
+                break
+            time.sleep(pause)
+            outcome = self._attempt(request)
+        return {"request_id": request["request_id"], "finished_at": time.time_ns() // 1_000, **outcome}
+
+    def _attempt(self, request: Mapping[str, Any]) -> dict[str, Any]:
+        try:
+            status, body = self.transport(request, self.timeout)
+        except Exception as failure:
+            return {"error": str(failure) if failure.args else type(failure).__name__}
+        return {"status": status, "body": body}
+
 
-    return work
+def _is_passing_trouble(status: int | None) -> bool:
+    return status is None or status == HTTPStatus.TOO_MANY_REQUESTS or 500 <= status <= 599

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.schema import TABLE_COLUMNS
 from rosterflow.sources.files import read_parquet, stream_parquet
-from rosterflow.sources.topics import FolderTopic
+from rosterflow.sources.topics import FolderTopic, Topic
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -22,5 +22,10 @@ def user_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
     return FolderTopic(spark, _location(data_dir, "topic_messages"))
 
 
+def user_stream(spark: SparkSession, data_dir: str, source: Topic | None = None) -> DataFrame:
+    """The messages of ``source``, or else of the recorded user topic, as a stream."""
+    return (source or user_topic(spark, data_dir)).stream()
+
+
 def _location(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"

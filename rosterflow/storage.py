@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +43,14 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return save(rows, fresh_folder(rows.sparkSession, label))
 
 
+def run_once(spark: SparkSession, marker: str, step: Callable[[], None]) -> None:
+    """Run a step unless the path ``marker`` says that an earlier run finished it. An interrupted step runs again."""
+    finished = SharedPath(spark, marker)
+    if not finished.exists():
+        step()
+        finished.make_folder()
+
+
 class SharedPath:
     """A path on any file system that Hadoop supports, for the small chores that DataFrames do not cover."""
 

@@ -3,4 +3,8 @@
 Each module holds restartable streams that take their source, tables and checkpoint as arguments, the ready-made
 ``(spark, data_dir)`` jobs that run them over a folder of recorded tables, and last, as ``*_SQL`` constants, the DuckDB
 statements that the tests compare those jobs with.
+
+The same optional parameters turn a ready-made job into a lasting one: ``work_dir`` keeps its tables and progress
+between runs, ``source`` is a live topic to read in place of the recorded one, ``pace`` keeps it running, and
+``max_delay`` bounds its state by ignoring rows that come later than that.
 """

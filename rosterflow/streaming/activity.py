@@ -9,8 +9,9 @@ from rosterflow.functions.dates import MICROS_PER_SECOND, micros_between
 from rosterflow.operators.messages import message_version, valid_messages
 from rosterflow.schema import MESSAGE_ORDER, POSITION
 from rosterflow.sinks.keyed import KeyedTable, batch_version
-from rosterflow.sources.recorded import read_table, user_topic
-from rosterflow.streaming.runtime import StreamRunner, first_arrivals
+from rosterflow.sources.recorded import read_table, user_stream
+from rosterflow.sources.topics import Topic
+from rosterflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, StreamRunner, first_arrivals
 from rosterflow.workspace import Workspace
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -83,22 +84,36 @@ def track_new_users(seen: DataFrame, known: DataFrame, table: KeyedTable, runner
     return runner.run(seen, write, "update")
 
 
-def stream_edit_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_edit_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    source: Topic | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
+    max_delay: str | None = None,
+) -> DataFrame:
     """Group each user's messages into sessions that more than 30 quiet minutes separate."""
     workspace = Workspace(spark, "stream_edit_sessions", work_dir)
-    slots = activity_slots(user_topic(spark, data_dir).stream())
+    slots = activity_slots(user_stream(spark, data_dir, source), max_delay=max_delay)
     table = workspace.table("activity_slots", dict(slots.dtypes), ["id", "slot"])
-    workspace.runner().maintain(slots, table)
+    workspace.runner(pace).maintain(slots, table)
     return sessions(table.read())
 
 
-def stream_new_users(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_new_users(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    source: Topic | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
+    max_delay: str | None = None,
+) -> DataFrame:
     """Keep a table of the ids on the topic that the stored table lacks, with when and how each first appeared."""
     workspace = Workspace(spark, "stream_new_users", work_dir)
-    seen = sightings(user_topic(spark, data_dir).stream())
+    seen = sightings(user_stream(spark, data_dir, source), max_delay)
     table = workspace.table("new_users", dict(seen.dtypes))
     stored = read_table(spark, data_dir, "stored_users")
-    track_new_users(seen, stored, table, workspace.runner())
+    track_new_users(seen, stored, table, workspace.runner(pace))
     return table.read()
 
 

@@ -11,7 +11,9 @@ from rosterflow.operators.messages import payload_bytes
 from rosterflow.schema import MESSAGE_COLUMNS, MESSAGE_IDENTITY
 from rosterflow.sources.files import read_parquet
 from rosterflow.sources.recorded import stream_table
+from rosterflow.sources.topics import Topic
 from rosterflow.storage import SharedPath
+from rosterflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace
 from rosterflow.workspace import Workspace
 
 _FOLDERS = ("topic", "msg_date")
@@ -54,11 +56,18 @@ class MessageArchive:
         )
 
 
-def archive_topics_by_day(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def archive_topics_by_day(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    source: Topic | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
+) -> DataFrame:
     """Stream the messages of all topics into an archive, and sum up what it holds for each topic and day."""
     workspace = Workspace(spark, "archive_topics_by_day", work_dir)
     archive = MessageArchive(spark, workspace.path("archive"))
-    workspace.runner().run(stream_table(spark, data_dir, "topic_messages"), archive.append)
+    messages = source.stream() if source else stream_table(spark, data_dir, "topic_messages")
+    workspace.runner(pace).run(messages, archive.append)
     return archive.summary()
 
 

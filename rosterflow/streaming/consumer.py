@@ -14,14 +14,15 @@ from rosterflow.operators.messages import (
     judge_messages,
     message_version,
 )
-from rosterflow.operators.routing import accepted, rejected
+from rosterflow.operators.routing import accepted, log_outcomes, rejected
 from rosterflow.schema import MESSAGE_COLUMNS, POSITION, POSITION_COLUMNS, USER_FIELDS, text_columns
 from rosterflow.session import cached
 from rosterflow.sinks.journal import Journal
 from rosterflow.sinks.keyed import KeyedTable, UpsertTable
 from rosterflow.sources.files import read_parquet
-from rosterflow.sources.recorded import read_table, user_topic
-from rosterflow.streaming.runtime import StreamRunner
+from rosterflow.sources.recorded import read_table, user_stream
+from rosterflow.sources.topics import Topic
+from rosterflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, StreamRunner
 from rosterflow.workspace import Workspace
 
 
@@ -32,18 +33,17 @@ class Consumer:
     The table's columns decide which keys are decoded. Rows are versioned by their message's time and position, so
     neither arrival order nor writing a batch twice changes the result.
 
-    Two options need a ``KeyedTable``. ``apply_deletions`` obeys tombstones; a deletion is a version too, so no older
-    message can undo it. ``compact_every`` compacts the table after that many batches, which keeps its reads fast.
+    ``apply_deletions`` obeys tombstones, and needs a ``KeyedTable``. A deletion is a version too, so no older message
+    can undo it.
     """
 
     table: UpsertTable
     quarantine: Journal
     apply_deletions: bool = False
-    compact_every: int | None = None
 
     def __post_init__(self) -> None:
-        if (self.apply_deletions or self.compact_every) and not isinstance(self.table, KeyedTable):
-            raise ValueError("Deletions and compaction need a KeyedTable.")
+        if self.apply_deletions and not isinstance(self.table, KeyedTable):
+            raise ValueError("Deletions need a KeyedTable.")
 
     def run(self, messages: DataFrame, runner: StreamRunner) -> StreamingQuery:
         """Create the table if it is absent, then consume a stream of messages."""
@@ -64,43 +64,65 @@ class Consumer:
                 self.table.upsert(accepted(batch), message_version(), deleted=F.col("deletes"))
             else:
                 self.table.upsert(accepted(batch), message_version())
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.table.compact()
+            log_outcomes(batch, "Messages")
 
 
-def consume_users_to_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def consume_users_to_table(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    source: Topic | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
+) -> DataFrame:
     """Consume the user topic from its oldest message into an empty user table, and list the users."""
     workspace = Workspace(spark, "consume_users_to_table", work_dir)
     consumer = Consumer(workspace.table(), workspace.dead_letters())
-    consumer.run(user_topic(spark, data_dir).stream(), workspace.runner())
+    consumer.run(user_stream(spark, data_dir, source), workspace.runner(pace))
     return consumer.table.read()
 
 
-def apply_tombstones(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def apply_tombstones(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    source: Topic | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
+) -> DataFrame:
     """Apply the topic's upserts and deletions to the stored users, and list those who remain."""
     workspace = Workspace(spark, "apply_tombstones", work_dir)
     table = workspace.restored_table(read_table(spark, data_dir, "stored_users"))
     consumer = Consumer(table, workspace.dead_letters(), apply_deletions=True)
-    consumer.run(user_topic(spark, data_dir).stream(), workspace.runner())
+    consumer.run(user_stream(spark, data_dir, source), workspace.runner(pace))
     return table.read()
 
 
 def decode_messages(
-    spark: SparkSession, data_dir: str, fields: tuple[str, ...] = USER_FIELDS, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    fields: tuple[str, ...] = USER_FIELDS,
+    work_dir: str | None = None,
+    source: Topic | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Stream every record of the user topic, however broken, into a table of its position and decoded ``fields``."""
     workspace = Workspace(spark, "decode_messages", work_dir)
-    decoded = decode_payloads(user_topic(spark, data_dir).stream(), fields).select(*POSITION, *fields)
-    workspace.runner().append_to(decoded, workspace.path("decoded"))
+    decoded = decode_payloads(user_stream(spark, data_dir, source), fields).select(*POSITION, *fields)
+    workspace.runner(pace).append_to(decoded, workspace.path("decoded"))
     return read_parquet(spark, workspace.path("decoded"), POSITION_COLUMNS | text_columns(fields))
 
 
-def message_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def message_rejects(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    source: Topic | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
+) -> DataFrame:
     """Divert the messages that cannot be stored to a dead-letter table, and list them with their reasons."""
     workspace = Workspace(spark, "message_rejects", work_dir)
     dead_letters = workspace.dead_letters()
-    rejects = rejected(judge_messages(user_topic(spark, data_dir).stream(), fields=())).select(*DEAD_LETTER_COLUMNS)
-    workspace.runner().run(rejects, lambda batch, _: dead_letters.append(batch))
+    rejects = rejected(judge_messages(user_stream(spark, data_dir, source), fields=())).select(*DEAD_LETTER_COLUMNS)
+    workspace.runner(pace).run(rejects, lambda batch, _: dead_letters.append(batch))
     size = F.octet_length("msg_value").cast("bigint").alias("payload_bytes")
     return dead_letters.read().select(*POSITION, "msg_timestamp", "reason", "raw_id", size)
 
@@ -108,7 +130,7 @@ def message_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = N
 LATEST_USERS_SQL = f"WITH {sql.MESSAGES} SELECT {sql.USER} FROM latest"
 
 SURVIVING_USERS_SQL = f"""
-WITH {sql.MESSAGES}, {sql.LAST_WRITES}
+WITH {sql.MESSAGES}, {sql.WRITES}
 SELECT {sql.USER} FROM last_writes WHERE NOT deletes
 UNION ALL
 SELECT {sql.USER} FROM stored_users ANTI JOIN last_writes USING (id)

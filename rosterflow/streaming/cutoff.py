@@ -20,8 +20,9 @@ from rosterflow.schema import MESSAGE_COLUMNS, MESSAGE_ORDER, POSITION
 from rosterflow.session import cached
 from rosterflow.sinks.journal import Journal
 from rosterflow.sinks.keyed import KeyedTable, batch_version
-from rosterflow.sources.recorded import user_topic
-from rosterflow.streaming.runtime import StreamRunner, first_arrivals
+from rosterflow.sources.recorded import user_stream
+from rosterflow.sources.topics import Topic
+from rosterflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, StreamRunner, first_arrivals
 from rosterflow.workspace import Workspace
 
 HOUR_KEY = ("hour_start", "msg_partition")
@@ -43,42 +44,33 @@ class HourlyCutoff:
     wait_seconds: int = 600
 
     def run(self, messages: DataFrame, runner: StreamRunner) -> StreamingQuery:
-        return runner.run(first_arrivals(messages, POSITION), self.write)
+        """Count a stream of messages, each position once."""
+        # A batch that is joined with itself is found in the cache only if it has no partitioning. Packing the rows
+        # hides theirs; otherwise the stateful step would run again for every use.
+        packed = first_arrivals(messages, POSITION).select(F.struct("*").alias("message"))
+        return runner.run(packed, lambda batch, batch_id: self.write(batch.select("message.*"), batch_id))
 
     def write(self, messages: DataFrame, batch_id: int) -> None:
         """Handle one batch of messages that were not seen before."""
         version = batch_version(batch_id)
         before = self.hours.current(before=version).select(*HOUR_COLUMNS)
-        with cached(messages), cached(self._timed(messages, before)) as timed:
-            late = F.col("is_late")
-            arrivals = timed.select(
-                *HOUR_KEY,
-                (~late).cast("bigint").alias("messages"),
-                late.cast("bigint").alias("late_messages"),
-                F.col("msg_timestamp").alias("newest_at"),
-                F.lit(True).alias("touched"),
-            )
-            totals = before.unionByName(arrivals, allowMissingColumns=True).groupBy(*HOUR_KEY).agg(
-                F.sum("messages").alias("messages"),
-                F.sum("late_messages").alias("late_messages"),
-                F.max("newest_at").alias("newest_at"),
-                F.max("touched").alias("touched"),
-            )
-            self.late.append(messages.join(timed.where(late), list(POSITION), "left_semi"))
-            self.hours.upsert(totals.where("touched"), version, unique=True)
+        sliced = slice_by_offset(messages.select(*MESSAGE_ORDER))
+        clocked = scan_slices(sliced, ["msg_partition"], clock=running_max(F.col("msg_timestamp")))
+        with cached(messages), cached(clocked):
+            timed = self._timed(clocked, before)
+            self.late.append(messages.join(timed.where("is_late"), list(POSITION), "left_semi"))
+            self.hours.upsert(_changed_hours(before, timed), version, unique=True)
 
     def report(self) -> DataFrame:
         """The counts per hour and partition. Where ``closed`` is true, ``messages`` will never change again."""
         clock = F.max("newest_at").over(Window.partitionBy("msg_partition"))
         return self.hours.read().withColumn("closed", self._closed_at(clock)).drop("newest_at")
 
-    def _timed(self, messages: DataFrame, before: DataFrame) -> DataFrame:
+    def _timed(self, clocked: DataFrame, before: DataFrame) -> DataFrame:
         clocks = before.groupBy("msg_partition").agg(F.max("newest_at").alias("earlier_clock"))
-        sliced = slice_by_offset(messages.select(*MESSAGE_ORDER))
-        scanned = scan_slices(sliced, ["msg_partition"], clock=running_max(F.col("msg_timestamp")))
         is_late = self._closed_at(F.greatest("clock", "earlier_clock"))
         return (
-            lookup_join(scanned, clocks, ["msg_partition"], "left", spread_by="msg_offset")
+            lookup_join(clocked, clocks, ["msg_partition"], "left", spread_by="msg_offset")
             .withColumn("hour_start", period_start(F.col("msg_timestamp"), SECONDS_PER_HOUR))
             .select(*MESSAGE_ORDER, "hour_start", is_late.alias("is_late"))
         )
@@ -87,14 +79,42 @@ class HourlyCutoff:
         return micros_between(F.col("hour_start"), clock) >= (SECONDS_PER_HOUR + self.wait_seconds) * MICROS_PER_SECOND
 
 
-def stream_late_cutoff(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def _changed_hours(before: DataFrame, timed: DataFrame) -> DataFrame:
+    late = F.col("is_late")
+    arrivals = timed.select(
+        *HOUR_KEY,
+        (~late).cast("bigint").alias("messages"),
+        late.cast("bigint").alias("late_messages"),
+        F.col("msg_timestamp").alias("newest_at"),
+        F.lit(True).alias("touched"),
+    )
+    return (
+        before.unionByName(arrivals, allowMissingColumns=True)
+        .groupBy(*HOUR_KEY)
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.sum("late_messages").alias("late_messages"),
+            F.max("newest_at").alias("newest_at"),
+            F.max("touched").alias("touched"),
+        )
+        .where("touched")
+    )
+
+
+def stream_late_cutoff(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    source: Topic | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
+) -> DataFrame:
     """Close the user topic's hourly counts after waiting ten minutes, and divert later messages to a side table."""
     workspace = Workspace(spark, "stream_late_cutoff", work_dir)
     cutoff = HourlyCutoff(
         workspace.table("hourly_messages", HOUR_COLUMNS, HOUR_KEY),
         Journal(spark, workspace.path("late_messages"), MESSAGE_COLUMNS, POSITION),
     )
-    cutoff.run(user_topic(spark, data_dir).stream(), workspace.runner())
+    cutoff.run(user_stream(spark, data_dir, source), workspace.runner(pace))
     return cutoff.report()
 
 

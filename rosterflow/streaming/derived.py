@@ -17,7 +17,9 @@ from rosterflow.operators.messages import latest_messages, message_version
 from rosterflow.schema import text_columns
 from rosterflow.session import cached
 from rosterflow.sinks.keyed import VERSION, KeyedTable, batch_version
-from rosterflow.sources.recorded import read_table, user_topic
+from rosterflow.sources.recorded import read_table, user_stream
+from rosterflow.sources.topics import Topic
+from rosterflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace
 from rosterflow.workspace import Workspace
 
 GROUP = ("country", "gender")
@@ -47,17 +49,16 @@ class GroupCounts:
         )
         with cached(arrivals):
             moves = _superseding(arrivals, self.members.current(arrivals, before=version), F.col("sent"), GROUP)
-            with cached(moves):
-                counts = self._changed_counts(moves, version)
-                self.counts.upsert(counts, version, deleted=F.col("users") == 0, unique=True)
-                self.members.upsert(moves, version, unique=True)
+            self.counts.upsert(self._changed_counts(moves, version), version, deleted=F.col("users") == 0, unique=True)
+            self.members.upsert(moves, version, unique=True)
 
     def _changed_counts(self, moves: DataFrame, version: Column) -> DataFrame:
-        joining = moves.select(*GROUP, F.lit(1).alias("change"))
-        leaving = moves.where(F.col("old").isNotNull()).select("old.country", "old.gender", F.lit(-1).alias("change"))
+        joining = F.struct(*GROUP, F.lit(1).alias("change"))
+        leaving = F.when(F.isnotnull("old"), F.struct("old.country", "old.gender", F.lit(-1).alias("change")))
+        changes = moves.select(F.inline(F.array_compact(F.array(joining, leaving))))
         before = self.counts.current(before=version).select(*COUNT_COLUMNS)
         return (
-            before.unionByName(joining.unionByName(leaving), allowMissingColumns=True)
+            before.unionByName(changes, allowMissingColumns=True)
             .groupBy(*GROUP)
             .agg(F.sum(F.coalesce("users", "change")).alias("users"), F.sum("change").alias("change"))
             .where(F.col("change") != 0)
@@ -87,23 +88,35 @@ class EmailIndex:
             self.users.upsert(arrivals, F.col("sent"), unique=True)
 
 
-def stream_users_per_country(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_users_per_country(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    source: Topic | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
+) -> DataFrame:
     """Keep live counts of current users per country and gender, while edits move users between groups."""
     workspace = Workspace(spark, "stream_users_per_country", work_dir)
     groups = GroupCounts(
         workspace.table("group_members", MEMBER_COLUMNS), workspace.table("users_per_country", COUNT_COLUMNS, GROUP)
     )
-    workspace.runner().run(user_topic(spark, data_dir).stream(), groups.write)
+    workspace.runner(pace).run(user_stream(spark, data_dir, source), groups.write)
     return groups.counts.read()
 
 
-def stream_email_lookup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_email_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    source: Topic | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
+) -> DataFrame:
     """Maintain a second table for finding users by email, from the stored users and the same stream as the first."""
     workspace = Workspace(spark, "stream_email_lookup", work_dir)
     users = workspace.restored_table(read_table(spark, data_dir, "stored_users"))
     index = EmailIndex(users, workspace.table("users_by_email", LOOKUP_COLUMNS, LOOKUP_KEY))
-    index.fill()
-    workspace.runner().run(user_topic(spark, data_dir).stream(), index.write)
+    workspace.once("fill", index.fill)
+    workspace.runner(pace).run(user_stream(spark, data_dir, source), index.write)
     return index.lookup.read()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from rosterflow.streaming.consumer import Consumer
 from rosterflow.streaming.producer import Producer
-from rosterflow.streaming.runtime import StreamRunner
+from rosterflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, StreamRunner
 
 
 @dataclass(frozen=True)
@@ -20,21 +20,21 @@ class Ingest:
     checkpoints: str
     consume_every: str = "500 milliseconds"
 
-    def run(self, responses: DataFrame, every: str | None = None) -> DataFrame:
+    def run(self, responses: DataFrame, pace: Pace = UNTIL_CAUGHT_UP) -> DataFrame:
         """Ingest a stream of responses, and return the user table once the last message is stored."""
         with self.consuming():
-            self.produce(responses, every)
+            self.produce(responses, pace)
         return self.consumer.table.read()
 
-    def produce(self, responses: DataFrame, every: str | None = None) -> None:
+    def produce(self, responses: DataFrame, pace: Pace = UNTIL_CAUGHT_UP) -> None:
         """Run the producer alone, from where it last stopped."""
-        self.producer.run(responses, StreamRunner(f"{self.checkpoints}/producer", every))
+        self.producer.run(responses, StreamRunner(f"{self.checkpoints}/producer", pace))
 
     @contextmanager
     def consuming(self) -> Iterator[None]:
         """Keep the consumer running during a block, and let it catch up with the topic at the end."""
         self.consumer.table.ensure()
-        runner = StreamRunner(f"{self.checkpoints}/consumer", self.consume_every)
+        runner = StreamRunner(f"{self.checkpoints}/consumer", Pace(self.consume_every))
         with runner.started(self.producer.topic.stream(), self.consumer.write) as query:
             yield
             query.processAllAvailable()

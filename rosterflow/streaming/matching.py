@@ -8,7 +8,7 @@ from rosterflow.functions.dates import MICROS_PER_SECOND, micros_between
 from rosterflow.session import cached
 from rosterflow.sinks.keyed import KeyedTable, batch_version
 from rosterflow.sources.recorded import stream_table
-from rosterflow.streaming.runtime import StreamRunner
+from rosterflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, StreamRunner
 from rosterflow.workspace import Workspace
 
 OUTCOME_COLUMNS = {
@@ -56,20 +56,22 @@ def track_outcomes(outcomes: DataFrame, table: KeyedTable, retries: KeyedTable,
         due = F.col("outcome").isin("timeout", "retry")
         with cached(changed):
             table.upsert(changed, batch_version(batch_id), unique=True)
-            listed = retries.current(changed).select("request_id", F.lit(True).alias("listed"))
+            listed = retries.current().select("request_id", F.lit(True).alias("listed"))
             affected = changed.join(listed, "request_id", "left").where(due | F.col("listed"))
             retries.upsert(affected, batch_version(batch_id), deleted=~due, unique=True)
 
     return runner.run(outcomes, write, "update")
 
 
-def stream_match_requests(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_match_requests(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
+) -> DataFrame:
     """Match the request and response streams, keep a retry list, and return every request's outcome."""
     workspace = Workspace(spark, "stream_match_requests", work_dir)
     table = workspace.table("request_outcomes", OUTCOME_COLUMNS, ["request_id"])
     retries = workspace.table("retry_list", OUTCOME_COLUMNS, ["request_id"])
     requests, responses = stream_table(spark, data_dir, "api_requests"), stream_table(spark, data_dir, "api_responses")
-    track_outcomes(request_outcomes(requests, responses), table, retries, workspace.runner())
+    track_outcomes(request_outcomes(requests, responses), table, retries, workspace.runner(pace))
     return table.read()
 
 

@@ -11,8 +11,9 @@ from rosterflow import crosscheck as sql
 from rosterflow.operators.messages import judge_messages, payload_bytes
 from rosterflow.operators.profiles import fetch_problem
 from rosterflow.schema import MESSAGE_ORDER, POSITION
-from rosterflow.sources.recorded import stream_table, user_topic
-from rosterflow.streaming.runtime import first_arrivals
+from rosterflow.sources.recorded import stream_table, user_stream
+from rosterflow.sources.topics import Topic
+from rosterflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, first_arrivals
 from rosterflow.workspace import Workspace
 
 
@@ -62,21 +63,34 @@ def fetch_error_rate(
     )
 
 
-def stream_topic_throughput(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_topic_throughput(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    source: Topic | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
+    max_delay: str | None = None,
+) -> DataFrame:
     """Keep a table of the user topic's volume and share of rejects in five-minute windows."""
-    windows = topic_throughput(user_topic(spark, data_dir).stream())
-    return _window_table(Workspace(spark, "stream_topic_throughput", work_dir), "topic_throughput", windows)
+    windows = topic_throughput(user_stream(spark, data_dir, source), max_delay=max_delay)
+    return _window_table(Workspace(spark, "stream_topic_throughput", work_dir), "topic_throughput", windows, pace)
 
 
-def stream_fetch_error_rate(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_fetch_error_rate(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
+    max_delay: str | None = None,
+) -> DataFrame:
     """Keep a table of the profile service's failure rate in sliding ten-second windows, and flag outages."""
-    windows = fetch_error_rate(stream_table(spark, data_dir, "api_responses"))
-    return _window_table(Workspace(spark, "stream_fetch_error_rate", work_dir), "fetch_error_rate", windows)
+    windows = fetch_error_rate(stream_table(spark, data_dir, "api_responses"), max_delay=max_delay)
+    return _window_table(Workspace(spark, "stream_fetch_error_rate", work_dir), "fetch_error_rate", windows, pace)
 
 
-def _window_table(workspace: Workspace, name: str, windows: DataFrame) -> DataFrame:
+def _window_table(workspace: Workspace, name: str, windows: DataFrame, pace: Pace) -> DataFrame:
     table = workspace.table(name, dict(windows.dtypes), ["window_start"])
-    workspace.runner().maintain(windows, table)
+    workspace.runner(pace).maintain(windows, table)
     return table.read()
 
 

@@ -5,8 +5,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow.operators.patches import field_patches, patched
 from rosterflow.sinks.keyed import KeyedTable, batch_version
-from rosterflow.sources.recorded import read_table, user_topic
-from rosterflow.streaming.runtime import StreamRunner
+from rosterflow.sources.recorded import read_table, user_stream
+from rosterflow.sources.topics import Topic
+from rosterflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, StreamRunner
 from rosterflow.workspace import Workspace
 
 
@@ -23,9 +24,15 @@ def consume_patches(messages: DataFrame, table: KeyedTable, runner: StreamRunner
     return runner.run(field_patches(messages), write, "update")
 
 
-def stream_partial_updates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_partial_updates(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    source: Topic | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
+) -> DataFrame:
     """Keep the stored users patched from the stream, field by field, in whatever order the edits arrive."""
     workspace = Workspace(spark, "stream_partial_updates", work_dir)
     table = workspace.restored_table(read_table(spark, data_dir, "stored_users"))
-    consume_patches(user_topic(spark, data_dir).stream(), table, workspace.runner())
+    consume_patches(user_stream(spark, data_dir, source), table, workspace.runner(pace))
     return table.read()

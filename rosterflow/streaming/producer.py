@@ -14,7 +14,7 @@ from rosterflow.functions.jsontext import encode_json
 from rosterflow.operators.joins import lookup_join
 from rosterflow.operators.messages import decode_payloads
 from rosterflow.operators.profiles import REJECTED_RESPONSE_COLUMNS, flat_fields, judge_responses
-from rosterflow.operators.routing import accepted, rejected
+from rosterflow.operators.routing import accepted, log_outcomes, rejected
 from rosterflow.schema import MESSAGE_FIELDS
 from rosterflow.session import cached
 from rosterflow.sinks.journal import Journal
@@ -70,6 +70,7 @@ class Producer:
         with cached(outcomes):
             self.rejects.append(rejected(outcomes))
             self.topic.publish(accepted(outcomes), delivery)
+            log_outcomes(outcomes, "Responses")
 
 
 def requests_in_time(runs: DataFrame, requests: DataFrame, seconds: float = RUN_SECONDS) -> DataFrame:

@@ -10,7 +10,7 @@ from rosterflow.session import cached
 from rosterflow.sinks.journal import Journal
 from rosterflow.sources.recorded import user_topic
 from rosterflow.sources.topics import Topic
-from rosterflow.streaming.runtime import StreamRunner, first_arrivals
+from rosterflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, StreamRunner, first_arrivals
 from rosterflow.workspace import Workspace
 
 _RECEIPT_COLUMNS = {"payload_sha256": "string", "msg_timestamp": "timestamp", "id": "string"} | POSITION_COLUMNS
@@ -36,11 +36,19 @@ def forward_once(
     return runner.run(kept, write)
 
 
-def stream_drop_resends(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_drop_resends(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    source: Topic | None = None,
+    clean: Topic | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
+    max_delay: str | None = None,
+) -> DataFrame:
     """Forward the user topic to a clean topic without copies, and list the messages that were forwarded."""
     workspace = Workspace(spark, "stream_drop_resends", work_dir)
-    source = user_topic(spark, data_dir)
+    source = source or user_topic(spark, data_dir)
     receipts = receipt_journal(spark, workspace.path("receipts"))
-    clean = workspace.topic(f"{source.name}_clean")
-    forward_once(source.stream(), clean, receipts, workspace.runner())
+    clean = clean or workspace.topic(f"{source.name}_clean")
+    forward_once(source.stream(), clean, receipts, workspace.runner(pace), max_delay)
     return receipts.read()

@@ -1,6 +1,8 @@
 """Starting, finishing and de-duplicating streams, the same way for every job."""
 
 import json
+import logging
+import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
@@ -12,7 +14,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rosterflow.session import default_settings, shuffle_width
 from rosterflow.sinks.keyed import KeyedTable, batch_version
-from rosterflow.storage import SharedPath
+from rosterflow.storage import SharedPath, run_once
+
+_log = logging.getLogger(__name__)
 
 # Writes one micro-batch. After a crash it is called again with the same rows and id, and must then change nothing.
 BatchWriter = Callable[[DataFrame, int], None]
@@ -27,23 +31,45 @@ _STATE_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class Pace:
+    """How a stream runs. By default it takes the input that exists when it starts, and then stops.
+
+    With ``every``, such as ``"10 seconds"``, it keeps looking for more at that interval. With ``compact_every``, its
+    tables are compacted after that many batches, which keeps their reads fast.
+    """
+
+    every: str | None = None
+    compact_every: int | None = None
+
+
+UNTIL_CAUGHT_UP = Pace()
+
+
 @dataclass(frozen=True)
 class StreamRunner:
     """Runs one streaming query, saving its progress under ``checkpoint`` and resuming from there.
 
-    By default the query takes the input that exists when it starts and then stops. With ``every``, such as
-    ``"10 seconds"``, it keeps looking for more at that interval. Errors of the source or the sink are raised, and the
-    finished query is returned for its progress reports.
+    ``tables`` are those that ``pace`` may compact; the query must be their only writer. Errors of the source or the
+    sink are raised, and the finished query is returned for its progress reports.
     """
 
     checkpoint: str
-    every: str | None = None
+    pace: Pace = UNTIL_CAUGHT_UP
+    tables: Sequence[KeyedTable] = ()
 
     def started(
         self, stream: DataFrame, write: BatchWriter, mode: str = "append"
     ) -> AbstractContextManager[StreamingQuery]:
         """Keep the query running in the background for the duration of a block."""
-        return self._running(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(write))
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            began = time.monotonic()
+            self._compact_before(batch_id)
+            write(batch, batch_id)
+            _log.info("Batch %d of %s took %.1f s", batch_id, self.checkpoint, time.monotonic() - began)
+
+        return self._running(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle))
 
     def run(self, stream: DataFrame, write: BatchWriter, mode: str = "append") -> StreamingQuery:
         """Hand every batch to ``write``."""
@@ -70,9 +96,15 @@ class StreamRunner:
         metadata = SharedPath(batch.sparkSession, f"{self.checkpoint}/metadata").read_text()
         return f"{json.loads(metadata)['id']}-{batch_id}"
 
+    def _compact_before(self, batch_id: int) -> None:
+        # Never again when the batch is redone: it may have to read the rows that its first attempt replaced.
+        if self.pace.compact_every and batch_id and batch_id % self.pace.compact_every == 0:
+            for number, table in enumerate(self.tables):
+                run_once(table.spark, f"{self.checkpoint}/compacted/{batch_id}-{number}", table.compact)
+
     @contextmanager
     def _running(self, spark: SparkSession, writer: DataStreamWriter) -> Iterator[StreamingQuery]:
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        trigger = {"processingTime": self.pace.every} if self.pace.every else {"availableNow": True}
         with default_settings(spark, _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}):
             query = writer.trigger(**trigger).option("checkpointLocation", self.checkpoint).start()
         try:

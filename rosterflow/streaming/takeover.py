@@ -9,11 +9,11 @@ from rosterflow.operators.commits import finished
 from rosterflow.operators.joins import lookup_join
 from rosterflow.schema import POSITION_COLUMNS, TABLE_COLUMNS, USER_COLUMNS
 from rosterflow.sinks.journal import Journal
-from rosterflow.sources.recorded import read_table, user_topic
-from rosterflow.sources.topics import EARLIEST_OFFSET
+from rosterflow.sources.recorded import read_table, user_stream
+from rosterflow.sources.topics import EARLIEST_OFFSET, Topic
 from rosterflow.storage import materialize
 from rosterflow.streaming.consumer import Consumer
-from rosterflow.streaming.runtime import StreamRunner
+from rosterflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, StreamRunner
 from rosterflow.workspace import Workspace
 
 
@@ -58,7 +58,13 @@ def take_over(
     return runner.run(backlog(messages, positions).withColumn("planned_at", F.current_timestamp()), write)
 
 
-def resume_from_commits(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def resume_from_commits(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    source: Topic | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
+) -> DataFrame:
     """Upsert only what the earlier consumer left unread, and list those users with their message's position."""
     workspace = Workspace(spark, "resume_from_commits", work_dir)
     # Written once, so that the batches do not each work the positions out again.
@@ -66,10 +72,10 @@ def resume_from_commits(spark: SparkSession, data_dir: str, work_dir: str | None
     table = workspace.table(columns=USER_COLUMNS | POSITION_COLUMNS)
     take_over(
         Consumer(table, workspace.dead_letters()),
-        user_topic(spark, data_dir).stream(),
+        user_stream(spark, data_dir, source),
         positions,
         commit_journal(spark, workspace.path("commits")),
-        workspace.runner(),
+        workspace.runner(pace),
     )
     return table.read()
 

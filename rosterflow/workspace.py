@@ -1,7 +1,8 @@
 """The place where a ready-made job keeps its tables, topics and checkpoints."""
 
 import logging
-from collections.abc import Mapping, Sequence
+import threading
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,9 +11,11 @@ from rosterflow.schema import NAMESPACE, USER_COLUMNS, USER_TABLE, USER_TOPIC
 from rosterflow.sinks.journal import Journal, dead_letter_journal, response_reject_journal
 from rosterflow.sinks.keyed import KeyedTable
 from rosterflow.sources.topics import FolderTopic
-from rosterflow.streaming.runtime import StreamRunner
+from rosterflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, StreamRunner
 
 _log = logging.getLogger(__name__)
+# Keeps two jobs that run side by side from both finding the same table name free.
+_naming = threading.Lock()
 
 
 class Workspace:
@@ -25,6 +28,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, job: str, folder: str | None = None):
         self.spark = spark
         self.root = folder.rstrip("/") if folder else storage.fresh_folder(spark, job)
+        self._tables: list[KeyedTable] = []
         _log.info("%s writes to %s", job, self.root)
 
     def path(self, name: str) -> str:
@@ -35,9 +39,13 @@ class Workspace:
         """Write a Parquet table and return it as read back."""
         return storage.save(rows, self.path(name), partition_by)
 
-    def runner(self) -> StreamRunner:
-        """Runs the job's stream over the available input."""
-        return StreamRunner(self.path("checkpoint"))
+    def once(self, name: str, step: Callable[[], None]) -> None:
+        """Run a set-up step, unless an earlier run in this folder finished it."""
+        storage.run_once(self.spark, self.path(f"finished/{name}"), step)
+
+    def runner(self, pace: Pace = UNTIL_CAUGHT_UP) -> StreamRunner:
+        """Runs the job's stream, and looks after the tables that the job has opened so far."""
+        return StreamRunner(self.path("checkpoint"), pace, tuple(self._tables))
 
     def topic(self, name: str = USER_TOPIC) -> FolderTopic:
         """A topic, created if it is absent."""
@@ -64,10 +72,14 @@ class Workspace:
             return KeyedTable(self.spark, qualified, self.path(name), columns, key, keep_history=keep_history)
 
         table = named(f"{NAMESPACE}.{name}")
-        return (named(f"{table.name}_{storage.unique_token()}") if table.name_is_taken() else table).ensure()
+        with _naming:
+            if table.name_is_taken():
+                table = named(f"{table.name}_{storage.unique_token()}")
+            self._tables.append(table.ensure())
+        return table
 
     def restored_table(self, backup: DataFrame) -> KeyedTable:
         """A user table that starts from a backup with one row per id, which any other write replaces."""
         table = self.table()
-        table.upsert(backup, unique=True)
+        self.once("restore", lambda: table.upsert(backup, unique=True))
         return table

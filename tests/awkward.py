@@ -64,10 +64,7 @@ def tables() -> dict[str, list[dict]]:
         "user_imports": _with_copies(
             draw, [{"import_seq": seq, "id": _loose_id(draw, 40, 80), **_fields(draw)} for seq in range(-5, 45)]
         ),
-        "pair_reviews": [
-            {"review_id": n, "id_a": uid(n), "id_b": uid(n // 2), "same_person": label, "held_out": n > 50}
-            for n, label in enumerate([True, False, None] * 25)
-        ],
+        "pair_reviews": _pair_labels(),
     }
 
 
@@ -96,6 +93,16 @@ def _stored_users(draw: random.Random) -> list[dict]:
     ]
 
 
+def _pair_labels() -> list[dict]:
+    labels = [(n, n // 2, label) for n, label in enumerate([True, False, None] * 25)]
+    labels += [(300, 301, True), (302, 301, True), (302, 303, True), (303, 300, False), (301, 300, False)]
+    labels += [(304, 304, False), (300, 304, False), (300, 302, None)]
+    return [
+        {"review_id": n, "id_a": uid(a), "id_b": uid(b), "same_person": label, "held_out": n > 50}
+        for n, (a, b, label) in enumerate(labels)
+    ]
+
+
 def _quoted_twice(value) -> str:
     return json.dumps(json.dumps(value))
 

@@ -1,9 +1,11 @@
 """Helpers that compare results, and builders of small inputs. All people and addresses here are made up."""
 
+import io
 import json
 import math
 import uuid
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -117,6 +119,12 @@ def tuples(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(result: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB over a data folder."""
     with duckdb.connect() as connection:
@@ -127,9 +135,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_same(result: DataFrame, expected: pa.Table) -> None:
+def assert_same(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows, in any order, allowing floats their rounding."""
-    actual = result.toArrow()
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     for got, wanted in zip(tuples(actual), tuples(expected), strict=False):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} instead of {wanted}"

@@ -1,5 +1,9 @@
 """The commands, chained as an operator would chain them."""
 
+import logging
+import re
+from pathlib import Path
+
 import pytest
 
 from rosterflow.cli import main
@@ -8,7 +12,7 @@ from rosterflow.plans.stages import CREATED_USERS_SQL
 from rosterflow.plans.topic_audits import OFFSET_FINDINGS_SQL
 from rosterflow.schema import DATA_FIELDS
 from rosterflow.storage import unique_token
-from tests.support import assert_same, deliver, message, run_sql, tuples, uid
+from tests.support import assert_same, data_folder, deliver, message, request, run_sql, tuples, uid, user
 
 
 @pytest.fixture
@@ -22,7 +26,8 @@ def run(spark, tmp_path):
         main([*words.split(), *(f"--{name}={value}" for name, value in options.items())])
         return spark.read.parquet(str(options["output"])) if "output" in options else None
 
-    return command
+    yield command
+    logging.getLogger("rosterflow").setLevel(logging.NOTSET)
 
 
 def test_produce_consume_compact_and_scan(run, awkward_data):
@@ -52,7 +57,40 @@ def test_a_ready_made_job_by_name(run, awkward_data):
     assert_same(run("job offset_gap_audit", "output", data=awkward_data), run_sql(OFFSET_FINDINGS_SQL, awkward_data))
 
 
+def test_a_job_takes_its_parameters_as_options(run, tmp_path):
+    sent = [message(second, {"id": uid(1), "email": f"sent at {second}"}) for second in (1, 2, 3)]
+    data_folder(tmp_path / "data", topic_messages=sent)
+    restored = run("job restore_table_as_of --as-of 2024-03-01T00:00:02", "data output")
+    assert tuples(restored, "email", "later_messages") == [("sent at 2", 1)]
+
+
+def test_a_ready_made_stream_follows_another_topic_from_run_to_run(run, tmp_path, caplog):
+    data_folder(tmp_path / "data", stored_users=[user(1), user(2)])
+    source = deliver(tmp_path / "people", "topic_messages", [message(0, {"id": uid(3)}, topic="people")])
+    run("job apply_tombstones --compact-every 1", "data work-dir", source=source)
+    later = [message(1, None, key=uid(1), topic="people"), message(2, {}, topic="people")]
+    deliver(tmp_path / "people", "topic_messages", later)
+    users = run("job apply_tombstones --compact-every 1", "data work-dir output", source=source)
+
+    assert tuples(users, "id") == [(uid(2),), (uid(3),)]
+    counts = [line for line in caplog.messages if line.startswith("Messages")]
+    assert counts == ["Messages: 1 accepted", "Messages: 1 accepted, 1 missing_key"]
+    assert sum(line.startswith("Compacted") for line in caplog.messages) == 1
+
+
+def test_fetch_keeps_a_failure_as_a_response(spark, run, tmp_path):
+    deliver(tmp_path / "requests", "api_requests", [request(1) | {"url": "nowhere"}])
+    run("fetch", "requests keep-responses")
+    responses = spark.read.parquet(str(tmp_path / "keep-responses"))
+    assert tuples(responses, "request_id", "error") == [(1, "not a web address: nowhere")]
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["job", "--help"])
     assert set(ready_made_jobs()) <= set(capsys.readouterr().out.split())
+
+
+def test_the_guide_lists_every_job():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert sorted(re.findall(r"^\| \[`(\w+)`\]", guide, re.MULTILINE)) == list(ready_made_jobs())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.schema import MESSAGE_COLUMNS, USER_FIELDS
 from rosterflow.sinks import dumps
-from rosterflow.sinks.cassandra import CassandraTable
+from rosterflow.sinks.cassandra import WRITE_TIME, CassandraTable
 from rosterflow.sources.topics import FolderTopic, KafkaTopic, from_kafka_columns
 from rosterflow.storage import shared_root
 from rosterflow.streaming.runtime import StreamRunner
@@ -67,11 +67,11 @@ def test_cassandra_set_up_is_valid_sql_that_only_creates(spark):
     assert table.catalog_settings()["spark.sql.catalog.cassandra.spark.cassandra.connection.host"] == "store.example"
 
 
-def test_cassandra_gets_one_aligned_row_per_key(spark):
+def test_cassandra_gets_one_aligned_row_per_key_with_its_write_time(spark):
     rows = spark.createDataFrame([("a", "new", 2), ("a", "old", 1)], "id string, email string, version bigint")
     written = CassandraTable(spark, "store.example").rows_to_write(rows, F.array("version"))
-    assert tuple(written.columns) == USER_FIELDS
-    assert tuples(written, "id", "email", "phone") == [("a", "new", None)]
+    assert tuple(written.columns) == (*USER_FIELDS, WRITE_TIME)
+    assert tuples(written, "id", "email", "phone", WRITE_TIME) == [("a", "new", None, 2)]
 
 
 def test_a_dump_that_lost_or_changed_a_row_is_noticed(spark):

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from rosterflow.operators.edit_distance import LONGEST_FOR_DELETIONS, similar_texts
+from rosterflow.operators.edit_distance import similar_texts
 from rosterflow.plans.duplicates import similar_name_pairs, similar_names
 from rosterflow.plans.identity import IDENTITY_CLUSTERS_SQL, SavedClusters
 from rosterflow.sources.recorded import read_table
@@ -42,17 +42,16 @@ def mistyped(draw: random.Random, text: str) -> str:
     return text
 
 
-@pytest.mark.parametrize("max_edits", [1, 2])
-@pytest.mark.parametrize("crowded_block", [2, 10**6], ids=["deletions", "segments"])
-def test_both_kinds_of_signature_find_every_pair(spark, crowded_block, max_edits):
+@pytest.mark.parametrize(("max_edits", "texts_per_character"), [(1, 1), (2, 1), (1, 10**6), (2, 10**6), (3, 10**6)])
+def test_every_pair_is_found_however_crowded_the_signatures_are(spark, max_edits, texts_per_character):
     draw = random.Random(max_edits)
-    lengths = [1, 2, 3, 5, 9, *range(LONGEST_FOR_DELETIONS - 1, LONGEST_FOR_DELETIONS + 3)]
-    stems = {length: "".join(draw.choices("aé😀", k=length)) for length in lengths}
+    stems = {length: "".join(draw.choices("aé😀", k=length)) for length in (1, 2, 3, 5, 9, 47, 48, 49, 50)}
     blocks = {block: sorted({mistyped(draw, stem) for _ in range(25)}) for block, stem in stems.items()}
+    blocks[99] = sorted(f"Annabel {number}" for number in draw.sample(range(2_000), 150))
     rows = [(block, text) for block in blocks for text in blocks[block]]
     texts = spark.createDataFrame(rows, "block int, text string")
 
-    found = records(similar_texts(texts, max_edits, crowded_block))
+    found = records(similar_texts(texts, max_edits, texts_per_character))
     assert sorted((row["block"], *sorted([row["a"]["text"], row["b"]["text"]]), row["distance"]) for row in found) == [
         (block, a, b, distance)
         for block in blocks

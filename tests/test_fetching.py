@@ -16,7 +16,7 @@ from rosterflow.sinks.journal import response_reject_journal
 from rosterflow.sources.http import NOT_SENT, Fetcher, http_get
 from rosterflow.streaming.polling import Poller, endless_requests, timed_live_ingest
 from rosterflow.streaming.producer import Producer
-from rosterflow.streaming.runtime import StreamRunner
+from rosterflow.streaming.runtime import Pace, StreamRunner
 from tests.support import assert_same, frame, profile, records, request, response, run_sql, tuples
 
 
@@ -65,6 +65,25 @@ def test_no_more_requests_are_in_flight_than_allowed(spark, concurrency):
     assert min(concurrency, 2) <= peak <= concurrency
 
 
+def test_only_passing_trouble_is_tried_again(spark):
+    def transport(asked, timeout):
+        asked["tries"] = asked.get("tries", 0) + 1
+        status = [[200], [404], [429, 200], [None, 503, 200], [500, 500, 502]][asked["request_id"]][asked["tries"] - 1]
+        if status is None:
+            raise TimeoutError
+        return status, f"try {asked['tries']}"
+
+    fetched = Fetcher(transport, attempts=3, backoff=0.01).fetch(frame(spark, "api_requests", map(request, range(5))))
+    outcomes = [(0, 200, "try 1"), (1, 404, "try 1"), (2, 200, "try 2"), (3, 200, "try 3"), (4, 502, "try 3")]
+    assert tuples(fetched, "request_id", "status", "body") == outcomes
+
+
+def test_no_pause_for_another_try_outlasts_the_deadline(spark):
+    fetcher = Fetcher(lambda *_: (503, "busy"), attempts=2, backoff=3_600)
+    fetched = fetcher.fetch(frame(spark, "api_requests", [request(1)]), deadline=time.time() + 600)
+    assert tuples(fetched, "status") == [(503,)]
+
+
 def test_no_request_is_sent_after_the_deadline(spark):
     fetched = Fetcher(lambda *_: (200, "sent")).fetch(frame(spark, "api_requests", [request(1)]), deadline=time.time())
     assert tuples(fetched, "body", "error") == [(None, NOT_SENT)]
@@ -81,7 +100,7 @@ def test_polling_stops_on_time_and_publishes_all_that_it_fetched(spark, workspac
 
     producer = Producer(workspace.topic(), response_reject_journal(spark, workspace.path("rejects")))
     poller = Poller(Fetcher(transport, concurrency=1), producer, workspace.path("responses"))
-    runner = StreamRunner(workspace.path("checkpoint"), every="0 seconds")
+    runner = StreamRunner(workspace.path("checkpoint"), Pace(every="0 seconds"))
     requests = endless_requests(spark, "https://profiles.example/api/", per_batch=10)
     published = 0
     for _ in range(2):

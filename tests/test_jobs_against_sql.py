@@ -1,8 +1,11 @@
 """Each job equals its independent statement in SQL, on recorded, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rosterflow.jobs import ready_made_jobs
+from rosterflow.learning import labels
 from rosterflow.plans import (
     consumer_audits,
     delivery_audits,
@@ -10,6 +13,7 @@ from rosterflow.plans import (
     exports,
     history,
     identity,
+    lifecycle,
     loading,
     merging,
     privacy,
@@ -48,6 +52,7 @@ STATEMENTS = {
     consumer_audits.commit_delay_per_batch: consumer_audits.COMMIT_DELAYS_SQL,
     consumer_audits.consumer_lag: consumer_audits.DAILY_LAG_SQL,
     consumer_audits.consumer_pauses: consumer_audits.PAUSES_SQL,
+    consumer_audits.retention_loss_audit: consumer_audits.RETENTION_LOSSES_SQL,
     cutoff.stream_late_cutoff: cutoff.HOURLY_CUTOFF_SQL,
     delivery_audits.lost_send_audit: delivery_audits.LOST_SENDS_SQL,
     delivery_audits.stale_overwrite_audit: delivery_audits.STALE_OVERWRITES_SQL,
@@ -64,6 +69,9 @@ STATEMENTS = {
     identity.golden_profiles: identity.GOLDEN_PROFILES_SQL,
     identity.identity_clusters: identity.IDENTITY_CLUSTERS_SQL,
     identity.identity_clusters_after_import: identity.CLUSTERS_AFTER_IMPORT_SQL,
+    labels.label_consistency_audit: labels.LABEL_FINDINGS_SQL,
+    lifecycle.daily_table_growth: lifecycle.DAILY_GROWTH_SQL,
+    lifecycle.roll_back_user_topic: lifecycle.UNDOING_WRITES_SQL,
     loading.add_dob_and_backfill: loading.USERS_WITH_DOB_SQL,
     loading.batch_insert_users: loading.USERS_AFTER_IMPORT_SQL,
     loading.compact_user_versions: loading.COMPACTED_USERS_SQL,
@@ -107,18 +115,42 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def folders(recorded_data, awkward_data, empty_data):
+    return {"recorded": recorded_data, "awkward": awkward_data, "empty": empty_data}
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, folders):
+    """The coming result of every selected test's job. They run side by side, as jobs in one application may."""
+
+    def run(job, tables):
+        session = spark.newSession()
+        result = job(session, folders[tables]).toArrow()
+        assert not session.streams.active
+        return result
+
+    # The first stream of an application opens the channel for Python callbacks, which two must not try at once.
+    run(consumer.message_rejects, "empty")
+    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["job"], case["tables"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["recorded", "awkward"])
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_equals_its_sql(spark, data_dir, job):
-    expected = run_sql(STATEMENTS[job], data_dir)
+def test_job_equals_its_sql(runs, folders, job, tables):
+    expected = run_sql(STATEMENTS[job], folders[tables])
     assert expected.num_rows > 0
-    assert_same(job(spark, data_dir), expected)
-    assert not spark.streams.active
+    assert_same(runs[job, tables].result(), expected)
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("job", ready_made_jobs().values())
-def test_job_copes_with_empty_tables(spark, empty_data, job):
-    result = job(spark, empty_data)
+def test_job_copes_with_empty_tables(runs, folders, job, tables):
+    result = runs[job, tables].result()
     if job in STATEMENTS:
-        assert_same(result, run_sql(STATEMENTS[job], empty_data))
+        assert_same(result, run_sql(STATEMENTS[job], folders[tables]))
     else:
-        assert result.collect() == []
+        assert result.num_rows == 0

@@ -73,6 +73,8 @@ def test_compaction_changes_nothing_visible_and_old_versions_still_lose(workspac
         write(table, ("a", f"v{version}", version), ("b", "gone" if version == 3 else "here", version))
         table.compact()
     assert tuples(table.versions(), "id", DROPPED) == [("a", 2), ("b", 2)]
+    assert len(unused := table.unused_folders()) == 3
+    assert not any(f"{folder}/" in file for folder in unused for file in table.versions().inputFiles())
     write(table, ("a", "stale", 2), ("b", "stale", 2))
     assert emails(table) == [("a", "v3")]
 

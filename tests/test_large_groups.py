@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from rosterflow.operators import ordered
 from rosterflow.operators.components import connected_components, star_edges
 from rosterflow.operators.groups import row_count, with_group_totals
+from rosterflow.operators.joins import lookup_join
 from rosterflow.operators.ranges import covering_blocks
-from tests.support import records, tuples
+from tests.support import plan_of, records, tuples
 
 
 def assert_scans_equal_windows(rows, sliced, order):
@@ -59,6 +60,16 @@ def test_group_totals_treat_null_as_a_group(spark):
     assert tuples(totals) == tuples(rows.select("*", F.count("*").over(whole), F.min("id").over(whole)))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("limit_bytes", [0, 10**6], ids=["salted", "broadcast"])
+def test_a_lookup_is_broadcast_only_if_small_and_joins_alike_either_way(spark, how, limit_bytes):
+    rows = spark.range(600).select("id", F.nullif(F.least(F.col("id") % 9, F.lit(5)), F.lit(1)).alias("key"))
+    lookup = spark.createDataFrame([(5, "hot"), (5, "twice"), (2, "rare"), (7, "idle"), (None, "no")], ["key", "text"])
+    joined = lookup_join(rows, lookup, ["key"], how, spread_by="id", limit_bytes=limit_bytes)
+    assert tuples(joined) == tuples(rows.join(lookup, "key", how))
+    assert ("strategy=broadcast" in plan_of(joined, "extended")) == (limit_bytes > 0)
+
+
 def test_covering_blocks_tile_their_range_exactly(spark):
     draw = random.Random(3)
     ranges = [(0, 0), (5, 3), (0, 64), (63, 65), (1, 4_096), (-70, 70), (0, 2**63 - 1), (-(2**63), 2**63 - 1)]

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from rosterflow.learning.anomalies import learn_ingest_anomalies
 from rosterflow.learning.country import CountryModel, learn_missing_country
 from rosterflow.learning.evaluation import held_out_quality
-from rosterflow.learning.same_person import SamePersonModel, compare_pairs, learn_same_person
+from rosterflow.learning.same_person import SamePersonModel, compare_pairs, learn_same_person, score_similar_users
+from rosterflow.plans.duplicates import similar_name_pairs
 from rosterflow.schema import DATA_FIELDS
 from rosterflow.sources.recorded import read_table
 from tests import awkward
 from tests.support import at, data_folder, frame, message, records, tuples, uid, user
 
+PAIR = ("id_a", "id_b")
+
 
 def test_quality_counts_only_labelled_held_out_rows(spark):
     rows = [(True, "a", "a"), (True, "a", "a"), (True, "a", "b"), (True, "b", None)]
@@ -57,6 +60,20 @@ def test_a_saved_pair_model_scores_new_pairs_alike(spark, awkward_data, workspac
     assert tuples(loaded.score(compared.drop("same_person")), "score") == tuples(model.score(compared), "score")
 
 
+def test_similar_users_are_told_apart_as_in_the_held_out_labels(spark, recorded_data, workspace):
+    learn_same_person(spark, recorded_data, workspace.root)
+    trained, loaded = (
+        {(a, b): score for a, b, score in tuples(score_similar_users(spark, recorded_data, model), *PAIR, "score")}
+        for model in (None, workspace.path("model"))
+    )
+    assert loaded == pytest.approx(trained, abs=1e-3)
+    assert sorted(trained) == tuples(similar_name_pairs(spark, recorded_data), *PAIR)
+    held_out = read_table(spark, recorded_data, "pair_reviews").where("held_out AND same_person IS NOT NULL")
+    labels = {tuple(sorted(pair)): same for *pair, same in tuples(held_out, *PAIR, "same_person")}
+    right = [(trained[pair] >= 0.5) == labels[pair] for pair in trained.keys() & labels.keys()]
+    assert len(right) >= 20 and sum(right) >= 0.85 * len(right)
+
+
 def test_country_of_held_out_users(spark, recorded_data):
     predicted = learn_missing_country(spark, recorded_data)
     accuracy = held_out_quality(predicted, "known_country", "predicted_country").first().accuracy
@@ -106,3 +123,11 @@ def test_planted_incidents_are_flagged_and_the_daily_burst_is_not(spark, tmp_pat
     assert len(hours) == 12 * 24
     assert flagged.keys() == {at(hours=hour) for hour in incidents}
     assert all(metric in flagged[at(hours=hour)] for hour, metric in incidents.items())
+
+
+def test_one_wrong_clock_does_not_make_silence_normal(spark, tmp_path):
+    sent = [message(n, {"id": uid(n)}, time=at(hours=n // 20)) for n in range(20 * 24 * 20)]
+    sent.append(message(len(sent), {"id": uid(0)}, time=at(days=-19_000)))
+    hours = records(learn_ingest_anomalies(spark, data_folder(tmp_path, topic_messages=sent)))
+    usual = [(row["expected_messages"], row["anomalous"]) for row in hours if row["hour_start"] >= at(0)]
+    assert usual == [(20, False)] * (20 * 24)

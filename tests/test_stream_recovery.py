@@ -1,12 +1,13 @@
 """Every stream ends with the right tables when its input comes in pieces, out of order, and it crashes on the way."""
 
 import hashlib
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from rosterflow import crosscheck
+from rosterflow.plans.merging import PATCHED_USERS_SQL
 from rosterflow.plans.responses import REJECTED_RESPONSES_SQL
 from rosterflow.schema import MESSAGE_COLUMNS, POSITION, POSITION_COLUMNS, USER_COLUMNS
 from rosterflow.sinks.journal import Journal, dead_letter_journal, response_reject_journal
@@ -14,8 +15,9 @@ from rosterflow.sources.files import stream_parquet
 from rosterflow.sources.recorded import read_table, user_topic
 from rosterflow.sources.topics import FolderTopic
 from rosterflow.streaming import activity, archive, consumer, cutoff, derived, matching, monitors, resends, takeover
+from rosterflow.streaming.patching import consume_patches
 from rosterflow.streaming.producer import Producer
-from rosterflow.streaming.runtime import StreamRunner
+from rosterflow.streaming.runtime import Pace, StreamRunner
 from tests.support import assert_same, at, deliver, message, records, run_sql, tuples, uid
 
 PIECES = 3
@@ -200,12 +202,22 @@ def test_matching(workspace, pieces, runner, expect):
     expect(retries.read(), f"FROM ({matching.REQUEST_OUTCOMES_SQL}) WHERE outcome IN ('timeout', 'retry')")
 
 
-def test_group_counts(workspace, pieces, runner, expect):
+@pytest.mark.parametrize("compact_every", [None, 2])
+def test_group_counts(workspace, pieces, runner, expect, compact_every):
     members = workspace.table("members", derived.MEMBER_COLUMNS)
     job = derived.GroupCounts(members, workspace.table("counts", derived.COUNT_COLUMNS, derived.GROUP))
+    runner = replace(runner, pace=Pace(compact_every=compact_every), tables=[members, job.counts])
     for messages in pieces():
         runner.run(messages, job.write)
     expect(job.counts.read(), derived.USERS_PER_COUNTRY_SQL)
+    assert len(members.unused_folders()) == (1 if compact_every else 0)
+
+
+def test_patches(workspace, pieces, runner, expect, stored):
+    table = workspace.restored_table(stored)
+    for messages in pieces():
+        consume_patches(messages, table, runner)
+    expect(table.read(), PATCHED_USERS_SQL)
 
 
 def test_email_index(workspace, pieces, runner, expect, stored):
