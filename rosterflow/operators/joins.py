@@ -34,8 +34,8 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads each key's rows over all tasks by their ``spread_by``.
 
-    A lookup row is copied only to the parts that its key occupies, so there are never more copies than ``rows``. A
-    stream's parts are not known in advance; there it is copied to all of them.
+    A lookup row is copied only to the parts that its key occupies, so there are never more copies than ``rows``.
+    Finding those parts reads ``rows`` once more. A stream's are not known in advance; there it is copied to all parts.
     """
     salted = rows.withColumn(SALT, salt(rows, spread_by))
     if rows.isStreaming:

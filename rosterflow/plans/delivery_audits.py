@@ -12,6 +12,7 @@ from rosterflow.operators.ordered import running_min, scan_slices, slice_by_samp
 from rosterflow.plans.responses import flat_records
 from rosterflow.schema import DATA_FIELDS, MESSAGE_ORDER
 from rosterflow.sources.recorded import read_table, user_topic
+from rosterflow.storage import materialize
 
 # Ids on the topic are random, so a record is recognised by these fields.
 _FINGERPRINT = ("username", "email", "registered_date")
@@ -20,7 +21,7 @@ _FINGERPRINT = ("username", "email", "registered_date")
 def lost_sends(requests: DataFrame, responses: DataFrame, messages: DataFrame) -> DataFrame:
     """The usable responses for which no valid message has the same username, email and registration date."""
     fingerprint = F.struct(*_FINGERPRINT).alias("fingerprint")
-    fetched = flat_records(responses).select("request_id", fingerprint).distinct()
+    fetched = materialize(flat_records(responses).select("request_id", fingerprint).distinct(), "fetched")
     arrived = valid_messages(messages, _FINGERPRINT).select(fingerprint).distinct()
     lost = salted_join(fetched, arrived, ["fingerprint"], "left_anti", spread_by="request_id")
     return lost.join(requests, "request_id", "left").select("request_id", "run_id", "fingerprint.*")

@@ -43,11 +43,11 @@ def backfill_column(table: KeyedTable, messages: DataFrame, field: str) -> None:
 def prepare_and_scan_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Create and fill the user table, repeat the set-up as later starts would, and list all users.
 
-    One of the later starts asks for a wider table. Set-up only ever creates, so that changes nothing either.
+    One later start has a new session and one asks for a wider table. Set-up only ever creates, so nothing changes.
     """
     workspace = Workspace(spark, "prepare_and_scan_table", work_dir)
     table = workspace.restored_table(read_table(spark, data_dir, "stored_users"))
-    table.ensure()
+    KeyedTable(spark.newSession(), table.name, table.location).ensure()
     return KeyedTable(spark, table.name, table.location, USER_COLUMNS | {"dob": "string"}).ensure().read()
 
 

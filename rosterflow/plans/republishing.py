@@ -16,7 +16,7 @@ from rosterflow.operators.messages import (
     upserts_and_deletions,
 )
 from rosterflow.operators.routing import rejected
-from rosterflow.schema import MESSAGE_FIELDS, POSITION, USER_FIELDS, text_columns
+from rosterflow.schema import MESSAGE_FIELDS, MESSAGE_ORDER, POSITION, USER_FIELDS, text_columns
 from rosterflow.sinks.keyed import align
 from rosterflow.sources.recorded import read_table, user_topic
 from rosterflow.sources.topics import Topic
@@ -24,14 +24,15 @@ from rosterflow.workspace import Workspace
 
 
 def publish_users(users: DataFrame, topic: Topic) -> None:
-    """Send each row as a twelve-field message, with null for the fields that it lacks."""
-    topic.publish(users.select(encode_json(*align(users, text_columns(MESSAGE_FIELDS))).alias("msg_value")))
+    """Send each row as a twelve-field message, with null for the fields that it lacks, at its time if it has one."""
+    topic.publish(users.withColumn("msg_value", encode_json(*align(users, text_columns(MESSAGE_FIELDS)))))
 
 
 def recover_records(dead_letters: DataFrame) -> DataFrame:
     """The records in dead letters that were only wrapped in an array or a string, or had a loosely written id.
 
-    Payloads are unwrapped once. No id is invented, and no cut payload is completed.
+    Payloads are unwrapped once. No id is invented, and no cut payload is completed. A record keeps its message's
+    time, so publishing it cannot undo a later edit.
     """
     text = payload_text(F.col("msg_value"))
     opener = F.left(F.btrim(text, F.lit(" \t\r\n")), F.lit(1))
@@ -43,7 +44,7 @@ def recover_records(dead_letters: DataFrame) -> DataFrame:
         .when(wrapping == "string", F.array(_parse_whole(text, "string")))
     )
     unwrapped = dead_letters.select(
-        *POSITION, F.posexplode(candidates).alias("element_index", "msg_value"), wrapping.alias("wrapping")
+        *MESSAGE_ORDER, F.posexplode(candidates).alias("element_index", "msg_value"), wrapping.alias("wrapping")
     )
     records = decode_payloads(unwrapped, MESSAGE_FIELDS).withColumn("id", repaired_id(F.col("id")))
     return records.where(F.col("id").isNotNull()).drop("msg_value")
@@ -63,8 +64,8 @@ def _if_object(text: Column, value: Column) -> Column:
 def last_payloads(messages: DataFrame) -> DataFrame:
     """Each id's last valid payload, byte for byte, or its tombstone if that came later, with the id as ``msg_key``."""
     writes = upserts_and_deletions(messages, fields=())
-    keyed = writes.select(F.col("id").alias("msg_key"), "msg_value", message_version().alias("sent"))
-    return latest_per_key(keyed, ["msg_key"], F.col("sent")).drop("sent")
+    keyed = writes.select(F.col("id").alias("msg_key"), "msg_value", *MESSAGE_ORDER)
+    return latest_per_key(keyed, ["msg_key"], message_version())
 
 
 def republish_stored_users(

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from rosterflow import crosscheck as sql
 from rosterflow.functions.ids import random_id, repeatable_id
-from rosterflow.functions.jsontext import json_type
-from rosterflow.operators.messages import decode_payloads
+from rosterflow.functions.jsontext import evaluated_once, json_type
 from rosterflow.operators.profiles import (
     complete_profiles,
     fetch_problem,
@@ -15,7 +14,8 @@ from rosterflow.operators.profiles import (
     judge_typed_responses,
 )
 from rosterflow.operators.routing import accepted, rejected
-from rosterflow.schema import MESSAGE_FIELDS
+from rosterflow.schema import MESSAGE_FIELDS, ddl, text_columns
+from rosterflow.sinks.keyed import align
 from rosterflow.sources.http import Fetcher, replay, with_recordings
 from rosterflow.sources.recorded import read_table
 from rosterflow.sources.topics import Topic
@@ -76,9 +76,10 @@ def produce_user_messages(
     topic = topic or workspace.topic()
     producer = Producer(topic, workspace.rejected_responses(), make_id=random_id)
     producer.publish(read_table(spark, data_dir, "api_responses"))
-    post_code = F.from_json(F.col("msg_value").cast("string"), "post_code variant")["post_code"]
-    post_code_type = json_type(post_code).alias("post_code_type")
-    return decode_payloads(topic.read(), MESSAGE_FIELDS).select(*MESSAGE_FIELDS, post_code_type)
+    fields = text_columns(MESSAGE_FIELDS)
+    record = F.from_json(F.col("msg_value").cast("string"), ddl(fields | {"post_code": "variant"}))
+    sent = topic.read().select(evaluated_once(record).alias("record")).select("record.*")
+    return sent.select(*align(sent, fields), json_type(F.col("post_code")).alias("post_code_type"))
 
 
 FETCH_OUTCOMES_SQL = f"""

@@ -1,10 +1,13 @@
-"""Audits of the broker's records: lost, repeated and late messages. None reads a payload."""
+"""Audits of the broker's records: lost, repeated and late messages, and how they are spread over partitions."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rosterflow import crosscheck as sql
 from rosterflow.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, SECONDS_PER_HOUR, micros_between
+from rosterflow.operators.messages import judge_messages, payload_bytes
 from rosterflow.operators.ordered import previous, running_max, scan_slices, slice_by_offset
+from rosterflow.schema import MESSAGE_IDENTITY
 from rosterflow.sources.recorded import read_table
 
 _PARTITION = ("topic", "msg_partition")
@@ -43,6 +46,34 @@ def lateness_bands(messages: DataFrame) -> DataFrame:
     )
 
 
+def partition_loads(messages: DataFrame) -> DataFrame:
+    """Per partition, its messages and their ``load`` against the topic's mean, its users and the busiest of them.
+
+    ``scattered_users`` also have messages in another partition of the topic, so the broker keeps no order for them.
+    Both windows see one row per partition.
+    """
+    user_id, count = F.when(F.isnull("reason"), F.col("id")).alias("id"), F.col("messages")
+    busiest = F.min(F.when(F.isnotnull("id"), F.struct(-count, "id", "messages")))
+    return (
+        judge_messages(messages, fields=())
+        .select(*MESSAGE_IDENTITY, user_id, payload_bytes().alias("size"))
+        .distinct()
+        .groupBy("id", *_PARTITION)
+        .agg(F.count("*").alias("messages"), F.sum("size").alias("size"))
+        .withColumn("partitions", F.count("id").over(Window.partitionBy("id", "topic")))
+        .groupBy(*_PARTITION)
+        .agg(
+            F.sum(count).alias("messages"),
+            F.sum("size").alias("payload_bytes"),
+            F.count("id").alias("users"),
+            F.count_if(F.col("partitions") > 1).alias("scattered_users"),
+            busiest["id"].alias("busiest_id"),
+            busiest["messages"].alias("busiest_messages"),
+        )
+        .withColumn("load", count / F.avg(count).over(Window.partitionBy("topic")))
+    )
+
+
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find lost and doubly delivered records from the offsets of every topic partition."""
     return offset_findings(read_table(spark, data_dir, "topic_messages"))
@@ -53,6 +84,27 @@ def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness_bands(read_table(spark, data_dir, "topic_messages"))
 
 
+def partition_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how evenly each topic's partitions are loaded, and how many users' messages are scattered over several."""
+    return partition_loads(read_table(spark, data_dir, "topic_messages"))
+
+
+PARTITION_LOADS_SQL = f"""
+WITH sent AS (
+    SELECT *, decode(msg_value, 'replace') AS payload, if({sql.is_object("payload")}, payload, NULL) ->> 'id' AS raw_id,
+        if(regexp_full_match(raw_id, {sql.UUID}), lower(raw_id), NULL) AS id
+    FROM (SELECT DISTINCT * FROM topic_messages)),
+counted AS (
+    SELECT *, nullif(count(id) OVER (PARTITION BY topic, msg_partition, id), 0) AS own,
+        count(DISTINCT msg_partition) OVER (PARTITION BY topic, id) > 1 AS scattered
+    FROM sent)
+SELECT topic, msg_partition, count(*) AS messages, coalesce(sum(octet_length(msg_value)), 0)::BIGINT AS payload_bytes,
+    count(DISTINCT id) AS users, count(DISTINCT id) FILTER (scattered) AS scattered_users,
+    first(id ORDER BY own DESC, id) AS busiest_id, max(own) AS busiest_messages,
+    count(*) / avg(count(*)) OVER (PARTITION BY topic) AS "load"
+FROM counted GROUP BY topic, msg_partition
+"""
+
 OFFSET_FINDINGS_SQL = """
 WITH offsets AS (
     SELECT topic, msg_partition, msg_offset, count(*) AS copies,

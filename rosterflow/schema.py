@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
+# The default names of the topic, and of the namespace and table that it fills.
 USER_TOPIC = "users_created"
 NAMESPACE = "spark_streams"
 USER_TABLE = "created_users"

@@ -130,7 +130,7 @@ class KeyedTable:
         if self.name_is_taken():
             raise ValueError(f"{self.name} exists, but is not stored under {self.location}.")
         if saved := self._saved_definitions():
-            self._definition = _Definition(**json.loads(self._path(saved[-1]).read_text()))
+            self._definition = self._latest_definition()
         else:
             self._save_definition(self._definition)
         self.spark.sql(
@@ -162,6 +162,9 @@ class KeyedTable:
         Without ``version`` the rows are a starting state, which every versioned write replaces. Each key's rows are
         reduced to the latest before they are shuffled; ``unique`` spares that step where no key occurs twice.
         """
+        if self._latest_definition() != self._definition:
+            # Another application has compacted or widened the table; a write to its old folder would be lost.
+            self.ensure()
         versions = rows.select(
             *align(rows, self.columns),
             (F.array() if version is None else version).cast(_BOOKKEEPING[VERSION]).alias(VERSION),
@@ -203,6 +206,8 @@ class KeyedTable:
         The table switches to the new folder in one last step, so an interrupted compaction changes nothing. Deletion
         markers stay, or an old message could bring a deleted key back. The old folder is left for running readers.
         """
+        old_folder = self._path(self._definition.folder)
+        old_files = old_folder.file_count()
         dropped = F.sum(F.col(DROPPED) + 1) - 1
         latest = latest_per_key(self.versions(), self.key, F.col(VERSION), _total_dropped=dropped)
         token = unique_token()
@@ -214,6 +219,8 @@ class KeyedTable:
         finally:
             # The table is external: this forgets the name and keeps the files.
             self.spark.sql(f"DROP TABLE {staging}")
+        if old_folder.file_count() != old_files:
+            raise RuntimeError(f"{self.name} was written to during its compaction, and stays as it is.")
         self._save_definition(compacted)
         self._update_catalog()
         _log.info("Compacted %s. Delete when no reader needs them: %s", self.name, " ".join(self.unused_folders()))
@@ -264,6 +271,9 @@ class KeyedTable:
     def _saved_definitions(self) -> list[str]:
         return [name for name in self._path(".").child_names() if name.startswith("definition-")]
 
+    def _latest_definition(self) -> _Definition:
+        return _Definition(**json.loads(self._path(self._saved_definitions()[-1]).read_text()))
+
     def _save_definition(self, definition: _Definition) -> None:
         self._path(f"definition-{len(self._saved_definitions()):06d}.json").create_text(json.dumps(asdict(definition)))
         self._definition = definition

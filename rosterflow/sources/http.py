@@ -21,8 +21,10 @@ from rosterflow.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Takes a request's row and a timeout in seconds. Returns the status and body of any answer, and raises without one.
-Transport = Callable[[Mapping[str, Any], float], tuple[int | None, str | None]]
+# A request's row, by column name.
+Request = Mapping[str, Any]
+# Takes a request and a timeout in seconds. Returns the status and body of any answer, and raises without one.
+Transport = Callable[[Request, float], tuple[int | None, str | None]]
 
 NOT_SENT = "the run ended before this request was sent"
 
@@ -31,7 +33,7 @@ _ARROW_RESPONSE = pa.schema(
 )
 
 
-def http_get(request: Mapping[str, Any], timeout: float) -> tuple[int, str]:
+def http_get(request: Request, timeout: float) -> tuple[int, str]:
     """The live transport: one GET of the request's ``url``."""
     url = request["url"]
     if not url.lower().startswith(("http://", "https://")):
@@ -44,7 +46,7 @@ def http_get(request: Mapping[str, Any], timeout: float) -> tuple[int, str]:
         return answer.status, answer.read().decode(answer.headers.get_content_charset("utf-8"), errors="replace")
 
 
-def replay(request: Mapping[str, Any], timeout: float) -> tuple[int | None, str | None]:
+def replay(request: Request, timeout: float) -> tuple[int | None, str | None]:
     """The offline transport: repeats the outcome that ``with_recordings`` attached to the request."""
     recording = request["recording"]
     if recording is None:
@@ -57,7 +59,8 @@ def replay(request: Mapping[str, Any], timeout: float) -> tuple[int | None, str
 def with_recordings(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Attach to each request its recorded outcome, if any, so that ``replay`` needs no lookup table on executors."""
     recordings = responses.select("request_id", F.struct("status", "body", "error").alias("recording"))
-    return requests.join(recordings.dropDuplicates(["request_id"]), "request_id", "left")
+    # Bodies compress so well that their size on disk would let Spark broadcast far too many of them.
+    return requests.join(recordings.dropDuplicates(["request_id"]).hint("merge"), "request_id", "left")
 
 
 @dataclass(frozen=True)
@@ -87,35 +90,41 @@ class Fetcher:
         cores = requests.sparkSession.sparkContext.defaultParallelism
         concurrency = self.concurrency or cores
         tasks = min(concurrency, cores)
-        work = partial(self._fetch_batches, threads=concurrency // tasks, deadline=deadline)
+        attempt = partial(_attempt, self.transport, self.timeout)
+        respond = partial(_respond, attempt, self.attempts, self.backoff, deadline)
+        work = partial(_fetch_batches, respond, concurrency // tasks)
         return requests.repartition(tasks, "request_id").mapInArrow(work, ddl(RESPONSE_COLUMNS))
 
-    def _fetch_batches(
-        self, batches: Iterator[pa.RecordBatch], threads: int, deadline: float
-    ) -> Iterator[pa.RecordBatch]:
-        respond = partial(self._respond, deadline=deadline)
-        with ThreadPoolExecutor(threads) as pool:
-            each = pool.map if threads > 1 else map
-            for batch in batches:
-                yield pa.RecordBatch.from_pylist(list(each(respond, batch.to_pylist())), _ARROW_RESPONSE)
-
-    def _respond(self, request: Mapping[str, Any], deadline: float) -> dict[str, Any]:
-        outcome = self._attempt(request) if time.time() < deadline else {"error": NOT_SENT}
-        for retry in range(self.attempts - 1):
-            # Uneven pauses keep the requests that failed together from coming back together.
-            pause = self.backoff * 2**retry * random.uniform(0.5, 1.5)
-            if not _is_passing_trouble(outcome.get("status")) or time.time() + pause >= deadline:
-                break
-            time.sleep(pause)
-            outcome = self._attempt(request)
-        return {"request_id": request["request_id"], "finished_at": time.time_ns() // 1_000, **outcome}
-
-    def _attempt(self, request: Mapping[str, Any]) -> dict[str, Any]:
-        try:
-            status, body = self.transport(request, self.timeout)
-        except Exception as failure:
-            return {"error": str(failure) if failure.args else type(failure).__name__}
-        return {"status": status, "body": body}
+
+def _fetch_batches(
+    respond: Callable[[Request], dict], threads: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    with ThreadPoolExecutor(threads) as pool:
+        each = pool.map if threads > 1 else map
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist(list(each(respond, batch.to_pylist())), _ARROW_RESPONSE)
+
+
+def _respond(
+    attempt: Callable[[Request], dict], attempts: int, backoff: float, deadline: float, request: Request
+) -> dict:
+    outcome = attempt(request) if time.time() < deadline else {"error": NOT_SENT}
+    for retry in range(attempts - 1):
+        # Uneven pauses keep the requests that failed together from coming back together.
+        pause = backoff * 2**retry * random.uniform(0.5, 1.5)
+        if not _is_passing_trouble(outcome.get("status")) or time.time() + pause >= deadline:
+            break
+        time.sleep(pause)
+        outcome = attempt(request)
+    return {"request_id": request["request_id"], "finished_at": time.time_ns() // 1_000, **outcome}
+
+
+def _attempt(transport: Transport, timeout: float, request: Request) -> dict:
+    try:
+        status, body = transport(request, timeout)
+    except Exception as failure:
+        return {"error": str(failure) if failure.args else type(failure).__name__}
+    return {"status": status, "body": body}
 
 
 def _is_passing_trouble(status: int | None) -> bool:

@@ -23,8 +23,12 @@ _KAFKA_COLUMNS = {
     "msg_timestamp": "timestamp",
     "timestamp_type": "timestampType",
 }
+# Without a limit, a new consumer would take the whole retained topic as its first batch.
+BATCH_MESSAGES_PER_CORE = 1_000_000
 # The offset that tells Kafka to start at a partition's oldest retained message.
 EARLIEST_OFFSET = -2
+# Spark cannot set a Kafka record's timestamp, so a message that is passed on carries its own here, in microseconds.
+SENT_AT_HEADER = "first_sent_at_us"
 
 
 class Topic(Protocol):
@@ -36,7 +40,9 @@ class Topic(Protocol):
         """Make sure that a consumer can subscribe before the first message is sent."""
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
-        """Send each row's ``msg_value``, under its ``msg_key`` if there is such a column.
+        """Send each row's ``msg_value``, with its ``msg_key`` and ``msg_timestamp`` if there are such columns.
+
+        A message that is passed on should keep its timestamp, or it would replace rows that are newer than it is.
 
         Returns once all are written, and raises if any is not. ``delivery`` names this set of messages, so that a
         topic which is able to can ignore it the second time.
@@ -91,23 +97,34 @@ class KafkaTopic:
 
     def read_options(self) -> dict[str, str]:
         """The connector's options for reading."""
+        cores = self.spark.sparkContext.defaultParallelism
         start = json.dumps({self.name: dict(self.start_offsets)}) if self.start_offsets else "earliest"
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": start}
-        if self.messages_per_batch:
-            options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
-        # Lets Spark cut a busy partition's offsets into several tasks.
-        options["minPartitions"] = str(self.spark.sparkContext.defaultParallelism)
+        options = {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "startingOffsets": start,
+            "includeHeaders": "true",
+            "maxOffsetsPerTrigger": str(self.messages_per_batch or BATCH_MESSAGES_PER_CORE * cores),
+            # Lets Spark cut a busy partition's offsets into several tasks.
+            "minPartitions": str(cores),
+        }
         return options | dict(self.options)
 
 
 def to_kafka_columns(messages: DataFrame) -> DataFrame:
     """Select what the Kafka connector sends."""
-    return messages.select(_key(messages).alias("key"), F.col("msg_value").alias("value"))
+    columns = [_key(messages).alias("key"), F.col("msg_value").alias("value")]
+    if "msg_timestamp" in messages.columns:
+        sent_at = F.unix_micros("msg_timestamp").cast("string").cast("binary")
+        columns.append(F.array(F.struct(F.lit(SENT_AT_HEADER).alias("key"), sent_at.alias("value"))).alias("headers"))
+    return messages.select(columns)
 
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:
     """Give the Kafka connector's rows the names and types of ``MESSAGE_COLUMNS``."""
-    return records.select(
+    header = F.get(F.filter("headers", lambda found: found["key"] == SENT_AT_HEADER), 0)
+    sent_at = F.timestamp_micros(header["value"].cast("string").try_cast("bigint"))
+    return records.withColumn("timestamp", F.coalesce(sent_at, "timestamp")).select(
         *(F.col(_KAFKA_COLUMNS[name]).cast(sql_type).alias(name) for name, sql_type in MESSAGE_COLUMNS.items())
     )
 
@@ -136,13 +153,14 @@ class FolderTopic:
         # nanosecond, so offsets keep rising from one call to the next without reading what the topic already holds.
         partition = F.spark_partition_id().cast("bigint")
         row_in_task = F.monotonically_increasing_id() - F.shiftleft(partition, 33)
+        now = F.date_trunc("millisecond", F.current_timestamp())
         records = messages.select(
             (row_in_task + time.time_ns()).alias("msg_offset"),
             partition.alias("msg_partition"),
             F.lit(self.name).alias("topic"),
             _key(messages).alias("msg_key"),
             "msg_value",
-            F.date_trunc("millisecond", F.current_timestamp()).alias("msg_timestamp"),
+            (F.col("msg_timestamp") if "msg_timestamp" in messages.columns else now).alias("msg_timestamp"),
             F.lit(0).alias("timestamp_type"),
         )
         draft = f"{self.location}/_draft-{unique_token()}"

@@ -73,6 +73,10 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def file_count(self) -> int:
+        """The number of files in and below this folder."""
+        return self._files.getContentSummary(self._path).getFileCount()
+
     def make_folder(self) -> None:
         if not self._files.mkdirs(self._path):
             raise OSError(f"Cannot create {self._path}")

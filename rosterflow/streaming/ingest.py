@@ -1,7 +1,5 @@
 """Producer and consumer side by side: from raw responses, through the topic, to the user table."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,20 +19,24 @@ class Ingest:
     consume_every: str = "500 milliseconds"
 
     def run(self, responses: DataFrame, pace: Pace = UNTIL_CAUGHT_UP) -> DataFrame:
-        """Ingest a stream of responses, and return the user table once the last message is stored."""
-        with self.consuming():
-            self.produce(responses, pace)
+        """Ingest a stream of responses, and return the user table once the last message is stored.
+
+        If either side fails, the other is stopped and the error is raised.
+        """
+        self.consumer.table.ensure()
+        runner = StreamRunner(f"{self.checkpoints}/consumer", Pace(self.consume_every))
+        with runner.started(self.producer.topic.stream(), self.consumer.write) as consuming:
+            with self.producer.started(responses, self._producer_runner(pace)) as producing:
+                while not producing.awaitTermination(timeout=1):
+                    if failure := consuming.exception():
+                        raise failure
+            consuming.processAllAvailable()
         return self.consumer.table.read()
 
     def produce(self, responses: DataFrame, pace: Pace = UNTIL_CAUGHT_UP) -> None:
         """Run the producer alone, from where it last stopped."""
-        self.producer.run(responses, StreamRunner(f"{self.checkpoints}/producer", pace))
+        with self.producer.started(responses, self._producer_runner(pace)) as producing:
+            producing.awaitTermination()
 
-    @contextmanager
-    def consuming(self) -> Iterator[None]:
-        """Keep the consumer running during a block, and let it catch up with the topic at the end."""
-        self.consumer.table.ensure()
-        runner = StreamRunner(f"{self.checkpoints}/consumer", Pace(self.consume_every))
-        with runner.started(self.producer.topic.stream(), self.consumer.write) as query:
-            yield
-            query.processAllAvailable()
+    def _producer_runner(self, pace: Pace) -> StreamRunner:
+        return StreamRunner(f"{self.checkpoints}/producer", pace)

@@ -18,10 +18,11 @@ OUTCOME_COLUMNS = {
     "status": "int",
     "latency_us": "bigint",
 }
+WORTH_RETRYING = ("timeout", "retry")
 
 
 def request_outcomes(requests: DataFrame, responses: DataFrame, timeout_seconds: float = 10) -> DataFrame:
-    """A streaming aggregate of what became of each request: ``timeout``, ``retry``, ``refused`` or ``answered``.
+    """What became of each request, in batch or as a stream: ``timeout``, ``retry``, ``refused`` or ``answered``.
 
     An outer join of two streams needs watermarks, which drop late rows and hold back the last requests. Grouping both
     streams by request instead reports a timeout at once, and revises it if a response turns up that was in time.
@@ -53,7 +54,7 @@ def track_outcomes(outcomes: DataFrame, table: KeyedTable, retries: KeyedTable,
     """Keep all ``outcomes`` in ``table``, and in ``retries`` the requests that are currently worth another try."""
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        due = F.col("outcome").isin("timeout", "retry")
+        due = F.col("outcome").isin(*WORTH_RETRYING)
         with cached(changed):
             table.upsert(changed, batch_version(batch_id), unique=True)
             listed = retries.current().select("request_id", F.lit(True).alias("listed"))

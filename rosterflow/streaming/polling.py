@@ -39,7 +39,8 @@ class Poller:
     def run(self, requests: DataFrame, runner: StreamRunner, seconds: float = RUN_SECONDS) -> None:
         """Work until ``seconds`` have passed or the requests run out.
 
-        No request starts after the deadline, and whatever was fetched before it is published before this returns.
+        No request starts after the deadline, and whatever was fetched before it is published before this returns. A
+        request of the last batch that came too late is kept among the responses, with the error ``NOT_SENT``.
         """
         deadline = time.time() + seconds
         last_batch_in_time = -1

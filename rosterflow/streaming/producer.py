@@ -1,6 +1,7 @@
 """The producer: responses of the profile service in, one JSON message per usable profile out."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,7 @@ from rosterflow.sources.topics import Topic
 from rosterflow.streaming.runtime import StreamRunner, first_arrivals
 from rosterflow.workspace import Workspace
 
+# How long a producer run keeps making requests.
 RUN_SECONDS = 60
 
 
@@ -47,9 +49,13 @@ class Producer:
         """Handle one batch, each request once. Returns when everything is written, and raises if anything is not."""
         self._send(self._outcomes(responses).dropDuplicates(["request_id"]), delivery)
 
-    def run(self, responses: DataFrame, runner: StreamRunner) -> StreamingQuery:
-        """Publish a stream without keeping state. A response that comes again in a later batch is sent again."""
-        return runner.run(responses, lambda batch, batch_id: self.publish(batch, runner.batch_name(batch, batch_id)))
+    def started(self, responses: DataFrame, runner: StreamRunner) -> AbstractContextManager[StreamingQuery]:
+        """Publish a stream during a block, without state. A response that recurs in a later batch is sent again."""
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            self.publish(batch, runner.batch_name(batch, batch_id))
+
+        return runner.started(responses, write)
 
     def run_once_each(self, responses: DataFrame, requests: DataFrame, runner: StreamRunner) -> StreamingQuery:
         """Publish a stream's responses to the given ``requests``, each one once across all batches and restarts."""

@@ -24,9 +24,10 @@ def receipt_journal(spark: SparkSession, location: str) -> Journal:
 def forward_once(
     messages: DataFrame, clean: Topic, receipts: Journal, runner: StreamRunner, max_delay: str | None = None
 ) -> StreamingQuery:
-    """Publish one of every set of valid messages that have the same payload bytes and the same timestamp."""
+    """Publish, unchanged, one of every set of valid messages with the same payload bytes and the same timestamp."""
     hashed = valid_messages(messages, fields=()).withColumn("payload_sha256", F.sha2("msg_value", 256))
-    kept = first_arrivals(hashed.select(*_RECEIPT_COLUMNS, "msg_value"), ["payload_sha256"], "msg_timestamp", max_delay)
+    copies = hashed.select(*_RECEIPT_COLUMNS, "msg_key", "msg_value")
+    kept = first_arrivals(copies, ["payload_sha256"], "msg_timestamp", max_delay)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

@@ -1,3 +1,4 @@
+import contextlib
 import os
 from pathlib import Path
 
@@ -21,7 +22,9 @@ def spark(tmp_path_factory):
         # Far from UTC and off the full hour, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
-    session = build_session("local[4]", settings)
+    # Started elsewhere, so that tasks cannot import this package, just as on a cluster that does not have it.
+    with contextlib.chdir(scratch):
+        session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("FATAL")
     yield session
     session.stop()

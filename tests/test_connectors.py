@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rosterflow.schema import MESSAGE_COLUMNS, USER_FIELDS
 from rosterflow.sinks import dumps
 from rosterflow.sinks.cassandra import WRITE_TIME, CassandraTable
-from rosterflow.sources.topics import FolderTopic, KafkaTopic, from_kafka_columns
+from rosterflow.sources.topics import FolderTopic, KafkaTopic, from_kafka_columns, to_kafka_columns
 from rosterflow.storage import shared_root
 from rosterflow.streaming.runtime import StreamRunner
 from tests.support import at, deliver, frame, message, records, tuples, user
@@ -41,7 +41,7 @@ def test_kafka_options(spark):
     topic = KafkaTopic(spark, "broker.example:9092", messages_per_batch=5, options={"kafka.client.id": "test"})
     shared = {"kafka.bootstrap.servers": "broker.example:9092", "kafka.client.id": "test"}
     reading = {"subscribe": "users_created", "startingOffsets": "earliest", "maxOffsetsPerTrigger": "5"}
-    assert topic.read_options() == shared | reading | {"minPartitions": "4"}
+    assert topic.read_options() == shared | reading | {"minPartitions": "4", "includeHeaders": "true"}
     writing = {"topic": "users_created", "kafka.acks": "all", "kafka.max.block.ms": "10000"}
     assert topic.write_options() == shared | writing
     resumed = KafkaTopic(spark, "broker.example:9092", start_offsets={0: 7, 1: -2})
@@ -50,12 +50,22 @@ def test_kafka_options(spark):
 
 def test_kafka_rows_become_messages(spark):
     schema = "key binary, value binary, topic string, partition int, offset bigint, "
-    schema += "timestamp timestamp, timestampType int"
-    messages = from_kafka_columns(spark.createDataFrame([(b"k", b"v", "users_created", 3, 9, at(9), 0)], schema))
+    schema += "timestamp timestamp, timestampType int, headers array<struct<key: string, value: binary>>"
+    messages = from_kafka_columns(spark.createDataFrame([(b"k", b"v", "users_created", 3, 9, at(9), 0, None)], schema))
     assert messages.dtypes == list(MESSAGE_COLUMNS.items())
     assert records(messages) == [message(9, "v", partition=3, key="k")]
 
 
+def test_a_message_that_is_passed_on_keeps_its_key_and_time(spark, workspace):
+    original = frame(spark, "topic_messages", [message(9, "v", key="k")])
+    from_broker = {"topic": "retry", "partition": 0, "offset": 0, "timestamp": at(days=9), "timestampType": 0}
+    on_kafka = to_kafka_columns(original).withColumns({name: F.lit(value) for name, value in from_broker.items()})
+    folder = workspace.topic("retry")
+    folder.publish(original)
+    for passed_on in (from_kafka_columns(on_kafka), folder.read()):
+        assert tuples(passed_on, "msg_key", "msg_value", "msg_timestamp") == [(b"k", b"v", at(9))]
+
+
 def test_cassandra_set_up_is_valid_sql_that_only_creates(spark):
     table = CassandraTable(spark, "store.example", replication_factor=3)
     keyspace, definition = table.setup_statements()

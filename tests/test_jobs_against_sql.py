@@ -18,6 +18,7 @@ from rosterflow.plans import (
     merging,
     privacy,
     quality,
+    refetching,
     reports,
     republishing,
     responses,
@@ -88,6 +89,8 @@ STATEMENTS = {
     producer.bounded_ingest_runs: producer.RECORDS_IN_TIME_SQL,
     quality.column_quality_profile: quality.TEXT_PROFILE_SQL,
     quality.validate_stored_users: quality.FIELD_PROBLEMS_SQL,
+    refetching.resend_lost_profiles: refetching.LOST_RECORDS_SQL,
+    refetching.retry_failed_requests: refetching.SECOND_OUTCOMES_SQL,
     reports.age_gender_country_cube: reports.DEMOGRAPHIC_CUBE_SQL,
     reports.registrations_by_month: reports.MONTHLY_REGISTRATIONS_SQL,
     reports.top_cities_by_country: reports.TOP_PLACES_SQL,
@@ -112,6 +115,7 @@ STATEMENTS = {
     takeover.resume_from_commits: takeover.BACKLOG_USERS_SQL,
     topic_audits.late_message_audit: topic_audits.LATENESS_BANDS_SQL,
     topic_audits.offset_gap_audit: topic_audits.OFFSET_FINDINGS_SQL,
+    topic_audits.partition_balance_report: topic_audits.PARTITION_LOADS_SQL,
 }
 
 

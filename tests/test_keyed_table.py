@@ -93,6 +93,30 @@ def test_an_interrupted_compaction_leaves_the_table_readable(workspace, monkeypa
     assert (emails(table), table.versions().count()) == ([("a", "new")], 1)
 
 
+def test_a_writer_follows_a_compaction_by_another_application(spark, workspace):
+    table = workspace.table()
+    write(table, ("a", "before", 1))
+    other = KeyedTable(spark, f"{table.name}_elsewhere", table.location).ensure()
+    other.compact()
+    write(table, ("b", "after", 1))
+    assert emails(table) == emails(other) == [("a", "before"), ("b", "after")]
+
+
+def test_a_write_during_a_compaction_stops_it_and_is_kept(spark, workspace, monkeypatch):
+    table = workspace.table()
+    other = KeyedTable(spark, f"{table.name}_elsewhere", table.location).ensure()
+
+    def read_then_be_overtaken():
+        versions = KeyedTable.versions(table)
+        write(other, ("a", "meanwhile", 1))
+        return versions
+
+    monkeypatch.setattr(table, "versions", read_then_be_overtaken)
+    with pytest.raises(RuntimeError, match="during its compaction"):
+        table.compact()
+    assert emails(table) == [("a", "meanwhile")]
+
+
 def test_a_backfill_can_be_repeated_and_does_not_outrank_later_messages(spark, workspace):
     table = workspace.restored_table(frame(spark, "stored_users", [user(1, email="kept"), user(2)]))
     payloads = [{"id": uid(1), "dob": "1990"}, {"id": uid(1)}, {"id": uid(3), "dob": "x"}]

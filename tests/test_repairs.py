@@ -1,12 +1,15 @@
 """What the jobs that repair or rewrite data leave behind, seen through the jobs that read it next."""
 
+from rosterflow.operators.messages import latest_messages
+from rosterflow.plans.delivery_audits import lost_sends
 from rosterflow.plans.lifecycle import roll_back_user_topic
 from rosterflow.plans.privacy import erase_deleted_users
-from rosterflow.plans.republishing import compact_user_topic
+from rosterflow.plans.refetching import resend_lost_profiles
+from rosterflow.plans.republishing import compact_user_topic, redrive_dead_letters
 from rosterflow.sources.recorded import read_table, user_topic
 from rosterflow.streaming.consumer import SURVIVING_USERS_SQL, Consumer, apply_tombstones
 from tests import awkward
-from tests.support import assert_same, at, data_folder, records, run_sql, tuples
+from tests.support import assert_same, at, data_folder, message, records, run_sql, tuples, uid
 
 
 def test_consuming_a_rollback_gives_the_table_of_that_moment(spark, awkward_data, workspace, tmp_path):
@@ -29,6 +32,23 @@ def test_the_compacted_topic_builds_the_same_table_as_the_whole_one(spark, awkwa
     assert_same(apply_tombstones(spark, awkward_data, source=compacted), run_sql(SURVIVING_USERS_SQL, awkward_data))
 
 
+def test_a_repaired_dead_letter_undoes_no_later_edit(spark, workspace, tmp_path):
+    payloads = [[{"id": uid(1), "email": "old"}], {"id": uid(1), "email": "new"}]
+    payloads += [{"id": uid(2), "email": "old"}, [{"id": uid(2), "email": "new"}]]
+    folder = data_folder(tmp_path, topic_messages=[message(offset, one) for offset, one in enumerate(payloads)])
+    retry = workspace.topic("retry")
+    redrive_dead_letters(spark, folder, retry)
+    users = latest_messages(user_topic(spark, folder).read().union(retry.read()))
+    assert tuples(users, "id", "email") == [(uid(1), "new"), (uid(2), "new")]
+
+
+def test_nothing_is_lost_once_the_lost_profiles_are_sent_again(spark, recorded_data, workspace):
+    retry = workspace.topic("retry")
+    assert not resend_lost_profiles(spark, recorded_data, retry).isEmpty()
+    fetched = (read_table(spark, recorded_data, table) for table in ("api_requests", "api_responses"))
+    assert lost_sends(*fetched, user_topic(spark, recorded_data).read().union(retry.read())).isEmpty()
+
+
 def test_erased_copies_name_no_deleted_user_and_keep_everyone_else(spark, recorded_data, workspace):
     deleted = {text for (text,) in tuples(erase_deleted_users(spark, recorded_data, workspace.root), "id")}
     payloads = [row["msg_value"] or b"" for row in records(read_table(spark, workspace.root, "topic_messages"))]

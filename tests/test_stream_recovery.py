@@ -12,9 +12,10 @@ from rosterflow.plans.responses import REJECTED_RESPONSES_SQL
 from rosterflow.schema import MESSAGE_COLUMNS, POSITION, POSITION_COLUMNS, USER_COLUMNS
 from rosterflow.sinks.journal import Journal, dead_letter_journal, response_reject_journal
 from rosterflow.sources.files import stream_parquet
-from rosterflow.sources.recorded import read_table, user_topic
+from rosterflow.sources.recorded import read_table, stream_table, user_topic
 from rosterflow.sources.topics import FolderTopic
 from rosterflow.streaming import activity, archive, consumer, cutoff, derived, matching, monitors, resends, takeover
+from rosterflow.streaming.ingest import Ingest
 from rosterflow.streaming.patching import consume_patches
 from rosterflow.streaming.producer import Producer
 from rosterflow.streaming.runtime import Pace, StreamRunner
@@ -249,3 +250,12 @@ def test_a_source_error_fails_the_consumer_and_leaves_nothing_running(spark, wor
     with pytest.raises(StreamingQueryException):
         consumer.Consumer(workspace.table(), quarantine).run(FolderTopic(spark, folder).stream(), workspace.runner())
     assert not spark.streams.active
+
+
+def test_a_failing_consumer_ends_an_ingest_that_would_run_for_ever(spark, awkward_data, workspace, tmp_path):
+    (tmp_path / "file").touch()
+    failing = consumer.Consumer(workspace.table(), dead_letter_journal(spark, str(tmp_path / "file" / "quarantine")))
+    ingest = Ingest(Producer(workspace.topic(), workspace.rejected_responses()), failing, workspace.path("progress"))
+    with pytest.raises(StreamingQueryException):
+        ingest.run(stream_table(spark, awkward_data, "api_responses"), Pace(every="1 second"))
+    assert not spark.streams.active
