@@ -3,6 +3,8 @@
 import json
 from collections import Counter
 from collections.abc import Iterator
+from contextlib import suppress
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +12,17 @@ from pyspark.sql import functions as F
 
 from rosterflow import crosscheck as sql
 from rosterflow.functions.jsontext import evaluated_once, json_type, members
-from rosterflow.schema import MESSAGE_ORDER, USER_FIELDS
+from rosterflow.schema import MESSAGE_ORDER, USER_FIELDS, ddl
 from rosterflow.session import ship_with_tasks
 from rosterflow.sources.recorded import read_table, user_topic
 
 ship_with_tasks(__name__)
 
-_JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+# A JSON value without its content: its type, the keys of its children (None in an array) and their shapes.
+Shape = tuple[str, tuple[str | None, ...], tuple["Shape", ...]]
+_SCALAR_TYPES = {str: "string", float: "number", bool: "boolean", type(None): "null"}
+_SCALAR_SHAPES = {python_type: (name, (), ()) for python_type, name in _SCALAR_TYPES.items()}
+_CENSUS_COLUMNS = {"json_path": "string", "json_type": "string", "occurrences": "bigint", "responses": "bigint"}
 
 
 def key_drift(messages: DataFrame, schema_fields: tuple[str, ...] = USER_FIELDS) -> DataFrame:
@@ -49,46 +55,52 @@ def key_drift(messages: DataFrame, schema_fields: tuple[str, ...] = USER_FIELDS)
 def path_census(responses: DataFrame) -> DataFrame:
     """For every path and JSON type at any depth of the bodies, how many values and how many responses have it.
 
-    Spark has no function that recurses, so tasks walk the bodies in Python and pass on only each batch's counts.
+    Spark has no function that recurses, so tasks read the bodies in Python. Most share a few shapes; each of those is
+    walked once per batch, and only the counts are passed on.
     """
     bodies = responses.select("request_id", "body").dropna().dropDuplicates(["request_id"]).select("body")
-    counts = bodies.mapInArrow(_count_paths, "json_path string, json_type string, occurrences bigint, responses bigint")
+    counts = bodies.mapInArrow(_count_paths, ddl(_CENSUS_COLUMNS))
     return counts.groupBy("json_path", "json_type").agg(
         F.sum("occurrences").alias("occurrences"), F.sum("responses").alias("responses")
     )
 
 
 def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Reading NaN and Infinity as integers refuses them, as they are no JSON.
+    decoder = json.JSONDecoder(object_hook=_object_shape, parse_int=float, parse_constant=int)
     for batch in batches:
-        occurrences, responses = Counter(), Counter()
+        shapes, occurrences, responses = Counter(), Counter(), Counter()
         for body in batch["body"].to_pylist():
-            found = _paths_and_types(body)
-            occurrences.update(found)
-            responses.update(set(found))
+            with suppress(ValueError, RecursionError):
+                shapes[_shape(decoder.decode(body))] += 1
+        for shape, bodies in shapes.items():
+            for sighting, values in Counter(_paths_and_types(shape)).items():
+                occurrences[sighting] += values * bodies
+                responses[sighting] += bodies
         if occurrences:
-            yield pa.record_batch(
-                {
-                    # A key may hold half a surrogate pair, which UTF-8 cannot express.
-                    "json_path": [path.encode(errors="replace").decode() for path, _ in occurrences],
-                    "json_type": [_JSON_TYPES[kind] for _, kind in occurrences],
-                    "occurrences": list(occurrences.values()),
-                    "responses": [responses[sighting] for sighting in occurrences],
-                }
-            )
-
-
-def _paths_and_types(body: str) -> list[tuple[str, type]]:
-    try:
-        # Reading NaN and Infinity as integers refuses them, as they are no JSON.
-        nodes = [("$", json.loads(body, parse_int=float, parse_constant=int))]
-    except (ValueError, RecursionError):
-        return []
-    for path, value in nodes:
-        if isinstance(value, dict):
-            nodes += [(f"{path}.{key}", member) for key, member in value.items()]
-        elif isinstance(value, list):
-            nodes += [(f"{path}[]", element) for element in value]
-    return [(path, type(value)) for path, value in nodes]
+            paths, types = zip(*occurrences, strict=True)
+            columns = [paths, types, list(occurrences.values()), list(responses.values())]
+            yield pa.record_batch(dict(zip(_CENSUS_COLUMNS, columns, strict=True)))
+
+
+def _object_shape(found: dict[str, Any]) -> Shape:
+    return "object", tuple(found), tuple(map(_shape, found.values()))
+
+
+def _shape(value: Any) -> Shape:
+    if isinstance(value, list):
+        return "array", (None,) * len(value), tuple(map(_shape, value))
+    # The decoder has already replaced every object by its shape.
+    return _SCALAR_SHAPES.get(type(value), value)
+
+
+def _paths_and_types(shape: Shape) -> Iterator[tuple[str, str]]:
+    waiting = [("$", shape)]
+    while waiting:
+        path, (kind, keys, children) = waiting.pop()
+        # A key may hold half a surrogate pair, which UTF-8 cannot express.
+        yield path.encode(errors="replace").decode(), kind
+        waiting += zip((f"{path}[]" if key is None else f"{path}.{key}" for key in keys), children, strict=True)
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

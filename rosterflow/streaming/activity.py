@@ -7,11 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from rosterflow import crosscheck as sql
 from rosterflow.functions.dates import MICROS_PER_SECOND, micros_between
 from rosterflow.operators.messages import message_version, valid_messages
-from rosterflow.schema import MESSAGE_ORDER, POSITION
+from rosterflow.schema import MESSAGE_ORDER
 from rosterflow.sinks.keyed import KeyedTable, batch_version
 from rosterflow.sources.recorded import read_table, user_stream
 from rosterflow.sources.topics import Topic
-from rosterflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, StreamRunner, first_arrivals
+from rosterflow.streaming.dedup import first_deliveries
+from rosterflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, StreamRunner
 from rosterflow.workspace import Workspace
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -27,7 +28,7 @@ def activity_slots(
     """
     facts = valid_messages(messages, fields=()).select("id", *MESSAGE_ORDER)
     slots = (
-        first_arrivals(facts, POSITION, "msg_timestamp", max_delay)
+        first_deliveries(facts, max_delay)
         .groupBy("id", F.window("msg_timestamp", f"{gap_seconds} seconds"))
         .agg(
             F.min("msg_timestamp").alias("first_at"),
@@ -55,7 +56,7 @@ def sessions(slots: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFr
     )
 
 
-def sightings(messages: DataFrame, max_delay: str | None = None) -> DataFrame:
+def sightings(messages: DataFrame) -> DataFrame:
     """A streaming aggregate of each id's first message, last message time and number of messages."""
     facts = valid_messages(messages, ["email", "username"]).select("id", "email", "username", *MESSAGE_ORDER)
     first = F.struct(
@@ -64,7 +65,7 @@ def sightings(messages: DataFrame, max_delay: str | None = None) -> DataFrame:
         F.col("username").alias("first_username"),
     )
     return (
-        first_arrivals(facts, POSITION, "msg_timestamp", max_delay)
+        first_deliveries(facts)
         .groupBy("id")
         .agg(
             F.min_by(first, message_version()).alias("first"),
@@ -106,11 +107,10 @@ def stream_new_users(
     work_dir: str | None = None,
     source: Topic | None = None,
     pace: Pace = UNTIL_CAUGHT_UP,
-    max_delay: str | None = None,
 ) -> DataFrame:
     """Keep a table of the ids on the topic that the stored table lacks, with when and how each first appeared."""
     workspace = Workspace(spark, "stream_new_users", work_dir)
-    seen = sightings(user_stream(spark, data_dir, source), max_delay)
+    seen = sightings(user_stream(spark, data_dir, source))
     table = workspace.table("new_users", dict(seen.dtypes))
     stored = read_table(spark, data_dir, "stored_users")
     track_new_users(seen, stored, table, workspace.runner(pace))

@@ -22,7 +22,8 @@ from rosterflow.sinks.journal import Journal
 from rosterflow.sinks.keyed import KeyedTable, batch_version
 from rosterflow.sources.recorded import user_stream
 from rosterflow.sources.topics import Topic
-from rosterflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, StreamRunner, first_arrivals
+from rosterflow.streaming.dedup import first_deliveries
+from rosterflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, StreamRunner
 from rosterflow.workspace import Workspace
 
 HOUR_KEY = ("hour_start", "msg_partition")
@@ -45,10 +46,7 @@ class HourlyCutoff:
 
     def run(self, messages: DataFrame, runner: StreamRunner) -> StreamingQuery:
         """Count a stream of messages, each position once."""
-        # A batch that is joined with itself is found in the cache only if it has no partitioning. Packing the rows
-        # hides theirs; otherwise the stateful step would run again for every use.
-        packed = first_arrivals(messages, POSITION).select(F.struct("*").alias("message"))
-        return runner.run(packed, lambda batch, batch_id: self.write(batch.select("message.*"), batch_id))
+        return runner.run(first_deliveries(messages), self.write)
 
     def write(self, messages: DataFrame, batch_id: int) -> None:
         """Handle one batch of messages that were not seen before."""

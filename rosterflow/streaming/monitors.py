@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from rosterflow import crosscheck as sql
 from rosterflow.operators.messages import judge_messages, payload_bytes
 from rosterflow.operators.profiles import fetch_problem
-from rosterflow.schema import MESSAGE_ORDER, POSITION
+from rosterflow.schema import MESSAGE_ORDER
 from rosterflow.sources.recorded import stream_table, user_stream
 from rosterflow.sources.topics import Topic
-from rosterflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, first_arrivals
+from rosterflow.streaming.dedup import first_arrivals, first_deliveries
+from rosterflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace
 from rosterflow.workspace import Workspace
 
 
@@ -23,7 +24,7 @@ def topic_throughput(messages: DataFrame, length: str = "5 minutes", max_delay:
         *MESSAGE_ORDER, F.col("reason").isNotNull().alias("is_rejected"), payload_bytes().alias("size")
     )
     totals = (
-        first_arrivals(facts, POSITION, "msg_timestamp", max_delay)
+        first_deliveries(facts, max_delay)
         .groupBy(F.window("msg_timestamp", length))
         .agg(
             F.count("*").alias("messages"),

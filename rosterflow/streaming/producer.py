@@ -21,7 +21,8 @@ from rosterflow.session import cached
 from rosterflow.sinks.journal import Journal
 from rosterflow.sources.recorded import read_table, stream_table
 from rosterflow.sources.topics import Topic
-from rosterflow.streaming.runtime import StreamRunner, first_arrivals
+from rosterflow.streaming.dedup import first_arrivals
+from rosterflow.streaming.runtime import StreamRunner
 from rosterflow.workspace import Workspace
 
 # How long a producer run keeps making requests.

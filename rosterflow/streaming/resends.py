@@ -10,7 +10,8 @@ from rosterflow.session import cached
 from rosterflow.sinks.journal import Journal
 from rosterflow.sources.recorded import user_topic
 from rosterflow.sources.topics import Topic
-from rosterflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, StreamRunner, first_arrivals
+from rosterflow.streaming.dedup import first_arrivals
+from rosterflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, StreamRunner
 from rosterflow.workspace import Workspace
 
 _RECEIPT_COLUMNS = {"payload_sha256": "string", "msg_timestamp": "timestamp", "id": "string"} | POSITION_COLUMNS

@@ -1,4 +1,4 @@
-"""Starting, finishing and de-duplicating streams, the same way for every job."""
+"""Starting and finishing streams, the same way for every job."""
 
 import json
 import logging
@@ -7,8 +7,6 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -21,13 +19,16 @@ _log = logging.getLogger(__name__)
 # Writes one micro-batch. After a crash it is called again with the same rows and id, and must then change nothing.
 BatchWriter = Callable[[DataFrame, int], None]
 
-# State is kept on disk rather than on the heap, and each batch uploads only what it changed.
 _STATE_SETTINGS = {
+    # State is kept on disk rather than on the heap, and each batch uploads only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Spark refuses an aggregate after custom state, which might hold rows back until they are late. The only such
+    # step here, ``first_deliveries``, passes every row on in the batch that brought it.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
 
@@ -111,25 +112,3 @@ class StreamRunner:
             yield query
         finally:
             query.stop()
-
-
-def first_arrivals(
-    stream: DataFrame, key: Sequence[str], time: str | None = None, max_delay: str | None = None
-) -> DataFrame:
-    """Pass on one row per ``key`` and ``time``, across batches and restarts. Only those columns are kept as state.
-
-    They are remembered for good, so no row is ever too late. With ``max_delay``, such as ``"7 days"``, they are
-    forgotten once ``time`` has moved on by that much, which bounds the state and drops rows that come even later.
-    """
-    key = [*key, time] if time else list(key)
-
-    # Spark's streaming de-duplication has no map-side step, so a flood of copies would all land in one task.
-    # Reducing every Arrow batch to its distinct keys first lets at most one copy per batch into the shuffle.
-    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = pa.table(batch.select(key)).append_column("_row", pa.array(np.arange(batch.num_rows)))
-            firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
-
-    thinned = stream.mapInArrow(distinct_per_batch, stream.schema)
-    return (thinned.withWatermark(time, max_delay) if max_delay else thinned).dropDuplicates(key)

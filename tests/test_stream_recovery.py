@@ -15,11 +15,12 @@ from rosterflow.sources.files import stream_parquet
 from rosterflow.sources.recorded import read_table, stream_table, user_topic
 from rosterflow.sources.topics import FolderTopic
 from rosterflow.streaming import activity, archive, consumer, cutoff, derived, matching, monitors, resends, takeover
+from rosterflow.streaming.dedup import OFFSETS_PER_BLOCK, first_deliveries
 from rosterflow.streaming.ingest import Ingest
 from rosterflow.streaming.patching import consume_patches
 from rosterflow.streaming.producer import Producer
 from rosterflow.streaming.runtime import Pace, StreamRunner
-from tests.support import assert_same, at, deliver, message, records, run_sql, tuples, uid
+from tests.support import arrow_table, assert_same, at, deliver, message, records, run_sql, tuples, uid
 
 PIECES = 3
 
@@ -133,6 +134,21 @@ def test_archive(spark, awkward_data, workspace, pieces, runner, expect):
     assert tuples(replayed, *MESSAGE_COLUMNS) == tuples(user_topic(spark, awkward_data).read().distinct())
 
 
+def test_each_position_is_passed_on_once_with_one_state_row_per_block(spark, workspace, tmp_path):
+    edges = [-1, 0, OFFSETS_PER_BLOCK - 1, OFFSETS_PER_BLOCK, 2**62 + 1]
+    # The second time is in the hour that the session's zone has twice, and the others are beyond pandas' nanoseconds.
+    times = [at(days=-700_000), at(days=36, hours=14.25), at(days=2_000_000)]
+    first = [message(offset, b"\xff", time=times[place % 3]) for place, offset in enumerate(edges)]
+    second = [message(offset, None, partition=1) for offset in range(12_000)]
+    passed = []
+    for batch in (first * 5_000, first + second * 2, second[:9]):
+        stream = FolderTopic(spark, deliver(tmp_path, "topic_messages", batch)).stream()
+        query = workspace.runner().run(first_deliveries(stream), lambda rows, _: passed.append(tuples(rows)))
+    assert passed == [tuples(arrow_table("topic_messages", rows)) for rows in (first, second, [])]
+    assert spark.read.format("statestore").load(workspace.path("checkpoint")).count() == 5
+    assert query.lastProgress.numInputRows == 9
+
+
 def test_dropping_resends(spark, workspace, pieces, runner, expect):
     clean, receipts = workspace.topic("clean"), resends.receipt_journal(spark, workspace.path("receipts"))
     for messages in pieces():
