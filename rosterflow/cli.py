@@ -39,6 +39,7 @@ _OPTIONS = {
     "table": {"default": f"{NAMESPACE}.{USER_TABLE}", "help": "default: %(default)s"},
     "replication-factor": {"type": int, "default": 1, "help": "for a namespace that has to be created"},
     "buckets": {"type": int, "help": "for a table in a folder that has to be created; default: shuffle partitions"},
+    "id": {"type": str.lower, "nargs": "+", "help": "only these users"},
     "checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
     "rejects": {"required": True, "help": "folder for the input rows that are set aside"},
     "quarantine": {"required": True, "help": "folder for the messages that cannot be stored"},
@@ -118,8 +119,9 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def scan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """List the user table."""
-    return _table(spark, args).ensure().read()
+    """List the user table, or look users up by id."""
+    users = _table(spark, args).ensure().read()
+    return users.where(users["id"].isin(args.id)) if args.id else users
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -187,7 +189,7 @@ def _parser() -> argparse.ArgumentParser:
         consume: (*_TOPIC, *_TABLE, "quarantine", "checkpoint", *_PACE, "apply-deletions"),
         ingest: ("responses", *_TOPIC, *_TABLE, "rejects", "quarantine", "checkpoint", "every", "output"),
         load: ("imports", *_TABLE, "rejects"),
-        scan: (*_TABLE, "output"),
+        scan: (*_TABLE, "id", "output"),
         compact: _TABLE,
     }
     parser = argparse.ArgumentParser(prog="rosterflow", description=__doc__)

@@ -1,6 +1,6 @@
 """JSON in columns: writing records, reading them against a schema, and inspecting values of unknown shape."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,6 +47,19 @@ def decode_json(text: Column, fields: Sequence[str]) -> Column:
     return F.from_json(text, ddl(text_columns([*fields, UNREADABLE])), {"columnNameOfCorruptRecord": UNREADABLE})
 
 
+def parse_whole(
+    text: Column,
+    columns: Mapping[str, str],
+    take: Callable[[Column], Column],
+    options: Mapping[str, str] | None = None,
+) -> Column:
+    """What ``take`` makes of a JSON object read as ``columns``, or null if any part of it is broken or does not fit."""
+    options = {**(options or {}), "columnNameOfCorruptRecord": UNREADABLE}
+    parsed = F.from_json(text, ddl({**columns, UNREADABLE: "string"}), options)
+    # As the argument of a function, the record is parsed once however often it is used.
+    return F.transform(F.array(parsed), lambda record: F.when(record[UNREADABLE].isNull(), take(record)))[0]
+
+
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: ``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``."""
     sql_type = F.substring_index(F.schema_of_variant(value), "<", 1)

@@ -22,11 +22,11 @@ EDGES_FOR_ONE_TASK = 200_000
 
 
 def star_edges(holdings: DataFrame) -> DataFrame:
-    """Edges ``a``-``b`` that connect all rows of ``node`` and ``token`` with the same token: one per row, not per pair.
+    """Edges ``a``-``b`` that connect the distinct rows of ``node`` and ``token`` by token: one per row, not per pair.
 
     A node is tied to the least node in its salted part of the token, and those are tied to the least of all parts.
     """
-    parts = holdings.distinct().withColumn(SALT, salt(holdings, "node"))
+    parts = holdings.withColumn(SALT, salt(holdings, "node"))
     led = parts.withColumn("leader", F.min("node").over(Window.partitionBy("token", SALT)))
     leaders = led.where(F.col("node") == F.col("leader"))
     heads = leaders.withColumn("leader", F.min("node").over(Window.partitionBy("token")))

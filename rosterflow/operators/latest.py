@@ -1,18 +1,22 @@
-"""Last write wins: reducing the versions of each key to the greatest."""
+"""Keeping one row of each key: its latest version, or any one of its copies.
+
+Both functions keep the rows of rank one. Spark applies such a limit in every task before the shuffle, so a hot key
+sends one row per task. Unlike an aggregate over whole rows, it passes rows on without rebuilding them, and the scan can
+still skip the columns that no later step uses.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], version: Column, **totals: Column) -> DataFrame:
-    """Keep the whole row with the greatest ``version`` of each key, nulls included, plus any named aggregates.
+def latest_per_key(rows: DataFrame, key: Sequence[str], version: Column) -> DataFrame:
+    """Keep the whole row with the greatest ``version`` of each key, nulls included."""
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(version.desc()))
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
 
-    This is an aggregate rather than a window, so every task reduces its share of a hot key to one row before the
-    shuffle.
-    """
-    values = [name for name in rows.columns if name not in key]
-    latest = F.max_by(F.struct(*values), version).alias("_latest")
-    extras = [total.alias(name) for name, total in totals.items()]
-    return rows.groupBy(*key).agg(latest, *extras).select(*key, "_latest.*", *totals)
+def one_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep any one row of each key. Rows are sorted by it, which is fastest if the most varied column comes first."""
+    return latest_per_key(rows, key, F.col(key[0]))

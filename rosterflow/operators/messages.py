@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.ids import canonical_id, id_problem
 from rosterflow.functions.jsontext import UNREADABLE, decode_json, evaluated_once, payload_text
-from rosterflow.operators.latest import latest_per_key
+from rosterflow.operators.latest import latest_per_key, one_per_key
 from rosterflow.operators.routing import accepted
 from rosterflow.schema import DATA_FIELDS, MESSAGE_ORDER, POSITION, POSITION_COLUMNS, USER_FIELDS
 
@@ -32,8 +32,7 @@ def payload_bytes() -> Column:
 
 def each_once(messages: DataFrame) -> DataFrame:
     """One topic's messages without repeated deliveries. Select the columns you need first, as all are shuffled."""
-    # Rows with text are de-duplicated by sorting, which is fastest if the column that varies most comes first.
-    return messages.dropDuplicates(["msg_offset", "msg_partition"])
+    return one_per_key(messages, ["msg_offset", "msg_partition"])
 
 
 def decode_payloads(messages: DataFrame, fields: Sequence[str] = USER_FIELDS) -> DataFrame:

@@ -108,10 +108,9 @@ def slice_by_sample(rows: DataFrame, key: str, order: Column) -> DataFrame:
     ``order`` is an array of integers; rows that tie in it get some fixed order. A sample of bounded size supplies the
     cut points. It only affects how evenly the work is spread, never the result.
     """
-    place = F.array_append(order, F.monotonically_increasing_id())
+    place = F.concat(F.array(F.xxhash64(key)), order, F.array(F.monotonically_increasing_id()))
     placed = materialize(rows.withColumn(PLACE, place), "ordered")
-    group_hash = F.xxhash64(key)
-    point = F.array_prepend(PLACE, group_hash)
+    point, group_hash = F.col(PLACE), F.col(PLACE)[0]
 
     wanted = min(_SAMPLES_PER_TASK * shuffle_width(rows.sparkSession), _MAX_SAMPLES)
     fraction = min(1.0, wanted / max(placed.count(), 1))

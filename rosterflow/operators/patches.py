@@ -12,14 +12,16 @@ def field_patches(messages: DataFrame) -> DataFrame:
 
     Works on streams. Neither the order of the messages nor their repetition matters.
     """
-    # Only a null field can be an absent one, so a complete payload is not parsed again for its keys.
-    complete = F.concat(*DATA_FIELDS).isNotNull()
-    keys = F.when(complete, F.lit(list(DATA_FIELDS))).otherwise(F.json_object_keys(F.col("msg_value").cast("string")))
+    # Most messages set every field. They are not parsed again for their keys, and share one aggregate and one version.
+    partial = F.concat(*DATA_FIELDS).isNull()
+    keys = F.when(partial, F.json_object_keys(F.col("msg_value").cast("string")))
     sent = valid_messages(messages).select("id", *DATA_FIELDS, keys.alias("keys"), message_version().alias("sent"))
+    whole = F.max(F.when(F.isnull("keys"), F.struct("sent", *DATA_FIELDS)))
 
     def last_sent(field: str) -> Column:
-        version = F.when(F.array_contains("keys", field), F.col("sent"))
-        return F.max_by(F.struct(F.col(field).alias("value")), version).alias(field)
+        in_whole = F.when(whole.isNotNull(), F.struct(whole["sent"].alias("sent"), whole[field].alias("value")))
+        in_part = F.max(F.when(F.array_contains("keys", field), F.struct("sent", F.col(field).alias("value"))))
+        return F.greatest(in_whole, in_part).dropFields("sent").alias(field)
 
     return sent.groupBy("id").agg(F.max("sent").alias("sent"), F.struct(*map(last_sent, DATA_FIELDS)).alias("patch"))
 

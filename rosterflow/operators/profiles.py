@@ -1,7 +1,8 @@
 """From the profile service's responses to flat user records, with a reason for every response that is dropped.
 
-Bodies are parsed to variants, because only a variant tells an absent key, which makes a profile unusable, from an
-explicit null, which does not. All steps are narrow and work on streams.
+An absent key makes a profile unusable and an explicit null does not, but only a variant tells the two apart. Parsing to
+one takes twice as long as reading against a schema, so it is left for the bodies in which that reading finds a null or
+an error. All steps are narrow and work on streams.
 """
 
 from collections.abc import Collection
@@ -12,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.addresses import format_address
-from rosterflow.functions.jsontext import elements, evaluated_once
-from rosterflow.schema import FIELD_PATHS, PROFILE_PATHS, nested_type
+from rosterflow.functions.jsontext import elements, evaluated_once, parse_whole
+from rosterflow.schema import FIELD_PATHS, PROFILE_PATHS, nested_type, text_columns
 
 REJECTED_RESPONSE_COLUMNS = {
     "request_id": "bigint",
@@ -27,7 +28,9 @@ REJECTED_RESPONSE_COLUMNS = {
 FETCH_PROBLEMS = ("transport_error", "http_error")
 FIRST_RESULT = "$.results[0]"
 
-_PROFILE_OF_VARIANTS = nested_type(dict.fromkeys(PROFILE_PATHS, "variant"))
+# The post code is published as the number or the string that it came as.
+_PROFILE = nested_type(text_columns(PROFILE_PATHS) | {"location.postcode": "variant"})
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _PARENT_PATHS = tuple(dict.fromkeys(path.rpartition(".")[0] for path in PROFILE_PATHS if "." in path))
 # The JSON values that count as "no profile here".
 _EMPTY_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
@@ -42,8 +45,7 @@ def fetch_problem() -> Column:
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add ``document``: the body as a variant, or null if the request failed or the body is no JSON."""
-    document = F.when(fetch_problem().isNull(), F.try_parse_json("body"))
-    return responses.select("*", evaluated_once(document).alias("document"))
+    return responses.select("*", evaluated_once(F.try_parse_json(_answered_body())).alias("document"))
 
 
 def first_result(document: Column) -> Column:
@@ -65,15 +67,15 @@ def result_problem(document: Column) -> Column:
 
 def judge_responses(responses: DataFrame) -> DataFrame:
     """Add each response's first ``profile``, the ``reason`` to drop it (null to keep it) and its ``missing_path``."""
-    document = F.col("document")
-    shaped = parse_responses(responses).select("*", _profile_at(document, FIRST_RESULT))
-    missing_path = F.col("missing_path")
-    reason = F.coalesce(fetch_problem(), result_problem(document), F.lit("missing_field"))
+    document, filled, missing_path = F.col("document"), F.col("filled"), F.col("missing_path")
+    incomplete = F.when(missing_path.isNotNull(), "missing_field")
     return (
-        shaped.withColumn("missing_path", _first_null(F.col("profile"), PROFILE_PATHS))
-        .withColumn("reason", F.when(missing_path.isNotNull(), reason))
+        _read_bodies(responses)
+        .withColumn("profile", F.coalesce(F.get(filled, 0), F.try_variant_get(document, FIRST_RESULT, _PROFILE)))
+        .withColumn("missing_path", F.when(document.isNotNull(), F.coalesce(*_absent(document, FIRST_RESULT))))
+        .withColumn("reason", F.when(filled.isNull(), F.coalesce(fetch_problem(), result_problem(document), incomplete)))
         .withColumn("missing_path", F.when(F.col("reason") == "missing_field", missing_path))
-        .drop("document")
+        .drop("document", "filled")
     )
 
 
@@ -94,18 +96,18 @@ def judge_typed_responses(responses: DataFrame) -> DataFrame:
 
 def complete_profiles(responses: DataFrame) -> DataFrame:
     """One row for every usable element of ``results``, not just the first, with ``result_index`` and ``profile``."""
-    results = F.posexplode(elements(F.col("document"), "$.results")).alias("result_index", "result")
-    return (
-        parse_responses(responses)
-        .select("request_id", results)
-        .select("request_id", "result_index", _profile_at(F.col("result"), "$"))
-        .where(_first_null(F.col("profile"), PROFILE_PATHS).isNull())
-    )
 
+    def if_complete(result: Column) -> Column:
+        return F.when(F.coalesce(*_absent(result, "$")).isNull(), F.try_variant_get(result, "$", _PROFILE))
+
+    profiles = F.coalesce("filled", F.transform(elements(F.col("document"), "$.results"), if_complete))
+    placed = _read_bodies(responses).select("request_id", F.posexplode(profiles).alias("result_index", "profile"))
+    return placed.where(F.isnotnull("profile"))
 
-def absent_paths(profile: Column) -> Column:
-    """The array of all required paths that a profile lacks."""
-    return F.array_compact(F.array(*(F.when(_at(profile, path).isNull(), path) for path in PROFILE_PATHS)))
+
+def absent_paths(document: Column) -> Column:
+    """The array of all required paths that the first result of a parsed body lacks."""
+    return F.array_compact(F.array(*_absent(document, FIRST_RESULT)))
 
 
 def flat_fields(profile: Column, keep_type: Collection[str] = ()) -> list[Column]:
@@ -118,8 +120,27 @@ def flat_fields(profile: Column, keep_type: Collection[str] = ()) -> list[Column
     return fields
 
 
-def _profile_at(value: Column, path: str) -> Column:
-    return evaluated_once(F.try_variant_get(value, path, _PROFILE_OF_VARIANTS)).alias("profile")
+def _answered_body() -> Column:
+    return F.when(fetch_problem().isNull(), F.col("body"))
+
+
+def _read_bodies(responses: DataFrame) -> DataFrame:
+    """Add the results as ``filled`` if there are some and all have every value, and else the body as ``document``."""
+
+    def if_filled(body: Column) -> Column:
+        results = body["results"]
+        no_nulls = F.forall(results, lambda result: _first_null(result, PROFILE_PATHS).isNull())
+        return F.when((F.array_size(results) > 0) & no_nulls, results)
+
+    filled = parse_whole(_answered_body(), {"results": f"array<{_PROFILE}>"}, if_filled, _STRICT_JSON)
+    document = F.when(F.isnull("filled"), F.try_parse_json(_answered_body()))
+    read = responses.select("*", evaluated_once(filled).alias("filled"))
+    return read.select("*", evaluated_once(document).alias("document"))
+
+
+def _absent(value: Column, root: str) -> list[Column]:
+    """Each required path if the profile at ``root`` of a variant lacks it, and else null."""
+    return [F.when(F.try_variant_get(value, f"{root}.{path}", "variant").isNull(), path) for path in PROFILE_PATHS]
 
 
 def _at(profile: Column, path: str) -> Column:

@@ -79,14 +79,14 @@ class SavedClusters:
         Old clusters are not worked out again: each enters the graph as one node, and only if the batch touches it. The
         new members also say which cluster they were in, and how many old clusters their cluster now holds.
         """
-        added = users.select("id", F.explode_outer(contact_tokens()).alias("token")).distinct()
+        added = materialize(users.select("id", F.explode_outer(contact_tokens()).alias("token")).distinct(), "added")
         touched = added.unionByName(self.holders.join(added.select("token").distinct(), "token", "left_semi"))
         old = self.members.select("id", F.col("cluster_id").alias("old_cluster_id"))
         node, is_old = F.coalesce("old_cluster_id", "id"), F.isnotnull("old_cluster_id")
         touched = materialize(salted_join(touched, old, ["id"], "left", spread_by="token"), "touched")
         newcomers = touched.where(~is_old).select("id", "old_cluster_id").distinct()
 
-        components = connected_components(star_edges(touched.select(node.alias("node"), "token").dropna()))
+        components = connected_components(star_edges(touched.select(node.alias("node"), "token").dropna().distinct()))
         merges = with_group_totals(
             components.join(newcomers, F.col("node") == F.col("id"), "left"),
             ["component"],

@@ -9,7 +9,7 @@ from rosterflow import crosscheck as sql
 from rosterflow.functions.contacts import email_key
 from rosterflow.functions.ids import mentioned_ids
 from rosterflow.operators.joins import lookup_join
-from rosterflow.operators.latest import latest_per_key
+from rosterflow.operators.latest import latest_per_key, one_per_key
 from rosterflow.operators.messages import message_version, upserts_and_deletions, valid_messages
 from rosterflow.schema import MESSAGE_IDENTITY, MESSAGE_ORDER, USER_TOPIC
 from rosterflow.sources.recorded import read_table, user_topic
@@ -40,7 +40,7 @@ def erase(rows: DataFrame, key: list[str], text: Column, users: DataFrame) -> Er
     mentions = rows.select(*key, F.explode(mentioned_ids(text)).alias("erased_id")).distinct()
     wanted = users.select(F.col("id").alias("erased_id"))
     traces = materialize(lookup_join(mentions, wanted, ["erased_id"], spread_by=key[0]), "traces")
-    return Erasure(rows.dropDuplicates(key).join(traces, key, "left_anti").select(rows.columns), traces)
+    return Erasure(one_per_key(rows, key).join(traces, key, "left_anti").select(rows.columns), traces)
 
 
 def message_text() -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rosterflow import crosscheck as sql
 from rosterflow.functions.ids import repaired_id
-from rosterflow.functions.jsontext import encode_json, evaluated_once, payload_text
+from rosterflow.functions.jsontext import encode_json, evaluated_once, parse_whole, payload_text
 from rosterflow.operators.latest import latest_per_key
 from rosterflow.operators.messages import (
     DEAD_LETTER_COLUMNS,
@@ -37,11 +37,11 @@ def recover_records(dead_letters: DataFrame) -> DataFrame:
     text = payload_text(F.col("msg_value"))
     opener = F.left(F.btrim(text, F.lit(" \t\r\n")), F.lit(1))
     wrapping = F.when(opener == "{", "none").when(opener == "[", "array").when(opener.isin('"', "'"), "string")
-    listed = F.zip_with(_parse_whole(text, "array<string>"), _parse_whole(text, "array<variant>"), _if_object)
+    listed = F.zip_with(_parse_value(text, "array<string>"), _parse_value(text, "array<variant>"), _if_object)
     candidates = (
         F.when(wrapping == "none", F.array(text))
         .when(wrapping == "array", listed)
-        .when(wrapping == "string", F.array(_parse_whole(text, "string")))
+        .when(wrapping == "string", F.array(_parse_value(text, "string")))
     )
     unwrapped = dead_letters.select(
         *MESSAGE_ORDER, F.posexplode(candidates).alias("element_index", "msg_value"), wrapping.alias("wrapping")
@@ -50,10 +50,10 @@ def recover_records(dead_letters: DataFrame) -> DataFrame:
     return records.where(F.col("id").isNotNull()).drop("msg_value")
 
 
-def _parse_whole(text: Column, sql_type: str) -> Column:
+def _parse_value(text: Column, sql_type: str) -> Column:
     # As a member of an object, a payload is parsed whole or not at all; on its own, a cut array would yield a part.
-    parsed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), f"value {sql_type}, _corrupt_record string")
-    return F.transform(F.array(parsed), lambda member: F.when(member["_corrupt_record"].isNull(), member["value"]))[0]
+    member = F.concat(F.lit('{"value":'), text, F.lit("}"))
+    return parse_whole(member, {"value": sql_type}, lambda record: record["value"])
 
 
 def _if_object(text: Column, value: Column) -> Column:

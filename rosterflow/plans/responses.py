@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rosterflow import crosscheck as sql
 from rosterflow.functions.ids import random_id, repeatable_id
 from rosterflow.functions.jsontext import evaluated_once, json_type
+from rosterflow.operators.latest import one_per_key
 from rosterflow.operators.profiles import (
     complete_profiles,
     fetch_problem,
@@ -50,14 +51,14 @@ def response_rejects(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def flatten_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the first profile of each usable response into the twelve-field record, with its request for lineage."""
-    return flat_records(read_table(spark, data_dir, "api_responses")).dropDuplicates(["request_id"])
+    return one_per_key(flat_records(read_table(spark, data_dir, "api_responses")), ["request_id"])
 
 
 def explode_all_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten every complete profile of every response, which recovers those after the first."""
     responses = read_table(spark, data_dir, "api_responses")
     key = ["request_id", "result_index"]
-    return complete_profiles(responses).select(*key, *flat_fields(F.col("profile"))).dropDuplicates(key)
+    return one_per_key(complete_profiles(responses).select(*key, *flat_fields(F.col("profile"))), key)
 
 
 def flatten_typed_profiles(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rosterflow import crosscheck as sql
 from rosterflow.functions.jsontext import evaluated_once, json_type, members
+from rosterflow.operators.latest import one_per_key
 from rosterflow.schema import MESSAGE_ORDER, USER_FIELDS, ddl
 from rosterflow.session import ship_with_tasks
 from rosterflow.sources.recorded import read_table, user_topic
@@ -58,7 +59,7 @@ def path_census(responses: DataFrame) -> DataFrame:
     Spark has no function that recurses, so tasks read the bodies in Python. Most share a few shapes; each of those is
     walked once per batch, and only the counts are passed on.
     """
-    bodies = responses.select("request_id", "body").dropna().dropDuplicates(["request_id"]).select("body")
+    bodies = one_per_key(responses.where(F.isnotnull("body")), ["request_id"]).select("body")
     counts = bodies.mapInArrow(_count_paths, ddl(_CENSUS_COLUMNS))
     return counts.groupBy("json_path", "json_type").agg(
         F.sum("occurrences").alias("occurrences"), F.sum("responses").alias("responses")

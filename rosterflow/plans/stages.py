@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rosterflow import crosscheck as sql
 from rosterflow.functions.ids import id_problem, repeatable_id
 from rosterflow.functions.jsontext import elements, evaluated_once, json_type, payload_text
+from rosterflow.operators.latest import one_per_key
 from rosterflow.operators.messages import decode_payloads, judge_messages, latest_messages, valid_messages
 from rosterflow.operators.profiles import (
     FIRST_RESULT,
@@ -46,18 +47,14 @@ def parsed_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offered_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first result, as text, of every response that did not fail and is not empty."""
-    return (
-        parse_responses(read_table(spark, data_dir, "api_responses"))
-        .where(result_problem(F.col("document")).isNull())
-        .select("request_id", F.get_json_object("body", FIRST_RESULT).alias("profile"))
-        .dropDuplicates(["request_id"])
-    )
+    profile = F.get_json_object("body", FIRST_RESULT).alias("profile")
+    return one_per_key(_offers(spark, data_dir).select("request_id", profile), ["request_id"])
 
 
 def missing_profile_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every required path, not only the first, that an incomplete profile lacks."""
-    incomplete = judge_responses(read_table(spark, data_dir, "api_responses")).where(F.col("reason") == "missing_field")
-    return incomplete.select("request_id", F.explode(absent_paths(F.col("profile"))).alias("missing_path")).distinct()
+    missing_path = F.explode(absent_paths(F.col("document"))).alias("missing_path")
+    return _offers(spark, data_dir).select("request_id", missing_path).distinct()
 
 
 def encoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,10 +110,15 @@ def intake_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return everything.groupBy("source", "outcome").agg(F.count("*").alias("records"))
 
 
+def _offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed = parse_responses(read_table(spark, data_dir, "api_responses"))
+    return parsed.where(result_problem(F.col("document")).isNull())
+
+
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = accepted(judge_responses(read_table(spark, data_dir, "api_responses")))
     payload = user_payload(repeatable_id(F.col("request_id")), F.col("profile"))
-    return usable.select("request_id", payload.alias("msg_value")).dropDuplicates(["request_id"])
+    return one_per_key(usable.select("request_id", payload.alias("msg_value")), ["request_id"])
 
 
 CREATED_USERS_SQL = f"WITH {sql.RESPONSES} SELECT {sql.USER} FROM records"

@@ -5,11 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterflow import storage
+from rosterflow.operators.latest import one_per_key
 from rosterflow.operators.messages import DEAD_LETTER_COLUMNS
 from rosterflow.operators.profiles import REJECTED_RESPONSE_COLUMNS
 from rosterflow.schema import POSITION
 from rosterflow.sources.files import read_parquet
-from rosterflow.storage import SharedPath
 
 
 @dataclass(frozen=True)
@@ -22,12 +23,11 @@ class Journal:
     key: Sequence[str]
 
     def append(self, rows: DataFrame) -> None:
-        # A side table gets a few rows from every task; rebalancing keeps that from becoming a file per task.
-        rows.select(*self.columns).hint("rebalance").write.mode("append").parquet(self.location)
+        storage.append(rows.select(*self.columns), self.location)
 
     def read(self) -> DataFrame:
-        SharedPath(self.spark, self.location).make_folder()
-        return read_parquet(self.spark, self.location, self.columns).dropDuplicates(list(self.key))
+        storage.SharedPath(self.spark, self.location).make_folder()
+        return one_per_key(read_parquet(self.spark, self.location, self.columns), self.key)
 
 
 def response_reject_journal(spark: SparkSession, location: str) -> Journal:

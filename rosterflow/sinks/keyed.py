@@ -2,7 +2,8 @@
 
 Writers append versioned rows to ``<name>_versions``, so an upsert costs only its own rows and can be repeated safely.
 The view ``<name>`` shows each key's greatest version, so plain SQL sees a keyed table. The Parquet table is bucketed
-by key, so neither the view nor a join on the key shuffles it.
+by key, so neither the view nor a join on the key shuffles it, and a filter on the key reads a single bucket. Like any
+Parquet table, it takes one writer at a time.
 
 A version is an array of integers, compared from left to right. The empty array is older than any other.
 """
@@ -31,6 +32,8 @@ _BOOKKEEPING = {VERSION: "array<bigint>", DELETED: "boolean", DROPPED: "bigint"}
 _LEAST_BIGINT = -(2**63)
 # The property of the view that says where the table is stored.
 _HOME = "stored_under"
+# Up to this many keys are looked up with a filter, which skips other buckets and, as files are sorted, most pages.
+KEYS_PER_FILTER = 1_000
 
 
 class UpsertTable(Protocol):
@@ -185,9 +188,16 @@ class KeyedTable:
         return self.spark.table(self._versions)
 
     def current(self, keys: DataFrame | None = None, before: Column | None = None) -> DataFrame:
-        """The visible rows with their ``VERSION``, optionally of some ``keys`` or as of ``before`` a version."""
+        """The visible rows with their ``VERSION``, optionally of some ``keys`` or as of ``before`` a version.
+
+        ``keys`` is read twice, so cache it if it is costly to compute.
+        """
         versions = self.versions()
         if keys is not None:
+            leading = self.key[0]
+            few = [row[0] for row in keys.select(leading).take(KEYS_PER_FILTER + 1)]
+            if len(few) <= KEYS_PER_FILTER:
+                versions = versions.where(F.col(leading).isin(few))
             versions = versions.join(keys.select(*self.key), self.key, "left_semi")
         if before is not None:
             versions = versions.where(F.col(VERSION) < before)
@@ -208,14 +218,15 @@ class KeyedTable:
         """
         old_folder = self._path(self._definition.folder)
         old_files = old_folder.file_count()
-        dropped = F.sum(F.col(DROPPED) + 1) - 1
-        latest = latest_per_key(self.versions(), self.key, F.col(VERSION), _total_dropped=dropped)
+        values = F.struct(*(name for name in (*self.columns, VERSION, DELETED) if name not in self.key))
+        totals = F.max_by(values, VERSION).alias("_latest"), (F.sum(F.col(DROPPED) + 1) - 1).alias(DROPPED)
+        latest = self.versions().groupBy(*self.key).agg(*totals).select(*self.key, "_latest.*", DROPPED)
         token = unique_token()
         compacted = replace(self._definition, folder=f"versions-{token}")
         staging = sql_name(f"{self.name}_compacting_{token}")
         self._create_parquet_table(staging, compacted)
         try:
-            self._insert(latest.withColumn(DROPPED, F.col("_total_dropped")), staging)
+            self._insert(latest, staging)
         finally:
             # The table is external: this forgets the name and keeps the files.
             self.spark.sql(f"DROP TABLE {staging}")
@@ -259,11 +270,9 @@ class KeyedTable:
         )
 
     def _view_query(self) -> str:
-        key = ", ".join(map(sql_name, self.key))
-        values = ", ".join(sql_name(name) for name in (*self.columns, DELETED) if name not in self.key)
-        shown = ", ".join(sql_name(name if name in self.key else f"_latest.{name}") for name in self.columns)
-        latest = f"SELECT {key}, max_by(struct({values}), {VERSION}) AS _latest FROM {self._versions} GROUP BY {key}"
-        return f"SELECT {shown} FROM ({latest}) WHERE NOT _latest.{DELETED}"
+        key, shown = (", ".join(map(sql_name, names)) for names in (self.key, self.columns))
+        rank = f"row_number() OVER (PARTITION BY {key} ORDER BY {VERSION} DESC)"
+        return f"SELECT {shown} FROM (SELECT *, {rank} AS _rank FROM {self._versions}) WHERE _rank = 1 AND NOT {DELETED}"
 
     def _path(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.location}/{name}")

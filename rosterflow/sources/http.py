@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.operators.latest import one_per_key
 from rosterflow.schema import RESPONSE_COLUMNS, ddl
 from rosterflow.session import ship_with_tasks
 
@@ -60,7 +61,7 @@ def with_recordings(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Attach to each request its recorded outcome, if any, so that ``replay`` needs no lookup table on executors."""
     recordings = responses.select("request_id", F.struct("status", "body", "error").alias("recording"))
     # Bodies compress so well that their size on disk would let Spark broadcast far too many of them.
-    return requests.join(recordings.dropDuplicates(["request_id"]).hint("merge"), "request_id", "left")
+    return requests.join(one_per_key(recordings, ["request_id"]).hint("merge"), "request_id", "left")
 
 
 @dataclass(frozen=True)

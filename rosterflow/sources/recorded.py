@@ -1,20 +1,22 @@
 """A data folder: one Parquet file or folder ``<table>.parquet`` for each table of ``TABLE_COLUMNS``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.schema import TABLE_COLUMNS
-from rosterflow.sources.files import read_parquet, stream_parquet
+from rosterflow.sources.files import read_parquet, spread_small_file, stream_parquet
 from rosterflow.sources.topics import FolderTopic, Topic
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One recorded table."""
-    return read_parquet(spark, _location(data_dir, table), TABLE_COLUMNS[table])
+    return _open(read_parquet, spark, data_dir, table)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One recorded table as a stream."""
-    return stream_parquet(spark, _location(data_dir, table), TABLE_COLUMNS[table])
+    return _open(stream_parquet, spark, data_dir, table)
 
 
 def user_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
@@ -27,5 +29,11 @@ def user_stream(spark: SparkSession, data_dir: str, source: Topic | None = None)
     return (source or user_topic(spark, data_dir)).stream()
 
 
+def _open(reader: Callable[..., DataFrame], spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    location = _location(data_dir, table)
+    rows = reader(spark, location, TABLE_COLUMNS[table])
+    return spread_small_file(rows, location) if "body" in TABLE_COLUMNS[table] else rows
+
+
 def _location(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"

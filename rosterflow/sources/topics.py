@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.schema import MESSAGE_COLUMNS, USER_TOPIC
-from rosterflow.sources.files import read_parquet, stream_parquet
+from rosterflow.sources.files import read_parquet, spread_small_file, stream_parquet
 from rosterflow.storage import SharedPath, unique_token
 
 # The Kafka connector's name for each message column.
@@ -169,11 +169,14 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         messages = read_parquet(self.spark, self.location, MESSAGE_COLUMNS, **self._layout())
-        return messages.where(F.col("topic") == self.name)
+        return self._own(messages)
 
     def stream(self) -> DataFrame:
         messages = stream_parquet(self.spark, self.location, MESSAGE_COLUMNS, self.files_per_batch, **self._layout())
-        return messages.where(F.col("topic") == self.name)
+        return self._own(messages)
+
+    def _own(self, messages: DataFrame) -> DataFrame:
+        return spread_small_file(messages.where(F.col("topic") == self.name), self.location)
 
     def _layout(self) -> dict[str, bool]:
         """Look into the folders of deliveries, unless the folders are partitions, as in an archive."""

@@ -1,5 +1,6 @@
 """Paths on the cluster's shared file system. Nothing here deletes or overwrites a file."""
 
+import secrets
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
@@ -29,18 +30,26 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/rosterflow/{label}-{unique_token()}"
 
 
-def save(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def save(rows: DataFrame, location: str, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
     """Write a new Parquet table and return it as read back."""
     if partition_by:
         # Rebalancing gives few files per folder, and still splits a folder that is too large for one task.
         rows = rows.hint("rebalance", *partition_by)
-    rows.write.partitionBy(*partition_by).parquet(location)
+    rows.write.options(**options).partitionBy(*partition_by).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location).select(rows.columns)
 
 
+def append(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> None:
+    """Add rows to a Parquet table that has no other writer, in few files even if every task has only a few rows."""
+    writer = rows.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by)
+    # Writes with the same attempt number share a staging folder, and would commit what a killed one left there.
+    writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(location)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Cut lineage with a table in the shared folder, which survives lost executors and has a known size."""
-    return save(rows, fresh_folder(rows.sparkSession, label))
+    # Dictionaries are slow to build, and would make the table look small enough to broadcast when it is not.
+    return save(rows, fresh_folder(rows.sparkSession, label), **{"parquet.enable.dictionary": "false"})
 
 
 def run_once(spark: SparkSession, marker: str, step: Callable[[], None]) -> None:
@@ -73,6 +82,10 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def size(self) -> int:
+        """The length of this file in bytes."""
+        return self._files.getFileStatus(self._path).getLen()
+
     def file_count(self) -> int:
         """The number of files in and below this folder."""
         return self._files.getContentSummary(self._path).getFileCount()

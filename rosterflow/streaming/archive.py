@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow import crosscheck as sql
+from rosterflow import storage
 from rosterflow.functions.dates import utc_date, utc_day
+from rosterflow.operators.latest import one_per_key
 from rosterflow.operators.messages import payload_bytes
 from rosterflow.schema import MESSAGE_COLUMNS, MESSAGE_IDENTITY
 from rosterflow.sources.files import read_parquet
 from rosterflow.sources.recorded import stream_table
 from rosterflow.sources.topics import Topic
-from rosterflow.storage import SharedPath
 from rosterflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace
 from rosterflow.workspace import Workspace
 
@@ -34,13 +35,12 @@ class MessageArchive:
         """
         days = messages.agg(F.collect_set(utc_day(F.col("msg_timestamp")))).first()[0]
         archived = self.read().where(F.unix_date("msg_date").isin(days))
-        fresh = messages.select(*MESSAGE_COLUMNS).dropDuplicates(_IDENTITY).join(archived, _IDENTITY, "left_anti")
-        dated = fresh.withColumn("msg_date", utc_date(F.col("msg_timestamp")))
-        dated.hint("rebalance", *_FOLDERS).write.mode("append").partitionBy(*_FOLDERS).parquet(self.location)
+        fresh = one_per_key(messages.select(*MESSAGE_COLUMNS), _IDENTITY).join(archived, _IDENTITY, "left_anti")
+        storage.append(fresh.withColumn("msg_date", utc_date(F.col("msg_timestamp"))), self.location, _FOLDERS)
 
     def read(self) -> DataFrame:
         """The archived messages with their ``msg_date``."""
-        SharedPath(self.spark, self.location).make_folder()
+        storage.SharedPath(self.spark, self.location).make_folder()
         archived = read_parquet(self.spark, self.location, MESSAGE_COLUMNS | {"msg_date": "date"})
         # An empty folder name is read back as null, which a topic never is.
         return archived.fillna({"topic": ""}).select(*MESSAGE_COLUMNS, "msg_date")

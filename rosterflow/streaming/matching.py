@@ -1,5 +1,7 @@
 """Matching requests with their responses, whichever arrives first."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,6 +10,7 @@ from rosterflow.functions.dates import MICROS_PER_SECOND, micros_between
 from rosterflow.session import cached
 from rosterflow.sinks.keyed import KeyedTable, batch_version
 from rosterflow.sources.recorded import stream_table
+from rosterflow.streaming.dedup import first_arrivals
 from rosterflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, StreamRunner
 from rosterflow.workspace import Workspace
 
@@ -19,19 +22,41 @@ OUTCOME_COLUMNS = {
     "latency_us": "bigint",
 }
 WORTH_RETRYING = ("timeout", "retry")
+TIMEOUT_SECONDS = 10
+_ASKED = ("request_id", "run_id", "requested_at")
 
 
-def request_outcomes(requests: DataFrame, responses: DataFrame, timeout_seconds: float = 10) -> DataFrame:
+def request_outcomes(requests: DataFrame, responses: DataFrame, timeout_seconds: float = TIMEOUT_SECONDS) -> DataFrame:
     """What became of each request, in batch or as a stream: ``timeout``, ``retry``, ``refused`` or ``answered``.
 
     An outer join of two streams needs watermarks, which drop late rows and hold back the last requests. Grouping both
     streams by request instead reports a timeout at once, and revises it if a response turns up that was in time.
     Taking maxima also makes repeated responses harmless.
     """
-    answers = responses.select("request_id", "status", "finished_at", F.col("error").isNotNull().alias("broken"))
-    events = requests.select("request_id", "run_id", "requested_at").unionByName(answers, allowMissingColumns=True)
+    events = requests.select(*_ASKED).unionByName(_answers(responses), allowMissingColumns=True)
     pairs = events.groupBy("request_id").agg(*(F.max(name).alias(name) for name in events.columns[1:]))
+    return _outcomes(pairs.where(F.col("requested_at").isNotNull()), timeout_seconds)
+
+
+def settled_outcomes(
+    requests: DataFrame, responses: DataFrame, max_delay: str, timeout_seconds: float = TIMEOUT_SECONDS
+) -> DataFrame:
+    """Like ``request_outcomes`` for two streams, but with bounded state, and without ever revising an outcome.
+
+    A match is reported at once, and a timeout when both streams have moved on by ``max_delay``. Later rows are ignored.
+    """
+    asked = requests.select(*_ASKED).withWatermark("requested_at", max_delay)
+    answers = first_arrivals(_answers(responses), ["request_id"], "finished_at", max_delay)
+    deadline = F.col("requested_at") + F.lit(timedelta(seconds=timeout_seconds))
+    in_time = (F.col("request_id") == F.col("answer_to")) & F.col("finished_at").between(F.col("requested_at"), deadline)
+    return _outcomes(asked.join(answers.withColumnRenamed("request_id", "answer_to"), in_time, "left"), timeout_seconds)
+
+
+def _answers(responses: DataFrame) -> DataFrame:
+    return responses.select("request_id", "status", "finished_at", F.col("error").isNotNull().alias("broken"))
+
 
+def _outcomes(pairs: DataFrame, timeout_seconds: float) -> DataFrame:
     status = F.col("status")
     latency = micros_between(F.col("requested_at"), F.col("finished_at"))
     matched = F.coalesce(latency.between(0, timeout_seconds * MICROS_PER_SECOND), F.lit(False))
@@ -41,7 +66,7 @@ def request_outcomes(requests: DataFrame, responses: DataFrame, timeout_seconds:
         .when(status.between(400, 499), "refused")
         .otherwise("answered")
     )
-    return pairs.where(F.col("requested_at").isNotNull()).select(
+    return pairs.select(
         "request_id",
         "run_id",
         outcome.alias("outcome"),
@@ -50,29 +75,42 @@ def request_outcomes(requests: DataFrame, responses: DataFrame, timeout_seconds:
     )
 
 
-def track_outcomes(outcomes: DataFrame, table: KeyedTable, retries: KeyedTable, runner: StreamRunner) -> StreamingQuery:
-    """Keep all ``outcomes`` in ``table``, and in ``retries`` the requests that are currently worth another try."""
+def track_outcomes(
+    requests: DataFrame,
+    responses: DataFrame,
+    table: KeyedTable,
+    retries: KeyedTable,
+    runner: StreamRunner,
+    max_delay: str | None = None,
+) -> StreamingQuery:
+    """Keep every request's outcome in ``table``, and in ``retries`` those that are currently worth another try."""
 
     def write(changed: DataFrame, batch_id: int) -> None:
         due = F.col("outcome").isin(*WORTH_RETRYING)
         with cached(changed):
             table.upsert(changed, batch_version(batch_id), unique=True)
-            listed = retries.current().select("request_id", F.lit(True).alias("listed"))
+            listed = retries.current(changed).select("request_id", F.lit(True).alias("listed"))
             affected = changed.join(listed, "request_id", "left").where(due | F.col("listed"))
             retries.upsert(affected, batch_version(batch_id), deleted=~due, unique=True)
 
-    return runner.run(outcomes, write, "update")
+    if max_delay:
+        return runner.run(settled_outcomes(requests, responses, max_delay), write)
+    return runner.run(request_outcomes(requests, responses), write, "update")
 
 
 def stream_match_requests(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
+    max_delay: str | None = None,
 ) -> DataFrame:
     """Match the request and response streams, keep a retry list, and return every request's outcome."""
     workspace = Workspace(spark, "stream_match_requests", work_dir)
     table = workspace.table("request_outcomes", OUTCOME_COLUMNS, ["request_id"])
     retries = workspace.table("retry_list", OUTCOME_COLUMNS, ["request_id"])
     requests, responses = stream_table(spark, data_dir, "api_requests"), stream_table(spark, data_dir, "api_responses")
-    track_outcomes(request_outcomes(requests, responses), table, retries, workspace.runner(pace))
+    track_outcomes(requests, responses, table, retries, workspace.runner(pace), max_delay)
     return table.read()
 
 

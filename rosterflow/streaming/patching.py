@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow.operators.patches import field_patches, patched
+from rosterflow.session import cached
 from rosterflow.sinks.keyed import KeyedTable, batch_version
 from rosterflow.sources.recorded import read_table, user_stream
 from rosterflow.sources.topics import Topic
@@ -19,7 +20,8 @@ def consume_patches(messages: DataFrame, table: KeyedTable, runner: StreamRunner
     """
 
     def write(patches: DataFrame, batch_id: int) -> None:
-        table.upsert(patched(patches, table.current()), batch_version(batch_id), unique=True)
+        with cached(patches):
+            table.upsert(patched(patches, table.current(patches)), batch_version(batch_id), unique=True)
 
     return runner.run(field_patches(messages), write, "update")
 

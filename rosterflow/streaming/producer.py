@@ -13,6 +13,7 @@ from rosterflow.functions.dates import MICROS_PER_SECOND, micros_between
 from rosterflow.functions.ids import repeatable_id
 from rosterflow.functions.jsontext import encode_json
 from rosterflow.operators.joins import lookup_join
+from rosterflow.operators.latest import one_per_key
 from rosterflow.operators.messages import decode_payloads
 from rosterflow.operators.profiles import REJECTED_RESPONSE_COLUMNS, flat_fields, judge_responses
 from rosterflow.operators.routing import accepted, log_outcomes, rejected
@@ -48,7 +49,7 @@ class Producer:
 
     def publish(self, responses: DataFrame, delivery: str | None = None) -> None:
         """Handle one batch, each request once. Returns when everything is written, and raises if anything is not."""
-        self._send(self._outcomes(responses).dropDuplicates(["request_id"]), delivery)
+        self._send(one_per_key(self._outcomes(responses), ["request_id"]), delivery)
 
     def started(self, responses: DataFrame, runner: StreamRunner) -> AbstractContextManager[StreamingQuery]:
         """Publish a stream during a block, without state. A response that recurs in a later batch is sent again."""

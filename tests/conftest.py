@@ -24,7 +24,7 @@ def spark(tmp_path_factory):
     }
     # Started elsewhere, so that tasks cannot import this package, just as on a cluster that does not have it.
     with contextlib.chdir(scratch):
-        session = build_session("local[4]", settings)
+        session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("FATAL")
     yield session
     session.stop()

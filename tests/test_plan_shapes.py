@@ -1,11 +1,14 @@
 """The plans keep the properties that large inputs depend on, which no result would show the loss of."""
 
+import os
 import re
 
 import pytest
 
 from rosterflow.plans import loading, reports, responses, stages, topic_audits
-from tests.support import plan_of
+from rosterflow.sinks.keyed import KEYS_PER_FILTER
+from rosterflow.sources.topics import FolderTopic
+from tests.support import deliver, message, plan_of
 
 
 def steps(plan: str) -> list[str]:
@@ -13,16 +16,14 @@ def steps(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
-@pytest.mark.parametrize(
-    ("job", "parser"), [(stages.current_users, "from_json("), (responses.flatten_responses, "parseJson(")]
-)
-def test_json_is_parsed_once_in_the_jvm_and_reduced_before_the_only_shuffle(spark, recorded_data, job, parser):
+@pytest.mark.parametrize(("job", "variant_parses"), [(stages.current_users, 0), (responses.flatten_responses, 1)])
+def test_json_is_parsed_once_in_the_jvm_and_reduced_before_the_only_shuffle(spark, recorded_data, job, variant_parses):
     plan = plan_of(job(spark, recorded_data))
-    assert plan.count(parser) == 1
-    assert [step for step in steps(plan) if re.search("Aggregate|Exchange|Python|Arrow", step)] == [
-        "SortAggregate",
+    assert (plan.count("from_json("), plan.count("parseJson(")) == (1, variant_parses)
+    assert [step for step in steps(plan) if re.search("Aggregate|Limit|Exchange|Python|Arrow", step)] == [
+        "WindowGroupLimit",
         "Exchange",
-        "SortAggregate",
+        "WindowGroupLimit",
     ]
 
 
@@ -47,5 +48,28 @@ def test_reading_the_user_table_needs_no_shuffle(spark, recorded_data):
     assert "Exchange" not in steps(plan_of(loading.prepare_and_scan_table(spark, recorded_data)))
 
 
+def test_a_query_by_id_reads_one_bucket_and_only_its_columns(spark, recorded_data):
+    plan = plan_of(loading.prepare_and_scan_table(spark, recorded_data).where("id = 'x'").select("email"))
+    assert "SelectedBucketsCount: 1 out of" in plan and "EqualTo(id,x)" in plan
+    assert "address" not in re.search("ReadSchema: .*", plan)[0]
+
+
+@pytest.mark.parametrize("keys", [KEYS_PER_FILTER, KEYS_PER_FILTER + 1])
+def test_the_keys_of_a_small_batch_reach_the_scan_of_the_table(spark, workspace, keys):
+    table = workspace.restored_table(spark.range(3 * keys))
+    found = table.current(spark.range(keys).selectExpr("string(id) AS id"))
+    assert ("In(id" in plan_of(found)) == (keys <= KEYS_PER_FILTER)
+    assert found.count() == keys
+
+
+def test_only_a_small_single_file_is_dealt_out_to_the_cores(spark, tmp_path):
+    def shuffles(location) -> bool:
+        return "Exchange" in steps(plan_of(FolderTopic(spark, str(location)).read()))
+
+    for megabytes in (0, 2, 20):
+        deliver(tmp_path, "topic_messages", [message(0, os.urandom(megabytes << 20))])
+    assert [shuffles(location) for location in (*sorted(tmp_path.iterdir()), tmp_path)] == [False, True, False, False]
+
+
 def test_places_are_limited_in_every_task_before_they_are_ranked(spark, recorded_data):
     assert steps(plan_of(reports.top_cities_by_country(spark, recorded_data))).count("WindowGroupLimit") == 2

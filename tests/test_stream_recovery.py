@@ -20,7 +20,20 @@ from rosterflow.streaming.ingest import Ingest
 from rosterflow.streaming.patching import consume_patches
 from rosterflow.streaming.producer import Producer
 from rosterflow.streaming.runtime import Pace, StreamRunner
-from tests.support import arrow_table, assert_same, at, deliver, message, records, run_sql, tuples, uid
+from tests.support import (
+    arrow_table,
+    assert_same,
+    at,
+    deliver,
+    frame,
+    message,
+    records,
+    request,
+    response,
+    run_sql,
+    tuples,
+    uid,
+)
 
 PIECES = 3
 
@@ -134,6 +147,15 @@ def test_archive(spark, awkward_data, workspace, pieces, runner, expect):
     assert tuples(replayed, *MESSAGE_COLUMNS) == tuples(user_topic(spark, awkward_data).read().distinct())
 
 
+def test_the_archive_ignores_the_finished_tasks_of_a_killed_application(spark, tmp_path):
+    messages = frame(spark, "topic_messages", [message(0, {})])
+    left_behind = tmp_path / "_temporary" / "0" / "task_202403010000_0001_m_000000"
+    archive.MessageArchive(spark, str(left_behind)).append(messages)
+    job = archive.MessageArchive(spark, str(tmp_path))
+    job.append(messages)
+    assert job.read().count() == 1
+
+
 def test_each_position_is_passed_on_once_with_one_state_row_per_block(spark, workspace, tmp_path):
     edges = [-1, 0, OFFSETS_PER_BLOCK - 1, OFFSETS_PER_BLOCK, 2**62 + 1]
     # The second time is in the hour that the session's zone has twice, and the others are beyond pandas' nanoseconds.
@@ -214,11 +236,28 @@ def test_matching(workspace, pieces, runner, expect):
     table = workspace.table("outcomes", matching.OUTCOME_COLUMNS, ["request_id"])
     retries = workspace.table("retries", matching.OUTCOME_COLUMNS, ["request_id"])
     for requests, responses in zip(pieces("api_requests"), pieces("api_responses"), strict=True):
-        matching.track_outcomes(matching.request_outcomes(requests, responses), table, retries, runner)
+        matching.track_outcomes(requests, responses, table, retries, runner)
     expect(table.read(), matching.REQUEST_OUTCOMES_SQL)
     expect(retries.read(), f"FROM ({matching.REQUEST_OUTCOMES_SQL}) WHERE outcome IN ('timeout', 'retry')")
 
 
+def test_matching_with_a_maximum_delay_settles_every_request_and_then_forgets_it(
+    spark, workspace, pieces, expect, tmp_path
+):
+    table = workspace.table("outcomes", matching.OUTCOME_COLUMNS, ["request_id"])
+    retries = workspace.table("retries", matching.OUTCOME_COLUMNS, ["request_id"])
+    for streams in zip(pieces("api_requests"), pieces("api_responses"), strict=True):
+        matching.track_outcomes(*streams, table, retries, workspace.runner(), "2 days")
+    assert table.read().where("outcome = 'timeout'").isEmpty()
+
+    deliver(tmp_path / "api_requests", "api_requests", [request(-1, time=at(days=9))])
+    deliver(tmp_path / "api_responses", "api_responses", [response(-1, time=at(days=9))])
+    query = matching.track_outcomes(*streams, table, retries, workspace.runner(), "2 days")
+    expect(table.read().where("request_id <> -1"), matching.REQUEST_OUTCOMES_SQL)
+    expect(retries.read(), f"FROM ({matching.REQUEST_OUTCOMES_SQL}) WHERE outcome IN ('timeout', 'retry')")
+    assert all(state.numRowsRemoved > 80 for state in query.lastProgress.stateOperators)
+
+
 @pytest.mark.parametrize("compact_every", [None, 2])
 def test_group_counts(workspace, pieces, runner, expect, compact_every):
     members = workspace.table("members", derived.MEMBER_COLUMNS)
