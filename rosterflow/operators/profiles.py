@@ -68,12 +68,12 @@ def result_problem(document: Column) -> Column:
 def judge_responses(responses: DataFrame) -> DataFrame:
     """Add each response's first ``profile``, the ``reason`` to drop it (null to keep it) and its ``missing_path``."""
     document, filled, missing_path = F.col("document"), F.col("filled"), F.col("missing_path")
-    incomplete = F.when(missing_path.isNotNull(), "missing_field")
+    reason = F.coalesce(fetch_problem(), result_problem(document), F.when(missing_path.isNotNull(), "missing_field"))
     return (
         _read_bodies(responses)
         .withColumn("profile", F.coalesce(F.get(filled, 0), F.try_variant_get(document, FIRST_RESULT, _PROFILE)))
         .withColumn("missing_path", F.when(document.isNotNull(), F.coalesce(*_absent(document, FIRST_RESULT))))
-        .withColumn("reason", F.when(filled.isNull(), F.coalesce(fetch_problem(), result_problem(document), incomplete)))
+        .withColumn("reason", F.when(filled.isNull(), reason))
         .withColumn("missing_path", F.when(F.col("reason") == "missing_field", missing_path))
         .drop("document", "filled")
     )

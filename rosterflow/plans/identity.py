@@ -31,25 +31,30 @@ def personal_tokens() -> Column:
     return F.array_compact(F.array(email_key(F.col("email")), named_phone))
 
 
+def linked_users(users: DataFrame, tokens: Column) -> DataFrame:
+    """For every ``id`` that shares a token, the least of the ids that chains of tokens reach, and their number."""
+    holdings = users.select(F.col("id").alias("node"), F.explode(tokens).alias("token"))
+    components = connected_components(star_edges(holdings)).withColumnRenamed("node", "id")
+    totals = {"cluster_id": (F.min, F.col("id")), "cluster_size": row_count()}
+    return with_group_totals(components, ["component"], "id", **totals).drop("component")
+
+
 def cluster_users(users: DataFrame, tokens: Column) -> DataFrame:
-    """For every ``id``, the least id among the users that chains of shared tokens connect it to, and their number."""
-    nodes = users.withColumnRenamed("id", "node")
-    components = connected_components(star_edges(nodes.select("node", F.explode(tokens).alias("token"))))
-    linked = with_group_totals(
-        components, ["component"], "node", cluster_id=(F.min, F.col("node")), cluster_size=row_count()
-    )
-    return nodes.join(linked, "node", "left").select(
-        F.col("node").alias("id"),
-        F.coalesce("cluster_id", "node").alias("cluster_id"),
-        F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
-    )
-
-
-def merge_accounts(accounts: DataFrame) -> DataFrame:
-    """One profile per ``person_id``, taking each field from the newest account in which it is not blank."""
+    """Like ``linked_users``, with every other user as a cluster of one."""
+    everyone = users.select("id").join(linked_users(users, tokens), "id", "left")
+    return everyone.withColumn("cluster_id", F.coalesce("cluster_id", "id")).fillna({"cluster_size": 1})
+
+
+def merge_accounts(users: DataFrame, persons: DataFrame) -> DataFrame:
+    """One profile per person, taking each field from the newest account in which it is not blank.
+
+    ``persons`` has the ``person_id`` of each linked ``id``. The other users, usually most, need no grouping.
+    """
+    accounts = users.withColumns({field: F.when(~is_blank(F.col(field)), F.col(field)) for field in DATA_FIELDS})
     newest_first = F.struct((-F.unix_micros("written_at")).alias("age"), "id")
-    fields = (F.min_by(field, F.when(~is_blank(F.col(field)), newest_first)).alias(field) for field in DATA_FIELDS)
-    return accounts.groupBy("person_id").agg(F.count("*").alias("accounts"), *fields)
+    fields = (F.min_by(field, F.when(F.isnotnull(field), newest_first)).alias(field) for field in DATA_FIELDS)
+    merged = accounts.join(persons, "id").groupBy("person_id").agg(F.count("*").alias("accounts"), *fields)
+    return merged.union(accounts.join(persons, "id", "left_anti").select("id", F.lit(1), *DATA_FIELDS))
 
 
 @dataclass(frozen=True)
@@ -119,8 +124,11 @@ def golden_profiles(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """Merge each person's accounts into one profile, and write both the profiles and the person of every id."""
     workspace = Workspace(spark, "golden_profiles", work_dir)
     users = read_table(spark, data_dir, "stored_users")
-    persons = cluster_users(users, personal_tokens()).select("id", F.col("cluster_id").alias("person_id"))
-    return workspace.save(merge_accounts(users.join(workspace.save(persons, "person_of_id"), "id")), "profiles")
+    linked = linked_users(users, personal_tokens()).select("id", F.col("cluster_id").alias("person_id"))
+    persons = materialize(linked, "persons")
+    everyone = users.select("id").join(persons, "id", "left")
+    workspace.save(everyone.withColumn("person_id", F.coalesce("person_id", "id")), "person_of_id")
+    return workspace.save(merge_accounts(users, persons), "profiles")
 
 
 def identity_clusters_after_import(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from typing import Protocol, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.operators.joins import narrowed_for
 from rosterflow.operators.latest import latest_per_key
 from rosterflow.schema import USER_COLUMNS, ddl
 from rosterflow.session import shuffle_width
@@ -32,8 +33,6 @@ _BOOKKEEPING = {VERSION: "array<bigint>", DELETED: "boolean", DROPPED: "bigint"}
 _LEAST_BIGINT = -(2**63)
 # The property of the view that says where the table is stored.
 _HOME = "stored_under"
-# Up to this many keys are looked up with a filter, which skips other buckets and, as files are sorted, most pages.
-KEYS_PER_FILTER = 1_000
 
 
 class UpsertTable(Protocol):
@@ -190,15 +189,11 @@ class KeyedTable:
     def current(self, keys: DataFrame | None = None, before: Column | None = None) -> DataFrame:
         """The visible rows with their ``VERSION``, optionally of some ``keys`` or as of ``before`` a version.
 
-        ``keys`` is read twice, so cache it if it is costly to compute.
+        ``keys`` is read several times, so cache it if it is costly to compute.
         """
         versions = self.versions()
         if keys is not None:
-            leading = self.key[0]
-            few = [row[0] for row in keys.select(leading).take(KEYS_PER_FILTER + 1)]
-            if len(few) <= KEYS_PER_FILTER:
-                versions = versions.where(F.col(leading).isin(few))
-            versions = versions.join(keys.select(*self.key), self.key, "left_semi")
+            versions = narrowed_for(keys, versions, self.key[0]).join(keys.select(*self.key), self.key, "left_semi")
         if before is not None:
             versions = versions.where(F.col(VERSION) < before)
         return latest_per_key(versions, self.key, F.col(VERSION)).where(~F.col(DELETED)).select(*self.columns, VERSION)
@@ -272,7 +267,8 @@ class KeyedTable:
     def _view_query(self) -> str:
         key, shown = (", ".join(map(sql_name, names)) for names in (self.key, self.columns))
         rank = f"row_number() OVER (PARTITION BY {key} ORDER BY {VERSION} DESC)"
-        return f"SELECT {shown} FROM (SELECT *, {rank} AS _rank FROM {self._versions}) WHERE _rank = 1 AND NOT {DELETED}"
+        ranked = f"SELECT *, {rank} AS _rank FROM {self._versions}"
+        return f"SELECT {shown} FROM ({ranked}) WHERE _rank = 1 AND NOT {DELETED}"
 
     def _path(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.location}/{name}")

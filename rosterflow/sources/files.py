@@ -9,7 +9,7 @@ from rosterflow.storage import SharedPath
 
 # A backlog is taken in batches of this much per core, which bounds both what is cached and what a restart redoes.
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
-# The JSON in a file of this size is worth a shuffle, and the file has too few row groups to go round the cores.
+# The JSON in a file of this size is worth a shuffle, and the file has too few row groups to occupy the cores.
 _BYTES_TO_SPREAD = range(1024 * 1024, 16 * 1024 * 1024)
 
 

@@ -6,8 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow import crosscheck as sql
 from rosterflow.functions.dates import MICROS_PER_SECOND, micros_between
+from rosterflow.operators.joins import narrowed_for
 from rosterflow.operators.messages import message_version, valid_messages
 from rosterflow.schema import MESSAGE_ORDER
+from rosterflow.session import cached
 from rosterflow.sinks.keyed import KeyedTable, batch_version
 from rosterflow.sources.recorded import read_table, user_stream
 from rosterflow.sources.topics import Topic
@@ -80,7 +82,9 @@ def track_new_users(seen: DataFrame, known: DataFrame, table: KeyedTable, runner
     """Keep in ``table`` the ``sightings`` of ids that are not ``known``. The join sees each id once per batch."""
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(changed.join(known.select("id"), "id", "left_anti"), batch_version(batch_id), unique=True)
+        with cached(changed):
+            new = changed.join(narrowed_for(changed, known.select("id"), "id"), "id", "left_anti")
+            table.upsert(new, batch_version(batch_id), unique=True)
 
     return runner.run(seen, write, "update")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow.functions.dates import MICROS_PER_SECOND, micros_between
+from rosterflow.operators.joins import narrowed_for
 from rosterflow.session import cached
 from rosterflow.sinks.keyed import KeyedTable, batch_version
 from rosterflow.sources.recorded import stream_table
@@ -48,8 +49,8 @@ def settled_outcomes(
     asked = requests.select(*_ASKED).withWatermark("requested_at", max_delay)
     answers = first_arrivals(_answers(responses), ["request_id"], "finished_at", max_delay)
     deadline = F.col("requested_at") + F.lit(timedelta(seconds=timeout_seconds))
-    in_time = (F.col("request_id") == F.col("answer_to")) & F.col("finished_at").between(F.col("requested_at"), deadline)
-    return _outcomes(asked.join(answers.withColumnRenamed("request_id", "answer_to"), in_time, "left"), timeout_seconds)
+    match = (F.col("request_id") == F.col("answer_to")) & F.col("finished_at").between(F.col("requested_at"), deadline)
+    return _outcomes(asked.join(answers.withColumnRenamed("request_id", "answer_to"), match, "left"), timeout_seconds)
 
 
 def _answers(responses: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def track_outcomes(
         due = F.col("outcome").isin(*WORTH_RETRYING)
         with cached(changed):
             table.upsert(changed, batch_version(batch_id), unique=True)
-            listed = retries.current(changed).select("request_id", F.lit(True).alias("listed"))
+            listed = narrowed_for(changed, retries.read(), "request_id").selectExpr("request_id", "true AS listed")
             affected = changed.join(listed, "request_id", "left").where(due | F.col("listed"))
             retries.upsert(affected, batch_version(batch_id), deleted=~due, unique=True)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rosterflow.operators.joins import narrowed_for
 from rosterflow.operators.patches import field_patches, patched
 from rosterflow.session import cached
 from rosterflow.sinks.keyed import KeyedTable, batch_version
@@ -21,7 +22,8 @@ def consume_patches(messages: DataFrame, table: KeyedTable, runner: StreamRunner
 
     def write(patches: DataFrame, batch_id: int) -> None:
         with cached(patches):
-            table.upsert(patched(patches, table.current(patches)), batch_version(batch_id), unique=True)
+            users = narrowed_for(patches, table.read(), "id")
+            table.upsert(patched(patches, users), batch_version(batch_id), unique=True)
 
     return runner.run(field_patches(messages), write, "update")
 

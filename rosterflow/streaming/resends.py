@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow.operators.messages import valid_messages
-from rosterflow.schema import POSITION_COLUMNS
+from rosterflow.schema import MESSAGE_ORDER, POSITION_COLUMNS
 from rosterflow.session import cached
 from rosterflow.sinks.journal import Journal
 from rosterflow.sources.recorded import user_topic
@@ -26,14 +26,15 @@ def forward_once(
     messages: DataFrame, clean: Topic, receipts: Journal, runner: StreamRunner, max_delay: str | None = None
 ) -> StreamingQuery:
     """Publish, unchanged, one of every set of valid messages with the same payload bytes and the same timestamp."""
-    hashed = valid_messages(messages, fields=()).withColumn("payload_sha256", F.sha2("msg_value", 256))
-    copies = hashed.select(*_RECEIPT_COLUMNS, "msg_key", "msg_value")
-    kept = first_arrivals(copies, ["payload_sha256"], "msg_timestamp", max_delay)
+    # As bytes, the hash takes half the room in the shuffle and in the state.
+    digest = F.unhex(F.sha2("msg_value", 256)).alias("digest")
+    copies = valid_messages(messages, fields=()).select(digest, "id", *MESSAGE_ORDER, "msg_key", "msg_value")
+    kept = first_arrivals(copies, ["digest"], "msg_timestamp", max_delay)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             clean.publish(batch, runner.batch_name(batch, batch_id))
-            receipts.append(batch)
+            receipts.append(batch.withColumn("payload_sha256", F.lower(F.hex("digest"))))
 
     return runner.run(kept, write)
 

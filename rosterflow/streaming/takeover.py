@@ -1,5 +1,7 @@
 """Taking over from another consumer at the offsets that it last committed."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,7 @@ from rosterflow.operators.joins import lookup_join
 from rosterflow.schema import POSITION_COLUMNS, TABLE_COLUMNS, USER_COLUMNS
 from rosterflow.sinks.journal import Journal
 from rosterflow.sources.recorded import read_table, user_stream
-from rosterflow.sources.topics import EARLIEST_OFFSET, Topic
+from rosterflow.sources.topics import EARLIEST_OFFSET, KafkaTopic, Topic
 from rosterflow.storage import materialize
 from rosterflow.streaming.consumer import Consumer
 from rosterflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, StreamRunner
@@ -63,12 +65,18 @@ def resume_from_commits(
     data_dir: str,
     work_dir: str | None = None,
     source: Topic | None = None,
+    partitions: int = 0,
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
-    """Upsert only what the earlier consumer left unread, and list those users with their message's position."""
+    """Upsert only what the earlier consumer left unread, and list those users with their message's position.
+
+    Given the number of ``partitions`` of a Kafka ``source``, the broker does not even send what was consumed.
+    """
     workspace = Workspace(spark, "resume_from_commits", work_dir)
     # Written once, so that the batches do not each work the positions out again.
     positions = materialize(committed_positions(read_table(spark, data_dir, "consumer_commits")), "positions")
+    if partitions and isinstance(source, KafkaTopic):
+        source = replace(source, start_offsets=start_offsets(positions, partitions))
     table = workspace.table(columns=USER_COLUMNS | POSITION_COLUMNS)
     take_over(
         Consumer(table, workspace.dead_letters()),

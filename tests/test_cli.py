@@ -53,6 +53,12 @@ def test_a_load_replaces_what_was_consumed_before_it(run, tmp_path):
     assert tuples(run("scan", "store output"), "id", "email") == [(uid(1), "sent"), (uid(2), "loaded")]
 
 
+def test_scan_looks_users_up_by_id_in_any_case(run, tmp_path):
+    deliver(tmp_path / "imports", "user_imports", [{"import_seq": number, "id": uid(number)} for number in range(9)])
+    run("load", "imports store rejects")
+    assert tuples(run(f"scan --id {uid(2).upper()} {uid(5)} {uid(9)}", "store output"), "id") == [(uid(2),), (uid(5),)]
+
+
 def test_a_ready_made_job_by_name(run, awkward_data):
     assert_same(run("job offset_gap_audit", "output", data=awkward_data), run_sql(OFFSET_FINDINGS_SQL, awkward_data))
 

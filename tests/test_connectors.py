@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from rosterflow.schema import MESSAGE_COLUMNS, USER_FIELDS
 from rosterflow.sinks import dumps
 from rosterflow.sinks.cassandra import WRITE_TIME, CassandraTable
+from rosterflow.sources.recorded import user_stream
 from rosterflow.sources.topics import FolderTopic, KafkaTopic, from_kafka_columns, to_kafka_columns
 from rosterflow.storage import shared_root
 from rosterflow.streaming.runtime import StreamRunner
+from rosterflow.streaming.takeover import resume_from_commits
 from tests.support import at, deliver, frame, message, records, tuples, user
 
 
@@ -48,6 +50,18 @@ def test_kafka_options(spark):
     assert json.loads(resumed.read_options()["startingOffsets"]) == {"users_created": {"0": 7, "1": -2}}
 
 
+def test_a_takeover_asks_the_broker_only_for_the_backlog(spark, awkward_data, empty_data, monkeypatch):
+    asked = []
+
+    def subscribe(topic):
+        asked.append(json.loads(topic.read_options()["startingOffsets"]))
+        return user_stream(spark, empty_data)
+
+    monkeypatch.setattr(KafkaTopic, "stream", subscribe)
+    resume_from_commits(spark, awkward_data, source=KafkaTopic(spark, "broker.example:9092"), partitions=3)
+    assert asked == [{"users_created": {"0": 300, "1": 2**31, "2": -2}}]
+
+
 def test_kafka_rows_become_messages(spark):
     schema = "key binary, value binary, topic string, partition int, offset bigint, "
     schema += "timestamp timestamp, timestampType int, headers array<struct<key: string, value: binary>>"

@@ -7,7 +7,7 @@ import pytest
 
 from rosterflow.operators.edit_distance import similar_texts
 from rosterflow.plans.duplicates import similar_name_pairs, similar_names
-from rosterflow.plans.identity import IDENTITY_CLUSTERS_SQL, SavedClusters
+from rosterflow.plans.identity import IDENTITY_CLUSTERS_SQL, SavedClusters, golden_profiles
 from rosterflow.sources.recorded import read_table
 from tests.support import frame, records, run_sql, tuples, user
 
@@ -70,6 +70,13 @@ def test_namesakes_in_many_tiles_are_each_paired_once(spark):
     assert tuples(similar_names(frame(spark, "stored_users", users), users_per_tile=4)) == all_similar_users(users)
 
 
+def test_every_stored_id_is_mapped_to_the_profile_that_counts_it(spark, awkward_data, workspace):
+    profiles = golden_profiles(spark, awkward_data, workspace.root)
+    mapping = spark.read.parquet(workspace.path("person_of_id"))
+    assert tuples(mapping, "id") == tuples(read_table(spark, awkward_data, "stored_users"), "id")
+    assert tuples(mapping.groupBy("person_id").count()) == tuples(profiles, "person_id", "accounts")
+
+
 def test_extending_saved_clusters_batch_by_batch_equals_clustering_everyone(spark, recorded_data, workspace):
     first, *batches = read_table(spark, recorded_data, "stored_users").randomSplit([1.0, 1.0, 1.0], seed=1)
     SavedClusters.build(first, workspace.path("0"))

@@ -5,8 +5,8 @@ import re
 
 import pytest
 
+from rosterflow.operators.joins import KEYS_PER_FILTER
 from rosterflow.plans import loading, reports, responses, stages, topic_audits
-from rosterflow.sinks.keyed import KEYS_PER_FILTER
 from rosterflow.sources.topics import FolderTopic
 from tests.support import deliver, message, plan_of
 
