@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow import crosscheck as sql
+from rosterflow.operators.latest import one_per_key
 from rosterflow.operators.messages import decode_payloads
 from rosterflow.plans.delivery_audits import LOST_SENDS_SQL, lost_sends
 from rosterflow.schema import MESSAGE_FIELDS
@@ -56,7 +57,7 @@ def resend_lost_profiles(
     source, responses = user_topic(spark, data_dir), read_table(spark, data_dir, "api_responses")
     lost = workspace.save(lost_sends(read_table(spark, data_dir, "api_requests"), responses, source.read()), "lost")
     producer = Producer(topic or workspace.topic(f"{source.name}_retry"), workspace.rejected_responses())
-    producer.publish(responses.join(lost, "request_id", "left_semi"))
+    producer.publish(one_per_key(responses, ["request_id"]).join(lost, "request_id", "left_semi"))
     return decode_payloads(producer.topic.read(), MESSAGE_FIELDS).select(*MESSAGE_FIELDS)
 
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from rosterflow import crosscheck as sql
 from rosterflow import storage
-from rosterflow.functions.dates import utc_date, utc_day
+from rosterflow.functions.dates import utc_date
 from rosterflow.operators.latest import one_per_key
 from rosterflow.operators.messages import payload_bytes
 from rosterflow.schema import MESSAGE_COLUMNS, MESSAGE_IDENTITY
+from rosterflow.session import cached
 from rosterflow.sources.files import read_parquet
 from rosterflow.sources.recorded import stream_table
 from rosterflow.sources.topics import Topic
@@ -33,10 +34,11 @@ class MessageArchive:
 
         Copies of a message share its day, so only the positions in the days that the batch touches are read.
         """
-        days = messages.agg(F.collect_set(utc_day(F.col("msg_timestamp")))).first()[0]
-        archived = self.read().where(F.unix_date("msg_date").isin(days))
-        fresh = one_per_key(messages.select(*MESSAGE_COLUMNS), _IDENTITY).join(archived, _IDENTITY, "left_anti")
-        storage.append(fresh.withColumn("msg_date", utc_date(F.col("msg_timestamp"))), self.location, _FOLDERS)
+        dated = messages.select(*MESSAGE_COLUMNS, utc_date(F.col("msg_timestamp")).alias("msg_date"))
+        day = F.unix_date("msg_date")
+        with cached(one_per_key(dated, _IDENTITY)) as batch:
+            archived = self.read().where(day.isin(batch.agg(F.collect_set(day)).first()[0]))
+            storage.append(batch.join(archived, _IDENTITY, "left_anti"), self.location, _FOLDERS)
 
     def read(self) -> DataFrame:
         """The archived messages with their ``msg_date``."""

@@ -1,5 +1,7 @@
 """The consumer: topic messages in, one row per user id out."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +53,13 @@ class Consumer:
         return runner.run(messages, self.write)
 
     def write(self, messages: DataFrame, batch_id: int = 0) -> None:
-        """Handle one batch, parsing each payload once."""
+        """Handle one batch, reading and parsing each payload once."""
+        with self.written(messages):
+            pass
+
+    @contextmanager
+    def written(self, messages: DataFrame) -> Iterator[DataFrame]:
+        """Handle one batch, and keep its judged messages for a block that would otherwise read the source again."""
         fields = [name for name in self.table.columns if name != "id" and name not in MESSAGE_COLUMNS]
         judged = judge_messages(messages, fields)
         if self.apply_deletions:
@@ -65,6 +73,7 @@ class Consumer:
             else:
                 self.table.upsert(accepted(batch), message_version())
             log_outcomes(batch, "Messages")
+            yield batch
 
 
 def consume_users_to_table(

@@ -48,13 +48,13 @@ def take_over(
     """Consume the backlog after ``positions``, and record in ``commits`` which offsets every batch finished."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        consumer.write(batch)
-        ranges = batch.groupBy("msg_partition", "planned_at").agg(
-            F.min("msg_offset").alias("start_offset"), (F.max("msg_offset") + 1).alias("end_offset")
-        )
-        commits.append(
-            ranges.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "committed_at": F.current_timestamp()})
-        )
+        with consumer.written(batch) as judged:
+            ranges = judged.groupBy("msg_partition", "planned_at").agg(
+                F.min("msg_offset").alias("start_offset"), (F.max("msg_offset") + 1).alias("end_offset")
+            )
+            commits.append(
+                ranges.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "committed_at": F.current_timestamp()})
+            )
 
     consumer.table.ensure()
     return runner.run(backlog(messages, positions).withColumn("planned_at", F.current_timestamp()), write)

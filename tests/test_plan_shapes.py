@@ -6,7 +6,8 @@ import re
 import pytest
 
 from rosterflow.operators.joins import KEYS_PER_FILTER
-from rosterflow.plans import loading, reports, responses, stages, topic_audits
+from rosterflow.plans import loading, privacy, reports, responses, stages, topic_audits
+from rosterflow.sources.recorded import read_table
 from rosterflow.sources.topics import FolderTopic
 from tests.support import deliver, message, plan_of
 
@@ -27,6 +28,14 @@ def test_json_is_parsed_once_in_the_jvm_and_reduced_before_the_only_shuffle(spar
     ]
 
 
+def test_copies_are_thinned_before_the_join_that_erases_rows(spark, recorded_data):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    imports = read_table(session, recorded_data, "user_imports")
+    plan = steps(plan_of(privacy.erase(imports, ["import_seq"], imports["id"], imports.limit(5)).remaining))
+    assert plan.index("WindowGroupLimit") < plan.index("Exchange")
+
+
 def test_other_topics_are_left_out_by_the_scan(spark, recorded_data):
     assert "EqualTo(topic,users_created)" in plan_of(stages.current_users(spark, recorded_data))
 

@@ -63,6 +63,11 @@ class CrashingRunner(StreamRunner):
         return super().run(stream, write, mode)
 
 
+def rows_read(queries) -> int:
+    """What the queries took from their sources; a batch that is computed twice counts twice."""
+    return sum(report.numInputRows for query in queries for report in query.recentProgress)
+
+
 @pytest.fixture
 def runner(workspace):
     return CrashingRunner(workspace.path("checkpoint"))
@@ -121,8 +126,8 @@ def test_takeover(spark, awkward_data, workspace, pieces, runner, expect, quaran
     positions = takeover.committed_positions(earlier)
     job = consumer.Consumer(workspace.table(columns=USER_COLUMNS | POSITION_COLUMNS), quarantine)
     commits = takeover.commit_journal(spark, workspace.path("commits"))
-    for messages in pieces():
-        takeover.take_over(job, messages, positions, commits, runner)
+    queries = [takeover.take_over(job, messages, positions, commits, runner) for messages in pieces()]
+    assert rows_read(queries) == user_topic(spark, awkward_data).read().count()
     expect(job.table.read(), takeover.BACKLOG_USERS_SQL)
     assert takeover.start_offsets(positions, 3) == {0: 300, 1: 2**31, 2: -2}
     now = takeover.committed_positions(earlier.unionByName(commits.read()))
@@ -140,8 +145,8 @@ def test_producer(spark, awkward_data, workspace, pieces, runner, expect):
 
 def test_archive(spark, awkward_data, workspace, pieces, runner, expect):
     job = archive.MessageArchive(spark, workspace.path("archive"))
-    for messages in pieces("topic_messages"):
-        runner.run(messages, job.append)
+    queries = [runner.run(messages, job.append) for messages in pieces("topic_messages")]
+    assert rows_read(queries) == read_table(spark, awkward_data, "topic_messages").count()
     expect(job.read().drop("msg_date"), "SELECT DISTINCT * FROM topic_messages")
     replayed = FolderTopic(spark, job.location).read()
     assert tuples(replayed, *MESSAGE_COLUMNS) == tuples(user_topic(spark, awkward_data).read().distinct())
