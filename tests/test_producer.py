@@ -1,8 +1,12 @@
 """Judging, flattening and publishing responses. The broken bodies are made up for the tests."""
 
 import json
+import random
 import uuid
 from collections import Counter
+from contextlib import suppress
+from functools import reduce
+from operator import getitem
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -26,6 +30,45 @@ def without(path: str) -> dict:
     return whole
 
 
+def plainly_flattened(result) -> dict:
+    """The flat fields of a profile. Raises ``LookupError`` or ``TypeError`` if it lacks a path."""
+    leaves = {field: [reduce(getitem, path.split("."), result) for path in FIELD_PATHS[field]] for field in FIELD_PATHS}
+    texts = {field: None if found[0] is None else str(found[0]) for field, found in leaves.items()}
+    return texts | {"address": "{} {}, {}, {}, {}".format(*leaves["address"])}
+
+
+def damaged_body(draw: random.Random) -> str:
+    """A body in which some values have the wrong type, and some characters may be lost, added or cut off."""
+
+    def damaged(value):
+        if draw.random() < 0.02:
+            return draw.choice([None, "", 7, *([[value], {}] if isinstance(value, dict) else [])])
+        return {key: damaged(member) for key, member in value.items()} if isinstance(value, dict) else value
+
+    text = json.dumps({"results": [damaged(profile()) for _ in range(draw.randint(1, 3))], "info": {"page": 1}})
+    place = draw.randrange(len(text))
+    altered = text[:place] + draw.choice(["", *'"\\{}[],:0\n\'']) + text[place + draw.randint(0, 1) :]
+    return draw.choice([text, text, altered, altered, text[:place], text.replace(": 1}", ": NaN}")])
+
+
+def test_damaged_bodies_give_exactly_the_profiles_that_a_plain_parser_finds(spark, tmp_path):
+    draw = random.Random(11)
+    rows = [response(number, body=damaged_body(draw)) for number in range(3_000)]
+    strict, expected = json.JSONDecoder(parse_constant=int), {}
+    for row in rows:
+        for index in range(3):
+            with suppress(ValueError, LookupError, TypeError):
+                document, _ = strict.raw_decode(row["body"].lstrip())
+                expected[row["request_id"], index] = plainly_flattened(document["results"][index])
+
+    folder = data_folder(tmp_path, api_responses=rows)
+    every = records(responses.explode_all_results(spark, folder))
+    assert {(row.pop("request_id"), row.pop("result_index")): row for row in every} == expected
+    firsts = {row.pop("request_id"): row for row in records(responses.flatten_responses(spark, folder).drop("id"))}
+    assert firsts == {number: fields for (number, index), fields in expected.items() if index == 0}
+    assert 500 < len(firsts) < 2_500
+
+
 def test_the_first_reason_that_applies_is_given(spark):
     cases = [
         (response(0, profile(), error=""), "transport_error", None),
@@ -94,19 +137,10 @@ def test_offered_profiles_are_the_first_results_that_are_not_empty(spark, tmp_pa
 
 
 def test_typed_profiles_equal_a_plain_flattening(spark, data_dir):
-    def leaf(value, path):
-        for key in path.split("."):
-            value = value[key]
-        return value
-
     expected = {}
     for row in records(read_table(spark, data_dir, "typed_responses")):
-        try:
-            leaves = {field: [leaf(row["results"][0], path) for path in paths] for field, paths in FIELD_PATHS.items()}
-        except (TypeError, IndexError):
-            continue
-        address = "{} {}, {}, {}, {}".format(*leaves["address"])
-        expected[row["archive_id"]] = {field: found[0] for field, found in leaves.items()} | {"address": address}
+        with suppress(TypeError, IndexError):
+            expected[row["archive_id"]] = plainly_flattened(row["results"][0])
 
     flattened = records(responses.flatten_typed_profiles(spark, data_dir))
     assert len({row.pop("id") for row in flattened}) == len(expected)
