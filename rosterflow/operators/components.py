@@ -2,23 +2,18 @@
 
 The method is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
 Every node joins the neighbour with the least hash, which shrinks any graph by a constant factor per step, so the total
-work is linear in the edges. What is left once it fits a fixed bound is finished by one task.
+work is linear in the edges. Steps repeat until no edge is left.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.operators.groups import SALT, salt
-from rosterflow.session import ship_with_tasks
-from rosterflow.storage import materialize
-
-ship_with_tasks(__name__)
-
-EDGES_FOR_ONE_TASK = 200_000
+from rosterflow.operators.joins import join_for
+from rosterflow.storage import Scratch, materialize
 
 
 def star_edges(holdings: DataFrame) -> DataFrame:
@@ -34,56 +29,37 @@ def star_edges(holdings: DataFrame) -> DataFrame:
     return edges.select(F.col("leader").alias("a"), F.col("node").alias("b"))
 
 
-def connected_components(edges: DataFrame, edges_for_one_task: int = EDGES_FOR_ONE_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For every ``node`` on an edge ``a``-``b``, a ``component`` label, which is one of that component's nodes."""
-    edges = materialize(edges.select("a", "b"), "edges")
-    contractions = []
-    for step in count():
-        leaders = materialize(_choose_leaders(edges, step), "leaders")
-        contractions.append(leaders)
-        edges = materialize(_contract(edges, leaders), "edges")
-        if edges.count() <= edges_for_one_task:
-            break
-
-    labels = edges.coalesce(1).mapInArrow(_union_find, contractions[0].schema)
-    for leaders in reversed(contractions):
-        later = labels.toDF("component", "merged_into")
-        labels = leaders.join(later, "component", "left").select(
-            "node", F.coalesce("merged_into", "component").alias("component")
-        )
-    return labels
+    with Scratch() as scratch:
+        edges = scratch.keep(edges.select("a", "b"), "edges")
+        contractions = []
+        for step in count():
+            leaders = scratch.keep(_choose_leaders(edges, step), "leaders")
+            join = join_for(leaders)
+            contractions.append((leaders, join))
+            edges = scratch.keep(_contract(edges, leaders, join), "edges", replacing=edges)
+            if not edges.count():
+                break
+
+        labels, join = contractions.pop()
+        for leaders, next_join in reversed(contractions):
+            merged = join(leaders, labels.toDF("component", "merged_into"), ["component"], "left", spread_by="node")
+            labels, join = merged.select("node", F.coalesce("merged_into", "component").alias("component")), next_join
+        return materialize(labels, "components")
 
 
 def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
-    ranked = (F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("node")) for end in ("a", "b"))
+    # The first step goes by the nodes' own order, which finishes every star around a least node at once.
+    ranks = {end: F.xxhash64(F.lit(step), end) if step else F.lit(0) for end in ("a", "b")}
+    ranked = (F.struct(rank.alias("rank"), F.col(end).alias("node")) for end, rank in ranks.items())
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    # Both sides are plain tables, which lets adaptive execution split the partition of a hub.
-    for end in ("a", "b"):
-        edges = edges.join(leaders.toDF(end, f"{end}_leader"), end)
+def _contract(edges: DataFrame, leaders: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
+    for end, other in (("a", "b"), ("b", "a")):
+        edges = join(edges, leaders.toDF(end, f"{end}_leader"), [end], spread_by=other)
     ends = ("a_leader", "b_leader")
     between = edges.where(F.col("a_leader") != F.col("b_leader"))
     return between.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents = {}
-
-    def root(node):
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parent
-        return node
-
-    node_type = None
-    for batch in batches:
-        node_type = batch["a"].type
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-            # The least node stays the root, so that labels do not depend on the order of the edges.
-            low, high = sorted((root(a), root(b)))
-            parents[high] = low
-    if nodes := list(parents):
-        yield pa.record_batch({"node": pa.array(nodes, node_type), "component": pa.array(map(root, nodes), node_type)})

@@ -1,6 +1,6 @@
 """Joining rows to a lookup table when a single key holds many of the rows, or the rows need little of the table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +25,21 @@ def lookup_join(
 
     Measuring reads ``lookup`` once more, so write it first if it is costly to compute.
     """
-    if _size_as_json(lookup) <= limit_bytes:
-        return rows.join(F.broadcast(lookup), list(key), how)
-    return salted_join(rows, lookup, key, how, spread_by=spread_by)
+    return join_for(lookup, limit_bytes)(rows, lookup, key, how, spread_by=spread_by)
+
+
+def join_for(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> Callable[..., DataFrame]:
+    """Measure a table once, and return the form of ``lookup_join`` that suits any table of its size."""
+    return _broadcast_join if _size_as_json(lookup) <= limit_bytes else salted_join
+
+
+def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """For a join without busy keys: spare the other side its shuffle if ``lookup`` measures at most ``limit_bytes``."""
+    return F.broadcast(lookup) if _size_as_json(lookup) <= limit_bytes else lookup
+
+
+def _broadcast_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", **_) -> DataFrame:
+    return rows.join(F.broadcast(lookup), list(key), how)
 
 
 def salted_join(

@@ -1,4 +1,4 @@
-"""Paths on the cluster's shared file system. Nothing here deletes or overwrites a file."""
+"""Paths on the cluster's shared file system. Nothing here overwrites a file, and only ``Scratch`` removes its own."""
 
 import secrets
 import tempfile
@@ -7,6 +7,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Dictionaries are slow to build, and would make a table look small enough to broadcast when it is not.
+_INTERMEDIATE = {"parquet.enable.dictionary": "false"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
@@ -48,8 +51,34 @@ def append(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) ->
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Cut lineage with a table in the shared folder, which survives lost executors and has a known size."""
-    # Dictionaries are slow to build, and would make the table look small enough to broadcast when it is not.
-    return save(rows, fresh_folder(rows.sparkSession, label), **{"parquet.enable.dictionary": "false"})
+    return save(rows, fresh_folder(rows.sparkSession, label), **_INTERMEDIATE)
+
+
+class Scratch:
+    """Materializes the tables that only one ``with`` block needs, and removes them at its end."""
+
+    def __init__(self):
+        self._made: dict[DataFrame, SharedPath] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        for table in list(self._made):
+            self.release(table)
+
+    def keep(self, rows: DataFrame, label: str, replacing: DataFrame | None = None) -> DataFrame:
+        """Write ``rows`` to a new folder, then release the earlier table of a loop that they are ``replacing``."""
+        folder = fresh_folder(rows.sparkSession, label)
+        table = save(rows, folder, **_INTERMEDIATE)
+        self._made[table] = SharedPath(rows.sparkSession, folder)
+        if replacing is not None:
+            self.release(replacing)
+        return table
+
+    def release(self, table: DataFrame) -> None:
+        """Remove a table that ``keep`` returned."""
+        self._made.pop(table)._remove()
 
 
 def run_once(spark: SparkSession, marker: str, step: Callable[[], None]) -> None:
@@ -120,3 +149,6 @@ class SharedPath:
         finally:
             stream.close()
         draft.move_to(self)
+
+    def _remove(self) -> None:
+        self._files.delete(self._path, True)

@@ -84,13 +84,12 @@ def test_covering_blocks_tile_their_range_exactly(spark):
         assert len(row["blocks"]) <= 11 * 126
 
 
-@pytest.mark.parametrize("edges_for_one_task", [0, 40, 10_000])
-def test_components_of_long_chains_cycles_and_hubs(spark, edges_for_one_task):
+def test_components_of_long_chains_cycles_and_hubs(spark):
     chain, cycle, hub = range(1_000), range(1_000, 1_200), range(2_000, 2_500)
     edges = [(node, node + 1) for node in chain[:-1]] + [(cycle[place - 1], node) for place, node in enumerate(cycle)]
     edges += [(node, hub[-1]) for node in hub] + [(7_000, 7_001), (7_001, 7_000)]
     members = {}
-    for node, label in tuples(connected_components(spark.createDataFrame(edges, "a int, b int"), edges_for_one_task)):
+    for node, label in tuples(connected_components(spark.createDataFrame(edges, "a int, b int"))):
         members.setdefault(label, []).append(node)
     assert sorted(members.values()) == [list(chain), list(cycle), list(hub), [7_000, 7_001]]
     assert all(label in nodes for label, nodes in members.items())
