@@ -11,7 +11,8 @@ import numpy as np
 
 UNKNOWN = -1
 _STEPS = 40
-_SMOOTHING = 0.25
+# One imagined row for each label, in which two voters are mostly silent, keeps every chance above zero.
+_IMAGINED_ROW = np.array([[0.95, 0.02], [0.02, 0.01]])[..., None, None]
 
 
 class LabelModel(NamedTuple):
@@ -49,10 +50,8 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
     for _ in range(_STEPS):
         belief = np.where(labels == UNKNOWN, belief, labels)
         weights = counts * np.stack([1 - belief, belief])
-        # The imagined rows are mostly silent and mostly negative, so that without evidence nothing is positive.
         prior = (weights[1].sum() + 0.1) / (weights.sum() + 1)
-        imagined = _SMOOTHING * np.array([[[4, 0.04], [0.04, 0.02]], [[1, 1], [1, 1]]])[..., None, None]
-        joint = np.einsum("yr,ari,brj->yabij", weights, says, says, optimize=True) + imagined
+        joint = np.einsum("yr,ari,brj->yabij", weights, says, says, optimize=True) + _IMAGINED_ROW
         joint /= joint.sum((1, 2), keepdims=True)
         model = LabelModel(prior, joint, _spanning_tree(_dependence(prior, joint)))
         belief = model.posterior(votes)

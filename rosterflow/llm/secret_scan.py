@@ -33,7 +33,7 @@ PATTERNS = {
 }
 # How the vocabulary's tokenizer splits a text into words.
 _WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Looks random but is no secret: UUIDs, hex digests from MD5 to SHA-512, integrity hashes, ULIDs and content ids.
+# Looks random but is no secret: UUIDs, hex digests from MD5 to SHA-512, integrity hashes, ULIDs, content ids, times.
 _PUBLIC_VALUES = re.compile(
     r"""(?<![A-Za-z0-9])(?:
         (?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})
@@ -41,6 +41,7 @@ _PUBLIC_VALUES = re.compile(
       | sha(?:1|256|384|512)-[A-Za-z0-9+/]+
       | [0-7][0-9A-HJKMNP-TV-Z]{25}
       | Qm[1-9A-HJ-NP-Za-km-z]{44}
+      | [0-9]{4}(?:-?[0-9]{2}){2}T[0-9]{2}(?:-?[0-9]{2}){0,2}Z?
     )(?![A-Za-z0-9])""",
     re.VERBOSE,
 )

@@ -105,15 +105,20 @@ def _as_points(rows: DataFrame, extents: list[list[float | None]], heaviest_grou
     return grouped.select("key", "size", "text_crc32", member.alias("member"), point.alias("point"))
 
 
+def _node_table(spark: SparkSession, nodes: pa.Table) -> DataFrame:
+    """At most one row for each shard, to be broadcast. Spark would stop reading at a run of empty Arrow chunks."""
+    return F.broadcast(spark.createDataFrame(nodes.combine_chunks()))
+
+
 def _split_level(points: DataFrame, dimensions: int) -> DataFrame:
-    cuts = points.sparkSession.createDataFrame(_weighted_medians(points, _widest_axes(points, dimensions)))
+    cuts = _node_table(points.sparkSession, _weighted_medians(points, _widest_axes(points, dimensions)))
     left_span = F.shiftright("span", 1)
     goes_right = F.col("point")[F.col("axis")] >= F.col("cut")
     children = {
         "shard": F.when(goes_right, F.col("shard") + left_span).otherwise(F.col("shard")),
         "span": F.when(goes_right, F.col("span") - left_span).when(~goes_right, left_span).otherwise(F.col("span")),
     }
-    return points.join(F.broadcast(cuts), "shard", "left").withColumns(children).select(points.columns)
+    return points.join(cuts, "shard", "left").withColumns(children).select(points.columns)
 
 
 def _widest_axes(points: DataFrame, dimensions: int) -> pa.Table:
@@ -136,7 +141,7 @@ def _weighted_medians(points: DataFrame, searches: pa.Table) -> pa.Table:
     found = [pa.schema({"shard": pa.int32(), "axis": pa.int32(), "cut": pa.int64()}).empty_table()]
     position, before = F.col("point")[F.col("axis")], F.col("before")
     while searches.num_rows:
-        open_nodes = F.broadcast(points.sparkSession.createDataFrame(searches))
+        open_nodes = _node_table(points.sparkSession, searches)
         inside = points.join(open_nodes, "shard").withColumn("at", position).where("at BETWEEN low AND high")
         bucket = F.expr(f"(at - low) div ((high - low) div {_BUCKETS} + 1)").alias("bucket")
         histogram = inside.groupBy("shard", "axis", "wanted", bucket).agg(

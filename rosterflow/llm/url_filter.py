@@ -98,7 +98,9 @@ def rate_hosts(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE)
         return materialize(rated.drop("trusted"), "host-ratings")
 
 
-def filter_urls(pages: DataFrame, rules: Mapping[str, str] = RULES, seeds: DataFrame | None = None) -> DataFrame:
+def filter_urls(
+    pages: DataFrame, rules: Mapping[str, str] = RULES, seeds: DataFrame | None = None, tolerance: float = TOLERANCE
+) -> DataFrame:
     """The columns of ``match_rules`` with a ``verdict`` for every page, and its host's ``trust`` and ``distrust``.
 
     Where no rule fits, the host's rating decides; a host that no rank reaches, or an empty one, is allowed. ``seeds``
@@ -106,7 +108,8 @@ def filter_urls(pages: DataFrame, rules: Mapping[str, str] = RULES, seeds: DataF
     other columns are ignored.
     """
     matched = match_rules(pages, rules)
-    ratings = rate_hosts(host_links(pages), seed_hosts(matched) if seeds is None else seeds.select("host", "trusted"))
+    seeds = seed_hosts(matched) if seeds is None else seeds.select("host", "trusted")
+    ratings = rate_hosts(host_links(pages), seeds, tolerance)
     rated = lookup_join(matched, ratings, ["host"], "left", spread_by="page_id").fillna(0.0, ["trust", "distrust"])
     verdict = F.coalesce("verdict", F.when(F.col("blocked"), "block").otherwise("allow"))
     return rated.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "trust", "distrust")
