@@ -3,6 +3,9 @@
 Every metric has a baseline per hour of the day, so the daily producer burst is normal at its usual time and its absence
 is not. Baselines are medians, which incidents in the training data hardly move. A departure is measured against both
 the day-to-day spread and the chance variation of an hour with that many messages, so quiet hours raise no false alarms.
+
+Every hour from the first message to the last is scored. In the baseline a day weighs as much as it has hours with
+messages, so neither a long outage nor the years that one wrong clock adds can make silence look normal.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,14 +19,12 @@ from rosterflow.storage import materialize
 from rosterflow.workspace import Workspace
 
 ALARM_SCORE = 4.0
-# Silence is watched for this long. Otherwise one message from a wrong clock would make years of it look normal.
-WATCHED_SILENCE_HOURS = 7 * 24
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
 
 
 def hourly_totals(messages: DataFrame) -> DataFrame:
-    """Counts and sizes for every hour with messages, and for the silent hours that follow one up to the last."""
+    """Counts and sizes for every hour from the first message to the last, with the ``day_weight`` of its UTC day."""
     valid = F.isnull("reason")
     nulls = {f"null_{field}": valid & F.isnull(field) for field in DATA_FIELDS}
     facts = judge_messages(messages).select(
@@ -37,11 +38,11 @@ def hourly_totals(messages: DataFrame) -> DataFrame:
     sizes = {"mean_size": F.avg("size"), "size_deviation": F.stddev_pop("size")}
     busy = facts.distinct().groupBy("hour").agg(*(total.alias(name) for name, total in (counts | sizes).items()))
     busy = materialize(busy, "hourly-totals")
-    last_hour, deviation = busy.agg(F.max("hour"), _pooled_deviation()).first()
-    watched = F.sequence("hour", F.least(F.col("hour") + WATCHED_SILENCE_HOURS, F.lit(last_hour)))
-    hours = busy.select(F.explode(watched).alias("hour")).distinct()
+    first, end, deviation = busy.agg(F.min("hour"), F.max("hour") + 1, _pooled_deviation()).first()
+    hours = messages.sparkSession.range(first or 0, end or 0).toDF("hour")
     totals = hours.join(busy, "hour", "left").fillna(0, list(counts))
-    return totals.withColumn("usual_size_deviation", F.lit(deviation).cast("double"))
+    day_weight = F.count_if(F.col("messages") > 0).over(Window.partitionBy(F.floor(F.col("hour") / 24)))
+    return totals.withColumns({"usual_size_deviation": F.lit(deviation).cast("double"), "day_weight": day_weight})
 
 
 def _pooled_deviation() -> Column:
@@ -70,18 +71,23 @@ def measurements(totals: DataFrame) -> DataFrame:
         *(share(f"null_share.{field}", F.col(f"null_{field}"), messages - rejected) for field in DATA_FIELDS),
     )
     hour_start = F.timestamp_seconds(F.col("hour") * SECONDS_PER_HOUR).alias("hour_start")
-    measured = totals.select(hour_start, F.pmod("hour", F.lit(24)).alias("hour_of_day"), F.inline(metrics))
-    return measured.where(F.isnotnull("observed"))
+    hour_of_day = F.pmod("hour", F.lit(24)).alias("hour_of_day")
+    return totals.select(hour_start, hour_of_day, "day_weight", F.inline(metrics)).where(F.isnotnull("observed"))
 
 
 def learn_baseline(measured: DataFrame) -> DataFrame:
     """Per metric and hour of the day, the ``expected`` value and the usual level with its spread over the days."""
+
+    def median(value: Column | str) -> Column:
+        return F.percentile(value, 0.5, F.col("day_weight"))
+
     key = ("metric", "hour_of_day")
     deviation = F.abs(F.col("level") - F.col("usual_level"))
     return (
-        measured.withColumn("usual_level", F.median("level").over(Window.partitionBy(*key)))
+        measured.where(F.col("day_weight") > 0)
+        .withColumn("usual_level", median("level").over(Window.partitionBy(*key)))
         .groupBy(*key, "usual_level")
-        .agg(F.median("observed").alias("expected"), (F.median(deviation) * _MAD_TO_SIGMA).alias("spread"))
+        .agg(median("observed").alias("expected"), (median(deviation) * _MAD_TO_SIGMA).alias("spread"))
     )
 
 

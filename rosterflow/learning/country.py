@@ -1,24 +1,24 @@
 """Learning each country's forms of phone, post code and name, to fill in the country where an address lacks it."""
 
-import json
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rosterflow import storage
 from rosterflow.functions.addresses import NULL_TEXT, country_of
 from rosterflow.learning.evaluation import report_quality
+from rosterflow.operators.joins import lookup_join
 from rosterflow.sources.recorded import read_table
-from rosterflow.storage import SharedPath
 from rosterflow.workspace import Workspace
 
-# Together these two bound the model's size. There is room for every real country; broken addresses can end in any
-# number of other texts, which are rare and not worth predicting.
-MAX_COUNTRIES = 256
-FEATURE_SLOTS = 1 << 12
+# Each of this many possible clues is taken to have been seen this often in every country.
+POSSIBLE_CLUES = 4096
+SMOOTHING = 0.005
+# The clue that every user has. Its counts are those of the countries themselves.
+_ANYONE = ""
+# Scores are added up in these parts of a unit, as integers, so that the order of the rows cannot change them.
+_SCORE_UNITS = 10**9
 
 
 def clues() -> Column:
@@ -35,7 +35,7 @@ def clues() -> Column:
         "plain name": (F.array_size(letters) == 0).cast("string"),
     }
     words = F.array(*(F.concat(F.lit(f"{name}: "), F.nullif(value, F.lit(""))) for name, value in named.items()))
-    return F.array_union(F.array_compact(words), marks)
+    return F.array_union(F.array_prepend(F.array_compact(words), _ANYONE), marks)
 
 
 def _form(text: Column) -> Column:
@@ -48,48 +48,52 @@ def _unicode_page(letter: Column) -> Column:
 
 @dataclass(frozen=True)
 class CountryModel:
-    """A naive Bayes classifier over ``countries``, which is trained in one pass; none if there was nothing to learn."""
+    """A naive Bayes classifier over any number of countries, kept as a table and applied by joins.
 
-    countries: list[str]
-    classifier: NaiveBayesModel | None
+    ``counts`` has, for each ``clue`` and ``country``, the ``users`` with both and all their ``clues`` together.
+    """
+
+    counts: DataFrame
 
     @classmethod
     def fit(cls, users: DataFrame) -> "CountryModel":
         """Train on the users that have a ``known_country``."""
         known = users.where(F.isnotnull("known_country"))
-        commonest = known.groupBy("known_country").count().orderBy(F.desc("count"), "known_country").take(MAX_COUNTRIES)
-        countries = [row.known_country for row in commonest]
-        if not countries:
-            return cls([], None)
-        label = F.array_position(F.lit(countries), F.col("known_country")) - 1
-        examples = _with_features(known.withColumn("label", label).where(F.col("label") >= 0))
-        return cls(countries, NaiveBayes(smoothing=0.005).fit(examples))
-
-    def save(self, spark: SparkSession, location: str) -> None:
-        if self.classifier:
-            self.classifier.save(f"{location}/classifier")
-        SharedPath(spark, f"{location}/countries.json").create_text(json.dumps(self.countries))
+        alike = known.groupBy(F.col("known_country").alias("country"), clues().alias("pattern")).count()
+        pairs = alike.withColumn("clue", F.explode("pattern")).groupBy("clue", "country")
+        return cls(pairs.agg(F.sum("count").alias("users"), F.sum(F.col("count") * F.size("pattern")).alias("clues")))
+
+    def save(self, location: str) -> "CountryModel":
+        """Write the counts, and return a model that reads them instead of counting again."""
+        return CountryModel(storage.save(self.counts, location))
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "CountryModel":
-        countries = json.loads(SharedPath(spark, f"{location}/countries.json").read_text())
-        return cls(countries, NaiveBayesModel.load(f"{location}/classifier") if countries else None)
+        return cls(spark.read.parquet(location))
 
     def predict(self, users: DataFrame) -> DataFrame:
-        """Add each user's most likely ``predicted_country`` and its probability, ``confidence``."""
-        if not self.classifier:
-            nulls = {"predicted_country": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-            return users.withColumns(nulls)
-        return self.classifier.transform(_with_features(users)).select(
-            *users.columns,
-            F.get(F.lit(self.countries), F.col("prediction").cast("int")).alias("predicted_country"),
-            F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+        """Add each user's most likely ``predicted_country`` and its probability, ``confidence``; null if untrained.
+
+        Users with the same clues are scored once.
+        """
+        described = users.withColumn("pattern", clues())
+        patterns = described.select("pattern").distinct().withColumn("clue", F.explode("pattern"))
+        unseen = F.size("pattern") * F.log(SMOOTHING / (F.col("clues") + SMOOTHING * POSSIBLE_CLUES))
+        term = F.when(F.col("clue") == _ANYONE, F.log("users") + unseen).otherwise(F.log1p(F.col("users") / SMOOTHING))
+        behind = F.max("score").over(Window.partitionBy("pattern")) - F.col("score")
+        verdicts = (
+            lookup_join(patterns, self.counts, ["clue"], spread_by="pattern")
+            .groupBy("pattern", "country")
+            .agg(F.sum((term * _SCORE_UNITS).cast("bigint")).alias("score"))
+            .withColumn("behind", behind / _SCORE_UNITS)
+            .groupBy("pattern")
+            .agg(
+                F.min(F.struct("behind", "country"))["country"].alias("predicted_country"),
+                F.round(1 / F.sum(F.exp(-F.col("behind"))), 9).alias("confidence"),
+            )
         )
-
-
-def _with_features(users: DataFrame) -> DataFrame:
-    hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=FEATURE_SLOTS, binary=True)
-    return hashing.transform(users.withColumn("clues", clues()))
+        verdicts = storage.materialize(verdicts, "country-verdicts")
+        return lookup_join(described, verdicts, ["pattern"], "left", spread_by="id").drop("pattern")
 
 
 def learn_missing_country(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -99,8 +103,7 @@ def learn_missing_country(spark: SparkSession, data_dir: str, work_dir: str | No
     users = read_table(spark, data_dir, "stored_users").withColumns(
         {"known_country": F.when(~country.isin("", NULL_TEXT), country), "held_out": F.col("id").rlike(r"[0-3]\z")}
     )
-    model = CountryModel.fit(users.where(~F.col("held_out")))
-    model.save(spark, workspace.path("model"))
+    model = CountryModel.fit(users.where(~F.col("held_out"))).save(workspace.path("model"))
     predicted = model.predict(users).select("id", "known_country", "held_out", "predicted_country", "confidence")
     predicted = workspace.save(predicted, "predictions")
     report_quality(predicted, "known_country", "predicted_country", workspace.path("quality"))

@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.contacts import phone_key, text_key
+from rosterflow.functions.jsontext import digest
 from rosterflow.learning.evaluation import report_quality
+from rosterflow.operators.groups import with_group_totals
 from rosterflow.operators.joins import salted_join
-from rosterflow.plans.duplicates import similar_names
+from rosterflow.plans.duplicates import has_name_and_post_code, similar_names
 from rosterflow.schema import DATA_FIELDS
 from rosterflow.sources.recorded import read_table
-from rosterflow.storage import SharedPath, materialize
+from rosterflow.storage import Scratch, SharedPath, materialize
 from rosterflow.workspace import Workspace
 
 # Values this close count as one value with a typing mistake.
@@ -93,6 +95,16 @@ def _features() -> Column:
     return array_to_vector(F.col("agreement")).alias("features")
 
 
+def candidate_pairs(users: DataFrame) -> DataFrame:
+    """Distinct profiles with similar names, and each further holder of a profile with its first."""
+    with Scratch() as scratch:
+        profiles = users.withColumn("profile", digest(*DATA_FIELDS)).where(has_name_and_post_code())
+        named = profiles.select("id", "first_name", "last_name", "post_code", "address", "profile")
+        led = scratch.keep(with_group_totals(named, ["profile"], "id", first=(F.min, F.col("id"))), "profiles")
+        similar = similar_names(led.where("id = first")).select("id_a", "id_b")
+        return materialize(similar.union(led.where("id != first").select("first", "id")), "candidates")
+
+
 def learn_same_person(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Train on the labelled pairs that are not held out, save the model, and score all pairs, unlabelled ones too."""
     workspace = Workspace(spark, "learn_same_person", work_dir)
@@ -109,7 +121,8 @@ def score_similar_users(spark: SparkSession, data_dir: str, model_dir: str | Non
     """Tell double registrations from namesakes among the users with the same post code and nearly the same name.
 
     Uses the model that ``learn_same_person`` saved in ``model_dir``, or else trains one in the same way. The pairs
-    marked ``doubtful`` are those that the model would learn most from.
+    marked ``doubtful`` are those that the model would learn most from. Of users whose fields are all equal, the least
+    id stands for the others, each of which is paired with it alone.
     """
     users = read_table(spark, data_dir, "stored_users")
     if model_dir:
@@ -117,6 +130,5 @@ def score_similar_users(spark: SparkSession, data_dir: str, model_dir: str | Non
     else:
         training = read_table(spark, data_dir, "pair_reviews").where(~F.col("held_out"))
         model = SamePersonModel.fit(compare_pairs(training, users))
-    candidates = materialize(similar_names(users).select("id_a", "id_b"), "candidates")
-    scored = model.score(compare_pairs(candidates, users)).drop("agreement")
+    scored = model.score(compare_pairs(candidate_pairs(users), users)).drop("agreement")
     return scored.withColumn("doubtful", F.col("score").between(*DOUBTFUL_SCORES))

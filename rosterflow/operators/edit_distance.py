@@ -14,12 +14,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.operators.joins import lookup_join
+from rosterflow.operators.joins import join_for
 from rosterflow.storage import materialize
 
 # A signature is crowded with more texts than this for each character that remains of them. Below that, comparing is
 # cheaper than cutting further.
 TEXTS_PER_CHARACTER = 16
+# It is also crowded if so many times that number seek it that one task would be burdened with them.
+SEEKERS_PER_FILED_TEXT = 1_000
 
 
 def similar_texts(texts: DataFrame, max_edits: int, texts_per_character: int = TEXTS_PER_CHARACTER) -> DataFrame:
@@ -31,14 +33,15 @@ def similar_texts(texts: DataFrame, max_edits: int, texts_per_character: int = T
     candidates = []
     while True:
         filed, seeking = _file(filed, max_edits), _seek(seeking, max_edits)
-        room = (texts_per_character * (F.length("rest") + 1)).alias("room")
-        crowded = filed.groupBy("signature", room).count().where(F.col("count") > F.col("room"))
-        crowded = materialize(crowded.select("signature", F.lit(True).alias("crowded")), "crowded-signatures")
+        full = _crowded(filed, texts_per_character * (F.length("rest") + 1))
+        besieged = _crowded(seeking.where(_can_be_cut(max_edits)), F.lit(SEEKERS_PER_FILED_TEXT * texts_per_character))
+        crowded = materialize(full.union(besieged).distinct().withColumn("crowded", F.lit(True)), "crowded-signatures")
         if crowded.isEmpty():
             candidates.append(_meetings(filed, seeking))
             break
-        filed = lookup_join(filed, crowded, ["signature"], "left", spread_by="a")
-        seeking = lookup_join(seeking, crowded, ["signature"], "left", spread_by="b")
+        join = join_for(crowded)
+        filed = join(filed, crowded, ["signature"], "left", spread_by="a")
+        seeking = join(seeking, crowded, ["signature"], "left", spread_by="b")
         candidates.append(_meetings(filed.where(F.isnull("crowded")), seeking.where(F.isnull("crowded"))))
         filed, seeking = (materialize(side.where("crowded").drop("crowded"), "crowded") for side in (filed, seeking))
 
@@ -50,6 +53,10 @@ def similar_texts(texts: DataFrame, max_edits: int, texts_per_character: int = T
     )
 
 
+def _crowded(rows: DataFrame, room: Column) -> DataFrame:
+    return rows.withColumn("room", room).groupBy("signature", "room").count().where("count > room").select("signature")
+
+
 def _uncut(texts: DataFrame, side: str, max_surplus: int) -> DataFrame:
     """Each row as the struct ``side``, once for every ``surplus`` by which it may be longer than its partner."""
     row = F.struct(*(name for name in texts.columns if name != "block")).alias(side)

@@ -1,6 +1,6 @@
 """Jobs that find one person under several ids, which random ids create whenever a profile is fetched twice."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.contacts import email_key, is_blank
@@ -37,13 +37,17 @@ def shared_emails(users: DataFrame) -> DataFrame:
     return per_email.where(F.col("accounts") > 1)
 
 
+def has_name_and_post_code() -> Column:
+    """Whether a user can have a namesake at all."""
+    return ~(is_blank(F.col("first_name")) | is_blank(F.col("last_name")) | is_blank(F.col("post_code")))
+
+
 def similar_names(users: DataFrame, max_edits: int = 2, users_per_tile: int = USERS_PER_TILE) -> DataFrame:
     """Every pair of users with the same post code whose full names are at most ``max_edits`` apart.
 
     Distances are computed between distinct names. Users come in only afterwards, where every pair is a result.
     """
-    named = users.where(~(is_blank(F.col("first_name")) | is_blank(F.col("last_name")) | is_blank(F.col("post_code"))))
-    named = named.select(
+    named = users.where(has_name_and_post_code()).select(
         "id",
         "address",
         F.trim("post_code").alias("block"),

@@ -1,10 +1,9 @@
 """Audits that discover the shape that the JSON really has, without knowing its keys in advance."""
 
 import json
+import re
 from collections import Counter
-from collections.abc import Iterator
-from contextlib import suppress
-from typing import Any
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +18,19 @@ from rosterflow.sources.recorded import read_table, user_topic
 
 ship_with_tasks(__name__)
 
-# A JSON value without its content: its type, the keys of its children (None in an array) and their shapes.
-Shape = tuple[str, tuple[str | None, ...], tuple["Shape", ...]]
-_SCALAR_TYPES = {str: "string", float: "number", bool: "boolean", type(None): "null"}
-_SCALAR_SHAPES = {python_type: (name, (), ()) for python_type, name in _SCALAR_TYPES.items()}
+_BLANKS = " \t\r\n"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_AFTER_QUOTE = r'''(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'''
+# A JSON token without its content: a number leaves nothing, a string its quote, and a key itself up to its colon.
+# Whatever is no token takes the rest of the text with it.
+_TOKEN = re.compile(
+    rf"""[{_BLANKS}]*+(?:{_NUMBER}|([\[\]{{}},]|"{_AFTER_QUOTE}[{_BLANKS}]*+:|"(?={_AFTER_QUOTE})|true|false|null|.+)"""
+    rf"""(?:(?<="){_AFTER_QUOTE})?)""",
+    re.DOTALL,
+)
+_SCALARS = {'"': "string", "": "number", "true": "boolean", "false": "boolean", "null": "null"}
+_TYPES = {"{": "object", "[": "array"} | _SCALARS
+_CLOSERS = {"{": "}", "[": "]"}
 _CENSUS_COLUMNS = {"json_path": "string", "json_type": "string", "occurrences": "bigint", "responses": "bigint"}
 
 
@@ -67,13 +75,10 @@ def path_census(responses: DataFrame) -> DataFrame:
 
 
 def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # Reading NaN and Infinity as integers refuses them, as they are no JSON.
-    decoder = json.JSONDecoder(object_hook=_object_shape, parse_int=float, parse_constant=int)
     for batch in batches:
-        shapes, occurrences, responses = Counter(), Counter(), Counter()
-        for body in batch["body"].to_pylist():
-            with suppress(ValueError, RecursionError):
-                shapes[_shape(decoder.decode(body))] += 1
+        # The last space keeps a broken rest from ever looking like a token.
+        shapes = Counter(tuple(_TOKEN.findall(f"{body.rstrip(_BLANKS)} ")) for body in batch["body"].to_pylist())
+        occurrences, responses = Counter(), Counter()
         for shape, bodies in shapes.items():
             for sighting, values in Counter(_paths_and_types(shape)).items():
                 occurrences[sighting] += values * bodies
@@ -84,24 +89,30 @@ def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(dict(zip(_CENSUS_COLUMNS, columns, strict=True)))
 
 
-def _object_shape(found: dict[str, Any]) -> Shape:
-    return "object", tuple(found), tuple(map(_shape, found.values()))
-
-
-def _shape(value: Any) -> Shape:
-    if isinstance(value, list):
-        return "array", (None,) * len(value), tuple(map(_shape, value))
-    # The decoder has already replaced every object by its shape.
-    return _SCALAR_SHAPES.get(type(value), value)
-
-
-def _paths_and_types(shape: Shape) -> Iterator[tuple[str, str]]:
-    waiting = [("$", shape)]
-    while waiting:
-        path, (kind, keys, children) = waiting.pop()
-        # A key may hold half a surrogate pair, which UTF-8 cannot express.
-        yield path.encode(errors="replace").decode(), kind
-        waiting += zip((f"{path}[]" if key is None else f"{path}.{key}" for key in keys), children, strict=True)
+def _paths_and_types(tokens: Sequence[str]) -> list[tuple[str, str]]:
+    """The path and type of every value, or none if the tokens are no JSON. A stack stands in for recursion."""
+    found, containers, path, expected, may_close = [], [], "$", "value", False
+    for token in tokens:
+        if expected == "value" and token in _TYPES:
+            found.append((path, _TYPES[token]))
+            expected, may_close = "comma", True
+            if token in _CLOSERS:
+                containers.append((path, _CLOSERS[token]))
+                expected, path = "key" if token == "{" else "value", f"{path}[]"
+        elif not containers:
+            return []
+        elif expected == "key" and token.endswith(":"):
+            # A key may hold half a surrogate pair, which UTF-8 cannot express.
+            key = json.loads(token[:-1]).encode(errors="replace").decode()
+            expected, may_close, path = "value", False, f"{containers[-1][0]}.{key}"
+        elif expected == "comma" and token == ",":
+            parent, closer = containers[-1]
+            expected, may_close, path = "key" if closer == "}" else "value", False, f"{parent}[]"
+        elif may_close and token == containers.pop()[1]:
+            expected = "comma"
+        else:
+            return []
+    return [] if containers else found
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

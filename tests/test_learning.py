@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from rosterflow.learning.anomalies import learn_ingest_anomalies
 from rosterflow.learning.country import CountryModel, learn_missing_country
 from rosterflow.learning.evaluation import held_out_quality
-from rosterflow.learning.same_person import SamePersonModel, compare_pairs, learn_same_person, score_similar_users
+from rosterflow.learning.same_person import (
+    SamePersonModel,
+    candidate_pairs,
+    compare_pairs,
+    learn_same_person,
+    score_similar_users,
+)
 from rosterflow.plans.duplicates import similar_name_pairs
 from rosterflow.schema import DATA_FIELDS
 from rosterflow.sources.recorded import read_table
@@ -67,13 +73,23 @@ def test_similar_users_are_told_apart_as_in_the_held_out_labels(spark, recorded_
         for model in (None, workspace.path("model"))
     )
     assert loaded == pytest.approx(trained, abs=1e-3)
-    assert sorted(trained) == tuples(similar_name_pairs(spark, recorded_data), *PAIR)
+    holders = {}
+    stored = tuples(read_table(spark, recorded_data, "stored_users"), "id", *DATA_FIELDS)
+    first = {row[0]: holders.setdefault(row[1:], row[0]) for row in stored}
+    similar = tuples(similar_name_pairs(spark, recorded_data), *PAIR)
+    assert sorted(trained) == [(a, b) for a, b in similar if first[a] == a and first[b] in (a, b)]
     held_out = read_table(spark, recorded_data, "pair_reviews").where("held_out AND same_person IS NOT NULL")
     labels = {tuple(sorted(pair)): same for *pair, same in tuples(held_out, *PAIR, "same_person")}
     right = [(trained[pair] >= 0.5) == labels[pair] for pair in trained.keys() & labels.keys()]
     assert len(right) >= 20 and sum(right) >= 0.85 * len(right)
 
 
+def test_many_equal_profiles_give_one_candidate_each(spark):
+    fields = {"first_name": "Ann", "last_name": "Lee", "post_code": "1"}
+    users = [*(user(number, **fields) for number in range(300)), user(300, **fields, phone="2")]
+    assert tuples(candidate_pairs(frame(spark, "stored_users", users))) == [(uid(0), uid(n)) for n in range(1, 301)]
+
+
 def test_country_of_held_out_users(spark, recorded_data):
     predicted = learn_missing_country(spark, recorded_data)
     accuracy = held_out_quality(predicted, "known_country", "predicted_country").first().accuracy
@@ -98,11 +114,25 @@ def test_held_out_addresses_change_no_prediction(spark, awkward_data, tmp_path):
 def test_a_saved_country_model_of_one_country_or_none(spark, workspace, country, prediction):
     users = frame(spark, "stored_users", [user(1), user(2, phone="555")])
     model = CountryModel.fit(users.withColumn("known_country", F.lit(country).cast("string")))
-    model.save(spark, workspace.path("model"))
+    model.save(workspace.path("model"))
     predicted = CountryModel.load(spark, workspace.path("model")).predict(users)
     assert tuples(predicted, "predicted_country", "confidence") == [prediction] * 2
 
 
+def test_every_one_of_many_countries_can_be_predicted(spark, tmp_path):
+    users = [user(16 * n + 8, address=f"Row, Land {n}", phone=f"{n:09b}".replace("0", "-")) for n in range(300)]
+    predicted = learn_missing_country(spark, data_folder(tmp_path, stored_users=users))
+    assert tuples(predicted, "known_country", "predicted_country") == sorted((f"Land {n}",) * 2 for n in range(300))
+
+
+def test_every_hour_of_a_ten_day_outage_is_flagged(spark, tmp_path):
+    hours = [*range(72), *range(72 + 240, 72 + 240 + 48)]
+    sent = [message(30 * hour + n, {"id": uid(n)}, time=at(hours=hour)) for hour in hours for n in range(30)]
+    flagged = learn_ingest_anomalies(spark, data_folder(tmp_path, topic_messages=sent)).where("anomalous")
+    expected = [(at(hours=hour), 0, 30) for hour in range(72, 72 + 240)]
+    assert tuples(flagged, "hour_start", "messages", "expected_messages") == expected
+
+
 def test_planted_incidents_are_flagged_and_the_daily_burst_is_not(spark, tmp_path):
     draw, messages = random.Random(5), []
     incidents = {30: "messages", 72: "messages", 100: "reject_share"}
