@@ -10,7 +10,7 @@ from rosterflow.functions.ids import id_problem
 from rosterflow.operators.latest import latest_per_key
 from rosterflow.operators.messages import each_once, message_version, valid_messages
 from rosterflow.operators.routing import accepted, rejected
-from rosterflow.schema import POSITION_COLUMNS, TABLE_COLUMNS, USER_COLUMNS
+from rosterflow.schema import POSITION_COLUMNS, TABLE_COLUMNS, USER_COLUMNS, USER_TABLE_NAME
 from rosterflow.sinks.journal import Journal
 from rosterflow.sinks.keyed import DROPPED, VERSION, KeyedTable, UpsertTable, version_after
 from rosterflow.sources.recorded import read_table, user_topic
@@ -40,13 +40,16 @@ def backfill_column(table: KeyedTable, messages: DataFrame, field: str) -> None:
     table.upsert(stale.withColumn(field, F.col("_value")), version_after(F.col(VERSION)), unique=True)
 
 
-def prepare_and_scan_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def prepare_and_scan_table(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, table_name: str = USER_TABLE_NAME
+) -> DataFrame:
     """Create and fill the user table, repeat the set-up as later starts would, and list all users.
 
     One later start has a new session and one asks for a wider table. Set-up only ever creates, so nothing changes.
+    From then on, ``table_name`` shows the table of this run.
     """
     workspace = Workspace(spark, "prepare_and_scan_table", work_dir)
-    table = workspace.restored_table(read_table(spark, data_dir, "stored_users"))
+    table = workspace.restored_table(read_table(spark, data_dir, "stored_users")).show_as(table_name)
     KeyedTable(spark.newSession(), table.name, table.location).ensure()
     return KeyedTable(spark, table.name, table.location, USER_COLUMNS | {"dob": "string"}).ensure().read()
 

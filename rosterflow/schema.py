@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping
 USER_TOPIC = "users_created"
 NAMESPACE = "spark_streams"
 USER_TABLE = "created_users"
+USER_TABLE_NAME = f"{NAMESPACE}.{USER_TABLE}"
 
 # The fields of a flat record after its id, in message order, each with the profile paths that it is made from.
 FIELD_PATHS = {

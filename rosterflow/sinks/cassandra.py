@@ -8,13 +8,35 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.operators.latest import latest_per_key
-from rosterflow.schema import NAMESPACE, USER_COLUMNS, USER_TABLE, ddl
+from rosterflow.schema import USER_COLUMNS, USER_TABLE_NAME
 from rosterflow.sinks.keyed import VERSION, align, sql_name
 
 _CATALOG_CLASS = "com.datastax.spark.connector.datasource.CassandraCatalog"
+_CONNECTOR_CLASS = "com.datastax.spark.connector.cql.CassandraConnector"
+_HOST_SETTING = "spark.cassandra.connection.host"
 # Not a column of the table: the connector passes it on as the timestamp of each row's write.
 WRITE_TIME = "write_time"
 _EARLIEST_WRITE_TIME = 1
+# The CQL types whose names differ from Spark's.
+_CQL_TYPES = {"string": "text", "binary": "blob"}
+
+
+def setup_statements(
+    name: str = USER_TABLE_NAME, columns: Mapping[str, str] = USER_COLUMNS, key: str = "id", replication_factor: int = 1
+) -> list[str]:
+    """The CQL that creates the keyspace and the table, keyed by a UUID, if they are absent."""
+    keyspace, table = map(_cql_name, name.split("."))
+    types = {column: _CQL_TYPES.get(kind, kind) for column, kind in columns.items()} | {key: "uuid PRIMARY KEY"}
+    declared = ", ".join(f"{_cql_name(column)} {kind}" for column, kind in types.items())
+    replication = f"{{'class': 'SimpleStrategy', 'replication_factor': {replication_factor:d}}}"
+    return [
+        f"CREATE KEYSPACE IF NOT EXISTS {keyspace} WITH replication = {replication}",
+        f"CREATE TABLE IF NOT EXISTS {keyspace}.{table} ({declared})",
+    ]
+
+
+def _cql_name(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
 
 
 @dataclass(frozen=True)
@@ -23,12 +45,12 @@ class CassandraTable:
 
     A version must start with a time in microseconds. That becomes the row's write time, so a message that arrives late
     loses to a newer one from an earlier batch. Between equal times from different batches, Cassandra decides. The
-    connector creates the key as text; it also fills and reads an existing table whose key is a UUID.
+    key is a UUID in the store, which the connector turns into text and back.
     """
 
     spark: SparkSession
     host: str
-    name: str = f"{NAMESPACE}.{USER_TABLE}"
+    name: str = USER_TABLE_NAME
     columns: Mapping[str, str] = field(default_factory=USER_COLUMNS.copy)
     key: str = "id"
     replication_factor: int = 1
@@ -37,8 +59,14 @@ class CassandraTable:
     def ensure(self) -> Self:
         for setting, value in self.catalog_settings().items():
             self.spark.conf.set(setting, value)
-        for statement in self.setup_statements():
-            self.spark.sql(statement)
+        # Spark has no UUID type, so the catalog could only create a text key.
+        settings = self.spark._jsc.getConf().set(_HOST_SETTING, self.host)
+        session = getattr(self.spark._jvm, _CONNECTOR_CLASS).apply(settings).openSession()
+        try:
+            for statement in setup_statements(self.name, self.columns, self.key, self.replication_factor):
+                session.execute(statement)
+        finally:
+            session.close()
         return self
 
     def upsert(self, rows: DataFrame, version: Column | None = None) -> None:
@@ -50,17 +78,7 @@ class CassandraTable:
     def catalog_settings(self) -> dict[str, str]:
         """The session settings that make the cluster visible as a Spark catalog."""
         prefix = f"spark.sql.catalog.{self.catalog}"
-        return {prefix: _CATALOG_CLASS, f"{prefix}.spark.cassandra.connection.host": self.host}
-
-    def setup_statements(self) -> list[str]:
-        """The Spark SQL that creates the keyspace and the table if they are absent."""
-        keyspace = sql_name(f"{self.catalog}.{self.name.rpartition('.')[0]}")
-        replication = f"class = 'SimpleStrategy', replication_factor = '{self.replication_factor:d}'"
-        return [
-            f"CREATE NAMESPACE IF NOT EXISTS {keyspace} WITH PROPERTIES ({replication})",
-            f"CREATE TABLE IF NOT EXISTS {self._table} ({ddl(self.columns)}) "
-            f"USING cassandra PARTITIONED BY ({sql_name(self.key)})",
-        ]
+        return {prefix: _CATALOG_CLASS, f"{prefix}.{_HOST_SETTING}": self.host}
 
     def rows_to_write(self, rows: DataFrame, version: Column | None = None) -> DataFrame:
         """Each key's latest row with its ``WRITE_TIME``, so that a busy key costs the cluster one write per batch."""

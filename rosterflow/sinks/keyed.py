@@ -10,6 +10,8 @@ A version is an array of integers, compared from left to right. The empty array
 
 import json
 import logging
+import math
+import threading
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Protocol, Self
@@ -17,7 +19,6 @@ from typing import Protocol, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.operators.joins import narrowed_for
 from rosterflow.operators.latest import latest_per_key
 from rosterflow.schema import USER_COLUMNS, ddl
 from rosterflow.session import shuffle_width
@@ -33,6 +34,11 @@ _BOOKKEEPING = {VERSION: "array<bigint>", DELETED: "boolean", DROPPED: "bigint"}
 _LEAST_BIGINT = -(2**63)
 # The property of the view that says where the table is stored.
 _HOME = "stored_under"
+# The property that marks a view as only a second name, which may be given to another table.
+_ALIAS_OF = "alias_of"
+_renaming = threading.Lock()
+# Compaction adds buckets until the table's files come to no more than this for each.
+BUCKET_BYTES = 256 * 1024 * 1024
 
 
 class UpsertTable(Protocol):
@@ -88,13 +94,19 @@ class _Definition:
     key: list[str]
     buckets: int
     folder: str
+    bucket_by: list[str] | None = None
+
+    @property
+    def clustering(self) -> list[str]:
+        return self.bucket_by or self.key
 
 
 class KeyedTable:
     """The table ``<namespace>.<table>``, stored under ``location``. Call ``ensure`` before anything else.
 
-    ``columns``, ``key``, ``buckets`` and ``keep_history`` apply only if the table is new. A table that keeps history
-    stores every version it is given until it is compacted. It has no buckets, because one busy key would fill its own.
+    The layout arguments apply only if the table is new. ``bucket_by`` names the first columns of the key, for a table
+    that is looked up by those alone. A table that keeps history stores every version it is given until it is
+    compacted. It has no buckets, because one busy key would fill its own.
     """
 
     def __init__(
@@ -106,6 +118,7 @@ class KeyedTable:
         key: Sequence[str] = ("id",),
         *,
         buckets: int | None = None,
+        bucket_by: Sequence[str] = (),
         keep_history: bool = False,
         replication_factor: int = 1,
     ):
@@ -117,7 +130,7 @@ class KeyedTable:
         self.replication_factor = replication_factor
         self._versions = sql_name(f"{name}_versions")
         buckets = 0 if keep_history else buckets or shuffle_width(spark)
-        self._definition = _Definition(dict(columns), list(key), buckets, folder="versions")
+        self._definition = _Definition(dict(columns), list(key), buckets, "versions", list(bucket_by) or None)
 
     @property
     def columns(self) -> Mapping[str, str]:
@@ -129,17 +142,13 @@ class KeyedTable:
 
     def ensure(self) -> Self:
         """Create the namespace and the table if they are absent. Never changes a table that exists."""
-        if self.name_is_taken():
+        if self._catalog_property(self.name, _HOME) not in (None, self._path(".").uri()):
             raise ValueError(f"{self.name} exists, but is not stored under {self.location}.")
         if saved := self._saved_definitions():
             self._definition = self._latest_definition()
         else:
             self._save_definition(self._definition)
-        self.spark.sql(
-            f"CREATE NAMESPACE IF NOT EXISTS {sql_name(self.name.rpartition('.')[0])} "
-            f"LOCATION {_sql_text(self._path('..').uri())} "
-            f"WITH PROPERTIES (replication_factor = '{self.replication_factor:d}')"
-        )
+        self._create_namespace_of(self.name)
         self._create_parquet_table(self._versions, self._definition)
         self.spark.sql(
             f"CREATE VIEW IF NOT EXISTS {sql_name(self.name)} "
@@ -149,12 +158,17 @@ class KeyedTable:
             self._update_catalog()
         return self
 
-    def name_is_taken(self) -> bool:
-        """Whether the catalog uses this table's name for something that is stored elsewhere."""
-        if not self.spark.catalog.tableExists(sql_name(self.name)):
-            return False
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {sql_name(self.name)}").collect())
-        return properties.get(_HOME) != self._path(".").uri()
+    def show_as(self, name: str) -> Self:
+        """Make ``<namespace>.<table>`` a second name for this table, taking it from any table that had it as such."""
+        with _renaming:
+            if self._catalog_property(name, _ALIAS_OF) == "":
+                raise ValueError(f"{name} is a table in its own right; choose another name.")
+            self._create_namespace_of(name)
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {sql_name(name)} TBLPROPERTIES ({_ALIAS_OF} = {_sql_text(self.name)}) "
+                f"WITH SCHEMA EVOLUTION AS SELECT * FROM {sql_name(self.name)}"
+            )
+        return self
 
     def upsert(
         self, rows: DataFrame, version: Column | None = None, deleted: Column | None = None, *, unique: bool = False
@@ -174,7 +188,7 @@ class KeyedTable:
         )
         if self._definition.buckets and not unique:
             versions = latest_per_key(versions, self.key, F.col(VERSION))
-        self._insert(versions.withColumn(DROPPED, F.lit(0)), self._versions)
+        _insert(versions.withColumn(DROPPED, F.lit(0)), self._versions, self._definition)
 
     def read(self) -> DataFrame:
         """One row per key, with all finished writes."""
@@ -186,14 +200,9 @@ class KeyedTable:
         self.spark.catalog.refreshTable(self._versions)
         return self.spark.table(self._versions)
 
-    def current(self, keys: DataFrame | None = None, before: Column | None = None) -> DataFrame:
-        """The visible rows with their ``VERSION``, optionally of some ``keys`` or as of ``before`` a version.
-
-        ``keys`` is read several times, so cache it if it is costly to compute.
-        """
+    def current(self, before: Column | None = None) -> DataFrame:
+        """The visible rows with their ``VERSION``, optionally as they were ``before`` a version."""
         versions = self.versions()
-        if keys is not None:
-            versions = narrowed_for(keys, versions, self.key[0]).join(keys.select(*self.key), self.key, "left_semi")
         if before is not None:
             versions = versions.where(F.col(VERSION) < before)
         return latest_per_key(versions, self.key, F.col(VERSION)).where(~F.col(DELETED)).select(*self.columns, VERSION)
@@ -205,8 +214,8 @@ class KeyedTable:
             self._save_definition(replace(self._definition, columns={**self.columns, **added}))
         self._update_catalog()
 
-    def compact(self) -> None:
-        """Rewrite the table with only the latest version of each key. Stop its writers first.
+    def compact(self, bucket_bytes: int = BUCKET_BYTES) -> None:
+        """Keep only the latest version of each key, in more buckets if it has grown. Stop writers first.
 
         The table switches to the new folder in one last step, so an interrupted compaction changes nothing. Deletion
         markers stay, or an old message could bring a deleted key back. The old folder is left for running readers.
@@ -217,11 +226,13 @@ class KeyedTable:
         totals = F.max_by(values, VERSION).alias("_latest"), (F.sum(F.col(DROPPED) + 1) - 1).alias(DROPPED)
         latest = self.versions().groupBy(*self.key).agg(*totals).select(*self.key, "_latest.*", DROPPED)
         token = unique_token()
-        compacted = replace(self._definition, folder=f"versions-{token}")
+        needed = math.ceil(old_folder.size() / bucket_bytes)
+        buckets = max(self._definition.buckets, needed) if self._definition.buckets else 0
+        compacted = replace(self._definition, folder=f"versions-{token}", buckets=buckets)
         staging = sql_name(f"{self.name}_compacting_{token}")
         self._create_parquet_table(staging, compacted)
         try:
-            self._insert(latest, staging)
+            _insert(latest, staging, compacted)
         finally:
             # The table is external: this forgets the name and keeps the files.
             self.spark.sql(f"DROP TABLE {staging}")
@@ -238,6 +249,11 @@ class KeyedTable:
 
     def _update_catalog(self) -> None:
         """Make the catalog follow the saved definition, which also completes a change that was interrupted."""
+        details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE EXTENDED {self._versions}").collect()}
+        if int(details.get("Num Buckets", 0)) != self._definition.buckets:
+            # No statement changes the number of buckets. The table is external, so its files stay.
+            self.spark.sql(f"DROP TABLE {self._versions}")
+            self._create_parquet_table(self._versions, self._definition)
         folder = self._path(self._definition.folder).uri()
         self.spark.sql(f"ALTER TABLE {self._versions} SET LOCATION {_sql_text(folder)}")
         registered = self.versions().columns
@@ -245,20 +261,24 @@ class KeyedTable:
             self.spark.sql(f"ALTER TABLE {self._versions} ADD COLUMNS ({ddl(unregistered)})")
         self.spark.sql(f"ALTER VIEW {sql_name(self.name)} AS {self._view_query()}")
 
-    def _insert(self, versions: DataFrame, table: str) -> None:
-        if self._definition.buckets:
-            # One file per bucket. Spark drops this shuffle if the rows were just grouped into as many partitions.
-            versions = versions.repartition(self._definition.buckets, *self.key)
-        # A stream's batches have a session of their own, which may remember the folder from before a compaction.
-        session = versions.sparkSession
-        session.catalog.refreshTable(table)
-        versions.select(session.table(table).columns).write.insertInto(table)
+    def _catalog_property(self, name: str, wanted: str) -> str | None:
+        """None if the catalog does not know the name, and empty if what it names lacks the property."""
+        if not self.spark.catalog.tableExists(sql_name(name)):
+            return None
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {sql_name(name)}").collect()).get(wanted, "")
+
+    def _create_namespace_of(self, name: str) -> None:
+        self.spark.sql(
+            f"CREATE NAMESPACE IF NOT EXISTS {sql_name(name.rpartition('.')[0])} "
+            f"LOCATION {_sql_text(self._path('..').uri())} "
+            f"WITH PROPERTIES (replication_factor = '{self.replication_factor:d}')"
+        )
 
     def _create_parquet_table(self, table: str, definition: _Definition) -> None:
         folder = self._path(definition.folder)
         folder.make_folder()
-        key = ", ".join(map(sql_name, definition.key))
-        clustering = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {definition.buckets} BUCKETS"
+        key, hashed = (", ".join(map(sql_name, names)) for names in (definition.key, definition.clustering))
+        clustering = f"CLUSTERED BY ({hashed}) SORTED BY ({key}) INTO {definition.buckets} BUCKETS"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({ddl(definition.columns | _BOOKKEEPING)}) USING parquet "
             f"{clustering if definition.buckets else ''} LOCATION {_sql_text(folder.uri())}"
@@ -282,3 +302,13 @@ class KeyedTable:
     def _save_definition(self, definition: _Definition) -> None:
         self._path(f"definition-{len(self._saved_definitions()):06d}.json").create_text(json.dumps(asdict(definition)))
         self._definition = definition
+
+
+def _insert(versions: DataFrame, table: str, definition: _Definition) -> None:
+    if definition.buckets:
+        # One file per bucket. Spark drops this shuffle if the rows were just grouped into as many partitions.
+        versions = versions.repartition(definition.buckets, *definition.clustering)
+    # A stream's batches have a session of their own, which may remember the folder from before a compaction.
+    session = versions.sparkSession
+    session.catalog.refreshTable(table)
+    versions.select(session.table(table).columns).write.insertInto(table)

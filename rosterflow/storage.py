@@ -67,10 +67,12 @@ class Scratch:
         for table in list(self._made):
             self.release(table)
 
-    def keep(self, rows: DataFrame, label: str, replacing: DataFrame | None = None) -> DataFrame:
+    def keep(
+        self, rows: DataFrame, label: str, replacing: DataFrame | None = None, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Write ``rows`` to a new folder, then release the earlier table of a loop that they are ``replacing``."""
         folder = fresh_folder(rows.sparkSession, label)
-        table = save(rows, folder, **_INTERMEDIATE)
+        table = save(rows, folder, partition_by, **_INTERMEDIATE)
         self._made[table] = SharedPath(rows.sparkSession, folder)
         if replacing is not None:
             self.release(replacing)
@@ -112,8 +114,8 @@ class SharedPath:
         return self._files.isFile(self._path)
 
     def size(self) -> int:
-        """The length of this file in bytes."""
-        return self._files.getFileStatus(self._path).getLen()
+        """The bytes in this file, or in and below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def file_count(self) -> int:
         """The number of files in and below this folder."""

@@ -17,7 +17,7 @@ from rosterflow.operators.messages import (
     message_version,
 )
 from rosterflow.operators.routing import accepted, log_outcomes, rejected
-from rosterflow.schema import MESSAGE_COLUMNS, POSITION, POSITION_COLUMNS, USER_FIELDS, text_columns
+from rosterflow.schema import MESSAGE_COLUMNS, POSITION, POSITION_COLUMNS, USER_FIELDS, USER_TABLE_NAME, text_columns
 from rosterflow.session import cached
 from rosterflow.sinks.journal import Journal
 from rosterflow.sinks.keyed import KeyedTable, UpsertTable
@@ -82,10 +82,14 @@ def consume_users_to_table(
     work_dir: str | None = None,
     source: Topic | None = None,
     pace: Pace = UNTIL_CAUGHT_UP,
+    table_name: str = USER_TABLE_NAME,
 ) -> DataFrame:
-    """Consume the user topic from its oldest message into an empty user table, and list the users."""
+    """Consume the user topic from its oldest message into an empty user table, and list the users.
+
+    From then on, ``table_name`` shows the table of this run.
+    """
     workspace = Workspace(spark, "consume_users_to_table", work_dir)
-    consumer = Consumer(workspace.table(), workspace.dead_letters())
+    consumer = Consumer(workspace.table().show_as(table_name), workspace.dead_letters())
     consumer.run(user_stream(spark, data_dir, source), workspace.runner(pace))
     return consumer.table.read()
 

@@ -1,7 +1,7 @@
 """The place where a ready-made job keeps its tables, topics and checkpoints."""
 
+import hashlib
 import logging
-import threading
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +14,6 @@ from rosterflow.sources.topics import FolderTopic
 from rosterflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, StreamRunner
 
 _log = logging.getLogger(__name__)
-# Keeps two jobs that run side by side from both finding the same table name free.
-_naming = threading.Lock()
 
 
 class Workspace:
@@ -64,18 +62,12 @@ class Workspace:
         name: str = USER_TABLE,
         columns: Mapping[str, str] = USER_COLUMNS,
         key: Sequence[str] = ("id",),
-        keep_history: bool = False,
+        **layout,
     ) -> KeyedTable:
-        """A keyed table, created if it is absent. Its name gets a suffix if another table already has it."""
-
-        def named(qualified: str) -> KeyedTable:
-            return KeyedTable(self.spark, qualified, self.path(name), columns, key, keep_history=keep_history)
-
-        table = named(f"{NAMESPACE}.{name}")
-        with _naming:
-            if table.name_is_taken():
-                table = named(f"{table.name}_{storage.unique_token()}")
-            self._tables.append(table.ensure())
+        """A keyed table, created if it is absent. In the catalog, its name ends in a hash of this folder."""
+        folder = hashlib.sha256(storage.SharedPath(self.spark, self.root).uri().encode()).hexdigest()[:12]
+        table = KeyedTable(self.spark, f"{NAMESPACE}.{name}_{folder}", self.path(name), columns, key, **layout)
+        self._tables.append(table.ensure())
         return table
 
     def restored_table(self, backup: DataFrame) -> KeyedTable:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.schema import MESSAGE_COLUMNS, USER_FIELDS
 from rosterflow.sinks import dumps
-from rosterflow.sinks.cassandra import WRITE_TIME, CassandraTable
+from rosterflow.sinks.cassandra import WRITE_TIME, CassandraTable, setup_statements
 from rosterflow.sources.recorded import user_stream
 from rosterflow.sources.topics import FolderTopic, KafkaTopic, from_kafka_columns, to_kafka_columns
 from rosterflow.storage import shared_root
@@ -80,14 +80,14 @@ def test_a_message_that_is_passed_on_keeps_its_key_and_time(spark, workspace):
         assert tuples(passed_on, "msg_key", "msg_value", "msg_timestamp") == [(b"k", b"v", at(9))]
 
 
-def test_cassandra_set_up_is_valid_sql_that_only_creates(spark):
-    table = CassandraTable(spark, "store.example", replication_factor=3)
-    keyspace, definition = table.setup_statements()
-    parser = spark._jsparkSession.sessionState().sqlParser()
-    assert [parser.parsePlan(text).nodeName() for text in (keyspace, definition)] == ["CreateNamespace", "CreateTable"]
-    assert "IF NOT EXISTS `cassandra`.`spark_streams` " in keyspace and "replication_factor = '3'" in keyspace
-    assert "IF NOT EXISTS `cassandra`.`spark_streams`.`created_users`" in definition
-    assert definition.endswith("BY (`id`)")
+def test_cassandra_set_up_only_creates_and_keys_the_table_by_a_uuid(spark):
+    fields = ", ".join(f'"{field}" text' for field in USER_FIELDS[1:])
+    assert setup_statements(replication_factor=3) == [
+        'CREATE KEYSPACE IF NOT EXISTS "spark_streams" '
+        "WITH replication = {'class': 'SimpleStrategy', 'replication_factor': 3}",
+        f'CREATE TABLE IF NOT EXISTS "spark_streams"."created_users" ("id" uuid PRIMARY KEY, {fields})',
+    ]
+    table = CassandraTable(spark, "store.example")
     assert table.catalog_settings()["spark.sql.catalog.cassandra.spark.cassandra.connection.host"] == "store.example"
 
 

@@ -1,15 +1,18 @@
 """The keyed table's promises: one row per key, safe repeats, and set-up that never destroys anything."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from rosterflow.operators.messages import message_version, valid_messages
-from rosterflow.plans.loading import backfill_column, load_imports, refused_import_journal
+from rosterflow.plans.loading import backfill_column, load_imports, prepare_and_scan_table, refused_import_journal
 from rosterflow.plans.merging import apply_patches, merge_if_newer
 from rosterflow.schema import USER_COLUMNS, USER_FIELDS
 from rosterflow.sinks.keyed import DROPPED, KeyedTable
 from rosterflow.sources.recorded import read_table, user_topic
-from tests.support import at, frame, message, tuples, uid, user
+from rosterflow.streaming.consumer import apply_tombstones, consume_users_to_table
+from tests.support import at, data_folder, frame, message, plan_of, tuples, uid, user
 
 
 def write(table, *versions):
@@ -79,6 +82,31 @@ def test_compaction_changes_nothing_visible_and_old_versions_still_lose(workspac
     assert emails(table) == [("a", "v3")]
 
 
+def test_compaction_gives_a_grown_table_more_buckets_and_other_writers_follow(spark, workspace):
+    table = workspace.table(buckets=2)
+    other = KeyedTable(spark, f"{table.name}_elsewhere", table.location).ensure()
+    write(table, *((str(number), "old", 1) for number in range(500)))
+    table.compact(bucket_bytes=1_000)
+    write(other, ("7", "new", 2))
+    assert emails(table) == sorted((str(number), "new" if number == 7 else "old") for number in range(500))
+    found = table.read().where("id = '7'")
+    assert tuples(found, "email") == [("new",)]
+    assert int(re.search(r"SelectedBucketsCount: 1 out of (\d+)", plan_of(found))[1]) > 2
+
+
+def test_the_well_known_name_shows_the_table_of_the_last_job_that_asked_for_it(spark, tmp_path):
+    folder = data_folder(tmp_path, stored_users=[user(1), user(2)], topic_messages=[message(0, {"id": uid(3)})])
+    steps = [(consume_users_to_table, [3]), (prepare_and_scan_table, [1, 2]), (apply_tombstones, [1, 2])]
+    for job, shown in [*steps, steps[0]]:
+        job(spark, folder)
+        assert tuples(spark.sql("SELECT * FROM spark_streams.created_users"), "id") == [(uid(n),) for n in shown]
+
+
+def test_a_second_name_never_replaces_a_table(workspace):
+    with pytest.raises(ValueError, match="in its own right"):
+        workspace.table("first").show_as(workspace.table("second").name)
+
+
 def test_an_interrupted_compaction_leaves_the_table_readable(workspace, monkeypatch):
     def interrupt(*_):
         raise InterruptedError
