@@ -1,4 +1,4 @@
-"""Joining rows to a lookup table when a single key holds many of the rows, or the rows need little of the table."""
+"""Joining rows to a lookup table of any size, also when a single key holds many of the rows."""
 
 from collections.abc import Callable, Sequence
 
@@ -9,7 +9,6 @@ from rosterflow.operators.groups import SALT, salt
 from rosterflow.session import shuffle_width
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
-KEYS_PER_FILTER = 1_000
 
 
 def lookup_join(
@@ -58,16 +57,5 @@ def salted_join(
     return salted.join(copies, [*key, SALT], how).drop(SALT)
 
 
-def narrowed_for(rows: DataFrame, lookup: DataFrame, column: str) -> DataFrame:
-    """What a join on ``column`` needs of ``lookup``: the matches of up to ``KEYS_PER_FILTER`` rows, or else all.
-
-    The filter reaches the scan, so a stream's small batch neither shuffles a large table nor, if that is bucketed and
-    sorted, reads much of it. Cache ``rows`` first if they are costly to compute.
-    """
-    if rows.count() > KEYS_PER_FILTER:
-        return lookup
-    return lookup.where(F.col(column).isin([row[0] for row in rows.select(column).collect()]))
-
-
 def _size_as_json(rows: DataFrame) -> int:
     return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

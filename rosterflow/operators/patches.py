@@ -7,16 +7,22 @@ from rosterflow.operators.messages import message_version, valid_messages
 from rosterflow.schema import DATA_FIELDS
 
 
-def field_patches(messages: DataFrame) -> DataFrame:
+def field_patches(messages: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """Per id, the version last ``sent`` and a ``patch`` with each field's last ``value``, or null if none was sent.
 
+    Each of ``users`` counts as a message that sets all fields, with an empty version that is older than any other.
     Works on streams. Neither the order of the messages nor their repetition matters.
     """
     # Most messages set every field. They are not parsed again for their keys, and share one aggregate and one version.
     partial = F.concat(*DATA_FIELDS).isNull()
-    keys = F.when(partial, F.json_object_keys(F.col("msg_value").cast("string")))
-    sent = valid_messages(messages).select("id", *DATA_FIELDS, keys.alias("keys"), message_version().alias("sent"))
-    whole = F.max(F.when(F.isnull("keys"), F.struct("sent", *DATA_FIELDS)))
+    # The keys come from the parser that gave the values, so whatever that one tolerates has its keys too.
+    keys = F.when(partial, F.map_keys(F.from_json(F.col("msg_value").cast("string"), "map<string, string>")))
+    marks = partial.alias("partial"), keys.alias("keys"), message_version().alias("sent")
+    sent = valid_messages(messages).select("id", *DATA_FIELDS, *marks)
+    if users is not None:
+        start = users.select("id", *DATA_FIELDS, F.lit(False).alias("partial"), F.array().alias("sent"))
+        sent = sent.unionByName(start, allowMissingColumns=True)
+    whole = F.max(F.when(~F.col("partial"), F.struct("sent", *DATA_FIELDS)))
 
     def last_sent(field: str) -> Column:
         in_whole = F.when(whole.isNotNull(), F.struct(whole["sent"].alias("sent"), whole[field].alias("value")))

@@ -9,8 +9,6 @@ from rosterflow.storage import SharedPath
 
 # A backlog is taken in batches of this much per core, which bounds both what is cached and what a restart redoes.
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
-# The JSON in a file of this size is worth a shuffle, and the file has too few row groups to occupy the cores.
-_BYTES_TO_SPREAD = range(1024 * 1024, 16 * 1024 * 1024)
 
 
 def read_parquet(spark: SparkSession, location: str, columns: Mapping[str, str], **options: bool) -> DataFrame:
@@ -32,11 +30,3 @@ def stream_parquet(
         folder, slash, name = location.rpartition("/")
         location = f"{folder}{slash}{{{name}}}"
     return reader.parquet(location)
-
-
-def spread_small_file(rows: DataFrame, location: str) -> DataFrame:
-    """Deal the rows of a single small file out to all cores. Any other input stays as the scan splits it."""
-    path = SharedPath(rows.sparkSession, location)
-    if path.is_file() and path.size() in _BYTES_TO_SPREAD:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    return rows

@@ -2,7 +2,7 @@
 
 import json
 import time
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol, Self
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.schema import MESSAGE_COLUMNS, USER_TOPIC
-from rosterflow.sources.files import read_parquet, spread_small_file, stream_parquet
+from rosterflow.sources.files import read_parquet, stream_parquet
 from rosterflow.storage import SharedPath, unique_token
 
 # The Kafka connector's name for each message column.
@@ -48,6 +48,9 @@ class Topic(Protocol):
         topic which is able to can ignore it the second time.
         """
 
+    def publish_in_order(self, messages: DataFrame, order: Sequence[str], partitions: int) -> None:
+        """Like ``publish``, but with all messages of a ``msg_key`` in one of ``partitions``, in the given ``order``."""
+
     def read(self) -> DataFrame:
         """All retained messages."""
 
@@ -79,6 +82,9 @@ class KafkaTopic:
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         to_kafka_columns(messages).write.format("kafka").options(**self.write_options()).save()
 
+    def publish_in_order(self, messages: DataFrame, order: Sequence[str], partitions: int) -> None:
+        ordered_kafka_records(messages, order, partitions).write.format("kafka").options(**self.write_options()).save()
+
     def read(self) -> DataFrame:
         return from_kafka_columns(self.spark.read.format("kafka").options(**self.read_options()).load())
 
@@ -120,6 +126,12 @@ def to_kafka_columns(messages: DataFrame) -> DataFrame:
     return messages.select(columns)
 
 
+def ordered_kafka_records(messages: DataFrame, order: Sequence[str], partitions: int) -> DataFrame:
+    """The connector's rows, each key's in order. A broker keeps order only within one sender, so a key has one task."""
+    records = to_kafka_columns(messages.repartition("msg_key").sortWithinPartitions(*order))
+    return records.withColumn("partition", _partition_of(F.col("key"), partitions).cast("int"))
+
+
 def from_kafka_columns(records: DataFrame) -> DataFrame:
     """Give the Kafka connector's rows the names and types of ``MESSAGE_COLUMNS``."""
     header = F.get(F.filter("headers", lambda found: found["key"] == SENT_AT_HEADER), 0)
@@ -146,16 +158,33 @@ class FolderTopic:
         return self
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
-        target = SharedPath(self.spark, f"{self.location}/{delivery or unique_token()}")
-        if target.exists():
-            return
         # Each task is a partition, and numbers its rows up from the clock in nanoseconds. No task writes a row per
         # nanosecond, so offsets keep rising from one call to the next without reading what the topic already holds.
         partition = F.spark_partition_id().cast("bigint")
         row_in_task = F.monotonically_increasing_id() - F.shiftleft(partition, 33)
+        self._deliver(messages, partition, row_in_task + time.time_ns(), delivery or unique_token())
+
+    def publish_in_order(self, messages: DataFrame, order: Sequence[str], partitions: int) -> None:
+        # A sort of all messages puts each key's in order too, however many it has.
+        first_free = self.read().agg(F.max("msg_offset") + 1).first()[0] or 0
+        offset = F.monotonically_increasing_id() + first_free
+        self._deliver(messages.orderBy(*order), _partition_of(_key(messages), partitions), offset, unique_token())
+
+    def read(self) -> DataFrame:
+        messages = read_parquet(self.spark, self.location, MESSAGE_COLUMNS, **self._layout())
+        return self._own(messages)
+
+    def stream(self) -> DataFrame:
+        messages = stream_parquet(self.spark, self.location, MESSAGE_COLUMNS, self.files_per_batch, **self._layout())
+        return self._own(messages)
+
+    def _deliver(self, messages: DataFrame, partition: Column, offset: Column, delivery: str) -> None:
+        target = SharedPath(self.spark, f"{self.location}/{delivery}")
+        if target.exists():
+            return
         now = F.date_trunc("millisecond", F.current_timestamp())
         records = messages.select(
-            (row_in_task + time.time_ns()).alias("msg_offset"),
+            offset.alias("msg_offset"),
             partition.alias("msg_partition"),
             F.lit(self.name).alias("topic"),
             _key(messages).alias("msg_key"),
@@ -167,16 +196,8 @@ class FolderTopic:
         records.write.parquet(draft)
         SharedPath(self.spark, draft).move_to(target)
 
-    def read(self) -> DataFrame:
-        messages = read_parquet(self.spark, self.location, MESSAGE_COLUMNS, **self._layout())
-        return self._own(messages)
-
-    def stream(self) -> DataFrame:
-        messages = stream_parquet(self.spark, self.location, MESSAGE_COLUMNS, self.files_per_batch, **self._layout())
-        return self._own(messages)
-
     def _own(self, messages: DataFrame) -> DataFrame:
-        return spread_small_file(messages.where(F.col("topic") == self.name), self.location)
+        return messages.where(F.col("topic") == self.name)
 
     def _layout(self) -> dict[str, bool]:
         """Look into the folders of deliveries, unless the folders are partitions, as in an archive."""
@@ -185,3 +206,7 @@ class FolderTopic:
 
 def _key(messages: DataFrame) -> Column:
     return (F.col("msg_key") if "msg_key" in messages.columns else F.lit(None)).cast("binary")
+
+
+def _partition_of(key: Column, partitions: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(partitions))

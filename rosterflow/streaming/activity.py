@@ -2,19 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow import crosscheck as sql
 from rosterflow.functions.dates import MICROS_PER_SECOND, micros_between
-from rosterflow.operators.joins import narrowed_for
 from rosterflow.operators.messages import message_version, valid_messages
 from rosterflow.schema import MESSAGE_ORDER
-from rosterflow.session import cached
-from rosterflow.sinks.keyed import KeyedTable, batch_version
 from rosterflow.sources.recorded import read_table, user_stream
 from rosterflow.sources.topics import Topic
 from rosterflow.streaming.dedup import first_deliveries
-from rosterflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, StreamRunner
+from rosterflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace
 from rosterflow.workspace import Workspace
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -58,8 +54,11 @@ def sessions(slots: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFr
     )
 
 
-def sightings(messages: DataFrame) -> DataFrame:
-    """A streaming aggregate of each id's first message, last message time and number of messages."""
+def new_users(messages: DataFrame, known: DataFrame) -> DataFrame:
+    """A streaming aggregate of each id's first message, last message time and number of messages.
+
+    It leaves out the ids of the stream ``known``, which it remembers, so that no batch has to look them up.
+    """
     facts = valid_messages(messages, ["email", "username"]).select("id", "email", "username", *MESSAGE_ORDER)
     first = F.struct(
         F.col("msg_timestamp").alias("first_seen"),
@@ -68,27 +67,19 @@ def sightings(messages: DataFrame) -> DataFrame:
     )
     return (
         first_deliveries(facts)
+        .unionByName(known.select("id", F.lit(True).alias("known")), allowMissingColumns=True)
         .groupBy("id")
         .agg(
             F.min_by(first, message_version()).alias("first"),
             F.max("msg_timestamp").alias("last_seen"),
             F.count("*").alias("messages"),
+            F.max("known").alias("known"),
         )
+        .where(F.isnull("known"))
         .select("id", "first.*", "last_seen", "messages")
     )
 
 
-def track_new_users(seen: DataFrame, known: DataFrame, table: KeyedTable, runner: StreamRunner) -> StreamingQuery:
-    """Keep in ``table`` the ``sightings`` of ids that are not ``known``. The join sees each id once per batch."""
-
-    def write(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            new = changed.join(narrowed_for(changed, known.select("id"), "id"), "id", "left_anti")
-            table.upsert(new, batch_version(batch_id), unique=True)
-
-    return runner.run(seen, write, "update")
-
-
 def stream_edit_sessions(
     spark: SparkSession,
     data_dir: str,
@@ -114,10 +105,10 @@ def stream_new_users(
 ) -> DataFrame:
     """Keep a table of the ids on the topic that the stored table lacks, with when and how each first appeared."""
     workspace = Workspace(spark, "stream_new_users", work_dir)
-    seen = sightings(user_stream(spark, data_dir, source))
+    known = workspace.runner().seed(read_table(spark, data_dir, "stored_users").select("id"))
+    seen = new_users(user_stream(spark, data_dir, source), known)
     table = workspace.table("new_users", dict(seen.dtypes))
-    stored = read_table(spark, data_dir, "stored_users")
-    track_new_users(seen, stored, table, workspace.runner(pace))
+    workspace.runner(pace).maintain(seen, table)
     return table.read()
 
 

@@ -1,21 +1,26 @@
 """Hourly message counts that become final, with a side table for the messages that missed their hour.
 
 Spark's watermark would drop late rows without showing them, and it moves only between batches, so what counts as late
-would depend on batch sizes. Here each partition has a clock of its own: the greatest timestamp up to the current
-offset. An hour closes on a partition once that clock is past the hour's end plus the wait. As long as a partition is
-delivered in offset order, as brokers do, batch boundaries and restarts change nothing.
+would depend on batch sizes. Here each partition has a clock of its own, and an hour closes there once that clock is
+past the hour's end plus the wait. A message moves the clock to its timestamp, but no further than the wait beyond each
+of the two messages before it. So a wrong clock closes no running hour, unless it sends three messages in a row.
+
+Every position is either counted or diverted, once. As long as a partition is delivered in offset order, as brokers do,
+batch boundaries and restarts change nothing. A message that comes in a later batch than higher offsets is judged by
+the clock as those left it, since a closed hour never opens again.
 """
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow import crosscheck as sql
-from rosterflow.functions.dates import MICROS_PER_SECOND, SECONDS_PER_HOUR, micros_between, period_start
+from rosterflow.functions.dates import SECONDS_PER_HOUR, period_start
 from rosterflow.operators.joins import lookup_join
-from rosterflow.operators.ordered import running_max, scan_slices, slice_by_offset
+from rosterflow.operators.ordered import OFFSET_SLICE_BITS, PLACE, SLICE, running_max, scan_slices, slice_by_offset
 from rosterflow.schema import MESSAGE_COLUMNS, MESSAGE_ORDER, POSITION
 from rosterflow.session import cached
 from rosterflow.sinks.journal import Journal
@@ -23,79 +28,100 @@ from rosterflow.sinks.keyed import KeyedTable, batch_version
 from rosterflow.sources.recorded import user_stream
 from rosterflow.sources.topics import Topic
 from rosterflow.streaming.dedup import first_deliveries
+from rosterflow.streaming.memory import beside, chosen_rows
 from rosterflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, StreamRunner
 from rosterflow.workspace import Workspace
 
 HOUR_KEY = ("hour_start", "msg_partition")
-HOUR_COLUMNS = {
-    "hour_start": "timestamp",
+HOUR_COLUMNS = {"hour_start": "timestamp", "msg_partition": "bigint", "messages": "bigint", "late_messages": "bigint"}
+CLOCK_COLUMNS = {
     "msg_partition": "bigint",
-    "messages": "bigint",
-    "late_messages": "bigint",
-    "newest_at": "timestamp",
+    "clock": "timestamp",
+    "last_messages": "array<struct<msg_offset: bigint, msg_timestamp: timestamp>>",
 }
+DIVERTED_COLUMNS = MESSAGE_COLUMNS | {"reason": "string"}
+# How many messages before it must roughly agree with a timestamp. They are sought in its own slice of offsets.
+WITNESSES = 2
 
 
 @dataclass(frozen=True)
 class HourlyCutoff:
-    """Counts one topic's messages in ``hours``, and keeps those that came after their hour had closed in ``late``."""
+    """Counts one topic's messages in ``hours``, and keeps each partition's time in ``clocks``.
+
+    ``late`` gets the others, which are ``late_messages`` in the counts, with the reason ``hour_closed``, or
+    ``dated_ahead`` if their timestamp was still more than the wait in the future when they were read.
+    """
 
     hours: KeyedTable
+    clocks: KeyedTable
     late: Journal
-    wait_seconds: int = 600
+    wait: timedelta = timedelta(minutes=10)
 
     def run(self, messages: DataFrame, runner: StreamRunner) -> StreamingQuery:
         """Count a stream of messages, each position once."""
-        return runner.run(first_deliveries(messages), self.write)
-
-    def write(self, messages: DataFrame, batch_id: int) -> None:
-        """Handle one batch of messages that were not seen before."""
-        version = batch_version(batch_id)
-        before = self.hours.current(before=version).select(*HOUR_COLUMNS)
-        sliced = slice_by_offset(messages.select(*MESSAGE_ORDER))
-        clocked = scan_slices(sliced, ["msg_partition"], clock=running_max(F.col("msg_timestamp")))
-        with cached(messages), cached(clocked):
-            timed = self._timed(clocked, before)
-            self.late.append(messages.join(timed.where("is_late"), list(POSITION), "left_semi"))
-            self.hours.upsert(_changed_hours(before, timed), version, unique=True)
+        unseen = first_deliveries(messages.select(*MESSAGE_ORDER))
+        positions = unseen.select(*POSITION, F.current_timestamp().alias("read_at"))
+        return runner.run(beside(positions, messages), self._write)
 
     def report(self) -> DataFrame:
         """The counts per hour and partition. Where ``closed`` is true, ``messages`` will never change again."""
-        clock = F.max("newest_at").over(Window.partitionBy("msg_partition"))
-        return self.hours.read().withColumn("closed", self._closed_at(clock)).drop("newest_at")
+        clocked = self.hours.read().join(self.clocks.read(), "msg_partition", "left")
+        return clocked.select(*HOUR_COLUMNS, self._is_closed().alias("closed"))
 
-    def _timed(self, clocked: DataFrame, before: DataFrame) -> DataFrame:
-        clocks = before.groupBy("msg_partition").agg(F.max("newest_at").alias("earlier_clock"))
-        is_late = self._closed_at(F.greatest("clock", "earlier_clock"))
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
+        version = batch_version(batch_id)
+        with chosen_rows(batch, ["msg_offset", "msg_partition"]) as messages:
+            with cached(self._judge(messages, self.clocks.current(before=version))) as judged:
+                arrivals = judged.where(F.isnotnull("read_at"))
+                self.late.append(messages.join(arrivals.select(*POSITION, "reason").dropna(), list(POSITION)))
+                self.hours.upsert(_changed_hours(self.hours.current(before=version), arrivals), version, unique=True)
+                self.clocks.upsert(_clocks_after(judged), version, unique=True)
+
+    def _judge(self, messages: DataFrame, clocks: DataFrame) -> DataFrame:
+        """The batch, and the last messages before it, each with its partition's ``clock`` and any ``reason``."""
+        earlier = clocks.select("msg_partition", F.inline("last_messages"))
+        arrivals = messages.select(*MESSAGE_ORDER, "read_at")
+        rows = slice_by_offset(arrivals.unionByName(earlier, allowMissingColumns=True))
+        in_slice = Window.partitionBy("msg_partition", SLICE).orderBy(PLACE)
+        limits = [F.lag("msg_timestamp", back).over(in_slice) + F.lit(self.wait) for back in range(1, WITNESSES + 1)]
+        vouched = rows.withColumn("vouched", F.when(limits[-1].isNotNull(), F.least("msg_timestamp", *limits)))
+        clocked = scan_slices(vouched, ["msg_partition"], reached=running_max(F.col("vouched")))
+
+        sent = F.col("msg_timestamp")
+        ahead = sent > F.col("read_at") + F.lit(self.wait)
+        reason = F.when(ahead, "dated_ahead").when(self._is_closed(), "hour_closed")
         return (
-            lookup_join(clocked, clocks, ["msg_partition"], "left", spread_by="msg_offset")
-            .withColumn("hour_start", period_start(F.col("msg_timestamp"), SECONDS_PER_HOUR))
-            .select(*MESSAGE_ORDER, "hour_start", is_late.alias("is_late"))
+            lookup_join(clocked, clocks.select("msg_partition", "clock"), ["msg_partition"], "left", spread_by=PLACE)
+            .withColumns({"clock": F.greatest("clock", "reached"), "hour_start": period_start(sent, SECONDS_PER_HOUR)})
+            .select(*MESSAGE_ORDER, "read_at", "clock", "hour_start", reason.alias("reason"))
         )
 
-    def _closed_at(self, clock: Column) -> Column:
-        return micros_between(F.col("hour_start"), clock) >= (SECONDS_PER_HOUR + self.wait_seconds) * MICROS_PER_SECOND
+    def _is_closed(self) -> Column:
+        return (F.col("clock") >= F.col("hour_start") + F.lit(timedelta(hours=1) + self.wait)).eqNullSafe(True)
 
 
-def _changed_hours(before: DataFrame, timed: DataFrame) -> DataFrame:
-    late = F.col("is_late")
-    arrivals = timed.select(
-        *HOUR_KEY,
-        (~late).cast("bigint").alias("messages"),
-        late.cast("bigint").alias("late_messages"),
-        F.col("msg_timestamp").alias("newest_at"),
-        F.lit(True).alias("touched"),
-    )
-    return (
-        before.unionByName(arrivals, allowMissingColumns=True)
-        .groupBy(*HOUR_KEY)
-        .agg(
-            F.sum("messages").alias("messages"),
-            F.sum("late_messages").alias("late_messages"),
-            F.max("newest_at").alias("newest_at"),
-            F.max("touched").alias("touched"),
-        )
-        .where("touched")
+def _clocks_after(judged: DataFrame) -> DataFrame:
+    from_the_end = F.row_number().over(Window.partitionBy("msg_partition").orderBy(F.desc("msg_offset")))
+    last = judged.withColumn("place", from_the_end).where(F.col("place") <= WITNESSES)
+    last_messages = F.collect_list(F.struct("msg_offset", "msg_timestamp")).alias("last_messages")
+    return last.groupBy("msg_partition").agg(F.max("clock").alias("clock"), last_messages)
+
+
+def _changed_hours(before: DataFrame, arrivals: DataFrame) -> DataFrame:
+    counted = {"messages": F.isnull("reason"), "late_messages": F.isnotnull("reason")}
+    added = arrivals.select(*HOUR_KEY, *(hit.cast("bigint").alias(name) for name, hit in counted.items()), "read_at")
+    both = before.select(*HOUR_COLUMNS).unionByName(added, allowMissingColumns=True)
+    sums = (F.sum(name).alias(name) for name in counted)
+    totals = both.groupBy(*HOUR_KEY).agg(*sums, F.max("read_at").alias("touched"))
+    return totals.where(F.isnotnull("touched"))
+
+
+def hourly_cutoff(workspace: Workspace) -> HourlyCutoff:
+    """A cutoff with its three tables in a workspace."""
+    return HourlyCutoff(
+        workspace.table("hourly_messages", HOUR_COLUMNS, HOUR_KEY),
+        workspace.table("partition_clocks", CLOCK_COLUMNS, ["msg_partition"]),
+        Journal(workspace.spark, workspace.path("late_messages"), DIVERTED_COLUMNS, POSITION),
     )
 
 
@@ -108,22 +134,27 @@ def stream_late_cutoff(
 ) -> DataFrame:
     """Close the user topic's hourly counts after waiting ten minutes, and divert later messages to a side table."""
     workspace = Workspace(spark, "stream_late_cutoff", work_dir)
-    cutoff = HourlyCutoff(
-        workspace.table("hourly_messages", HOUR_COLUMNS, HOUR_KEY),
-        Journal(spark, workspace.path("late_messages"), MESSAGE_COLUMNS, POSITION),
-    )
+    cutoff = hourly_cutoff(workspace)
     cutoff.run(user_stream(spark, data_dir, source), workspace.runner(pace))
     return cutoff.report()
 
 
 HOURLY_CUTOFF_SQL = f"""
-WITH timed AS (
+WITH vouched AS (
+    SELECT *, if(count(*) OVER witnesses = {WITNESSES},
+        least(msg_timestamp, min(msg_timestamp) OVER witnesses + INTERVAL 10 MINUTES), NULL) AS vouched_at
+    FROM (SELECT DISTINCT * FROM topic_messages WHERE topic = 'users_created')
+    WINDOW witnesses AS (
+        PARTITION BY msg_partition, msg_offset >> {OFFSET_SLICE_BITS} ORDER BY msg_offset
+        ROWS BETWEEN {WITNESSES} PRECEDING AND 1 PRECEDING)),
+timed AS (
     SELECT msg_partition, {sql.period_start("msg_timestamp", 3600)} AS hour_start,
         hour_start + INTERVAL 70 MINUTES AS closes_at,
-        max(msg_timestamp) OVER (PARTITION BY msg_partition ORDER BY msg_offset) AS clock,
-        max(msg_timestamp) OVER (PARTITION BY msg_partition) AS final_clock
-    FROM (SELECT DISTINCT * FROM topic_messages WHERE topic = 'users_created'))
-SELECT hour_start, msg_partition, count(*) FILTER (clock < closes_at) AS messages,
-    count(*) FILTER (clock >= closes_at) AS late_messages, bool_or(final_clock >= closes_at) AS closed
+        coalesce(max(vouched_at) OVER (PARTITION BY msg_partition ORDER BY msg_offset) >= closes_at, false)
+            OR msg_timestamp > now() + INTERVAL 10 MINUTES AS diverted,
+        coalesce(max(vouched_at) OVER (PARTITION BY msg_partition) >= closes_at, false) AS ended
+    FROM vouched)
+SELECT hour_start, msg_partition, count(*) FILTER (NOT diverted) AS messages,
+    count(*) FILTER (diverted) AS late_messages, bool_or(ended) AS closed
 FROM timed GROUP BY ALL
 """

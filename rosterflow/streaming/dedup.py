@@ -1,4 +1,7 @@
-"""Passing on each record of a stream once, across batches and restarts, however late its copies come."""
+"""Passing on each record of a stream once, across batches and restarts, however late its copies come.
+
+Rows pass through Python here, so give these steps a few narrow columns. For whole messages, see ``memory``.
+"""
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
@@ -38,6 +41,17 @@ def first_deliveries(messages: DataFrame, max_delay: str | None = None) -> DataF
     return unseen.withWatermark("msg_timestamp", max_delay) if max_delay else unseen
 
 
+def settings_for(stream: DataFrame) -> dict[str, str]:
+    """What a stream needs in order to start if ``first_deliveries`` is one of its steps.
+
+    Spark refuses an aggregate after custom state, which might hold rows back until they are late. This step passes
+    every row on in the batch that brought it.
+    """
+    if _unseen_offsets.__name__ not in stream._jdf.queryExecution().analyzed().toString():
+        return {}
+    return {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
+
+
 def first_arrivals(
     stream: DataFrame, key: Sequence[str], time: str | None = None, max_delay: str | None = None
 ) -> DataFrame:
@@ -60,10 +74,14 @@ def _thinned(stream: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _distinct_per_batch(key: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = pa.table(batch.select(key)).append_column("_row", pa.array(np.arange(batch.num_rows)))
-        firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
-        yield batch.take(firsts["_row_min"].combine_chunks())
+    return (first_of_each(batch, key) for batch in batches)
+
+
+def first_of_each(batch: pa.RecordBatch, key: list[str]) -> pa.RecordBatch:
+    """The first row of each key in an Arrow batch."""
+    keys = pa.table(batch.select(key)).append_column("_row", pa.array(np.arange(batch.num_rows)))
+    firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
+    return batch.take(firsts["_row_min"].combine_chunks())
 
 
 def _unseen_offsets(block: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

@@ -1,68 +1,52 @@
 """Tables that follow the user table, where a user who changes must also leave the place they had before.
 
-Each batch is reduced to one message per id, and only those ids are looked up. What is written depends on the batch and
-on earlier batches alone, so writing it again changes nothing.
+The stream's state remembers that place, so no batch reads the users. What is written depends on the batch and on
+earlier batches alone, so writing it again changes nothing.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow import crosscheck as sql
 from rosterflow.functions.addresses import country_of
 from rosterflow.functions.contacts import email_key
-from rosterflow.operators.messages import latest_messages, message_version
-from rosterflow.schema import text_columns
-from rosterflow.session import cached
+from rosterflow.operators.messages import message_version, valid_messages
+from rosterflow.schema import USER_FIELDS, text_columns
 from rosterflow.sinks.keyed import VERSION, KeyedTable, batch_version
 from rosterflow.sources.recorded import read_table, user_stream
 from rosterflow.sources.topics import Topic
-from rosterflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace
+from rosterflow.storage import run_once
+from rosterflow.streaming.memory import beside, chosen_rows, replacements
+from rosterflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, StreamRunner
 from rosterflow.workspace import Workspace
 
 GROUP = ("country", "gender")
-MEMBER_COLUMNS = text_columns(["id", *GROUP]) | {"sent": "array<bigint>"}
 COUNT_COLUMNS = text_columns(GROUP) | {"users": "bigint"}
 LOOKUP_KEY = ("email_key", "id")
 LOOKUP_COLUMNS = text_columns([*LOOKUP_KEY, "username"])
 
 
-def _superseding(arrivals: DataFrame, current: DataFrame, sent: Column, keep: Sequence[str]) -> DataFrame:
-    """The arrivals that are newer than their id's current row, with that row's ``keep`` columns as ``old``."""
-    old = current.select("id", F.struct(sent.alias("sent"), *keep).alias("old"))
-    return arrivals.join(old, "id", "left").where(F.col("old").isNull() | (F.col("sent") > F.col("old.sent")))
+def count_groups(messages: DataFrame, counts: KeyedTable, runner: StreamRunner) -> StreamingQuery:
+    """Keep ``counts`` of the current users in each country and gender."""
 
-
-@dataclass(frozen=True)
-class GroupCounts:
-    """Keeps ``counts`` of users per country and gender. ``members`` records who is counted where."""
-
-    members: KeyedTable
-    counts: KeyedTable
-
-    def write(self, messages: DataFrame, batch_id: int) -> None:
+    def write(moves: DataFrame, batch_id: int) -> None:
         version = batch_version(batch_id)
-        arrivals = latest_messages(messages, ["address", "gender"]).select(
-            "id", country_of(F.col("address")).alias("country"), "gender", message_version().alias("sent")
-        )
-        with cached(arrivals):
-            moves = _superseding(arrivals, self.members.current(arrivals, before=version), F.col("sent"), GROUP)
-            self.counts.upsert(self._changed_counts(moves, version), version, deleted=F.col("users") == 0, unique=True)
-            self.members.upsert(moves, version, unique=True)
-
-    def _changed_counts(self, moves: DataFrame, version: Column) -> DataFrame:
         joining = F.struct(*GROUP, F.lit(1).alias("change"))
         leaving = F.when(F.isnotnull("old"), F.struct("old.country", "old.gender", F.lit(-1).alias("change")))
-        changes = moves.select(F.inline(F.array_compact(F.array(joining, leaving))))
-        before = self.counts.current(before=version).select(*COUNT_COLUMNS)
-        return (
-            before.unionByName(changes, allowMissingColumns=True)
+        changed = (
+            moves.select(F.inline(F.array_compact(F.array(joining, leaving))))
+            .unionByName(counts.current(before=version).select(*COUNT_COLUMNS), allowMissingColumns=True)
             .groupBy(*GROUP)
             .agg(F.sum(F.coalesce("users", "change")).alias("users"), F.sum("change").alias("change"))
             .where(F.col("change") != 0)
         )
+        counts.upsert(changed, version, deleted=F.col("users") == 0, unique=True)
+
+    placed = valid_messages(messages, ["address", "gender"]).withColumn("country", country_of(F.col("address")))
+    return runner.run(replacements(placed, GROUP), write, "update")
 
 
 @dataclass(frozen=True)
@@ -72,20 +56,27 @@ class EmailIndex:
     users: KeyedTable
     lookup: KeyedTable
 
-    def fill(self) -> None:
-        """Index the users that are already stored."""
-        entries = self.users.current().withColumn("email_key", email_key(F.col("email")))
-        self.lookup.upsert(entries.where(F.col("email_key").isNotNull()), F.col(VERSION), unique=True)
+    def run(self, messages: DataFrame, runner: StreamRunner) -> StreamingQuery:
+        """Index the stored users at the first start, and follow the stream. The tables must have no other writer."""
+        key = email_key(F.col("email"))
+        stored = self.users.current().withColumns({"email_key": key, "sent": F.col(VERSION)})
+        indexed = stored.where(F.isnotnull("email_key"))
+        run_once(self.users.spark, f"{runner.checkpoint}/indexed", lambda: self._enter(indexed))
+
+        keys = valid_messages(messages, ["email"]).withColumn("email_key", key)
+        changes = replacements(keys, ["email_key"], runner.seed(stored.select("id", "sent", "email_key")))
+        arrivals = valid_messages(messages).select(*USER_FIELDS, message_version().alias("sent"))
+        return runner.run(beside(changes, arrivals), self._write, "update")
+
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
+        with chosen_rows(batch, ["id", "sent"]) as changes:
+            keys = F.array_distinct(F.array_compact(F.array("email_key", "old.email_key")))
+            self._enter(changes.withColumn("email_key", F.explode(keys)))
+            self.users.upsert(changes, F.col("sent"), unique=True)
 
-    def write(self, messages: DataFrame, batch_id: int | None = None) -> None:
-        with cached(latest_messages(messages).withColumn("sent", message_version())) as arrivals:
-            changes = _superseding(arrivals, self.users.current(arrivals), F.col(VERSION), ["email"])
-            new_key, old_key = email_key(F.col("email")), email_key(F.col("old.email"))
-            keys = F.array_distinct(F.array_compact(F.array(new_key, old_key)))
-            entries = changes.withColumn("email_key", F.explode(keys))
-            # The lookup goes first: once the user row is replaced, nothing tells which entry is the stale one.
-            self.lookup.upsert(entries, F.col("sent"), deleted=~F.col("email_key").eqNullSafe(new_key), unique=True)
-            self.users.upsert(arrivals, F.col("sent"), unique=True)
+    def _enter(self, entries: DataFrame) -> None:
+        stale = ~F.col("email_key").eqNullSafe(email_key(F.col("email")))
+        self.lookup.upsert(entries, F.col("sent"), deleted=stale, unique=True)
 
 
 def stream_users_per_country(
@@ -97,11 +88,9 @@ def stream_users_per_country(
 ) -> DataFrame:
     """Keep live counts of current users per country and gender, while edits move users between groups."""
     workspace = Workspace(spark, "stream_users_per_country", work_dir)
-    groups = GroupCounts(
-        workspace.table("group_members", MEMBER_COLUMNS), workspace.table("users_per_country", COUNT_COLUMNS, GROUP)
-    )
-    workspace.runner(pace).run(user_stream(spark, data_dir, source), groups.write)
-    return groups.counts.read()
+    counts = workspace.table("users_per_country", COUNT_COLUMNS, GROUP)
+    count_groups(user_stream(spark, data_dir, source), counts, workspace.runner(pace))
+    return counts.read()
 
 
 def stream_email_lookup(
@@ -114,9 +103,8 @@ def stream_email_lookup(
     """Maintain a second table for finding users by email, from the stored users and the same stream as the first."""
     workspace = Workspace(spark, "stream_email_lookup", work_dir)
     users = workspace.restored_table(read_table(spark, data_dir, "stored_users"))
-    index = EmailIndex(users, workspace.table("users_by_email", LOOKUP_COLUMNS, LOOKUP_KEY))
-    workspace.once("fill", index.fill)
-    workspace.runner(pace).run(user_stream(spark, data_dir, source), index.write)
+    index = EmailIndex(users, workspace.table("users_by_email", LOOKUP_COLUMNS, LOOKUP_KEY, bucket_by=["email_key"]))
+    index.run(user_stream(spark, data_dir, source), workspace.runner(pace))
     return index.lookup.read()
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow.functions.dates import MICROS_PER_SECOND, micros_between
-from rosterflow.operators.joins import narrowed_for
 from rosterflow.session import cached
 from rosterflow.sinks.keyed import KeyedTable, batch_version
 from rosterflow.sources.recorded import stream_table
@@ -32,10 +31,13 @@ def request_outcomes(requests: DataFrame, responses: DataFrame, timeout_seconds:
 
     An outer join of two streams needs watermarks, which drop late rows and hold back the last requests. Grouping both
     streams by request instead reports a timeout at once, and revises it if a response turns up that was in time.
-    Taking maxima also makes repeated responses harmless.
+    Taking maxima also makes repeated responses harmless. ``revised`` marks requests that an earlier batch reported.
     """
     events = requests.select(*_ASKED).unionByName(_answers(responses), allowMissingColumns=True)
-    pairs = events.groupBy("request_id").agg(*(F.max(name).alias(name) for name in events.columns[1:]))
+    latest = [F.max(name).alias(name) for name in events.columns[1:]]
+    revised = F.min(F.when(F.isnotnull("requested_at"), F.col("batch"))) < F.max("batch")
+    batches = events.withColumn("batch", F.current_timestamp())
+    pairs = batches.groupBy("request_id").agg(*latest, revised.alias("revised"))
     return _outcomes(pairs.where(F.col("requested_at").isNotNull()), timeout_seconds)
 
 
@@ -50,7 +52,8 @@ def settled_outcomes(
     answers = first_arrivals(_answers(responses), ["request_id"], "finished_at", max_delay)
     deadline = F.col("requested_at") + F.lit(timedelta(seconds=timeout_seconds))
     match = (F.col("request_id") == F.col("answer_to")) & F.col("finished_at").between(F.col("requested_at"), deadline)
-    return _outcomes(asked.join(answers.withColumnRenamed("request_id", "answer_to"), match, "left"), timeout_seconds)
+    pairs = asked.join(answers.withColumnRenamed("request_id", "answer_to"), match, "left")
+    return _outcomes(pairs.withColumn("revised", F.lit(False)), timeout_seconds)
 
 
 def _answers(responses: DataFrame) -> DataFrame:
@@ -73,6 +76,7 @@ def _outcomes(pairs: DataFrame, timeout_seconds: float) -> DataFrame:
         outcome.alias("outcome"),
         F.when(matched, status).alias("status"),
         F.when(matched, latency).alias("latency_us"),
+        "revised",
     )
 
 
@@ -90,9 +94,7 @@ def track_outcomes(
         due = F.col("outcome").isin(*WORTH_RETRYING)
         with cached(changed):
             table.upsert(changed, batch_version(batch_id), unique=True)
-            listed = narrowed_for(changed, retries.read(), "request_id").selectExpr("request_id", "true AS listed")
-            affected = changed.join(listed, "request_id", "left").where(due | F.col("listed"))
-            retries.upsert(affected, batch_version(batch_id), deleted=~due, unique=True)
+            retries.upsert(changed.where(due | F.col("revised")), batch_version(batch_id), deleted=~due, unique=True)
 
     if max_delay:
         return runner.run(settled_outcomes(requests, responses, max_delay), write)

@@ -1,11 +1,11 @@
 """A consumer for senders that edit a user by sending only the fields that changed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterflow.operators.joins import narrowed_for
-from rosterflow.operators.patches import field_patches, patched
-from rosterflow.session import cached
+from rosterflow.operators.patches import field_patches
+from rosterflow.schema import DATA_FIELDS
 from rosterflow.sinks.keyed import KeyedTable, batch_version
 from rosterflow.sources.recorded import read_table, user_stream
 from rosterflow.sources.topics import Topic
@@ -16,16 +16,15 @@ from rosterflow.workspace import Workspace
 def consume_patches(messages: DataFrame, table: KeyedTable, runner: StreamRunner) -> StreamingQuery:
     """Patch the rows of a table that has no other writer.
 
-    The stream's state remembers when each field was last sent, so a late message sets only the fields that no newer
-    one has set. Each patch holds all that was ever sent for its id, so applying it again changes nothing.
+    The stream's state starts as the table, and remembers when each field was last sent. So a late message sets only the
+    fields that no newer one has set, and no batch reads the table.
     """
 
     def write(patches: DataFrame, batch_id: int) -> None:
-        with cached(patches):
-            users = narrowed_for(patches, table.read(), "id")
-            table.upsert(patched(patches, users), batch_version(batch_id), unique=True)
+        fields = (F.col("patch")[field]["value"].alias(field) for field in DATA_FIELDS)
+        table.upsert(patches.where(F.size("sent") > 0).select("id", *fields), batch_version(batch_id), unique=True)
 
-    return runner.run(field_patches(messages), write, "update")
+    return runner.run(field_patches(messages, runner.seed(table.read())), write, "update")
 
 
 def stream_partial_updates(

@@ -22,7 +22,7 @@ from rosterflow.session import cached
 from rosterflow.sinks.journal import Journal
 from rosterflow.sources.recorded import read_table, stream_table
 from rosterflow.sources.topics import Topic
-from rosterflow.streaming.dedup import first_arrivals
+from rosterflow.streaming.memory import beside, chosen_rows, new_keys
 from rosterflow.streaming.runtime import StreamRunner
 from rosterflow.workspace import Workspace
 
@@ -61,8 +61,13 @@ class Producer:
 
     def run_once_each(self, responses: DataFrame, requests: DataFrame, runner: StreamRunner) -> StreamingQuery:
         """Publish a stream's responses to the given ``requests``, each one once across all batches and restarts."""
-        outcomes = first_arrivals(self._outcomes(responses), ["request_id"]).join(requests, "request_id", "left_semi")
-        return runner.run(outcomes, lambda batch, batch_id: self._send(batch, runner.batch_name(batch, batch_id)))
+        wanted = runner.seed(requests.select("request_id"), every_start=True)
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            with chosen_rows(batch, ["request_id"]) as chosen:
+                self._send(self._outcomes(chosen), runner.batch_name(batch, batch_id))
+
+        return runner.run(beside(new_keys(responses, ["request_id"], wanted), responses), write, "update")
 
     def _outcomes(self, responses: DataFrame) -> DataFrame:
         """Each response as either a message or a reject. Bodies are large, so only rejects take theirs to a shuffle."""

@@ -6,11 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow.operators.messages import valid_messages
 from rosterflow.schema import MESSAGE_ORDER, POSITION_COLUMNS
-from rosterflow.session import cached
 from rosterflow.sinks.journal import Journal
 from rosterflow.sources.recorded import user_topic
 from rosterflow.sources.topics import Topic
-from rosterflow.streaming.dedup import first_arrivals
+from rosterflow.streaming.memory import beside, chosen_rows, new_keys
 from rosterflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, StreamRunner
 from rosterflow.workspace import Workspace
 
@@ -29,14 +28,16 @@ def forward_once(
     # As bytes, the hash takes half the room in the shuffle and in the state.
     digest = F.unhex(F.sha2("msg_value", 256)).alias("digest")
     copies = valid_messages(messages, fields=()).select(digest, "id", *MESSAGE_ORDER, "msg_key", "msg_value")
-    kept = first_arrivals(copies, ["digest"], "msg_timestamp", max_delay)
+    key = ["digest", "msg_timestamp"]
+    keys = messages.select(digest, "msg_timestamp")
+    unseen = new_keys(keys.withWatermark("msg_timestamp", max_delay) if max_delay else keys, key)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            clean.publish(batch, runner.batch_name(batch, batch_id))
-            receipts.append(batch.withColumn("payload_sha256", F.lower(F.hex("digest"))))
+        with chosen_rows(batch, key) as kept:
+            clean.publish(kept, runner.batch_name(batch, batch_id))
+            receipts.append(kept.withColumn("payload_sha256", F.lower(F.hex("digest"))))
 
-    return runner.run(kept, write)
+    return runner.run(beside(unseen, copies), write, "update")
 
 
 def stream_drop_resends(

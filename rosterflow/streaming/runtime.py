@@ -7,12 +7,13 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rosterflow.session import default_settings, shuffle_width
 from rosterflow.sinks.keyed import KeyedTable, batch_version
-from rosterflow.storage import SharedPath, run_once
+from rosterflow.storage import SharedPath, run_once, unique_token
+from rosterflow.streaming.dedup import settings_for
 
 _log = logging.getLogger(__name__)
 
@@ -26,9 +27,6 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Spark refuses an aggregate after custom state, which might hold rows back until they are late. The only such
-    # step here, ``first_deliveries``, passes every row on in the batch that brought it.
-    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
 
@@ -70,7 +68,7 @@ class StreamRunner:
             write(batch, batch_id)
             _log.info("Batch %d of %s took %.1f s", batch_id, self.checkpoint, time.monotonic() - began)
 
-        return self._running(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle))
+        return self._running(stream, stream.writeStream.outputMode(mode).foreachBatch(handle))
 
     def run(self, stream: DataFrame, write: BatchWriter, mode: str = "append") -> StreamingQuery:
         """Hand every batch to ``write``."""
@@ -86,12 +84,25 @@ class StreamRunner:
 
         return self.run(aggregate, write, "update")
 
-    def append_to(self, stream: DataFrame, location: str) -> StreamingQuery:
+    def append_to(self, stream: DataFrame, location: str, **options: int) -> StreamingQuery:
         """Add every row to a Parquet folder exactly once."""
-        with self._running(stream.sparkSession, stream.writeStream.format("parquet").option("path", location)) as query:
+        with self._running(stream, stream.writeStream.format("parquet").options(path=location, **options)) as query:
             query.awaitTermination()
         return query
 
+    def seed(self, rows: DataFrame, every_start: bool = False) -> DataFrame:
+        """A table as a stream that delivers it whole in the first batch, so that state can start from it.
+
+        The rows are copied beside the checkpoint when the query first starts, or at ``every_start`` if they may change.
+        """
+        spark, folder = rows.sparkSession, f"{self.checkpoint}/seed"
+        delivery = SharedPath(spark, f"{folder}/rows-{unique_token() if every_start else 'first'}")
+        if not delivery.exists():
+            draft = f"{folder}/draft-{unique_token()}"
+            rows.write.parquet(draft)
+            SharedPath(spark, draft).move_to(delivery)
+        return spark.readStream.schema(rows.schema).parquet(f"{folder}/rows-*")
+
     def batch_name(self, batch: DataFrame, batch_id: int) -> str:
         """A name for a running batch that stays the same if it is redone, and that no batch of another query has."""
         metadata = SharedPath(batch.sparkSession, f"{self.checkpoint}/metadata").read_text()
@@ -104,9 +115,10 @@ class StreamRunner:
                 run_once(table.spark, f"{self.checkpoint}/compacted/{batch_id}-{number}", table.compact)
 
     @contextmanager
-    def _running(self, spark: SparkSession, writer: DataStreamWriter) -> Iterator[StreamingQuery]:
+    def _running(self, stream: DataFrame, writer: DataStreamWriter) -> Iterator[StreamingQuery]:
         trigger = {"processingTime": self.pace.every} if self.pace.every else {"availableNow": True}
-        with default_settings(spark, _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}):
+        width = {"spark.sql.shuffle.partitions": str(shuffle_width(stream.sparkSession))}
+        with default_settings(stream.sparkSession, _STATE_SETTINGS | width | settings_for(stream)):
             query = writer.trigger(**trigger).option("checkpointLocation", self.checkpoint).start()
         try:
             yield query

@@ -4,8 +4,8 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from rosterflow.operators.joins import KEYS_PER_FILTER
 from rosterflow.plans import loading, privacy, reports, responses, stages, topic_audits
 from rosterflow.sources.recorded import read_table
 from rosterflow.sources.topics import FolderTopic
@@ -32,7 +32,8 @@ def test_copies_are_thinned_before_the_join_that_erases_rows(spark, recorded_dat
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     imports = read_table(session, recorded_data, "user_imports")
-    plan = steps(plan_of(privacy.erase(imports, ["import_seq"], imports["id"], imports.limit(5)).remaining))
+    wanted = imports.limit(5).selectExpr("id AS clue", "id AS erased_id")
+    plan = steps(plan_of(privacy.erase(imports, ["import_seq"], F.array("id"), wanted).remaining))
     assert plan.index("WindowGroupLimit") < plan.index("Exchange")
 
 
@@ -63,21 +64,13 @@ def test_a_query_by_id_reads_one_bucket_and_only_its_columns(spark, recorded_dat
     assert "address" not in re.search("ReadSchema: .*", plan)[0]
 
 
-@pytest.mark.parametrize("keys", [KEYS_PER_FILTER, KEYS_PER_FILTER + 1])
-def test_the_keys_of_a_small_batch_reach_the_scan_of_the_table(spark, workspace, keys):
-    table = workspace.restored_table(spark.range(3 * keys))
-    found = table.current(spark.range(keys).selectExpr("string(id) AS id"))
-    assert ("In(id" in plan_of(found)) == (keys <= KEYS_PER_FILTER)
-    assert found.count() == keys
-
-
-def test_only_a_small_single_file_is_dealt_out_to_the_cores(spark, tmp_path):
+def test_a_topic_is_read_by_the_same_plan_at_every_size(spark, tmp_path):
     def shuffles(location) -> bool:
         return "Exchange" in steps(plan_of(FolderTopic(spark, str(location)).read()))
 
     for megabytes in (0, 2, 20):
         deliver(tmp_path, "topic_messages", [message(0, os.urandom(megabytes << 20))])
-    assert [shuffles(location) for location in (*sorted(tmp_path.iterdir()), tmp_path)] == [False, True, False, False]
+    assert not any(map(shuffles, [*tmp_path.iterdir(), tmp_path]))
 
 
 def test_places_are_limited_in_every_task_before_they_are_ranked(spark, recorded_data):

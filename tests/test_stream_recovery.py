@@ -9,13 +9,14 @@ from pyspark.errors import StreamingQueryException
 from rosterflow import crosscheck
 from rosterflow.plans.merging import PATCHED_USERS_SQL
 from rosterflow.plans.responses import REJECTED_RESPONSES_SQL
-from rosterflow.schema import MESSAGE_COLUMNS, POSITION, POSITION_COLUMNS, USER_COLUMNS
-from rosterflow.sinks.journal import Journal, dead_letter_journal, response_reject_journal
+from rosterflow.schema import MESSAGE_COLUMNS, POSITION_COLUMNS, USER_COLUMNS
+from rosterflow.sinks.journal import dead_letter_journal, response_reject_journal
 from rosterflow.sources.files import stream_parquet
 from rosterflow.sources.recorded import read_table, stream_table, user_topic
 from rosterflow.sources.topics import FolderTopic
 from rosterflow.streaming import activity, archive, consumer, cutoff, derived, matching, monitors, resends, takeover
 from rosterflow.streaming.dedup import OFFSETS_PER_BLOCK, first_deliveries
+from rosterflow.streaming.drills import crash_once
 from rosterflow.streaming.ingest import Ingest
 from rosterflow.streaming.patching import consume_patches
 from rosterflow.streaming.producer import Producer
@@ -45,21 +46,12 @@ SELECT {crosscheck.USER} FROM stored_users ANTI JOIN latest USING (id)
 """
 
 
-class PlannedCrash(Exception):
-    """Ends a stream on purpose."""
-
-
 @dataclass(frozen=True)
 class CrashingRunner(StreamRunner):
     """Fails each run after its first batch is written but before that is recorded, and then starts it again."""
 
     def run(self, stream, write, mode="append"):
-        def write_then_crash(batch, batch_id):
-            write(batch, batch_id)
-            raise PlannedCrash
-
-        with pytest.raises(StreamingQueryException, match="PlannedCrash"):
-            super().run(stream, write_then_crash, mode)
+        assert crash_once(lambda crashing: crashing.run(stream, write, mode), self)
         return super().run(stream, write, mode)
 
 
@@ -231,9 +223,10 @@ def test_sessions(workspace, pieces, runner, expect):
 
 def test_new_users(workspace, pieces, runner, expect, stored):
     table = None
-    for seen in map(activity.sightings, pieces()):
+    for messages in pieces():
+        seen = activity.new_users(messages, runner.seed(stored.select("id")))
         table = table or workspace.table("new_users", dict(seen.dtypes))
-        activity.track_new_users(seen, stored, table, runner)
+        runner.maintain(seen, table)
     expect(table.read(), activity.NEW_USERS_SQL)
 
 
@@ -265,13 +258,12 @@ def test_matching_with_a_maximum_delay_settles_every_request_and_then_forgets_it
 
 @pytest.mark.parametrize("compact_every", [None, 2])
 def test_group_counts(workspace, pieces, runner, expect, compact_every):
-    members = workspace.table("members", derived.MEMBER_COLUMNS)
-    job = derived.GroupCounts(members, workspace.table("counts", derived.COUNT_COLUMNS, derived.GROUP))
-    runner = replace(runner, pace=Pace(compact_every=compact_every), tables=[members, job.counts])
+    counts = workspace.table("counts", derived.COUNT_COLUMNS, derived.GROUP)
+    runner = replace(runner, pace=Pace(compact_every=compact_every), tables=[counts])
     for messages in pieces():
-        runner.run(messages, job.write)
-    expect(job.counts.read(), derived.USERS_PER_COUNTRY_SQL)
-    assert len(members.unused_folders()) == (1 if compact_every else 0)
+        derived.count_groups(messages, counts, runner)
+    expect(counts.read(), derived.USERS_PER_COUNTRY_SQL)
+    assert len(counts.unused_folders()) == (1 if compact_every else 0)
 
 
 def test_patches(workspace, pieces, runner, expect, stored):
@@ -285,18 +277,16 @@ def test_email_index(workspace, pieces, runner, expect, stored):
     lookup = workspace.table("lookup", derived.LOOKUP_COLUMNS, derived.LOOKUP_KEY)
     job = derived.EmailIndex(workspace.restored_table(stored), lookup)
     for messages in pieces():
-        job.fill()
-        runner.run(messages, job.write)
+        job.run(messages, runner)
     expect(lookup.read(), derived.EMAIL_LOOKUP_SQL)
     expect(job.users.read(), STORED_AND_CONSUMED_USERS_SQL)
 
 
 def test_closed_hours_never_change(spark, awkward_data, workspace, runner, expect, tmp_path):
-    hours = workspace.table("hours", cutoff.HOUR_COLUMNS, cutoff.HOUR_KEY)
-    job = cutoff.HourlyCutoff(hours, Journal(spark, workspace.path("late"), MESSAGE_COLUMNS, POSITION))
+    job = cutoff.hourly_cutoff(workspace)
     in_offset_order = records(user_topic(spark, awkward_data).read().orderBy("msg_offset"))
     closed = set()
-    for end in (5, 300, len(in_offset_order)):
+    for end in (40, 300, len(in_offset_order)):
         job.run(FolderTopic(spark, deliver(tmp_path, "topic_messages", in_offset_order[:end])).stream(), runner)
         earlier, closed = closed, set(tuples(job.report().where("closed"), *cutoff.HOUR_KEY, "messages"))
         assert closed > earlier
@@ -304,6 +294,26 @@ def test_closed_hours_never_change(spark, awkward_data, workspace, runner, expec
     assert job.late.read().count() == sum(late for (late,) in tuples(job.report(), "late_messages"))
 
 
+def test_shuffled_batches_count_or_divert_each_position_once(spark, awkward_data, workspace, pieces):
+    job, closed = cutoff.hourly_cutoff(workspace), set()
+    for messages in pieces():
+        job.run(messages, workspace.runner())
+        earlier, closed = closed, set(tuples(job.report().where("closed"), *cutoff.HOUR_KEY, "messages"))
+        assert closed >= earlier
+    counted, diverted = map(sum, zip(*tuples(job.report(), "messages", "late_messages"), strict=True))
+    assert diverted == job.late.read().count() == user_topic(spark, awkward_data).read().distinct().count() - counted
+
+
+def test_wrong_clocks_divert_no_message_that_is_in_order(spark, workspace, tmp_path):
+    wrong = {5: at(days=365), 6: at(days=365), 59: at(days=365), 200: at(days=90_000), 250: at(0)}
+    sent = [message(offset, {}, time=wrong.get(offset, at(minutes=offset))) for offset in range(300)]
+    job = cutoff.hourly_cutoff(workspace)
+    job.run(FolderTopic(spark, deliver(tmp_path, "topic_messages", sent)).stream(), workspace.runner())
+    assert tuples(job.late.read(), "msg_offset", "reason") == [(200, "dated_ahead"), (250, "hour_closed")]
+    closed = tuples(job.report().where("closed"), "hour_start", "messages")
+    assert closed == [(at(hours=hour), count) for hour, count in enumerate([57, 60, 60, 59])]
+
+
 def test_a_source_error_fails_the_consumer_and_leaves_nothing_running(spark, workspace, quarantine, tmp_path):
     folder = deliver(tmp_path, "topic_messages", [message(0, {"id": uid(1)})])
     (tmp_path / "damaged.parquet").write_text("made up for the test: not Parquet")
