@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterflow.functions.ids import random_id
 from rosterflow.jobs import Job, ready_made_jobs
 from rosterflow.plans.loading import load_imports, refused_import_journal
-from rosterflow.schema import NAMESPACE, RESPONSE_COLUMNS, TABLE_COLUMNS, USER_TABLE, USER_TOPIC
+from rosterflow.schema import RESPONSE_COLUMNS, TABLE_COLUMNS, USER_TABLE_NAME, USER_TOPIC
 from rosterflow.session import build_session
 from rosterflow.sinks.cassandra import CassandraTable
 from rosterflow.sinks.journal import dead_letter_journal, response_reject_journal
@@ -36,7 +36,7 @@ _OPTIONS = {
     "topic": {"default": USER_TOPIC, "help": "default: %(default)s"},
     "kafka-option": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "for the Kafka connector"},
     "store": {"required": True, "help": f"{_CASSANDRA}HOST, or a folder that holds the table"},
-    "table": {"default": f"{NAMESPACE}.{USER_TABLE}", "help": "default: %(default)s"},
+    "table": {"default": USER_TABLE_NAME, "help": "default: %(default)s"},
     "replication-factor": {"type": int, "default": 1, "help": "for a namespace that has to be created"},
     "buckets": {"type": int, "help": "for a table in a folder that has to be created; default: shuffle partitions"},
     "id": {"type": str.lower, "nargs": "+", "help": "only these users"},
@@ -48,6 +48,7 @@ _OPTIONS = {
     "compact-every": {"type": int, "help": "compact tables in folders after this many batches"},
     "url": {"required": True, "help": "address of the profile service"},
     "seconds": {"type": float, "default": RUN_SECONDS, "help": "length of the run; default: %(default)s"},
+    "live": {"action": "store_true", "help": "send the requests to the real service"},
     "timeout": {"type": float, "default": 10.0, "help": "seconds to wait for one answer; default: %(default)s"},
     "concurrency": {"type": int, "default": 1, "help": "most requests in flight at once; default: %(default)s"},
     "attempts": {"type": int, "default": 1, "help": "most tries for a request that fails; default: %(default)s"},
@@ -58,7 +59,8 @@ _OPTIONS = {
 }
 _TOPIC = ("broker", "topic", "kafka-option")
 _TABLE = ("store", "table", "replication-factor", "buckets")
-_FETCHER = ("timeout", "concurrency", "attempts", "keep-responses")
+_FETCHER = ("timeout", "concurrency", "attempts")
+_FETCHER_TYPES = (Fetcher, Fetcher | None)
 _PACE = ("every", "compact-every")
 
 # How a parameter of a ready-made job is written on the command line, by its type.
@@ -79,7 +81,7 @@ _PARAMETER_OPTIONS = {
 def fetch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Make every request of a table, in parallel, and write the responses to a new folder."""
     requests = read_parquet(spark, args.requests, TABLE_COLUMNS["api_requests"]).select("request_id", "url")
-    _fetcher(args).fetch(requests).write.parquet(args.keep_responses)
+    _fetcher(args).fetch_into(requests, args.keep_responses)
 
 
 def produce(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -90,10 +92,10 @@ def produce(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def poll(spark: SparkSession, args: argparse.Namespace) -> None:
     """Poll the live profile service for a fixed time and publish what it returns."""
-    producer = Producer(_topic(spark, args), response_reject_journal(spark, args.rejects))
+    rejects = response_reject_journal(spark, args.rejects)
     requests = endless_requests(spark, args.url, args.requests_per_batch)
     runner = StreamRunner(args.checkpoint, Pace(every="0 seconds"))
-    Poller(_fetcher(args), producer, args.keep_responses).run(requests, runner, args.seconds)
+    Poller(_fetcher(args), _topic(spark, args), rejects, args.keep_responses).run(requests, runner, args.seconds)
 
 
 def consume(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -138,12 +140,14 @@ def job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _settable(function: Job) -> list[inspect.Parameter]:
     _, _, *optional = inspect.signature(function).parameters.values()
-    return [parameter for parameter in optional if parameter.annotation in (*_PARAMETER_OPTIONS, Pace)]
+    return [one for one in optional if one.annotation in (*_PARAMETER_OPTIONS, *_FETCHER_TYPES, Pace)]
 
 
 def _parameter_value(spark: SparkSession, args: argparse.Namespace, parameter: inspect.Parameter) -> Any:
     if parameter.annotation is Pace:
         return Pace(args.every, args.compact_every)
+    if parameter.annotation in _FETCHER_TYPES:
+        return _fetcher(args) if args.live else parameter.default
     value = getattr(args, parameter.name)
     if parameter.annotation is datetime:
         return value if value.tzinfo else value.replace(tzinfo=UTC)
@@ -183,9 +187,9 @@ def _folder_table(spark: SparkSession, args: argparse.Namespace) -> KeyedTable:
 
 def _parser() -> argparse.ArgumentParser:
     commands = {
-        fetch: ("requests", *_FETCHER),
+        fetch: ("requests", *_FETCHER, "keep-responses"),
         produce: ("responses", *_TOPIC, "rejects"),
-        poll: ("url", "seconds", "requests-per-batch", *_FETCHER, *_TOPIC, "rejects", "checkpoint"),
+        poll: ("url", "seconds", "requests-per-batch", *_FETCHER, "keep-responses", *_TOPIC, "rejects", "checkpoint"),
         consume: (*_TOPIC, *_TABLE, "quarantine", "checkpoint", *_PACE, "apply-deletions"),
         ingest: ("responses", *_TOPIC, *_TABLE, "rejects", "quarantine", "checkpoint", "every", "output"),
         load: ("imports", *_TABLE, "rejects"),
@@ -219,6 +223,8 @@ def _add_job_options(parser: argparse.ArgumentParser, function: Job) -> None:
     for parameter in _settable(function):
         if parameter.annotation is Pace:
             _add_options(parser, _PACE)
+        elif parameter.annotation in _FETCHER_TYPES:
+            _add_options(parser, ("live", *_FETCHER))
         else:
             settings = {"default": parameter.default, "help": "default: %(default)s"}
             flag = f"--{parameter.name.replace('_', '-')}"

@@ -43,13 +43,18 @@ def repeatable_id(key: Column, scope: str = "users") -> Column:
     return _hashed_uuid(scope, key, version=8)
 
 
-def random_id(key: Column) -> Column:
-    """A version-4 UUID for each distinct ``key`` that is unpredictable and new with every call.
+def new_secret() -> str:
+    """What makes a set of random ids unpredictable."""
+    return secrets.token_hex(16)
 
-    The random bits come from hashing the key with a secret that is drawn here and then forgotten. Unlike ``uuid()``,
-    that does not depend on row order, so a retried task never gives one record's id to another.
+
+def random_id(key: Column, secret: str | None = None) -> Column:
+    """A version-4 UUID for each distinct ``key`` that is unpredictable without the ``secret``, by default a new one.
+
+    The random bits come from hashing the key with the secret. Unlike ``uuid()``, that does not depend on row order, so
+    a retried task never gives one record's id to another.
     """
-    return _hashed_uuid(secrets.token_hex(16), key, version=4)
+    return _hashed_uuid(secret or new_secret(), key, version=4)
 
 
 def _hashed_uuid(scope: str, key: Column, version: int) -> Column:

@@ -17,7 +17,7 @@ from rosterflow.operators.profiles import (
 from rosterflow.operators.routing import accepted, rejected
 from rosterflow.schema import MESSAGE_FIELDS, ddl, text_columns
 from rosterflow.sinks.keyed import align
-from rosterflow.sources.http import Fetcher, replay, with_recordings
+from rosterflow.sources.http import REPLAY, Fetcher, replay, with_recordings
 from rosterflow.sources.recorded import read_table
 from rosterflow.sources.topics import Topic
 from rosterflow.streaming.producer import Producer
@@ -31,14 +31,13 @@ def flat_records(responses: DataFrame) -> DataFrame:
 
 
 def fetch_profiles(
-    spark: SparkSession, data_dir: str, fetcher: Fetcher | None = None, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, fetcher: Fetcher = REPLAY, work_dir: str | None = None
 ) -> DataFrame:
     """Make every request once, in parallel, and keep each outcome. By default the recorded outcomes are replayed."""
-    fetcher = fetcher or Fetcher(replay)
     requests = read_table(spark, data_dir, "api_requests").select("request_id", "url")
     if fetcher.transport is replay:
         requests = with_recordings(requests, read_table(spark, data_dir, "api_responses"))
-    responses = Workspace(spark, "fetch_profiles", work_dir).save(fetcher.fetch(requests), "responses")
+    responses = fetcher.fetch_into(requests, Workspace(spark, "fetch_profiles", work_dir).path("responses"))
     return responses.select("request_id", "status", "body", "error", fetch_problem().isNull().alias("fetched"))
 
 

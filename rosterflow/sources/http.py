@@ -13,12 +13,14 @@ from http import HTTPStatus
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.operators.latest import one_per_key
 from rosterflow.schema import RESPONSE_COLUMNS, ddl
 from rosterflow.session import ship_with_tasks
+from rosterflow.sources.files import read_parquet
+from rosterflow.storage import Scratch, SharedPath, append, save
 
 ship_with_tasks(__name__)
 
@@ -66,10 +68,11 @@ def with_recordings(requests: DataFrame, responses: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Fetcher:
-    """Turns requests into responses with at most ``concurrency`` of them in flight across the whole cluster.
+    """Turns requests into responses with at most ``concurrency`` of them in flight, by default one for each core.
 
     With several ``attempts``, a request that fails, is throttled or meets a server error is made again after a pause
-    of about ``backoff`` seconds, which doubles each time. Its last outcome counts.
+    of about ``backoff`` seconds, which doubles each time. Its last outcome counts. A task makes about
+    ``requests_per_task`` of them, which is all that is repeated if its executor is lost.
     """
 
     transport: Transport = http_get
@@ -77,26 +80,53 @@ class Fetcher:
     concurrency: int | None = None
     attempts: int = 1
     backoff: float = 0.5
+    requests_per_task: int = 50
 
     def __post_init__(self) -> None:
-        if self.attempts < 1 or (self.concurrency is not None and self.concurrency < 1):
-            raise ValueError("attempts and concurrency must be at least 1")
+        if min(self.attempts, self.requests_per_task, 1 if self.concurrency is None else self.concurrency) < 1:
+            raise ValueError("attempts, concurrency and requests_per_task must be at least 1")
+
+    def tasks_at_once(self, spark: SparkSession) -> int:
+        """How many tasks fetch side by side."""
+        return min(self.concurrency or math.inf, spark.sparkContext.defaultParallelism)
 
     def fetch(self, requests: DataFrame, deadline: float = math.inf) -> DataFrame:
-        """One row of ``RESPONSE_COLUMNS`` per request; by default one request is in flight per core.
+        """One row of ``RESPONSE_COLUMNS`` for each of a small batch of requests, from ``tasks_at_once`` tasks.
 
         Requests whose turn comes after ``deadline``, in seconds since the epoch, get the error ``NOT_SENT``. Every
         action on the result fetches again, so write it once and work from what was written.
         """
-        cores = requests.sparkSession.sparkContext.defaultParallelism
-        concurrency = self.concurrency or cores
-        tasks = min(concurrency, cores)
+        return self._in_tasks(requests, self.tasks_at_once(requests.sparkSession), deadline)
+
+    def fetch_into(self, requests: DataFrame, location: str) -> DataFrame:
+        """Fetch any number of requests in small tasks, write the responses to a new folder, and return them."""
+        spark, at_once = requests.sparkSession, self.tasks_at_once(requests.sparkSession)
+        waves = math.ceil(requests.count() / (at_once * self.requests_per_task)) or 1
+        if at_once == spark.sparkContext.defaultParallelism:
+            return save(self._in_tasks(requests, at_once * waves, math.inf), location)
+
+        # Spark runs as many tasks as it has cores, so a lower limit takes one job for each wave of tasks.
+        if SharedPath(spark, location).exists():
+            raise FileExistsError(location)
+        dealt = requests.withColumn("wave", F.pmod(F.xxhash64("request_id"), F.lit(waves)))
+        with Scratch() as scratch:
+            waiting = scratch.keep(dealt, "waves", partition_by=["wave"])
+            for wave in range(waves):
+                append(self.fetch(waiting.where(F.col("wave") == wave)), location)
+        return read_parquet(spark, location, RESPONSE_COLUMNS)
+
+    def _in_tasks(self, requests: DataFrame, tasks: int, deadline: float) -> DataFrame:
         attempt = partial(_attempt, self.transport, self.timeout)
         respond = partial(_respond, attempt, self.attempts, self.backoff, deadline)
-        work = partial(_fetch_batches, respond, concurrency // tasks)
+        threads = self.concurrency // self.tasks_at_once(requests.sparkSession) if self.concurrency else 1
+        work = partial(_fetch_batches, respond, threads)
         return requests.repartition(tasks, "request_id").mapInArrow(work, ddl(RESPONSE_COLUMNS))
 
 
+# Replayed requests take no time, so a task may make many.
+REPLAY = Fetcher(replay, requests_per_task=2_000)
+
+
 def _fetch_batches(
     respond: Callable[[Request], dict], threads: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -1,19 +1,30 @@
 """Polling the profile service for a fixed time, publishing as the answers come in."""
 
+import math
 import time
 from dataclasses import dataclass
+from functools import partial
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rosterflow.functions.ids import new_secret, random_id
 from rosterflow.operators.messages import decode_payloads
-from rosterflow.schema import MESSAGE_FIELDS
-from rosterflow.sources.http import NOT_SENT, Fetcher, replay, with_recordings
+from rosterflow.schema import MESSAGE_FIELDS, RESPONSE_COLUMNS
+from rosterflow.sinks.cassandra import setup_statements
+from rosterflow.sinks.journal import Journal
+from rosterflow.sinks.keyed import UpsertTable
+from rosterflow.sources.files import read_parquet, stream_parquet
+from rosterflow.sources.http import NOT_SENT, REPLAY, Fetcher, replay, with_recordings
 from rosterflow.sources.recorded import read_table, stream_table
-from rosterflow.storage import save, unique_token
+from rosterflow.sources.topics import Topic
+from rosterflow.storage import SharedPath, run_once
+from rosterflow.streaming.consumer import Consumer
+from rosterflow.streaming.drills import crash_once
 from rosterflow.streaming.producer import RUN_SECONDS, Producer
-from rosterflow.streaming.runtime import StreamRunner
+from rosterflow.streaming.runtime import Pace, StreamRunner
 from rosterflow.workspace import Workspace
 
 _MAX_REQUESTS_PER_BATCH = 1_000_000
@@ -28,34 +39,77 @@ def endless_requests(spark: SparkSession, url: str, per_batch: int = 100) -> Dat
     return ticks.select(request_id.alias("request_id"), F.lit(url).alias("url"))
 
 
+def queued(requests: DataFrame, folder: str, fetcher: Fetcher) -> DataFrame:
+    """Copy what a stream of requests has so far into small files, and stream those one wave of tasks at a time."""
+    spark, files = requests.sparkSession, f"{folder}/requests"
+    gathered = requests.coalesce(spark.sparkContext.defaultParallelism)
+    StreamRunner(f"{folder}/progress").append_to(gathered, files, maxRecordsPerFile=fetcher.requests_per_task)
+    return stream_parquet(spark, files, dict(requests.dtypes), files_per_batch=fetcher.tasks_at_once(spark))
+
+
+class _OutOfTime(Exception):
+    """Ends a run without recording its last batch as done."""
+
+
 @dataclass(frozen=True)
 class Poller:
-    """Fetches a stream of requests and hands the responses to a producer, keeping them under ``response_folder``."""
+    """Fetches a stream of small batches of requests, keeps the responses, and publishes the usable ones to ``topic``.
+
+    Users get random ids. Their secret is kept beside the checkpoint, so a redone batch keeps its ids.
+    """
 
     fetcher: Fetcher
-    producer: Producer
+    topic: Topic
+    rejects: Journal
     response_folder: str
 
     def run(self, requests: DataFrame, runner: StreamRunner, seconds: float = RUN_SECONDS) -> None:
         """Work until ``seconds`` have passed or the requests run out.
 
-        No request starts after the deadline, and whatever was fetched before it is published before this returns. A
-        request of the last batch that came too late is kept among the responses, with the error ``NOT_SENT``.
+        No request starts after the deadline, and whatever was fetched before it is published before this returns. The
+        next run with the same checkpoint begins with the requests that this one did not get to.
         """
-        deadline = time.time() + seconds
-        last_batch_in_time = -1
+        make_id = partial(random_id, secret=_kept_secret(requests.sparkSession, runner.checkpoint))
+        producer = Producer(self.topic, self.rejects, make_id)
+        deadline, last_begun = time.time() + seconds, -1
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            nonlocal last_batch_in_time
-            if time.time() < deadline:
-                last_batch_in_time = batch_id
-            responses = save(self.fetcher.fetch(batch, deadline), f"{self.response_folder}/{batch_id}-{unique_token()}")
-            self.producer.publish(responses.where(~F.col("error").eqNullSafe(NOT_SENT)))
-
-        with runner.started(requests, write) as query:
-            ended = query.awaitTermination(seconds)
-            while not ended and _last_finished_batch(query) < last_batch_in_time:
-                ended = query.awaitTermination(0.1)
+            nonlocal last_begun
+            last_begun = batch_id
+            self._work_off(batch, runner.batch_name(batch, batch_id), producer, deadline)
+            if time.time() >= deadline:
+                raise _OutOfTime
+
+        try:
+            with runner.started(requests, write) as query:
+                while not query.awaitTermination(0.1):
+                    if time.time() >= deadline and _last_finished_batch(query) >= last_begun:
+                        break
+        except StreamingQueryException as failure:
+            if _OutOfTime.__name__ not in str(failure):
+                raise
+
+    def _work_off(self, requests: DataFrame, name: str, producer: Producer, deadline: float) -> None:
+        """Make those requests of a batch that no earlier attempt has sent, and publish each attempt's answers once."""
+        spark, folder = requests.sparkSession, f"{self.response_folder}/{name}"
+
+        def answers(attempt: int | str) -> DataFrame:
+            kept = read_parquet(spark, f"{folder}/{attempt}", RESPONSE_COLUMNS)
+            return kept.where(~F.col("error").eqNullSafe(NOT_SENT))
+
+        earlier = len(SharedPath(spark, folder).child_names())
+        unsent = requests.join(answers("*"), "request_id", "left_anti") if earlier else requests
+        self.fetcher.fetch(unsent, deadline).write.parquet(f"{folder}/{earlier}")
+        for attempt in range(earlier + 1):
+            publish = partial(producer.publish, answers(attempt), f"{name}-{attempt}")
+            run_once(spark, f"{folder}/{attempt}/_published", publish)
+
+
+def _kept_secret(spark: SparkSession, checkpoint: str) -> str:
+    kept = SharedPath(spark, f"{checkpoint}/id-secret")
+    if not kept.exists():
+        kept.create_text(new_secret())
+    return kept.read_text()
 
 
 def _last_finished_batch(query: StreamingQuery) -> int:
@@ -63,18 +117,58 @@ def _last_finished_batch(query: StreamingQuery) -> int:
     return max((report.batchId for report in query.recentProgress if "addBatch" in report.durationMs), default=-1)
 
 
+def _recorded_requests(workspace: Workspace, data_dir: str, fetcher: Fetcher) -> DataFrame:
+    requests = stream_table(workspace.spark, data_dir, "api_requests").select("request_id", "url")
+    if fetcher.transport is replay:
+        requests = with_recordings(requests, read_table(workspace.spark, data_dir, "api_responses"))
+    return queued(requests, workspace.path("queue"), fetcher)
+
+
 def timed_live_ingest(
-    spark: SparkSession, data_dir: str, seconds: float = RUN_SECONDS, live: bool = False, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    seconds: float = RUN_SECONDS,
+    fetcher: Fetcher = REPLAY,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Work through the recorded requests for at most ``seconds``, then flush and stop; return what was published.
 
-    With ``live`` the requests go to the real service. Otherwise their recorded outcomes are replayed.
+    By default their recorded outcomes are replayed.
     """
     workspace = Workspace(spark, "timed_live_ingest", work_dir)
-    requests = stream_table(spark, data_dir, "api_requests").select("request_id", "url")
-    if not live:
-        requests = with_recordings(requests, read_table(spark, data_dir, "api_responses"))
-    producer = Producer(workspace.topic(), workspace.rejected_responses())
-    poller = Poller(Fetcher() if live else Fetcher(replay), producer, workspace.path("responses"))
-    poller.run(requests, workspace.runner(), seconds)
-    return decode_payloads(producer.topic.read(), MESSAGE_FIELDS).select(*MESSAGE_FIELDS)
+    poller = Poller(fetcher, workspace.topic(), workspace.rejected_responses(), workspace.path("responses"))
+    poller.run(_recorded_requests(workspace, data_dir, fetcher), workspace.runner(), seconds)
+    return decode_payloads(poller.topic.read(), MESSAGE_FIELDS).select(*MESSAGE_FIELDS)
+
+
+def poll_and_store_users(
+    spark: SparkSession,
+    data_dir: str,
+    passes: int = 2,
+    crashes: int = 1,
+    fetcher: Fetcher = REPLAY,
+    topic: Topic | None = None,
+    table: UpsertTable | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Rehearse the live chain, from requests through the topic to the user table, and list the users.
+
+    Each of the ``passes`` makes all requests under new random ids, while a consumer follows the topic. The first pass
+    ``crashes`` after publishing a batch and is restarted. The store's set-up is written to ``setup.cql``, unsent.
+    """
+    workspace = Workspace(spark, "poll_and_store_users", work_dir)
+    script = "".join(f"{statement};\n" for statement in setup_statements())
+    workspace.once("script", lambda: SharedPath(spark, workspace.path("setup.cql")).create_text(script))
+    topic = (topic or workspace.topic()).create()
+    poller = Poller(fetcher, topic, workspace.rejected_responses(), workspace.path("responses"))
+    poll = partial(poller.run, _recorded_requests(workspace, data_dir, fetcher), seconds=math.inf)
+
+    consumer = Consumer((table or workspace.table()).ensure(), workspace.dead_letters())
+    with workspace.runner(Pace("2 seconds")).started(topic.stream(), consumer.write) as consuming:
+        for number in range(passes):
+            runner = StreamRunner(workspace.path(f"passes/{number}"))
+            for _ in range(0 if number else crashes):
+                crash_once(poll, runner)
+            poll(runner)
+        consuming.processAllAvailable()
+    return consumer.table.read()

@@ -6,18 +6,24 @@ import threading
 import time
 import urllib.error
 import urllib.response
+import uuid
 from email.message import Message
+from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from rosterflow.operators.messages import valid_messages
 from rosterflow.plans.responses import FLAT_RECORDS_SQL
-from rosterflow.sinks.journal import response_reject_journal
+from rosterflow.schema import DATA_FIELDS, FIELD_PATHS
 from rosterflow.sources.http import NOT_SENT, Fetcher, http_get
-from rosterflow.streaming.polling import Poller, endless_requests, timed_live_ingest
-from rosterflow.streaming.producer import Producer
+from rosterflow.sources.topics import FolderTopic
+from rosterflow.streaming.drills import PlannedCrash
+from rosterflow.streaming.polling import Poller, endless_requests, poll_and_store_users, timed_live_ingest
 from rosterflow.streaming.runtime import Pace, StreamRunner
-from tests.support import assert_same, frame, profile, records, request, response, run_sql, tuples
+from tests.support import data_folder, frame, profile, records, request, response, run_sql, tuples
+
+REQUESTED_RECORDS_SQL = f"FROM ({FLAT_RECORDS_SQL}) SEMI JOIN api_requests USING (request_id)"
 
 
 def test_live_transport_returns_any_answer_and_raises_without_one(monkeypatch):
@@ -98,8 +104,9 @@ def test_polling_stops_on_time_and_publishes_all_that_it_fetched(spark, workspac
         time.sleep(0.05)
         return 200, body
 
-    producer = Producer(workspace.topic(), response_reject_journal(spark, workspace.path("rejects")))
-    poller = Poller(Fetcher(transport, concurrency=1), producer, workspace.path("responses"))
+    topic = workspace.topic()
+    fetcher = Fetcher(transport, concurrency=1)
+    poller = Poller(fetcher, topic, workspace.rejected_responses(), workspace.path("responses"))
     runner = StreamRunner(workspace.path("checkpoint"), Pace(every="0 seconds"))
     requests = endless_requests(spark, "https://profiles.example/api/", per_batch=10)
     published = 0
@@ -107,7 +114,7 @@ def test_polling_stops_on_time_and_publishes_all_that_it_fetched(spark, workspac
         started = time.time()
         poller.run(requests, runner, seconds=8)
         moments = [float(line) for line in calls.read_text().split()]
-        ids = {row["id"] for row in records(valid_messages(producer.topic.read()))}
+        ids = {row["id"] for row in records(valid_messages(topic.read()))}
         assert not spark.streams.active
         assert max(moments) < started + 8.5
         assert published < len(ids) == len(moments)
@@ -115,5 +122,50 @@ def test_polling_stops_on_time_and_publishes_all_that_it_fetched(spark, workspac
 
 
 def test_a_timed_run_that_has_time_enough_publishes_every_usable_recording(spark, data_dir):
-    expected = f"SELECT * EXCLUDE request_id FROM ({FLAT_RECORDS_SQL}) SEMI JOIN api_requests USING (request_id)"
-    assert_same(timed_live_ingest(spark, data_dir), run_sql(expected, data_dir))
+    published = timed_live_ingest(spark, data_dir).toArrow()
+    assert tuples(published, *FIELD_PATHS) == tuples(run_sql(REQUESTED_RECORDS_SQL, data_dir), *FIELD_PATHS)
+    assert [uuid.UUID(text).version for (text,) in set(tuples(published, "id"))] == [4] * published.num_rows
+
+
+def test_a_backlog_is_published_batch_by_batch_and_a_second_run_makes_the_rest(spark, workspace, tmp_path):
+    body, calls, slow = response(0, profile())["body"], tmp_path / "calls", tmp_path / "slow"
+
+    def transport(asked, timeout):
+        with calls.open("a") as log:
+            log.write(f"{asked['request_id']}\n")
+        if asked["request_id"] == 15 and slow.exists():
+            time.sleep(float(slow.read_text()))
+        return 200, body
+
+    folder = data_folder(tmp_path / "data", api_requests=map(request, range(40)))
+    fetcher = Fetcher(transport, concurrency=1, requests_per_task=10)
+    slow.write_text("8")
+    assert timed_live_ingest(spark, folder, 8, fetcher, workspace.root).count() == 16
+    assert len(list(Path(workspace.path("responses")).iterdir())) == 2
+    assert timed_live_ingest(spark, folder, 600, fetcher, workspace.root).count() == 40
+    assert sorted(map(int, calls.read_text().split())) == list(range(40))
+
+
+def test_two_passes_give_two_users_for_each_profile_even_if_a_crash_repeats_messages(spark, awkward_data, workspace):
+    class FailsAfterItsFirstSend(FolderTopic):
+        def publish(self, messages, delivery=None):
+            is_first = self.read().isEmpty()
+            super().publish(messages)
+            if is_first:
+                raise PlannedCrash
+
+    topic = FailsAfterItsFirstSend(spark, workspace.path("topic"))
+    users = poll_and_store_users(spark, awkward_data, crashes=2, topic=topic, work_dir=workspace.root).toArrow()
+    once = tuples(run_sql(REQUESTED_RECORDS_SQL, awkward_data), *DATA_FIELDS)
+    assert tuples(users, *DATA_FIELDS) == [row for row in once for _ in range(2)]
+    assert topic.read().count() > users.num_rows
+    assert {uuid.UUID(text).version for (text,) in tuples(users, "id")} == {4}
+    assert "uuid PRIMARY KEY" in Path(workspace.path("setup.cql")).read_text()
+
+
+@pytest.mark.parametrize("concurrency", [None, 2])
+def test_a_lost_task_would_repeat_only_a_few_requests(spark, workspace, concurrency):
+    fetcher = Fetcher(lambda *_: (200, str(TaskContext.get().taskAttemptId())), 1, concurrency, requests_per_task=50)
+    fetched = fetcher.fetch_into(frame(spark, "api_requests", map(request, range(600))), workspace.root)
+    sizes = [size for _, size in tuples(fetched.groupBy("body").count())]
+    assert sum(sizes) == 600 and max(sizes) < 80
