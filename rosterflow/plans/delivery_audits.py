@@ -15,14 +15,14 @@ from rosterflow.sources.recorded import read_table, user_topic
 from rosterflow.storage import materialize
 
 # Ids on the topic are random, so a record is recognised by these fields.
-_FINGERPRINT = ("username", "email", "registered_date")
+FINGERPRINT = ("username", "email", "registered_date")
 
 
 def lost_sends(requests: DataFrame, responses: DataFrame, messages: DataFrame) -> DataFrame:
     """The usable responses for which no valid message has the same username, email and registration date."""
-    fingerprint = F.struct(*_FINGERPRINT).alias("fingerprint")
+    fingerprint = F.struct(*FINGERPRINT).alias("fingerprint")
     fetched = materialize(flat_records(responses).select("request_id", fingerprint).distinct(), "fetched")
-    arrived = valid_messages(messages, _FINGERPRINT).select(fingerprint).distinct()
+    arrived = valid_messages(messages, FINGERPRINT).select(fingerprint).distinct()
     lost = salted_join(fetched, arrived, ["fingerprint"], "left_anti", spread_by="request_id")
     return lost.join(requests, "request_id", "left").select("request_id", "run_id", "fingerprint.*")
 
@@ -33,10 +33,10 @@ def delivery_traces(requests: DataFrame, responses: DataFrame, messages: DataFra
     Its message is the first with the same username, email and registration date that was sent no earlier than the
     millisecond of the request. ``stage`` is the last step that it reached: ``fetched``, ``published`` or ``stored``.
     """
-    fingerprint = digest(*_FINGERPRINT).alias("fingerprint")
+    fingerprint = digest(*FINGERPRINT).alias("fingerprint")
     fetched = flat_records(responses).select("request_id", fingerprint).distinct()
     asked = fetched.join(requests.select("request_id", "run_id", "requested_at"), "request_id")
-    sent = with_commit_time(valid_messages(messages, _FINGERPRINT).select(*MESSAGE_ORDER, fingerprint), commits)
+    sent = with_commit_time(valid_messages(messages, FINGERPRINT).select(*MESSAGE_ORDER, fingerprint), commits)
     deliveries = sent.select("fingerprint", F.struct(*MESSAGE_ORDER, "committed_at").alias("delivery"))
 
     # Going back in time, the earliest delivery seen so far is the next one after the current request.
@@ -96,7 +96,7 @@ def _fetched_and_sent(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return requests, responses, user_topic(spark, data_dir).read()
 
 
-_SAME_PROFILE = sql.each("m.{0} IS NOT DISTINCT FROM r.{0}", _FINGERPRINT, " AND ")
+_SAME_PROFILE = sql.each("m.{0} IS NOT DISTINCT FROM r.{0}", FINGERPRINT, " AND ")
 
 LOST_SENDS_SQL = f"""
 WITH {sql.RESPONSES}, {sql.MESSAGES}

@@ -1,6 +1,6 @@
 """Jobs that follow users through creation, edits and deletion: how the table grew, and how to turn it back."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,7 +47,8 @@ def undoing_writes(stored: DataFrame, messages: DataFrame, as_of: datetime) -> D
     """For every id that is no longer as it was at ``as_of``, the ``action`` and the fields that put it back.
 
     ``delete`` removes a user who did not exist then, ``recreate`` brings back one who was deleted since, and ``revert``
-    undoes edits. An id without a write up to that moment was as in ``stored``.
+    undoes edits. An id without a write up to that moment was as in ``stored``. ``last_sent_at`` is the time of the
+    write to undo.
     """
     # A deletion is a write whose state is null, which is not the same as no write.
     write = F.struct(F.when(~F.col("deletes"), F.struct(*FIELD_PATHS)).alias("state"))
@@ -61,12 +62,13 @@ def undoing_writes(stored: DataFrame, messages: DataFrame, as_of: datetime) -> D
         .agg(
             F.max_by(write, F.when(in_time, message_version())).alias("then"),
             F.max_by(write, F.when(~in_time, message_version())).alias("now"),
+            F.max("msg_timestamp").alias("last_sent_at"),
         )
         .where(F.isnotnull("now"))
         .join(backup, "id", "left")
         .withColumn("wanted", F.when(F.isnull("then"), F.col("stored")).otherwise(F.col("then.state")))
         .where(~wanted.eqNullSafe(actual))
-        .select("id", action.alias("action"), "wanted.*")
+        .select("id", action.alias("action"), "wanted.*", "last_sent_at")
     )
 
 
@@ -91,8 +93,11 @@ def roll_back_user_topic(
     undo = workspace.save(undoing_writes(read_table(spark, data_dir, "stored_users"), source.read(), as_of), "undo")
     payload = F.when(F.col("action") != "delete", encode_json(*MESSAGE_FIELDS))
     topic = topic or workspace.topic(f"{source.name}_rollback")
-    topic.publish(undo.select(F.col("id").alias("msg_key"), payload.alias("msg_value")))
-    return undo
+    # The write to undo may come from a clock that runs ahead.
+    later = F.greatest(F.current_timestamp(), F.col("last_sent_at") + F.lit(timedelta(milliseconds=1)))
+    sent_at = F.date_trunc("millisecond", later).alias("msg_timestamp")
+    topic.publish(undo.select(F.col("id").alias("msg_key"), payload.alias("msg_value"), sent_at))
+    return undo.drop("last_sent_at")
 
 
 DAILY_GROWTH_SQL = f"""

@@ -1,19 +1,23 @@
 """Jobs that find personal data where it should not be: left behind by deleted users, or copied to other topics."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow import crosscheck as sql
 from rosterflow.functions.contacts import email_key
-from rosterflow.functions.ids import mentioned_ids
+from rosterflow.functions.ids import mentioned_ids, repaired_id
 from rosterflow.operators.joins import lookup_join
 from rosterflow.operators.latest import latest_per_key, one_per_key
-from rosterflow.operators.messages import message_version, upserts_and_deletions, valid_messages
-from rosterflow.schema import MESSAGE_IDENTITY, MESSAGE_ORDER, USER_TOPIC
+from rosterflow.operators.messages import decode_payloads, message_version, upserts_and_deletions, valid_messages
+from rosterflow.plans.delivery_audits import FINGERPRINT
+from rosterflow.schema import FIELD_PATHS, MESSAGE_IDENTITY, MESSAGE_ORDER, USER_TOPIC
 from rosterflow.sources.recorded import read_table, user_topic
-from rosterflow.storage import materialize
+from rosterflow.storage import Scratch, materialize
 from rosterflow.workspace import Workspace
 
 
@@ -26,23 +30,53 @@ def deleted_users(messages: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Erasure:
-    """A table's ``remaining`` rows, and its ``traces``: the key of each erased row with each ``id`` that it named."""
+    """A table's ``remaining`` rows, and its ``traces``: the key of each erased row with each ``erased_id`` in it."""
 
     remaining: DataFrame
     traces: DataFrame
 
 
-def erase(rows: DataFrame, key: list[str], text: Column, users: DataFrame) -> Erasure:
-    """Take out the rows whose ``text`` names one of the ``users``. Rows with the same ``key`` are kept once.
+def erase(rows: DataFrame, key: list[str], clues: Column, wanted: DataFrame) -> Erasure:
+    """Take out the rows that have among their ``clues`` one that ``wanted`` lists as the ``clue`` to an ``erased_id``.
 
-    The text is searched rather than parsed, so that cut, wrapped and otherwise rejected records are found too.
+    Rows with the same ``key`` are kept once.
     """
-    mentions = rows.select(*key, F.explode(mentioned_ids(text)).alias("erased_id")).distinct()
-    wanted = users.select(F.col("id").alias("erased_id"))
-    traces = materialize(lookup_join(mentions, wanted, ["erased_id"], spread_by=key[0]), "traces")
+    mentions = rows.select(*key, F.explode(clues).alias("clue")).distinct()
+    found = lookup_join(mentions, wanted, ["clue"], spread_by=key[0])
+    traces = materialize(found.select(*key, "erased_id").distinct(), "traces")
     return Erasure(one_per_key(rows, key).join(traces, key, "left_anti").select(rows.columns), traces)
 
 
+def _profile_clue(value_of: Callable[[str], Column]) -> Column:
+    """A profile has no id, and is known by its fingerprint. Null if all of those fields are."""
+    values = [value_of(field) for field in FINGERPRINT]
+    return F.when(F.coalesce(*values).isNotNull(), F.to_json(F.array(*values)))
+
+
+def profile_clues(users: DataFrame, *records: DataFrame) -> DataFrame:
+    """A ``clue`` and an ``erased_id`` for each profile that any of the flat ``records`` holds for one of ``users``."""
+    clue = _profile_clue(F.col).alias("clue")
+    held = reduce(DataFrame.union, (rows.select(repaired_id(F.col("id")).alias("id"), clue) for rows in records))
+    found = lookup_join(held.dropna(), users.select("id"), ["id"], "left_semi", spread_by="clue")
+    return found.distinct().withColumnRenamed("id", "erased_id")
+
+
+def _profiles_in_body() -> Column:
+    """The clues of all results, whether or not the response or the profile was usable."""
+
+    def clue(profile: Column) -> Column:
+        return _profile_clue(lambda field: F.get_json_object(profile, f"$.{FIELD_PATHS[field][0]}"))
+
+    return F.transform(F.from_json("body", "results array<string>")["results"], clue)
+
+
+def _typed_profiles() -> Column:
+    def clue(profile: Column) -> Column:
+        return _profile_clue(lambda field: reduce(getitem, FIELD_PATHS[field][0].split("."), profile))
+
+    return F.transform("results", clue)
+
+
 def message_text() -> Column:
     """All that a message says about a user. A tombstone says nothing, and has to stay for consumers that lag behind."""
     key, payload = F.col("msg_key").cast("string"), F.col("msg_value").cast("string")
@@ -73,19 +107,29 @@ def leaked_users(messages: DataFrame, stored: DataFrame, topic: str = USER_TOPIC
 
 
 def erase_deleted_users(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Copy the raw messages, the backup and the imports without the deleted users, and list what each of them lost.
+    """Copy every table that holds users without the deleted ones, and list how many rows each of them lost where.
 
-    The originals stay as they are; replacing them with the copies is up to their owner.
+    Ids are searched for in the text, so that cut, wrapped and otherwise rejected records are found too. A response goes
+    if any of its results is a profile that a deleted user ever had. The originals stay as they are; replacing them with
+    the copies is up to their owner.
     """
     workspace = Workspace(spark, "erase_deleted_users", work_dir)
+    read = partial(read_table, spark, data_dir)
     receipts = users = workspace.save(deleted_users(user_topic(spark, data_dir).read()), "deleted_users")
-    tables = {
-        "topic_messages": (list(MESSAGE_IDENTITY), message_text()),
-        "stored_users": (["id"], F.col("id")),
-        "user_imports": (["import_seq"], F.col("id")),
-    }
-    for table, (key, text) in tables.items():
-        erasure = erase(read_table(spark, data_dir, table), key, text, users)
+    ids = users.select(F.col("id").alias("clue"), F.col("id").alias("erased_id"))
+    records = decode_payloads(read("topic_messages"), ["id", *FINGERPRINT]), read("stored_users"), read("user_imports")
+    with Scratch() as scratch:
+        profiles = scratch.keep(profile_clues(users, *records), "profiles")
+        tables = {
+            "topic_messages": (list(MESSAGE_IDENTITY), mentioned_ids(message_text()), ids),
+            "stored_users": (["id"], mentioned_ids(F.col("id")), ids),
+            "user_imports": (["import_seq"], mentioned_ids(F.col("id")), ids),
+            "pair_reviews": (["review_id"], mentioned_ids(F.concat_ws(" ", "id_a", "id_b")), ids),
+            "api_responses": (["request_id"], _profiles_in_body(), profiles),
+            "typed_responses": (["archive_id"], _typed_profiles(), profiles),
+        }
+        erasures = {table: erase(read(table), *search) for table, search in tables.items()}
+    for table, erasure in erasures.items():
         workspace.save(erasure.remaining, f"{table}.parquet")
         erased = erasure.traces.groupBy(F.col("erased_id").alias("id")).agg(F.count("*").alias(table))
         receipts = receipts.join(erased, "id", "left")
@@ -104,11 +148,34 @@ def _mentions_sql(table: str, text: str) -> str:
         WHERE digits = replace(w.id, '-', '')) AS {table}"""
 
 
+def _profiles_sql(table: str) -> str:
+    return f"""(SELECT count(DISTINCT row_id) FROM {table}_profiles JOIN held USING (profile)
+        WHERE digits = replace(w.id, '-', '')) AS {table}"""
+
+
 ERASED_ROWS_SQL = f"""
-WITH {sql.MESSAGES}, {sql.WRITES}
+WITH {sql.MESSAGES}, {sql.WRITES},
+payloads AS (
+    SELECT decode(msg_value, 'replace') AS payload, if({sql.is_object("payload")}, payload, NULL) AS record
+    FROM topic_messages),
+held AS (
+    SELECT lower(regexp_replace(id, '[ \\t\\r\\n{{}}-]', '', 'g')) AS digits,
+        to_json([username, email, registered_date]) AS profile
+    FROM (SELECT {sql.each("record ->> '{0}' AS {0}", ("id", *FINGERPRINT))} FROM payloads
+          UNION ALL BY NAME FROM stored_users UNION ALL BY NAME FROM user_imports)
+    WHERE coalesce(username, email, registered_date) IS NOT NULL),
+api_responses_profiles AS (
+    SELECT row_id, to_json([one ->> '$.login.username', one ->> '$.email', one ->> '$.registered.date']) AS profile
+    FROM (SELECT request_id AS row_id, unnest(json_extract(if(json_valid(body), body, NULL), '$.results[*]')) AS one
+          FROM api_responses)),
+typed_responses_profiles AS (
+    SELECT row_id, to_json([one.login.username, one.email, one.registered.date]) AS profile
+    FROM (SELECT archive_id AS row_id, unnest(results) AS one FROM typed_responses))
 SELECT id, msg_timestamp AS deleted_at,
     {_mentions_sql("topic_messages", "concat(decode(msg_key, 'replace'), ' ') || decode(msg_value, 'replace')")},
-    {_mentions_sql("stored_users", "id")}, {_mentions_sql("user_imports", "id")}
+    {_mentions_sql("stored_users", "id")}, {_mentions_sql("user_imports", "id")},
+    {_mentions_sql("pair_reviews", "id_a || ' ' || id_b")},
+    {_profiles_sql("api_responses")}, {_profiles_sql("typed_responses")}
 FROM last_writes AS w WHERE deletes
 """
 

@@ -6,44 +6,59 @@ from pyspark.sql import functions as F
 from rosterflow import crosscheck as sql
 from rosterflow.operators.latest import one_per_key
 from rosterflow.operators.messages import decode_payloads
+from rosterflow.operators.profiles import judge_responses
+from rosterflow.operators.routing import rejected
 from rosterflow.plans.delivery_audits import LOST_SENDS_SQL, lost_sends
 from rosterflow.schema import MESSAGE_FIELDS
-from rosterflow.sources.http import Fetcher, replay, with_recordings
+from rosterflow.sources.http import Fetcher
 from rosterflow.sources.recorded import read_table, user_topic
 from rosterflow.sources.topics import Topic
-from rosterflow.streaming.matching import REQUEST_OUTCOMES_SQL, WORTH_RETRYING, request_outcomes
 from rosterflow.streaming.producer import Producer
 from rosterflow.workspace import Workspace
 
 
+def failed_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """The requests that another try could cure, with their ``first_outcome``. A slow answer is still an answer."""
+    status = F.col("status")
+    trouble = (
+        F.when(F.isnotnull("error") | status.isNull(), "transport_error")
+        .when(status == 429, "throttled")
+        .when(status.between(500, 599), "server_error")
+        .otherwise("answered")
+    )
+    outcomes = responses.select("request_id", trouble.alias("first_outcome")).distinct()
+    asked = requests.join(outcomes, "request_id", "left").fillna("no_response", ["first_outcome"])
+    return asked.where(F.col("first_outcome") != "answered")
+
+
 def retry_failed_requests(
     spark: SparkSession,
     data_dir: str,
-    live: bool = False,
-    concurrency: int = 1,
+    fetcher: Fetcher | None = None,
     topic: Topic | None = None,
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Repeat the requests that timed out or met passing trouble, publish what comes back, and list both outcomes.
+    """List the requests that failed for a passing reason; given a ``fetcher``, repeat them and publish the profiles.
 
-    With ``live`` they go to the real service, ``concurrency`` at a time. Otherwise their recorded outcomes are
-    replayed, which recovers the answers that came too late.
+    ``second_outcome`` is ``not_sent`` without a fetcher. Otherwise it is ``published``, the reason for rejecting the
+    new answer, or ``already_on_topic`` for a profile that the user topic has, which is not sent again.
     """
     workspace = Workspace(spark, "retry_failed_requests", work_dir)
     requests, responses = read_table(spark, data_dir, "api_requests"), read_table(spark, data_dir, "api_responses")
-    failed = request_outcomes(requests, responses).where(F.col("outcome").isin(*WORTH_RETRYING))
-    due = workspace.save(failed.join(requests.select("request_id", "url"), "request_id"), "requests")
+    due = workspace.save(failed_requests(requests, responses), "requests")
+    listed = due.select("request_id", "run_id", "first_outcome")
+    if fetcher is None:
+        return listed.withColumn("second_outcome", F.lit("not_sent"))
 
-    fetcher = Fetcher(concurrency=concurrency) if live else Fetcher(replay)
-    answers = workspace.save(fetcher.fetch(due if live else with_recordings(due, responses)), "responses")
+    answers = fetcher.fetch_into(due, workspace.path("responses"))
+    new = workspace.save(lost_sends(due, answers, user_topic(spark, data_dir).read()), "new").select("request_id")
     producer = Producer(topic or workspace.topic(), workspace.rejected_responses())
-    producer.publish(answers)
-    return due.join(producer.rejects.read().select("request_id", "reason"), "request_id", "left").select(
-        "request_id",
-        "run_id",
-        F.col("outcome").alias("first_outcome"),
-        F.coalesce("reason", F.lit("published")).alias("second_outcome"),
-    )
+    producer.rejects.append(rejected(judge_responses(answers)))
+    producer.publish(answers.join(new, "request_id", "left_semi"))
+    published = new.withColumn("reason", F.lit("published"))
+    outcomes = producer.rejects.read().select("request_id", "reason").union(published)
+    second = F.coalesce("reason", F.lit("already_on_topic")).alias("second_outcome")
+    return listed.join(outcomes, "request_id", "left").select(*listed.columns, second)
 
 
 def resend_lost_profiles(
@@ -61,11 +76,12 @@ def resend_lost_profiles(
     return decode_payloads(producer.topic.read(), MESSAGE_FIELDS).select(*MESSAGE_FIELDS)
 
 
-SECOND_OUTCOMES_SQL = f"""
-WITH {sql.RESPONSES}
-SELECT request_id, run_id, outcome AS first_outcome,
-    if(finished_at IS NULL, 'transport_error', coalesce(reason, 'published')) AS second_outcome
-FROM ({REQUEST_OUTCOMES_SQL}) LEFT JOIN judged_responses USING (request_id) WHERE outcome IN ('timeout', 'retry')
+FAILED_REQUESTS_SQL = """
+SELECT request_id, run_id,
+    CASE WHEN finished_at IS NULL THEN 'no_response' WHEN error IS NOT NULL OR status IS NULL THEN 'transport_error'
+         WHEN status = 429 THEN 'throttled' WHEN status BETWEEN 500 AND 599 THEN 'server_error' END AS first_outcome,
+    'not_sent' AS second_outcome
+FROM api_requests LEFT JOIN (SELECT DISTINCT * FROM api_responses) USING (request_id) WHERE first_outcome IS NOT NULL
 """
 
 LOST_RECORDS_SQL = f"""

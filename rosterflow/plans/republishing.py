@@ -1,25 +1,31 @@
-"""Jobs that put records back on a topic: the stored users, repaired dead letters, and each id's last message."""
+"""Jobs that put records back on a topic: the stored users, repaired dead letters, and the topic's own history."""
+
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow import crosscheck as sql
 from rosterflow.functions.ids import repaired_id
-from rosterflow.functions.jsontext import encode_json, evaluated_once, parse_whole, payload_text
+from rosterflow.functions.jsontext import encode_json, evaluated_once, payload_text
 from rosterflow.operators.latest import latest_per_key
 from rosterflow.operators.messages import (
     DEAD_LETTER_COLUMNS,
+    admit_tombstones,
     decode_payloads,
     each_once,
     judge_messages,
     message_version,
     upserts_and_deletions,
 )
-from rosterflow.operators.routing import rejected
+from rosterflow.operators.ordered import running_count, scan_slices, slice_by_sample
+from rosterflow.operators.routing import accepted, rejected
 from rosterflow.schema import MESSAGE_FIELDS, MESSAGE_ORDER, POSITION, USER_FIELDS, text_columns
 from rosterflow.sinks.keyed import align
 from rosterflow.sources.recorded import read_table, user_topic
 from rosterflow.sources.topics import Topic
+from rosterflow.storage import Scratch
 from rosterflow.workspace import Workspace
 
 
@@ -34,14 +40,13 @@ def recover_records(dead_letters: DataFrame) -> DataFrame:
     Payloads are unwrapped once. No id is invented, and no cut payload is completed. A record keeps its message's
     time, so publishing it cannot undo a later edit.
     """
-    text = payload_text(F.col("msg_value"))
-    opener = F.left(F.btrim(text, F.lit(" \t\r\n")), F.lit(1))
+    text = F.btrim(payload_text(F.col("msg_value")), F.lit(" \t\r\n"))
+    opener = F.left(text, F.lit(1))
     wrapping = F.when(opener == "{", "none").when(opener == "[", "array").when(opener.isin('"', "'"), "string")
-    listed = F.zip_with(_parse_value(text, "array<string>"), _parse_value(text, "array<variant>"), _if_object)
     candidates = (
         F.when(wrapping == "none", F.array(text))
-        .when(wrapping == "array", listed)
-        .when(wrapping == "string", F.array(_parse_value(text, "string")))
+        .when(wrapping == "array", _listed_objects(text))
+        .when(wrapping == "string", F.array(_parse_exactly(text, lambda json: F.get_json_object(json, "$"))))
     )
     unwrapped = dead_letters.select(
         *MESSAGE_ORDER, F.posexplode(candidates).alias("element_index", "msg_value"), wrapping.alias("wrapping")
@@ -50,15 +55,17 @@ def recover_records(dead_letters: DataFrame) -> DataFrame:
     return records.where(F.col("id").isNotNull()).drop("msg_value")
 
 
-def _parse_value(text: Column, sql_type: str) -> Column:
-    # As a member of an object, a payload is parsed whole or not at all; on its own, a cut array would yield a part.
-    member = F.concat(F.lit('{"value":'), text, F.lit("}"))
-    return parse_whole(member, {"value": sql_type}, lambda record: record["value"])
+def _parse_exactly(text: Column, parse: Callable[[Column], Column]) -> Column:
+    """Spark ignores what follows a value. A text is one value and no more if it needs its last character."""
+    return F.when(parse(F.left(text, F.length(text) - 1)).isNull(), parse(text))
 
 
-def _if_object(text: Column, value: Column) -> Column:
-    # As text, an element that is a string cannot be told from the object that it may spell out.
-    return F.when(F.try_variant_get(value, "$", "struct<>").isNotNull(), text)
+def _listed_objects(text: Column) -> Column:
+    """The elements of a JSON array as text, with null in place of those that are no objects."""
+    as_texts = partial(F.from_json, schema="array<string>")
+    # As text, a string cannot be told from the object that it may spell out, until a space follows every quote.
+    spaced = as_texts(F.regexp_replace(text, "[\"']", "$0 "))
+    return F.zip_with(_parse_exactly(text, as_texts), spaced, lambda own, probe: F.when(probe.startswith("{"), own))
 
 
 def last_payloads(messages: DataFrame) -> DataFrame:
@@ -114,6 +121,32 @@ def compact_user_topic(
     )
 
 
+def rekey_user_topic(
+    spark: SparkSession, data_dir: str, partitions: int = 16, topic: Topic | None = None, work_dir: str | None = None
+) -> DataFrame:
+    """Move the topic's whole history to one that is keyed by id, with each user's messages in order, and list it.
+
+    Tombstones move too. Other records that no consumer could use are kept as dead letters.
+    """
+    workspace = Workspace(spark, "rekey_user_topic", work_dir)
+    source = user_topic(spark, data_dir)
+    topic = topic or workspace.topic(f"{source.name}_keyed")
+    with Scratch() as scratch:
+        judged = scratch.keep(admit_tombstones(judge_messages(each_once(source.read()), fields=())), "judged")
+        workspace.dead_letters().append(rejected(judged))
+        topic.create().publish_in_order(accepted(judged).withColumn("msg_key", F.col("id")), MESSAGE_ORDER, partitions)
+
+    moved = topic.read().select(
+        payload_text(F.col("msg_key")).alias("id"),
+        "msg_timestamp",
+        F.sha2("msg_value", 256).alias("payload_sha256"),
+        F.col("msg_partition").alias("new_partition"),
+        F.col("msg_offset").alias("new_offset"),
+    )
+    sliced = slice_by_sample(moved, "id", F.array("new_offset"))
+    return scan_slices(sliced, ["id"], seq_no=running_count(F.lit(True))).select("id", "seq_no", *moved.columns[1:])
+
+
 LAST_PAYLOADS_SQL = f"WITH {sql.MESSAGES}, {sql.WRITES} SELECT id, deletes AS deleted, payload FROM last_writes"
 
 RECOVERED_RECORDS_SQL = f"""

@@ -90,7 +90,7 @@ STATEMENTS = {
     quality.column_quality_profile: quality.TEXT_PROFILE_SQL,
     quality.validate_stored_users: quality.FIELD_PROBLEMS_SQL,
     refetching.resend_lost_profiles: refetching.LOST_RECORDS_SQL,
-    refetching.retry_failed_requests: refetching.SECOND_OUTCOMES_SQL,
+    refetching.retry_failed_requests: refetching.FAILED_REQUESTS_SQL,
     reports.age_gender_country_cube: reports.DEMOGRAPHIC_CUBE_SQL,
     reports.registrations_by_month: reports.MONTHLY_REGISTRATIONS_SQL,
     reports.top_cities_by_country: reports.TOP_PLACES_SQL,

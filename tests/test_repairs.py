@@ -1,15 +1,36 @@
 """What the jobs that repair or rewrite data leave behind, seen through the jobs that read it next."""
 
+import json
+
+import pytest
+
+from rosterflow import crosscheck
 from rosterflow.operators.messages import latest_messages
 from rosterflow.plans.delivery_audits import lost_sends
 from rosterflow.plans.lifecycle import roll_back_user_topic
+from rosterflow.plans.merging import merge_partial_updates
 from rosterflow.plans.privacy import erase_deleted_users
-from rosterflow.plans.refetching import resend_lost_profiles
-from rosterflow.plans.republishing import compact_user_topic, redrive_dead_letters
+from rosterflow.plans.refetching import resend_lost_profiles, retry_failed_requests
+from rosterflow.plans.republishing import compact_user_topic, redrive_dead_letters, rekey_user_topic
+from rosterflow.sources.http import Fetcher
 from rosterflow.sources.recorded import read_table, user_topic
 from rosterflow.streaming.consumer import SURVIVING_USERS_SQL, Consumer, apply_tombstones
+from rosterflow.streaming.patching import stream_partial_updates
 from tests import awkward
-from tests.support import assert_same, at, data_folder, message, records, run_sql, tuples, uid
+from tests.support import (
+    assert_same,
+    at,
+    data_folder,
+    message,
+    profile,
+    records,
+    request,
+    response,
+    run_sql,
+    tuples,
+    uid,
+    user,
+)
 
 
 def test_consuming_a_rollback_gives_the_table_of_that_moment(spark, awkward_data, workspace, tmp_path):
@@ -32,6 +53,18 @@ def test_the_compacted_topic_builds_the_same_table_as_the_whole_one(spark, awkwa
     assert_same(apply_tombstones(spark, awkward_data, source=compacted), run_sql(SURVIVING_USERS_SQL, awkward_data))
 
 
+def test_the_rekeyed_topic_has_each_users_whole_history_in_order_in_one_partition(spark, data_dir):
+    moved = rekey_user_topic(spark, data_dir).toArrow()
+    history = f"""WITH {crosscheck.MESSAGES}, {crosscheck.WRITES}
+        SELECT id, row_number() OVER (PARTITION BY id ORDER BY {crosscheck.OLDEST_FIRST}),
+            msg_timestamp, sha256(msg_value)
+        FROM writes"""
+    assert tuples(moved, "id", "seq_no", "msg_timestamp", "payload_sha256") == tuples(run_sql(history, data_dir))
+    homes = set(tuples(moved, "id", "new_partition"))
+    assert len(homes) == len(dict(homes)) and 8 < len(set(dict(homes).values()) & set(range(16)))
+    assert len(set(tuples(moved, "new_partition", "new_offset"))) == moved.num_rows
+
+
 def test_a_repaired_dead_letter_undoes_no_later_edit(spark, workspace, tmp_path):
     payloads = [[{"id": uid(1), "email": "old"}], {"id": uid(1), "email": "new"}]
     payloads += [{"id": uid(2), "email": "old"}, [{"id": uid(2), "email": "new"}]]
@@ -52,7 +85,82 @@ def test_nothing_is_lost_once_the_lost_profiles_are_sent_again(spark, recorded_d
 def test_erased_copies_name_no_deleted_user_and_keep_everyone_else(spark, recorded_data, workspace):
     deleted = {text for (text,) in tuples(erase_deleted_users(spark, recorded_data, workspace.root), "id")}
     payloads = [row["msg_value"] or b"" for row in records(read_table(spark, workspace.root, "topic_messages"))]
-    rows = [records(read_table(spark, workspace.root, table)) for table in ("stored_users", "user_imports")]
+    tables = ("stored_users", "user_imports", "pair_reviews")
+    rows = [records(read_table(spark, workspace.root, table)) for table in tables]
     everything = f"{payloads} {rows}".lower()
     assert deleted and not any(text in everything for text in deleted)
     assert_same(apply_tombstones(spark, workspace.root), run_sql(SURVIVING_USERS_SQL, recorded_data))
+
+
+def test_erasing_finds_profiles_in_any_result_and_ids_on_either_side_of_a_pair(spark, workspace, tmp_path):
+    gone, other = profile(location=None), profile(location=None, email="other@mail.example")
+    sent = {"id": uid(1), "username": "zoe7", "email": gone["email"], "registered_date": gone["registered"]["date"]}
+    pairs = [(1, 2), (2, 1), (2, 3)]
+    folder = data_folder(
+        tmp_path,
+        topic_messages=[message(0, sent), message(1, {"id": uid(1)}), message(2, None, key=uid(1))],
+        api_responses=[response(1, gone), response(2, other, gone, status=500), response(3, other, {})],
+        typed_responses=[{"archive_id": 1, "results": [None, gone]}, {"archive_id": 2, "results": [None, other]}],
+        pair_reviews=[{"review_id": n, "id_a": uid(a), "id_b": uid(b)} for n, (a, b) in enumerate(pairs)],
+    )
+    assert tuples(erase_deleted_users(spark, folder, workspace.root)) == [(uid(1), at(2), 2, 0, 0, 2, 2, 1)]
+    tables = ("api_responses", "typed_responses", "pair_reviews")
+    left = [tuples(read_table(spark, workspace.root, table)) for table in tables]
+    assert [[row[0] for row in rows] for rows in left] == [[3], [2], [2]]
+
+
+def test_a_rollback_beats_a_write_from_a_clock_that_runs_ahead(spark, workspace, tmp_path):
+    ahead = at(days=90_000)
+    sent = [message(0, {"id": uid(1), "email": "good"}), message(1, {"id": uid(1), "email": "bad"}, time=ahead)]
+    folder, rollback = data_folder(tmp_path, topic_messages=sent), workspace.topic("rollback")
+    roll_back_user_topic(spark, folder, at(10), rollback)
+    assert tuples(latest_messages(user_topic(spark, folder).read().union(rollback.read())), "email") == [("good",)]
+
+
+@pytest.mark.parametrize("job", [merge_partial_updates, stream_partial_updates])
+def test_a_loosely_written_patch_sets_only_its_own_keys(spark, tmp_path, job):
+    rests = ['"phone":"2","score":NaN}', "'phone':'2'}", '"phone":"2"} trailing', '"phone":"1","phone":"2"}']
+    rests += ['"phone":"2","more":{"email":null,"a":1,"a":-Infinity}}']
+    sent = [message(n, f'{{"id":"{uid(n)}",{rest}') for n, rest in enumerate(rests)]
+    stored = [user(n, email="kept", phone="old") for n in range(len(rests))]
+    patched = job(spark, data_folder(tmp_path, topic_messages=sent, stored_users=stored))
+    assert tuples(patched, "email", "phone") == [("kept", "2")] * len(rests)
+
+
+def test_one_odd_element_costs_no_array_and_trailing_text_makes_none(spark, tmp_path):
+    good, repeated = f'{{"id":"{uid(1)}"}}', f'{{"id":"{uid(2)}","phone":"1","phone":"2"}}'
+    quoted = json.dumps(good)
+    payloads = [f"[{good},{repeated},NaN,{quoted},[{good}],null, {good}] \n", quoted]
+    payloads += [f'[{good}], "x": 1', f"[{good}]]", f"[{good},", f'{quoted}, "x": "y"', quoted[:-1]]
+    folder = data_folder(tmp_path, topic_messages=[message(offset, one) for offset, one in enumerate(payloads)])
+    recovered = tuples(redrive_dead_letters(spark, folder), "msg_offset", "element_index", "id", "phone")
+    assert recovered == [(0, 0, uid(1), None), (0, 1, uid(2), "2"), (0, 6, uid(1), None), (1, 0, uid(1), None)]
+
+
+def test_a_retry_cures_failures_and_publishes_nothing_that_the_topic_has(spark, workspace, tmp_path):
+    on_topic = {"id": uid(1), "username": "zoe7", "email": "3", "registered_date": profile()["registered"]["date"]}
+    failures = [response(2, error="reset"), response(3, status=429), response(4, status=503)]
+    answered = [response(5, profile(), time=at(hours=1)), response(6, status=404)]
+    folder = data_folder(
+        tmp_path,
+        api_requests=map(request, range(1, 7)),
+        api_responses=failures + answered,
+        topic_messages=[message(0, on_topic)],
+    )
+    bodies = {number: response(0, profile(email=str(number)))["body"] for number in (1, 2, 3)}
+
+    def fail_then_answer(asked, timeout):
+        if not asked.get("tried"):
+            asked["tried"] = True
+            raise TimeoutError
+        return 200, bodies.get(asked["request_id"], "cut {")
+
+    topic = workspace.topic()
+    retried = retry_failed_requests(spark, folder, Fetcher(fail_then_answer, attempts=2, backoff=0), topic)
+    assert tuples(retried.drop("run_id")) == [
+        (1, "no_response", "published"),
+        (2, "transport_error", "published"),
+        (3, "throttled", "already_on_topic"),
+        (4, "server_error", "malformed_json"),
+    ]
+    assert tuples(latest_messages(topic.read()), "email") == [("1",), ("2",)]
