@@ -5,10 +5,13 @@ lost executor repeats at most a part of one stage. Null and empty texts pass eve
 repeated rows one stays; other columns pass through until the last stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.llm import decontamination, jaccard, pieces, secret_scan, toxicity
 from rosterflow.llm.corpus import read_corpus, tokenizer_file
+from rosterflow.session import build_session
 from rosterflow.storage import Scratch, materialize
 
 
@@ -54,3 +57,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in filters:
             docs = written = scratch.keep(stage(spark, docs, sf_dir), name, replacing=written)
         return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    parser.add_argument("--master", help="such as local[8]; leave out under spark-submit")
+    args = parser.parse_args()
+    run(build_session(args.master), args.data).write.parquet(args.output)

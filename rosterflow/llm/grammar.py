@@ -7,7 +7,6 @@ of a frequent pair that is more frequent than the pairs that it overlaps. Passes
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
 from rosterflow.llm.arrays import Ragged, mix, offsets_of, run_starts
 
@@ -18,7 +17,7 @@ LEAST_GAIN = 0.05
 
 
 class Grammar(NamedTuple):
-    """Symbols below ``terminals`` are ids. Symbol ``terminals + r`` is ``left[r]``, ``right[r]``: ``lengths[r]`` ids."""
+    """Symbols below ``terminals`` are ids. ``terminals + r`` is ``left[r]`` then ``right[r]``: ``lengths[r]`` ids."""
 
     terminals: int
     left: np.ndarray

@@ -40,7 +40,8 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
 
     encoded = sliced_udf(encode, "struct<ids: array<int>, round_trip: boolean>", _SLICE_BYTES)(whole_text())
     n_tokens = F.size("encoded.ids").cast("bigint").alias("n_tokens")
-    return docs.select("doc_id", encoded.alias("encoded")).select("doc_id", "encoded.ids", n_tokens, "encoded.round_trip")
+    rows = docs.select("doc_id", encoded.alias("encoded"))
+    return rows.select("doc_id", "encoded.ids", n_tokens, "encoded.round_trip")
 
 
 def decode_pieces(rows: DataFrame, model: bytes) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.operators.groups import row_count, with_group_totals
@@ -12,6 +12,7 @@ DAMPING = 0.85
 TOLERANCE = 1e-3
 # A node with more edges than this sends its rank along them in several parts.
 EDGES_PER_PART = 100_000
+_KEY = ("graph", "node")
 
 
 def personalised_ranks(
@@ -23,32 +24,40 @@ def personalised_ranks(
     A walk restarts with the chance ``1 - damping``, and at a dead end. Each graph's ranks add up to one. Steps repeat
     until one changes them by less than ``tolerance`` in all, and each is written to the shared folder.
     """
-    key, weight = ["graph", "node"], F.col("weight")
     with Scratch() as scratch:
-        edges = with_group_totals(edges, key, "target", whole=(F.sum, weight), degree=row_count())
-        parts = F.ceil(F.col("degree") / EDGES_PER_PART)
-        split = parts.alias("parts"), F.pmod(F.xxhash64("target"), parts).alias("part")
-        edges = scratch.keep(edges.select(*key, "target", (weight / F.col("whole")).alias("share"), *split), "edges")
-        seeds = with_group_totals(seeds, ["graph"], "node", whole=(F.sum, weight))
-        starts = seeds.select(*key, (weight / F.col("whole")).alias("seed"), F.lit(0.0).alias("inflow"))
-        state = scratch.keep(_gather(starts.withColumn("before", F.lit(0.0)), edges.select(*key, "parts")), "ranks")
+        edges = scratch.keep(_in_parts(edges), "edges")
+        seeds = with_group_totals(seeds, ["graph"], "node", whole=(F.sum, F.col("weight")))
+        starts = seeds.selectExpr(*_KEY, "weight / whole AS seed", "0D AS inflow", "0D AS before")
+        state = scratch.keep(_gather(starts, edges.select(*_KEY, "parts")), "ranks")
 
         rank = F.col("seed")
         for _ in range(math.ceil(math.log(tolerance / 2, damping))):
-            senders = state.select(*key, rank.alias("rank"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-            sent = senders.where("rank > 0").join(edges, [*key, "part"])
-            arrived = sent.select("graph", F.col("target").alias("node"), F.expr(f"{damping} * rank * share").alias("inflow"))
-            carried = state.select(*key, "seed", "parts", F.col("inflow").alias("before"))
-            state = scratch.keep(_gather(carried, arrived), "ranks", replacing=state)
-            totals = state.groupBy("graph").agg(F.sum("inflow"), F.sum(F.abs(F.col("inflow") - F.col("before")))).collect()
-            restarts = F.coalesce(*(F.when(F.col("graph") == graph, 1 - moved) for graph, moved, _ in totals), F.lit(0))
-            rank = F.col("inflow") + restarts * F.col("seed")
+            state = scratch.keep(_step(state, damping * rank, edges), "ranks", replacing=state)
+            totals = state.groupBy("graph").agg(F.sum("inflow"), F.sum(F.abs(F.expr("inflow - before")))).collect()
+            restarts = (F.when(F.col("graph") == graph, 1 - moved) for graph, moved, _ in totals)
+            rank = F.col("inflow") + F.coalesce(*restarts, F.lit(0)) * F.col("seed")
             if all(2 * change < tolerance for _, _, change in totals):
                 break
-        return materialize(state.select(*key, rank.alias("rank")).where("rank > 0"), "ranks")
+        return materialize(state.select(*_KEY, rank.alias("rank")).where("rank > 0"), "ranks")
+
+
+def _in_parts(edges: DataFrame) -> DataFrame:
+    """Each edge's ``share`` of its node's weight, and the ``part`` of that node's ``parts`` that it belongs to."""
+    sized = with_group_totals(edges, _KEY, "target", whole=(F.sum, F.col("weight")), degree=row_count())
+    parts = F.ceil(F.col("degree") / EDGES_PER_PART)
+    split = parts.alias("parts"), F.pmod(F.xxhash64("target"), parts).alias("part")
+    return sized.select(*_KEY, "target", F.expr("weight / whole AS share"), *split)
+
+
+def _step(state: DataFrame, outflow: Column, edges: DataFrame) -> DataFrame:
+    """Each node's new ``inflow``, beside the one from ``before``."""
+    part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    sent = state.select(*_KEY, outflow.alias("outflow"), part).where("outflow > 0").join(edges, [*_KEY, "part"])
+    arrived = sent.selectExpr("graph", "target AS node", "outflow * share AS inflow")
+    return _gather(state.selectExpr(*_KEY, "seed", "parts", "inflow AS before"), arrived)
 
 
 def _gather(state: DataFrame, additions: DataFrame) -> DataFrame:
     sums = (F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in ("seed", "inflow", "before"))
     rows = state.unionByName(additions, allowMissingColumns=True)
-    return rows.groupBy("graph", "node").agg(*sums, F.max("parts").alias("parts"))
+    return rows.groupBy(*_KEY).agg(*sums, F.max("parts").alias("parts"))

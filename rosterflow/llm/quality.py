@@ -139,10 +139,9 @@ def learn_thresholds(sketches: DataFrame, least_documents: int = LEAST_DOCUMENTS
         least = low - margin if rule.low_fails else F.lit(0.0)
         return F.struct(least.alias("least"), (high + margin).alias("most")).alias(name)
 
-    learned = merged.withColumn("share", share).groupBy("scope").agg(
-        (F.sum("documents") / len(RULES)).alias("documents"),
-        F.struct(*(fences(name, rule) for name, rule in RULES.items())).alias("fences"),
-    )
+    documents = (F.sum("documents") / len(RULES)).alias("documents")
+    all_fences = F.struct(*(fences(name, rule) for name, rule in RULES.items())).alias("fences")
+    learned = merged.withColumn("share", share).groupBy("scope").agg(documents, all_fences)
     usable = materialize(learned.where((F.col("documents") >= least_documents) | (F.col("scope") == "[]")), "fences")
     strata = scoped.select(_scopes()[0].alias("stratum"), "breadth", "scope").distinct()
     choices = lookup_join(strata, usable, ["scope"], spread_by="stratum")
@@ -158,7 +157,8 @@ def judge_quality(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> Da
     measured = materialize(measure_texts(docs), "text-measures")
     sketches = materialize(sketch_metrics(measured), "sketches")
     thresholds = materialize(learn_thresholds(sketches, least_documents), "thresholds")
-    joined = lookup_join(measured.withColumn("stratum", _scopes()[0]), thresholds, ["stratum"], "left", spread_by="doc_id")
+    placed = measured.withColumn("stratum", _scopes()[0])
+    joined = lookup_join(placed, thresholds, ["stratum"], "left", spread_by="doc_id")
 
     def failure(name: str, rule: Rule) -> Column:
         return F.when(~_metric(rule).between(F.col(f"fences.{name}.least"), F.col(f"fences.{name}.most")), name)
@@ -172,4 +172,5 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by the cutoffs of its language and source."""
     judged = judge_quality(read_corpus(spark, data_dir))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    failed = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *counts, "base_failed", "kept", failed)

@@ -81,7 +81,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
         observed = scratch.keep(texts.select("doc_id", F.xxhash64("key").alias("draw"), seen.alias("seen")), "evidence")
         joined = observed.join(known, "doc_id", "left").select("draw", "seen.*", "label").fillna(UNKNOWN, ["label"])
         voted = scratch.keep(joined.mapInArrow(vote, f"{joined.schema.toDDL()}, votes bigint"), "votes", observed)
-        patterns = voted.groupBy("votes", "label").count().toArrow().sort_by([("votes", "ascending"), ("label", "ascending")])
+        # However large the corpus, there are no more rows than possible votes and labels.
+        patterns = voted.groupBy("votes", "label").count().toArrow().sort_by("label").sort_by("votes")
         sample = _draw(voted, sum(patterns["count"].to_pylist()), training_rows)
 
     label_model = fit_label_model(_votes(patterns), patterns["count"].to_numpy(), patterns["label"].to_numpy())
@@ -138,7 +139,7 @@ def _draw(rows: DataFrame, count: int, wanted: int) -> pa.Table:
 
 
 def _evidence(rows: pa.Table | pa.RecordBatch) -> Evidence:
-    terms = pa.chunked_array(rows["terms"]).combine_chunks() if isinstance(rows, pa.Table) else rows["terms"]
+    terms = rows["terms"].combine_chunks() if isinstance(rows, pa.Table) else rows["terms"]
     return Evidence(Ragged.from_arrow(terms), rows["patterns"].to_numpy(), rows["words"].to_numpy())
 
 

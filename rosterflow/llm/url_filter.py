@@ -90,10 +90,10 @@ def rate_hosts(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE)
         starts = seeds.select(graph, F.col("host").alias("node"), F.lit(1).alias("weight"))
         ranks = personalised_ranks(edges, starts, tolerance=tolerance)
 
-        both = (F.sum(F.when(F.col("graph") == name, F.col("rank")).otherwise(0)).alias(name) for name in ("trust", "distrust"))
-        hosts = ranks.groupBy(F.col("node").alias("host")).agg(*both)
+        hosts = ranks.groupBy(F.col("node").alias("host")).pivot("graph", ["trust", "distrust"]).sum("rank").fillna(0.0)
         trust, distrust = F.col("trust"), F.col("distrust")
-        suspect = (distrust >= BLOCKING_SHARE * (trust + distrust)) & (distrust * hosts.count() >= LEAST_RELATIVE_DISTRUST)
+        noticeable = distrust * hosts.count() >= LEAST_RELATIVE_DISTRUST
+        suspect = noticeable & (distrust >= BLOCKING_SHARE * (trust + distrust))
         rated = hosts.join(seeds, "host", "left").withColumn("blocked", F.coalesce(~F.col("trusted"), suspect))
         return materialize(rated.drop("trusted"), "host-ratings")
 

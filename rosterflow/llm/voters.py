@@ -78,7 +78,8 @@ def text_terms(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
 
 def mine_terms(labelled: DataFrame, toxic_share: float) -> pa.Table:
     """The most telling ``term`` values, with the summed ``weight`` of their ``toxic`` and ``clean`` documents."""
-    counts = labelled.select("text", "label", "weight").mapInArrow(_count_terms, "term bigint, toxic double, clean double")
+    texts = labelled.select("text", "label", "weight")
+    counts = texts.mapInArrow(_count_terms, "term bigint, toxic double, clean double")
     totals = counts.groupBy("term").agg(*(F.round(F.sum(name), 6).alias(name) for name in ("toxic", "clean")))
     toxic, clean = F.col("toxic"), F.col("clean")
     # Also keep terms that a single clean document holds back, as that document is judged without its own label.
@@ -109,7 +110,7 @@ class Voters:
         self._lookup, self._toxic_share = HashLookup(self.vocabulary), toxic_share
         self._lists = [np.isin(self.vocabulary, words << 2) for words in listed.rows()]
         self._counts = np.zeros((2, len(self.vocabulary)))
-        self._counts[:, np.searchsorted(self.vocabulary, learned)] = mined["clean"].to_numpy(), mined["toxic"].to_numpy()
+        self._counts[:, np.searchsorted(self.vocabulary, learned)] = [mined[n].to_numpy() for n in ("clean", "toxic")]
 
     def observe(self, texts: pa.Array) -> Evidence:
         """The known terms of each text, a bit for each pattern that it has, and its length."""

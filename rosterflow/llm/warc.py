@@ -54,10 +54,10 @@ def _records(stream: BinaryIO) -> Iterator[bytes]:
 
 
 def parse_records(records: DataFrame) -> DataFrame:
-    """Turn each ``record`` into ``record_id``, ``warc_type``, ``url``, ``captured_at``, ``profile``, ``payload_digest``,
-    the HTTP ``status``, ``headers`` as a list of ``name`` and ``value``, and the ``payload``.
+    """Turn each ``record`` into its main WARC fields and its HTTP ``status``, ``headers`` and ``payload``, in the JVM.
 
-    What a record lacks is null, and so is the payload of one that is shorter than it says. This runs in the JVM.
+    ``headers`` is a list of ``name`` and ``value``. What a record lacks is null. One that is shorter than it says is
+    not ``complete`` and has no payload; ``truncated`` is the crawler's own word that it stopped reading.
     """
     record = F.col("record")
     # As Latin-1, each byte is one character, so that places in the text are places in the bytes.
@@ -77,7 +77,8 @@ def parse_records(records: DataFrame) -> DataFrame:
 
     block_length, http_length = field("content-length").try_cast("int"), F.length("http") + len(_BLANK_LINE)
     whole = F.length(record) - F.col("block_start") >= block_length
-    payload = F.substring(record, F.col("block_start") + http_length + 1, F.greatest(block_length, http_length) - http_length)
+    payload_length = F.greatest(block_length, http_length) - http_length
+    payload = F.substring(record, F.col("block_start") + http_length + 1, payload_length)
     return split.select(
         field("warc-record-id").alias("record_id"),
         F.lower(field("warc-type")).alias("warc_type"),

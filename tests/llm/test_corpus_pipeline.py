@@ -24,7 +24,8 @@ def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, work
     copies = [(300, prose(101, 120)), (301, edited(prose(102, 120), 1, 1))]
     others = [(400, f"{prose(400, 200)} {item} {prose(401, 200)}"), (500, "log in with password=hunter22 today")]
     labels = [(id, 1, int(id < 100)) for id in range(0, 200, 2)]
-    folder = data_folder(spark, workspace, documents=clean + toxic + copies + others, labels=labels, benchmark=[(1, item)])
+    documents = clean + toxic + copies + others
+    folder = data_folder(spark, workspace, documents=documents, labels=labels, benchmark=[(1, item)])
 
     library = sentencepiece.SentencePieceProcessor(model_proto=tokenizer_file(MODEL_FILE))
     expected = [(id, library.encode(text or "")) for id, text in {*clean, (500, "log in with password=[SECRET] today")}]

@@ -23,7 +23,8 @@ def compare_all_pairs(docs: list[tuple], items: list[tuple]) -> list[tuple]:
 
 @pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 6_000])
 def test_hits_equal_brute_force_for_items_of_all_sizes(spark, block_bytes):
-    items = [(number, prose(1_000 + number, size)) for number, size in enumerate([2, 4, 5, 6, 14, 24, 37, 68, 300, 900])]
+    sizes = [2, 4, 5, 6, 14, 24, 37, 68, 300, 900]
+    items = [(number, prose(1_000 + number, size)) for number, size in enumerate(sizes)]
     docs = []
     for _, item in items:
         words = item.split()
@@ -33,7 +34,8 @@ def test_hits_equal_brute_force_for_items_of_all_sizes(spark, block_bytes):
     docs = with_odd_rows([*docs, docs[20], (None, items[5][1])])
     items += [items[4], (20, None), (21, " ?! "), (None, items[6][1]), (22, "a " * 50)]
 
-    hits = find_contamination(cluttered(corpus(spark, docs)), cluttered(corpus(spark, items, "benchmark")), 5, 80, block_bytes)
+    tables = cluttered(corpus(spark, docs)), cluttered(corpus(spark, items, "benchmark"))
+    hits = find_contamination(*tables, block_bytes=block_bytes)
     expected = compare_all_pairs(docs, items)
     assert tuples(hits, "doc_id", "item_id", "shared_shingles", "item_shingles") == expected
     assert (23, 4, 8, 10) in expected

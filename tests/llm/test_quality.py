@@ -55,7 +55,8 @@ def test_merged_sketches_give_the_fences_of_the_exact_quartiles(spark):
     measured = materialize(measure_texts(corpus(spark, rows)), "measured")
     halves = sketch_metrics(measured.where("doc_id < 60")).union(sketch_metrics(measured.where("doc_id >= 60")))
     (learned,) = records(learn_thresholds(halves))
-    low, high = np.quantile([symbols / words for symbols, words in tuples(measured, "n_symbols", "n_words")], [0.25, 0.75])
+    ratios = [symbols / words for symbols, words in tuples(measured, "n_symbols", "n_words")]
+    low, high = np.quantile(ratios, [0.25, 0.75])
     assert learned["fences"]["symbols"]["most"] == pytest.approx(high + 3 * (high - low), rel=3 * quality.ACCURACY)
 
 

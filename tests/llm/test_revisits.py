@@ -14,7 +14,7 @@ NOT_MODIFIED = "http://netpreserve.org/warc/1.1/revisit/server-not-modified"
 MODIFIED = "Last-Modified: Thu, 29 Feb 2024 12:00:00 GMT"
 
 
-def record(kind: str, name: str, url: str, second: int | str, http: list[str], payload: bytes, extra: list[str]) -> bytes:
+def record(kind: str, name: str, url: str, second: int | str, http: list[str], payload: bytes, extra) -> bytes:
     block = "\r\n".join([*http, "", ""]).encode() + payload
     date = second if isinstance(second, str) else at(second).strftime("%Y-%m-%dT%H:%M:%SZ")
     fields = [f"WARC-Type: {kind}", f"WARC-Record-ID: {name}", f"WARC-Target-URI: {url}", f"WARC-Date: {date}", *extra]
@@ -75,7 +75,8 @@ def test_each_revisit_gets_the_outcome_that_its_latest_earlier_response_allows(s
         (revisit("l", "no url", 30, 'ETag: "2"'), "malformed", None),
         (revisit("m", tied, 30, 'ETag: "t"'), "resolved", "tie-b"),
     ]
-    result = tuples(resolve(spark, crawl + [case[0] for case in cases]), "record_id", "outcome", "response_id", "payload")
+    resolved = resolve(spark, crawl + [case[0] for case in cases])
+    result = tuples(resolved, "record_id", "outcome", "response_id", "payload")
     assert [row[1:] for row in result] == [(*case[1:], b"page" if case[1] == "resolved" else None) for case in cases]
 
 
@@ -92,7 +93,7 @@ def test_a_busy_url_is_joined_as_of_each_revisit(spark):
     chance = random.Random(1)
     urls = ["https://busy.test/"] * 6 + [f"https://site{number}.test/" for number in range(4)]
     fetched = [(chance.randrange(200), f"r{number:03d}", chance.choice(urls)) for number in range(40)]
-    asked = [(chance.choice([150, chance.randrange(200)]), f"v{number:03d}", chance.choice(urls)) for number in range(600)]
+    asked = [(chance.choice([150, chance.randrange(200)]), f"v{n:03d}", chance.choice(urls)) for n in range(600)]
     crawl = [response(name, url, second, MODIFIED, payload=name.encode()) for second, name, url in fetched]
     crawl += [revisit(name, url, second, MODIFIED) for second, name, url in asked]
 

@@ -45,7 +45,8 @@ def test_patterns_equal_a_plain_scan_on_jumbled_and_odd_texts(spark, vocabulary)
     parts = [*"token SeCreT apikey API_KEY toKen ſecret AKIA ABCDEFGH 0123abcd é 🙂 = = : ' \"".split(), " ", "\n"]
     rows = [(number, "".join(chance.choices(parts, k=60))) for number in range(400)]
     rows = with_odd_rows([*rows, (500, f"{prose(1, 50_000)} password=hunter22"), (501, "a" * 23 + " " + "f" * 24)])
-    found = [(id, [span for span in spans if span[0] != "random"]) for id, spans in spans_by_row(spark, rows, vocabulary)]
+    scanned = spans_by_row(spark, rows, vocabulary)
+    found = [(id, [span for span in spans if span[0] != "random"]) for id, spans in scanned]
     assert in_order(found) == in_order((id, plain_spans(text)) for id, text in rows)
 
 
@@ -78,7 +79,8 @@ def test_redaction_changes_only_texts_with_secrets_and_their_length(spark, vocab
 
 
 def test_an_empty_table_has_no_secrets(spark, vocabulary):
-    assert find_secrets(corpus(spark, []), vocabulary).count() == redact_secrets(corpus(spark, []), vocabulary).count() == 0
+    docs = corpus(spark, [])
+    assert find_secrets(docs, vocabulary).count() == redact_secrets(docs, vocabulary).count() == 0
 
 
 def test_the_recorded_corpus_equals_a_plain_scan(spark, recorded_data):
@@ -86,5 +88,6 @@ def test_the_recorded_corpus_equals_a_plain_scan(spark, recorded_data):
     for doc_id, text in tuples(read_corpus(spark, recorded_data), "doc_id", "text"):
         spans = plain_spans(text)
         digest = hashlib.sha256(",".join(":".join(map(str, span)) for span in spans).encode()).hexdigest()
-        expected.append((doc_id, *([span[0] for span in spans].count(kind) for kind in ("assign", "access", "hex")), digest))
+        kinds = [span[0] for span in spans]
+        expected.append((doc_id, *map(kinds.count, ("assign", "access", "hex")), digest))
     assert [row[:5] for row in tuples(document_secrets(spark, recorded_data))] == expected

@@ -42,7 +42,8 @@ def test_only_endorsing_links_between_hosts_are_edges(spark):
         <a href="/local">3</a> <a href="https://a.test/self">4</a> <a href="mailto:x@d.test">5</a>
         <a rel="noopener nofollow" href="https://e.test/">6</a> <!-- <a href="https://f.test/"> -->
         <script>'<a href="https://g.test/">'</script> <a data-href="https://h.test/"> {"<p>long</p>" * 50_000}"""
-    pages = corpus(spark, [(1, "https://a.test/", html), (2, *linking("a.test", "b.test")), (3, None, html), (4,)], "pages")
+    rows = [(1, "https://a.test/", html), (2, *linking("a.test", "b.test")), (3, None, html), (4,)]
+    pages = corpus(spark, rows, "pages")
     assert tuples(host_links(pages)) == [("a.test", "b.test", 2), ("a.test", "c.test", 1)]
 
 
