@@ -119,13 +119,15 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def _mine_lexicons(texts: DataFrame, known: DataFrame, scratch: Scratch) -> tuple[pa.Table, float]:
     """Weigh labelled documents by the size of their family, lest one much-copied text make all its words toxic."""
     family = sliced_udf(_least_shingle, "bigint")(F.col("text"))
-    families = scratch.keep(texts.join(known, "doc_id").select("key", "label", family.alias("family")), "families")
-    sized = with_group_totals(families, ["family", "label"], "key", members=row_count())
+    labelled = scratch.keep(texts.join(known, "doc_id").withColumn("family", family), "labelled")
+    sized = with_group_totals(labelled.drop("text"), ["family", "label"], "key", members=row_count())
     weights = sized.groupBy("key", "label").agg((1 / F.max("members")).alias("weight"), F.count("*").alias("rows"))
     weights = scratch.keep(weights, "weights")
     toxic, whole = weights.agg(F.sum(F.expr("rows * weight * label")), F.sum(F.expr("rows * weight"))).first()
     toxic_share = round(((toxic or 0) + 1) / ((whole or 0) + 10), 9)
-    return mine_terms(texts.join(broadcast_if_small(weights), "key"), toxic_share), toxic_share
+    mined = mine_terms(labelled.join(broadcast_if_small(weights), ["key", "label"]), toxic_share)
+    scratch.release(labelled)
+    return mined, toxic_share
 
 
 def _least_shingle(texts: pa.Array) -> pa.Array:

@@ -1,5 +1,7 @@
 """The abuse and the credential in these documents are made up for the test."""
 
+import math
+
 import sentencepiece
 
 import corpus_pipeline
@@ -15,7 +17,8 @@ def data_folder(spark, workspace, **tables: list[tuple]) -> str:
     return workspace.root
 
 
-def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, workspace):
+def test_each_stage_takes_effect_and_spares_clean_documents_if_no_table_is_small(spark, workspace, monkeypatch):
+    monkeypatch.setattr("rosterflow.operators.joins._size_as_json", lambda _: math.inf)
     item = prose(-1, 30)
     clean = with_odd_rows([(id, prose(id, 120)) for id in range(100, 200)])
     toxic = [(id, f"{prose(id, 120)} you worthless idiot") for id in range(20)]
