@@ -1,4 +1,4 @@
-"""Paths on the cluster's shared file system. Nothing here overwrites a file, and only ``Scratch`` removes its own."""
+"""Paths on the cluster's shared file system. Nothing is overwritten, and only own intermediates are removed."""
 
 import secrets
 import tempfile
@@ -50,8 +50,14 @@ def append(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) ->
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Cut lineage with a table in the shared folder, which survives lost executors and has a known size."""
-    return save(rows, fresh_folder(rows.sparkSession, label), **_INTERMEDIATE)
+    """Cut lineage with a table in the shared folder, which survives lost executors and has a known size.
+
+    The table is removed when the application ends. Use ``Scratch`` where it can go sooner.
+    """
+    folder = fresh_folder(rows.sparkSession, label)
+    table = save(rows, folder, **_INTERMEDIATE)
+    SharedPath(rows.sparkSession, folder)._remove_at_exit()
+    return table
 
 
 class Scratch:
@@ -154,3 +160,6 @@ class SharedPath:
 
     def _remove(self) -> None:
         self._files.delete(self._path, True)
+
+    def _remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._path)
