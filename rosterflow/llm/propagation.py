@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.operators.groups import row_count, with_group_totals
+from rosterflow.session import cached, shuffle_width
 from rosterflow.storage import Scratch, materialize
 
 DAMPING = 0.85
@@ -31,13 +32,15 @@ def personalised_ranks(
         state = scratch.keep(_gather(starts, edges.select(*_KEY, "parts")), "ranks")
 
         rank = F.col("seed")
-        for _ in range(math.ceil(math.log(tolerance / 2, damping))):
-            state = scratch.keep(_step(state, damping * rank, edges), "ranks", replacing=state)
-            totals = state.groupBy("graph").agg(F.sum("inflow"), F.sum(F.abs(F.expr("inflow - before")))).collect()
-            restarts = (F.when(F.col("graph") == graph, 1 - moved) for graph, moved, _ in totals)
-            rank = F.col("inflow") + F.coalesce(*restarts, F.lit(0)) * F.col("seed")
-            if all(2 * change < tolerance for _, _, change in totals):
-                break
+        # Edges stay where the first step put them; only ranks move.
+        with cached(edges.repartition(shuffle_width(edges.sparkSession), *_KEY, "part")) as placed:
+            for _ in range(math.ceil(math.log(tolerance / 2, damping))):
+                state = scratch.keep(_step(state, damping * rank, placed), "ranks", replacing=state)
+                totals = state.groupBy("graph").agg(F.sum("inflow"), F.sum(F.abs(F.expr("inflow - before")))).collect()
+                restarts = (F.when(F.col("graph") == graph, 1 - moved) for graph, moved, _ in totals)
+                rank = F.col("inflow") + F.coalesce(*restarts, F.lit(0)) * F.col("seed")
+                if all(2 * change < tolerance for _, _, change in totals):
+                    break
         return materialize(state.select(*_KEY, rank.alias("rank")).where("rank > 0"), "ranks")
 
 

@@ -47,7 +47,8 @@ class Lattice:
                 boundary = _meeting_point(last, len(window))
                 yield from _path_to(last, boundary)
                 del last[:boundary], totals[:boundary]
-                next_check = len(last) + self._longest
+                # Paths through a long run of one character may stay apart; they are then compared ever less often.
+                next_check = len(last) + max(self._longest, len(last) // 2)
         yield from _path_to(last, len(last) - 1)
 
     def _likeliest_ending(self, pieces: tuple[str, ...], totals: list[np.float32]) -> str:

@@ -71,6 +71,11 @@ def test_pieces_of_an_endless_text_are_committed_within_a_few_piece_lengths(merg
         assert len(read) - committed <= 9
 
 
+def test_paths_that_never_meet_still_give_the_best_segmentation():
+    pieces = list(Lattice({"a": -3, "aa": -1}, merging=False).segment("a" * 50_001))
+    assert (pieces.count("aa"), pieces.count("a")) == (25_000, 1)
+
+
 def test_odd_rows_are_encoded_whole_and_decode_to_their_text(spark, model, library):
     rows = with_odd_rows([(1, "a literal ▁ reads as a space")])
     encoded = encode_pieces(cluttered(corpus(spark, rows)), model)

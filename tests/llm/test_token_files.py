@@ -22,6 +22,7 @@ from rosterflow.llm.token_files import (
 )
 from tests.llm.support import ODD_TEXTS, cluttered, corpus, in_order, prose, with_odd_rows
 from tests.support import tuples
+from tests.test_task_failures import failing_once
 
 REPETITIVE = st.lists(st.sampled_from([[0], [1], [1, 1, 1], [0, 1, 2], [70_000, 2]]), max_size=150).map(
     lambda runs: np.array([id for run in runs for id in run], np.int32)
@@ -103,9 +104,9 @@ def test_chunks_are_encoded_again_only_once_they_are_forgotten(memory_bytes, exp
     assert asked == expected
 
 
-def test_odd_rows_come_back_in_order_and_from_any_position(spark, workspace, definition, plain_ids):
+def test_odd_rows_survive_dying_tasks_and_come_back_from_any_position(spark, workspace, definition, plain_ids):
     rows = with_odd_rows([(100 - number, prose(number, 150, vocabulary=50)) for number in range(120)])
-    write_tokens(cluttered(corpus(spark, rows)), workspace.root, definition, shard_text_bytes=10_000)
+    write_tokens(cluttered(failing_once(corpus(spark, rows))), workspace.root, definition, shard_text_bytes=10_000)
     stored = tuples(read_tokens(spark, workspace.root), "start", "doc_id", "ids")
     assert in_order(row[1:] for row in stored) == in_order((id, [*plain_ids(text), 2]) for id, text in rows)
     assert [row[1] for row in stored] == [id for id, _ in in_order(rows)]
