@@ -73,7 +73,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, width: int, percent: int, blo
     def search_block(block: int) -> DataFrame:
         chosen = items.where(F.col("text").isNotNull() & (F.pmod(F.xxhash64("item_id", "text"), blocks) == block))
         index = once_per_worker(docs.sparkSession, _Ensemble, chosen.toArrow(), width, percent)
-        hits = sliced_udf(lambda texts: index().search(texts), _HITS)(F.col("text"))
+        hits = sliced_udf(docs.sparkSession, lambda texts: index().search(texts), _HITS)(F.col("text"))
         return docs.select(row_key().alias("key"), hits.alias("hits")).select("key", F.inline("hits"))
 
     return reduce(DataFrame.union, map(search_block, range(blocks)))

@@ -22,7 +22,7 @@ from rosterflow.llm.viterbi import Lattice
 MODEL_FILE = "piece_bpe_32k.model"
 # SentencePiece's mark for a space.
 SPACE = "▁"
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 
 def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
@@ -38,7 +38,8 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
         ids = codec().encode(texts)
         return pa.StructArray.from_arrays([ids, pc.equal(codec().decode(ids), texts)], ["ids", "round_trip"])
 
-    encoded = sliced_udf(encode, "struct<ids: array<int>, round_trip: boolean>", _SLICE_BYTES)(whole_text())
+    result_type = "struct<ids: array<int>, round_trip: boolean>"
+    encoded = sliced_udf(docs.sparkSession, encode, result_type, _SLICE_BYTES)(whole_text())
     n_tokens = F.size("encoded.ids").cast("bigint").alias("n_tokens")
     rows = docs.select("doc_id", encoded.alias("encoded"))
     return rows.select("doc_id", "encoded.ids", n_tokens, "encoded.round_trip")
@@ -51,7 +52,7 @@ def decode_pieces(rows: DataFrame, model: bytes) -> DataFrame:
     the unknown id. Byte pieces that form no UTF-8 give U+FFFD.
     """
     codec = once_per_worker(rows.sparkSession, PieceCodec, model)
-    decode = sliced_udf(lambda ids: codec().decode(ids), "string", size_of=pc.list_value_length)
+    decode = sliced_udf(rows.sparkSession, lambda ids: codec().decode(ids), "string", size_of=pc.list_value_length)
     return rows.withColumn("text", decode(F.col("ids")))
 
 

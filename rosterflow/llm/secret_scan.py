@@ -71,7 +71,7 @@ def redact_secrets(docs: DataFrame, vocabulary: bytes, most_per_token: float = M
     changes = {"text": F.coalesce(redacted, "text")}
     if "n_chars" in docs.columns:
         changes["n_chars"] = F.coalesce(F.length(redacted), "n_chars")
-    redact = sliced_udf(lambda texts: scanner().redact(texts), "string")
+    redact = sliced_udf(docs.sparkSession, lambda texts: scanner().redact(texts), "string")
     return docs.withColumn(redacted, redact(whole_text())).withColumns(changes).drop(redacted)
 
 
@@ -97,8 +97,8 @@ def document_secrets(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def _spans(spark: SparkSession, vocabulary: bytes, most_per_token: float) -> Column:
     scanner = once_per_worker(spark, _Scanner, vocabulary, most_per_token)
-    scan = sliced_udf(lambda texts: scanner().scan(texts), "array<struct<kind: string, start: bigint, end: bigint>>")
-    return scan(whole_text())
+    spans = "array<struct<kind: string, start: bigint, end: bigint>>"
+    return sliced_udf(spark, lambda texts: scanner().scan(texts), spans)(whole_text())
 
 
 class _Scanner:

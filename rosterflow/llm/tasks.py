@@ -1,5 +1,7 @@
 """Running vectorised code on texts inside tasks, with memory that does not depend on the size of a partition."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
 
@@ -9,28 +11,48 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm.arrays import run_starts
+from rosterflow.llm.arrays import offsets_of, run_starts
 
-# Texts are worked on in slices of about this size. A longer text is a slice of its own; none is ever cut.
+# Texts are worked on in slices of this size, plus the rest of their last text; none is ever cut.
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Built = TypeVar("Built")
 
 
 def slices(sizes: pa.Array, limit: int) -> Iterator[slice]:
     """Cut rows into consecutive runs whose sizes add up to ``limit``, give or take a row."""
-    starts = np.flatnonzero(run_starts(np.cumsum(sizes.fill_null(0).to_numpy()) // limit)).tolist()
+    starts = np.flatnonzero(run_starts(offsets_of(sizes.fill_null(0).to_numpy())[:-1] // limit)).tolist()
     return map(slice, starts, [*starts[1:], len(sizes)])
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, have it send ``BATCH_BYTES`` to Python at a time from now on.
+
+    A task holds several copies of a batch outside the JVM's heap, and 10,000 documents make a large one.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Hand freed pages back. A worker serves one operator after another, and would keep the peaks of them all."""
+    pa.default_memory_pool().release_unused()
+    if trim := sys.platform == "linux" and getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def text_batches(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``limit`` bytes of ``text``."""
     for batch in batches:
         for rows in slices(pc.binary_length(batch["text"]), limit):
             yield batch[rows]
+        _release_memory()
 
 
 def sliced_udf(
+    spark: SparkSession,
     function: Callable[[pa.Array], pa.Array],
     result_type: str,
     limit: int = SLICE_BYTES,
@@ -42,7 +64,9 @@ def sliced_udf(
         for column in columns:
             for rows in slices(size_of(column), limit):
                 yield function(column[rows])
+            _release_memory()
 
+    use_small_batches(spark)
     # Keeps the optimizer from calling the function a second time for a filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()
 

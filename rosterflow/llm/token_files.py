@@ -24,7 +24,7 @@ from rosterflow.llm.arrays import Ragged, offsets_of, text_bytes
 from rosterflow.llm.chunks import ChunkEncoder
 from rosterflow.llm.corpus import read_corpus, tokenizer_file, whole_text
 from rosterflow.llm.grammar import Grammar, compress, pack_bits, unpack_bits
-from rosterflow.llm.tasks import once_per_worker, slices, text_batches
+from rosterflow.llm.tasks import once_per_worker, slices, text_batches, use_small_batches
 from rosterflow.storage import fresh_folder, save
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -56,6 +56,7 @@ def write_tokens(
     ``tokenizer`` is the content of a ``tokenizers`` file; no special tokens are added. A null text is empty. Every row
     is written, repeated ones too: null ids come first, and texts break ties. Other columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     encoder = once_per_worker(docs.sparkSession, TextEncoder, tokenizer)
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

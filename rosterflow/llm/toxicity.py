@@ -32,6 +32,7 @@ FOLDS = 5
 _STEPS, _LEARNING_RATE = 400, 0.15
 _TERM_PENALTY, _VOTE_PENALTY = 2.0, 0.1
 _TYPICAL_WORDS = 200
+_EVIDENCE = "struct<terms: array<int>, patterns: int, words: bigint>"
 
 
 class ToxicityModel(NamedTuple):
@@ -52,7 +53,7 @@ class ToxicityModel(NamedTuple):
             features = _dense_features(evidence, voters().vote(evidence))
             return pa.array(logistic(_log_odds(weights, features, evidence.terms)))
 
-        return sliced_udf(apply, "double")(whole_text())
+        return sliced_udf(spark, apply, "double")(whole_text())
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> ToxicityModel:
@@ -77,7 +78,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
                 votes = voters().vote(_evidence(batch), batch["label"].to_numpy())
                 yield batch.append_column("votes", pa.array(votes @ (1 << np.arange(len(VOTERS)))))
 
-        seen = sliced_udf(observe, "struct<terms: array<int>, patterns: int, words: bigint>")(F.col("text"))
+        seen = sliced_udf(docs.sparkSession, observe, _EVIDENCE)(F.col("text"))
         observed = scratch.keep(texts.select("doc_id", F.xxhash64("key").alias("draw"), seen.alias("seen")), "evidence")
         joined = observed.join(known, "doc_id", "left").select("draw", "seen.*", "label").fillna(UNKNOWN, ["label"])
         voted = scratch.keep(joined.mapInArrow(vote, f"{joined.schema.toDDL()}, votes bigint"), "votes", observed)
@@ -118,7 +119,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _mine_lexicons(texts: DataFrame, known: DataFrame, scratch: Scratch) -> tuple[pa.Table, float]:
     """Weigh labelled documents by the size of their family, lest one much-copied text make all its words toxic."""
-    family = sliced_udf(_least_shingle, "bigint")(F.col("text"))
+    family = sliced_udf(texts.sparkSession, _least_shingle, "bigint")(F.col("text"))
     labelled = scratch.keep(texts.join(known, "doc_id").withColumn("family", family), "labelled")
     sized = with_group_totals(labelled.drop("text"), ["family", "label"], "key", members=row_count())
     weights = sized.groupBy("key", "label").agg((1 / F.max("members")).alias("weight"), F.count("*").alias("rows"))
