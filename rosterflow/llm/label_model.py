@@ -11,8 +11,9 @@ import numpy as np
 
 UNKNOWN = -1
 _STEPS = 40
-# One imagined row for each label, in which two voters are mostly silent, keeps every chance above zero.
-_IMAGINED_ROW = np.array([[0.95, 0.02], [0.02, 0.01]])[..., None, None]
+# Imagined rows for each label and each two votes keep every chance above zero. Most are negative, so that a pattern of
+# votes which neither label explains does not count as positive.
+_IMAGINED_ROWS = np.array([[[4, 0.25], [0.25, 0.25]], [[0.02, 0.02], [0.02, 0.02]]])[..., None, None]
 
 
 class LabelModel(NamedTuple):
@@ -51,7 +52,7 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
         belief = np.where(labels == UNKNOWN, belief, labels)
         weights = counts * np.stack([1 - belief, belief])
         prior = (weights[1].sum() + 0.1) / (weights.sum() + 1)
-        joint = np.einsum("yr,ari,brj->yabij", weights, says, says, optimize=True) + _IMAGINED_ROW
+        joint = np.einsum("yr,ari,brj->yabij", weights, says, says, optimize=True) + _IMAGINED_ROWS
         joint /= joint.sum((1, 2), keepdims=True)
         model = LabelModel(prior, joint, _spanning_tree(_dependence(prior, joint)))
         belief = model.posterior(votes)
