@@ -37,7 +37,7 @@ def resolve_revisits(records: DataFrame, revisits_per_part: int = REVISITS_PER_P
     parsed = parse_records(records)
     is_full = (F.col("warc_type") == "response") & (F.col("status") == 200) & F.col("complete") & ~F.col("truncated")
     is_revisit = (F.col("warc_type") == "revisit") & F.col("profile").contains("/revisit/server-not-modified")
-    response_key = F.when(is_full, F.struct("record_id", "captured_at", F.xxhash64("url", "headers").alias("check")))
+    response_key = F.when(is_full, F.concat_ws(" ", "record_id", F.xxhash64("captured_at", "url", "headers")))
 
     captures = parsed.drop("payload").withColumns(
         {"canonical_url": canonical_url(F.col("url")), "key": response_key, "revisit": is_revisit}
@@ -103,7 +103,7 @@ def _merge_headers(fresh: Column, stored: Column) -> Column:
 
 
 def _with_payloads(revisits: DataFrame, payloads: DataFrame, revisits_per_part: int) -> DataFrame:
-    """Shuffle each needed payload once for each part of its revisits."""
+    """Shuffle each payload once, and that of a busy response once for each part of its revisits."""
     resolved, others = revisits.where("key IS NOT NULL"), revisits.where("key IS NULL")
     parts = resolved.groupBy("key").agg(F.ceil(F.count("*") / revisits_per_part).alias("parts"))
     busy = broadcast_if_small(materialize(parts.where("parts > 1"), "busy-responses"))
