@@ -60,11 +60,11 @@ def parse_records(records: DataFrame) -> DataFrame:
     not ``complete`` and has no payload; ``truncated`` is the crawler's own word that it stopped reading.
     """
     record = F.col("record")
-    # As Latin-1, each byte is one character, so that places in the text are places in the bytes.
-    ends = F.split(F.decode(record, "ISO-8859-1"), _BLANK_LINE, 3)
-    heads = records.select("record", F.slice(ends, 1, 2).alias("heads"))
-    warc_length, http = F.length(F.get("heads", 0)), F.get("heads", 1)
-    warc = F.make_valid_utf8(F.substring(record, 1, warc_length).cast("string"))
+    # The cast and the search work on bytes as they are, so the payload is neither decoded nor copied.
+    heads = records.select("record", F.substring_index(record.cast("string"), _BLANK_LINE, 2).alias("heads"))
+    warc_bytes = F.substring_index("heads", _BLANK_LINE, 1)
+    warc, warc_length = F.make_valid_utf8(warc_bytes), F.octet_length(warc_bytes)
+    http = F.decode(F.substr(F.col("heads").cast("binary"), warc_length + len(_BLANK_LINE) + 1), "ISO-8859-1")
     split = heads.select(
         "record",
         F.when(warc.startswith("WARC/"), _header_list(warc)).alias("warc"),
