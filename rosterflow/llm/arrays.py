@@ -21,6 +21,11 @@ class Ragged(NamedTuple):
     def to_arrow(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(pa.array(offsets_of(self.counts), pa.int32()), self.values)
 
+    def to_binary(self) -> pa.BinaryArray:
+        """The bytes of each row's values, which ``text_bytes`` reads back."""
+        offsets = pa.array(offsets_of(self.counts) * self.values.itemsize, pa.int32()).buffers()[1]
+        return pa.Array.from_buffers(pa.binary(), len(self.counts), [None, offsets, pa.py_buffer(self.values)])
+
     def owners(self) -> np.ndarray:
         """The row number of each value."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
@@ -75,6 +80,26 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return marks
 
 
+def to_gaps(rows: Ragged) -> Ragged:
+    """Rows of 64-bit integers as rows of bytes: the gaps between neighbours in LEB128. Ascending rows get short."""
+    gaps, firsts = np.diff(rows.values, prepend=0), offsets_of(rows.counts)[np.flatnonzero(rows.counts)]
+    gaps[firsts] = rows.values[firsts]
+    gaps = gaps.view(np.uint64)
+    lengths = 1 + np.searchsorted(1 << np.arange(7, 64, 7, dtype=np.uint64), gaps, "right")
+    digits = (np.repeat(gaps, lengths) >> 7 * ranges(0, lengths).view(np.uint64)).astype(np.uint8) | 0x80
+    digits[np.cumsum(lengths) - 1] &= 0x7F
+    return Ragged(digits, Ragged(lengths, rows.counts).reduce(np.add))
+
+
+def from_gaps(packed: Ragged) -> Ragged:
+    """The rows that ``to_gaps`` was given."""
+    last = packed.values < 0x80
+    lengths, counts = np.diff(np.flatnonzero(last), prepend=-1), packed.where(last).counts
+    digits = (packed.values & 0x7F).astype(np.int64) << 7 * ranges(0, lengths)
+    sums = offsets_of(Ragged(digits, lengths).reduce(np.add))
+    return Ragged(sums[1:] - np.repeat(sums[offsets_of(counts)[:-1]], counts), counts)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the finalizer of SplitMix64."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
