@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.sources.files import read_parquet
-from rosterflow.storage import save
+from rosterflow.storage import materialize, save
 
 KEYS_PER_BLOCK = 32
 _WORDS = tuple(f"word_{number}" for number in range(8))
 _COLUMNS = dict.fromkeys(("block", *_WORDS, "block_count"), "bigint")
+_BLOCK_BYTES = 8 * len(_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -32,10 +33,15 @@ class BloomTable:
     def build(cls, rows: DataFrame, key: str, location: str) -> "BloomTable":
         """Summarise a column in a new filter at ``location``, sized for its number of rows."""
         block_count = max(1, math.ceil(rows.count() / KEYS_PER_BLOCK))
-        words = (F.bit_or(bit).alias(word) for word, bit in _bits(key).items())
-        blocks = rows.groupBy(_block(key, block_count).alias("block")).agg(*words)
+        blocks = _blocks(rows, key, block_count)
         return cls(save(blocks.withColumn("block_count", F.lit(block_count).cast("bigint")), location), block_count)
 
+    @classmethod
+    def broadcast(cls, rows: DataFrame, key: str, limit_bytes: int) -> "BloomTable":
+        """A filter of at most ``limit_bytes``, probed without a shuffle. Too many keys only make it accept more."""
+        block_count = max(1, min(math.ceil(rows.count() / KEYS_PER_BLOCK), limit_bytes // _BLOCK_BYTES))
+        return cls(F.broadcast(materialize(_blocks(rows, key, block_count), "bloom")), block_count)
+
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "BloomTable":
         """Open a filter that an earlier job built."""
@@ -50,6 +56,11 @@ class BloomTable:
         return found.select(*rows.columns, all_set.eqNullSafe(True).alias(answer))
 
 
+def _blocks(rows: DataFrame, key: str, block_count: int) -> DataFrame:
+    words = (F.bit_or(bit).alias(word) for word, bit in _bits(key).items())
+    return rows.groupBy(_block(key, block_count).alias("block")).agg(*words)
+
+
 def _block(key: str, block_count: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(block_count))
 

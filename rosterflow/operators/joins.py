@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.operators.bloom import BloomTable
 from rosterflow.operators.groups import SALT, salt
 from rosterflow.session import shuffle_width
 
@@ -37,6 +38,24 @@ def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYT
     return F.broadcast(lookup) if _size_as_json(lookup) <= limit_bytes else lookup
 
 
+def sparse_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", limit_bytes: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
+    """An inner, semi or anti join of wide rows to a written table that most of them do not match.
+
+    If ``lookup`` measures over ``limit_bytes``, a Bloom filter of at most that size is broadcast in its place, and only
+    the rows that pass it are shuffled. An anti join then reads ``rows`` twice.
+    """
+    if _size_as_json(lookup) <= limit_bytes:
+        return _broadcast_join(rows, lookup, [key], how)
+    # Equal values hash alike only if their types are equal too.
+    keys = lookup.select(F.col(key).try_cast(rows.schema[key].dataType.simpleString()).alias("key"))
+    wrapped = rows.select(F.col(key).alias("key"), F.struct("*").alias("row"))
+    probed = BloomTable.broadcast(keys, "key", limit_bytes).probe(wrapped, "key", "likely")
+    joined = probed.where("likely").select("row.*").join(lookup, key, how)
+    return joined.unionByName(probed.where("NOT likely").select("row.*")) if how == "left_anti" else joined
+
+
 def _broadcast_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", **_) -> DataFrame:
     return rows.join(F.broadcast(lookup), list(key), how)
 
