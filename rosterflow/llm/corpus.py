@@ -8,9 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.operators.joins import broadcast_if_small
+from rosterflow.operators.joins import sparse_join
 from rosterflow.sources.files import read_parquet
-from rosterflow.storage import unique_token
 
 TABLES = {
     "documents": {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
@@ -42,8 +41,8 @@ def row_key() -> Column:
 
 def join_by_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """A semi or anti join of documents, whatever other columns they have, to a written table of ``key`` values."""
-    name = f"key_{unique_token()}"
-    return docs.join(broadcast_if_small(keys.select(F.col("key").alias(name))), row_key() == F.col(name), how)
+    keyed = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+    return sparse_join(keyed, keys.select("key"), "key", how).select("row.*")
 
 
 def ascii_lower(text: Column) -> Column:

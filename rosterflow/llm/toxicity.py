@@ -22,7 +22,7 @@ from rosterflow.llm.shingles import AT_PUNCTUATION, shingle_hashes, split_words
 from rosterflow.llm.tasks import once_per_worker, sliced_udf
 from rosterflow.llm.voters import VOTERS, Evidence, Voters, mine_terms
 from rosterflow.operators.groups import row_count, with_group_totals
-from rosterflow.operators.joins import broadcast_if_small
+from rosterflow.operators.joins import broadcast_if_small, lookup_join, sparse_join
 from rosterflow.storage import Scratch
 
 # The classifier is trained on at most this many documents, chosen by hash. All counts cover every document.
@@ -64,7 +64,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
     """
     with Scratch() as scratch:
         marked = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id")
-        known = broadcast_if_small(scratch.keep(marked.agg(F.max(F.col("toxic").cast("int")).alias("label")), "labels"))
+        known = scratch.keep(marked.agg(F.max(F.col("toxic").cast("int")).alias("label")), "labels")
         texts = docs.select("doc_id", row_key().alias("key"), whole_text().alias("text"))
         mined, toxic_share = _mine_lexicons(texts, known, scratch)
         voters = once_per_worker(docs.sparkSession, Voters, mined, toxic_share)
@@ -80,7 +80,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
 
         seen = sliced_udf(docs.sparkSession, observe, _EVIDENCE)(F.col("text"))
         observed = scratch.keep(texts.select("doc_id", F.xxhash64("key").alias("draw"), seen.alias("seen")), "evidence")
-        joined = observed.join(known, "doc_id", "left").select("draw", "seen.*", "label").fillna(UNKNOWN, ["label"])
+        joined = lookup_join(observed, known, ["doc_id"], "left", spread_by="draw")
+        joined = joined.select("draw", "seen.*", "label").fillna(UNKNOWN, ["label"])
         voted = scratch.keep(joined.mapInArrow(vote, f"{joined.schema.toDDL()}, votes bigint"), "votes", observed)
         # However large the corpus, there are no more rows than possible votes and labels.
         patterns = voted.groupBy("votes", "label").count().toArrow().sort_by("label").sort_by("votes")
@@ -120,7 +121,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def _mine_lexicons(texts: DataFrame, known: DataFrame, scratch: Scratch) -> tuple[pa.Table, float]:
     """Weigh labelled documents by the size of their family, lest one much-copied text make all its words toxic."""
     family = sliced_udf(texts.sparkSession, _least_shingle, "bigint")(F.col("text"))
-    labelled = scratch.keep(texts.join(known, "doc_id").withColumn("family", family), "labelled")
+    labelled = scratch.keep(sparse_join(texts, known, "doc_id").withColumn("family", family), "labelled")
     sized = with_group_totals(labelled.drop("text"), ["family", "label"], "key", members=row_count())
     weights = sized.groupBy("key", "label").agg((1 / F.max("members")).alias("weight"), F.count("*").alias("rows"))
     weights = scratch.keep(weights, "weights")
