@@ -47,6 +47,8 @@ _PUBLIC_VALUES = re.compile(
 )
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 _LEAST_MEAN_PART = 3.5
+# Shorter runs of random letters are too often words by chance.
+_LEAST_KNOWN_WORD = 4
 
 
 def find_secrets(docs: DataFrame, vocabulary: bytes, most_per_token: float = MOST_CHARACTERS_PER_TOKEN) -> DataFrame:
@@ -147,12 +149,28 @@ class _Scanner:
 
     def _is_random(self, candidate: str) -> bool:
         rest = _PUBLIC_VALUES.sub("", candidate).rstrip("=")
-        if len(rest) < PATTERNS["random"][1] or _is_name(rest):
+        if len(rest) < PATTERNS["random"][1]:
             return False
-        return len(rest) <= self._most_per_token * len(self._tokenizer.encode_ordinary(rest))
+        tokens = len(self._tokenizer.encode_ordinary(rest))
+        return len(rest) <= self._most_per_token * tokens and not self._is_name(rest)
 
-
-def _is_name(text: str) -> bool:
-    """Whether this is words and numbers between separators, or in camel case, rather than a jumble of characters."""
-    parts, segments = _NAME_PARTS.findall(text), re.findall("[A-Za-z0-9]+", text)
-    return len(parts) == len(segments) or sum(map(len, parts)) >= _LEAST_MEAN_PART * len(parts)
+    def _is_name(self, text: str) -> bool:
+        """Whether this is words and numbers between separators, or in camel case, rather than a jumble."""
+        parts, segments = _NAME_PARTS.findall(text), re.findall("[A-Za-z0-9]+", text)
+        if len(parts) != len(segments) and sum(map(len, parts)) < _LEAST_MEAN_PART * len(parts):
+            return False
+        runs = [part for part in parts if part.isalpha() and len(part) > 1]
+        if not runs:
+            # A number may hold single letters, such as that of an exponent.
+            return sum(map(str.isalpha, text)) <= sum(map(str.isdigit, text))
+        # A run as long as a key is also judged alone, lest words beside it excuse it.
+        long_runs = [[run] for run in runs if len(run) >= PATTERNS["random"][1]]
+        return all(map(self._are_words, [runs, *long_runs]))
+
+    def _are_words(self, runs: list[str]) -> bool:
+        return sum(map(len, runs)) > self._most_per_token * sum(map(self._word_tokens, runs))
+
+    def _word_tokens(self, run: str) -> int:
+        """A word that the vocabulary knows counts as one token, also in capitals, which it spells in many."""
+        known = len(run) >= _LEAST_KNOWN_WORD and len(self._tokenizer.encode_ordinary(f" {run.lower()}")) == 1
+        return 1 if known else len(self._tokenizer.encode_ordinary(run))

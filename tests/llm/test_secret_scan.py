@@ -5,6 +5,7 @@ import hashlib
 import random
 import re
 import uuid
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import pytest
 
@@ -57,6 +58,32 @@ def test_nearly_all_random_keys_are_exposed_by_their_tokens(spark, vocabulary):
     assert sum(spans == [("random", 4, 4 + len(keys[number]))] for number, spans in found) >= 290
 
 
+@pytest.mark.parametrize(
+    ("alphabet", "groups", "least_found"),
+    [
+        pytest.param(ascii_lowercase, [24], 900, id="lower-case"),
+        pytest.param(ascii_uppercase, [24], 970, id="upper-case"),
+        pytest.param(ascii_uppercase, [4] * 4, 950, id="grouped"),
+        pytest.param(ascii_uppercase + "234567", [32], 990, id="base32"),
+        pytest.param(ascii_lowercase + digits, [25], 970, id="base36"),
+    ],
+)
+def test_random_keys_in_one_case_are_not_taken_for_names(spark, vocabulary, alphabet, groups, least_found):
+    chance = random.Random(3)
+    keys = ["-".join("".join(chance.choices(alphabet, k=size)) for size in groups) for _ in range(1_000)]
+    found = spans_by_row(spark, [(number, f"use {key} here") for number, key in enumerate(keys)], vocabulary)
+    assert sum(spans == [("random", 4, 4 + len(keys[number]))] for number, spans in found) >= least_found
+
+
+def test_the_form_of_a_name_excuses_only_words_and_numbers(spark, vocabulary):
+    # These keys are made up for the test.
+    keys = ["xkqjzvbwpmrtydhgflcnsuoa", "QXZV-KJWP-MTRB-YHGD", "KRSXGZLTMVRXEZLU4NFWGQ7PBDJHYCVA"]
+    keys += ["my_live_key_xkqjzvbwpmrtydhg", "Q-X-Z-V-K-J-W-P-M"]
+    names = ["HAVE_BROKEN_PIPE_BUF", "is_it_on_or_off_1", "2024-03-01/2024-04-01", "12137_94301_58659_5867e+4"]
+    found = spans_by_row(spark, list(enumerate(keys + names)), vocabulary)
+    assert [spans for _, spans in found] == [[("random", 0, len(key))] for key in keys] + [[]] * len(names)
+
+
 def test_digests_ids_numbers_and_names_are_not_called_random(spark, vocabulary):
     digest = hashlib.sha256(b"public")
     harmless = [
