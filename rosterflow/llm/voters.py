@@ -31,7 +31,6 @@ PATTERNS = {
 }
 # A term is a word, or the stem of a longer word: its first so many bytes. The lowest bits of its hash say which.
 STEM_BYTES = (5, 7)
-MOST_MINED_TERMS = 20_000
 _KIND_MASK = 3
 
 
@@ -77,7 +76,7 @@ def text_terms(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
 
 
 def mine_terms(labelled: DataFrame, toxic_share: float) -> pa.Table:
-    """The most telling ``term`` values, with the summed ``weight`` of their ``toxic`` and ``clean`` documents."""
+    """Every ``term`` that may reach a tier, with the summed ``weight`` of its ``toxic`` and ``clean`` documents."""
     texts = labelled.select("text", "label", "weight")
     counts = texts.mapInArrow(_count_terms, "term bigint, toxic double, clean double")
     totals = counts.groupBy("term").agg(*(F.round(F.sum(name), 6).alias(name) for name in ("toxic", "clean")))
@@ -86,8 +85,7 @@ def mine_terms(labelled: DataFrame, toxic_share: float) -> pa.Table:
     hopeful = F.try_divide(toxic, toxic + F.greatest(clean - 1, F.lit(0)))
     promise = toxic * F.log(hopeful / toxic_share)
     least = Tier(*map(min, zip(*TIERS.values(), strict=True)))
-    telling = totals.where((hopeful >= least.precision) & (promise >= least.evidence))
-    return telling.orderBy(promise.desc(), "term").limit(MOST_MINED_TERMS).toArrow()
+    return totals.where((hopeful >= least.precision) & (promise >= least.evidence)).toArrow()
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -62,6 +62,19 @@ def test_unknown_slurs_are_learned_and_copies_of_a_toxic_text_taint_no_other(spa
     assert tuples(kept) == tuples(cluttered(corpus(spark, clean)))
 
 
+def test_a_rare_slur_is_learned_however_many_terms_are_more_telling(spark):
+    common = [f"{number:05}" for number in range(25_000)]
+    toxic = [" ".join(random.Random(seed).sample(common, len(common))) for seed in range(12)]
+    toxic += [f"{prose(seed, 20)} zorg" for seed in range(8)]
+    rows = list(enumerate([*toxic, *(prose(seed, 20) for seed in range(100, 500))]))
+    labels = corpus(spark, [(id, None, int(id < len(toxic))) for id, _ in rows], "labels")
+    model = train_toxicity(corpus(spark, rows), labels)
+    unseen = corpus(spark, [(1, f"{prose(600, 20)} zorg"), (2, prose(600, 20))])
+    assert tuples(unseen.where(model.score(spark) >= 0.5), "doc_id") == [(1,)]
+    planted, _ = text_terms(pa.array([*common, "zorg"]))
+    assert np.isin(planted.values.view(np.int64), model.mined["term"].to_numpy()).all()
+
+
 def test_the_fixed_voters_teach_alone_if_there_are_no_labels(spark):
     insults = ["you stupid idiot", "shut up, pathetic loser", "you are a worthless moron"]
     rows = [(id, f"{prose(id, 30)} {insults[id % 3] if id < 30 else ''}") for id in range(300)]
