@@ -79,7 +79,8 @@ def seed_hosts(matched: DataFrame, blocked_words: Sequence[str] = BLOCKED_WORDS)
 def rate_hosts(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """``host``, ``trust``, ``distrust`` and ``blocked``, for all hosts that the seeds' ranks reach.
 
-    A seed keeps its own standing, and one that is listed both ways is blocked.
+    A seed keeps its own standing, and one that is listed both ways is blocked. Ranks are settled when a step moves
+    them, in all, by less than ``tolerance`` times the least distrust that can block a host.
     """
     with Scratch() as scratch:
         links = scratch.keep(links.select("host", "target", "weight").dropna(), "host-links")
@@ -88,7 +89,9 @@ def rate_hosts(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE)
         edges = forward.union(links.select(F.lit("distrust"), "target", "host", "weight"))
         graph = F.when(F.col("trusted"), "trust").otherwise("distrust").alias("graph")
         starts = seeds.select(graph, F.col("host").alias("node"), F.lit(1).alias("weight"))
-        ranks = personalised_ranks(edges, starts, tolerance=tolerance)
+        size = edges.select("node").union(starts.select("node")).distinct().count()
+        # The bound is on the sum of all changes, since many small ones can meet at one host in a later step.
+        ranks = personalised_ranks(edges, starts, tolerance=tolerance * LEAST_RELATIVE_DISTRUST / max(size, 1))
 
         hosts = ranks.groupBy(F.col("node").alias("host")).pivot("graph", ["trust", "distrust"]).sum("rank").fillna(0.0)
         trust, distrust = F.col("trust"), F.col("distrust")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from rosterflow.llm import propagation
-from rosterflow.llm.url_filter import filter_urls, host_links, match_rules, seed_hosts
+from rosterflow.llm.url_filter import filter_urls, host_links, match_rules, rate_hosts, seed_hosts
 from tests.llm.support import cluttered, corpus, table
 from tests.support import plan_of, tuples
 
@@ -93,6 +93,17 @@ def test_distrust_reaches_those_who_link_to_blocked_hosts_but_not_their_victims(
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
 
 
+@pytest.mark.parametrize("farms", [1, 2_000])
+def test_distrust_is_followed_to_its_end_among_many_seeds_even_if_spread_thin_on_the_way(spark, farms):
+    hops = [hop for farm in range(farms) for hop in [("feeder", f"farm{farm}", 1), (f"farm{farm}", "bad", 1)]]
+    blocked = [(host, False) for host in ["bad", *(f"lone{number}" for number in range(10_000))]]
+    links = table(spark, "host string, target string, weight int", hops)
+    rated = rate_hosts(links, table(spark, "host string, trusted boolean", blocked))
+    damping = propagation.DAMPING
+    distrust = pytest.approx(damping**2 / (len(blocked) + damping + damping**2), rel=1e-3)
+    assert tuples(rated.where("host = 'feeder'"), "distrust", "blocked") == [(distrust, True)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "https://plain.test/", "")]])
 def test_without_links_or_seeds_everything_is_allowed(spark, rows):
     assert tuples(filter_urls(corpus(spark, rows, "pages")), "verdict") == [("allow",)] * len(rows)
