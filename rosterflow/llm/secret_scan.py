@@ -7,6 +7,7 @@ learned from language spells words and names in few tokens, but needs almost one
 import base64
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -55,8 +56,9 @@ def find_secrets(docs: DataFrame, vocabulary: bytes, most_per_token: float = MOS
     """``doc_id`` and ``spans``, a list of ``kind``, ``start`` and ``end`` in code points, by start and then by kind.
 
     ``vocabulary`` is the content of a tiktoken rank file. Matches of one kind never overlap; those of different kinds
-    may. A ``random`` span is a long string that no other span covers, that is no known digest, id, number or name made
-    of words, and that has at most ``most_per_token`` characters per token.
+    may. A span is a whole match, so that of an assignment runs from its keyword to the end of its value. A ``random``
+    span is a long string that no other secret covers, that is no known digest, id, number or name made of words, and
+    that has at most ``most_per_token`` characters per token.
 
     There is one row for each input row, whatever its id. A null text is empty, and other columns are ignored.
     """
@@ -64,9 +66,9 @@ def find_secrets(docs: DataFrame, vocabulary: bytes, most_per_token: float = MOS
 
 
 def redact_secrets(docs: DataFrame, vocabulary: bytes, most_per_token: float = MOST_CHARACTERS_PER_TOKEN) -> DataFrame:
-    """The same rows and columns, with ``REDACTION`` in place of each run of spans, and ``n_chars`` kept true.
+    """The same rows and columns, with ``REDACTION`` in place of each run of secrets, and ``n_chars`` kept true.
 
-    Rows without a secret, those with a null text among them, stay as they are.
+    An assignment loses only its value. Rows without a secret, those with a null text among them, stay as they are.
     """
     scanner = once_per_worker(docs.sparkSession, _Scanner, vocabulary, most_per_token)
     redacted = f"redacted_{unique_token()}"
@@ -103,6 +105,15 @@ def _spans(spark: SparkSession, vocabulary: bytes, most_per_token: float) -> Col
     return sliced_udf(spark, lambda texts: scanner().scan(texts), spans)(whole_text())
 
 
+class _Match(NamedTuple):
+    """A span, and where the secret begins within it."""
+
+    kind: str
+    start: int
+    end: int
+    secret_start: int
+
+
 class _Scanner:
     def __init__(self, vocabulary: bytes, most_per_token: float):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
@@ -112,40 +123,41 @@ class _Scanner:
 
     def scan(self, texts: pa.Array) -> pa.Array:
         """The spans of each text."""
-        found = {row: spans for row, _, spans in self._findings(texts)}
+        found = {row: [(m.kind, m.start, m.end) for m in matches] for row, _, matches in self._findings(texts)}
         span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
         return pa.array([found.get(row, []) for row in range(len(texts))], pa.list_(span))
 
     def redact(self, texts: pa.Array) -> pa.Array:
         """Each text without its secrets, or null if it has none."""
         changed = [None] * len(texts)
-        for row, text, spans in self._findings(texts):
+        for row, text, matches in self._findings(texts):
             parts, done = [], 0
-            for _, start, end in spans:
+            for start, end in sorted((match.secret_start, match.end) for match in matches):
                 if start > done or not parts:
                     parts += [text[done:start], REDACTION]
                 done = max(done, end)
             changed[row] = "".join([*parts, text[done:]])
         return pa.array(changed, pa.string())
 
-    def _findings(self, texts: pa.Array) -> Iterator[tuple[int, str, list[tuple[str, int, int]]]]:
+    def _findings(self, texts: pa.Array) -> Iterator[tuple[int, str, list[_Match]]]:
         # Arrow tells in one linear pass which texts have a match at all; only those become Python strings.
         anything = "|".join(f"(?:{pattern})" for pattern, _ in PATTERNS.values())
         for row in np.flatnonzero(pc.match_substring_regex(texts, anything)).tolist():
             text = texts[row].as_py()
-            if spans := self._spans_of(text):
-                yield row, text, spans
+            if matches := self._matches_in(text):
+                yield row, text, matches
 
-    def _spans_of(self, text: str) -> list[tuple[str, int, int]]:
-        spans, covered = [], np.zeros(len(text), bool)
+    def _matches_in(self, text: str) -> list[_Match]:
+        matches, covered = [], np.zeros(len(text), bool)
         for kind, (pattern, least) in self._patterns.items():
-            for start, end in (match.span(pattern.groups) for match in pattern.finditer(text)):
+            for match in pattern.finditer(text):
+                start, end = match.span(pattern.groups)
                 if kind == "random" and (covered[start:end].all() or not self._is_random(text[start:end])):
                     continue
                 if end - start >= least:
-                    spans.append((kind, start, end))
+                    matches.append(_Match(kind, *match.span(), start))
                     covered[start:end] = True
-        return sorted(spans, key=lambda span: span[1])
+        return sorted(matches, key=lambda match: match.start)
 
     def _is_random(self, candidate: str) -> bool:
         rest = _PUBLIC_VALUES.sub("", candidate).rstrip("=")

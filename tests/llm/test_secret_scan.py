@@ -24,7 +24,7 @@ def vocabulary():
 
 def plain_spans(text: str | None) -> list[tuple]:
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *m.span(2)) for m in re.finditer(assignment, text or "", re.I | re.A) if len(m[2]) >= 6]
+    spans = [("assign", *m.span()) for m in re.finditer(assignment, text or "", re.I | re.A) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text or "") if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text or "") if len(m[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -37,10 +37,21 @@ def spans_by_row(spark, rows, vocabulary) -> list[tuple]:
 
 def test_spans_count_code_points_and_are_ordered_by_start_and_kind(spark, vocabulary):
     text = f"🙂 Token = '{'ab12' * 6}' AKIA{'X' * 16} passwd:short {JUMBLE}"
-    expected = [("assign", 11, 35), ("hex", 11, 35), ("access", 37, 57), ("random", 71, 95)]
+    expected = [("assign", 2, 35), ("hex", 11, 35), ("access", 37, 57), ("random", 71, 95)]
     assert spans_by_row(spark, [(1, text)], vocabulary) == [(1, expected)]
 
 
+def test_an_assignment_is_listed_from_its_keyword_but_loses_only_its_value(spark, vocabulary, tmp_path):
+    # These credentials are made up for the test.
+    docs = corpus(spark, [(1, f'é "DB_PassWord": "hunter22", token=short apikey=AKIA{"X" * 16}')])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:6:26,assign:41:68,access:48:68"
+    digest = hashlib.sha256(listed.encode()).hexdigest()
+    assert tuples(document_secrets(spark, str(tmp_path))) == [(1, 2, 1, 0, digest, listed, 0)]
+    redacted = 'é "DB_PassWord": "[SECRET]", token=short apikey=[SECRET]'
+    assert tuples(redact_secrets(docs, vocabulary), "text") == [(redacted,)]
+
+
 def test_patterns_equal_a_plain_scan_on_jumbled_and_odd_texts(spark, vocabulary):
     chance = random.Random(1)
     parts = [*"token SeCreT apikey API_KEY toKen ſecret AKIA ABCDEFGH 0123abcd é 🙂 = = : ' \"".split(), " ", "\n"]
