@@ -28,6 +28,10 @@ from rosterflow.streaming.runtime import Pace, StreamRunner
 from rosterflow.workspace import Workspace
 
 _MAX_REQUESTS_PER_BATCH = 1_000_000
+# Every batch takes the same jobs to publish and consume, so a pass without a deadline aims at a few large ones.
+_BATCHES_PER_PASS = 4
+# Bounds both what a batch caches and what is fetched again after a crash in the middle of one.
+_MAX_WAVES_PER_BATCH = 64
 
 
 def endless_requests(spark: SparkSession, url: str, per_batch: int = 100) -> DataFrame:
@@ -39,12 +43,17 @@ def endless_requests(spark: SparkSession, url: str, per_batch: int = 100) -> Dat
     return ticks.select(request_id.alias("request_id"), F.lit(url).alias("url"))
 
 
-def queued(requests: DataFrame, folder: str, fetcher: Fetcher) -> DataFrame:
-    """Copy what a stream of requests has so far into small files, and stream those one wave of tasks at a time."""
+def queued(requests: DataFrame, folder: str, fetcher: Fetcher, batches: int | None = None) -> DataFrame:
+    """Copy what a stream of requests has so far into small files, and stream those one wave of tasks at a time.
+
+    For a run without a deadline, ``batches`` bundles the waves into about that many, or more for a huge backlog.
+    """
     spark, files = requests.sparkSession, f"{folder}/requests"
     gathered = requests.coalesce(spark.sparkContext.defaultParallelism)
     StreamRunner(f"{folder}/progress").append_to(gathered, files, maxRecordsPerFile=fetcher.requests_per_task)
-    return stream_parquet(spark, files, dict(requests.dtypes), files_per_batch=fetcher.tasks_at_once(spark))
+    at_once = fetcher.tasks_at_once(spark)
+    waves = SharedPath(spark, files).file_count() // (at_once * batches) + 1 if batches else 1
+    return stream_parquet(spark, files, dict(requests.dtypes), at_once * min(waves, _MAX_WAVES_PER_BATCH))
 
 
 class _OutOfTime(Exception):
@@ -53,7 +62,7 @@ class _OutOfTime(Exception):
 
 @dataclass(frozen=True)
 class Poller:
-    """Fetches a stream of small batches of requests, keeps the responses, and publishes the usable ones to ``topic``.
+    """Fetches a stream of requests batch by batch, keeps the responses, and publishes the usable ones to ``topic``.
 
     Users get random ids. Their secret is kept beside the checkpoint, so a redone batch keeps its ids.
     """
@@ -68,6 +77,8 @@ class Poller:
 
         No request starts after the deadline, and whatever was fetched before it is published before this returns. The
         next run with the same checkpoint begins with the requests that this one did not get to.
+
+        A batch is fetched as one wave of tasks, so keep it small. With infinite ``seconds`` it may have any size.
         """
         make_id = partial(random_id, secret=_kept_secret(requests.sparkSession, runner.checkpoint))
         producer = Producer(self.topic, self.rejects, make_id)
@@ -98,8 +109,12 @@ class Poller:
             return kept.where(~F.col("error").eqNullSafe(NOT_SENT))
 
         earlier = len(SharedPath(spark, folder).child_names())
-        unsent = requests.join(answers("*"), "request_id", "left_anti") if earlier else requests
-        self.fetcher.fetch(unsent, deadline).write.parquet(f"{folder}/{earlier}")
+        # Ids take so little room on disk that Spark would broadcast those of even the largest batch.
+        unsent = requests.join(answers("*").hint("merge"), "request_id", "left_anti") if earlier else requests
+        if math.isinf(deadline):
+            self.fetcher.fetch_into(unsent, f"{folder}/{earlier}")
+        else:
+            self.fetcher.fetch(unsent, deadline).write.parquet(f"{folder}/{earlier}")
         for attempt in range(earlier + 1):
             publish = partial(producer.publish, answers(attempt), f"{name}-{attempt}")
             run_once(spark, f"{folder}/{attempt}/_published", publish)
@@ -117,11 +132,11 @@ def _last_finished_batch(query: StreamingQuery) -> int:
     return max((report.batchId for report in query.recentProgress if "addBatch" in report.durationMs), default=-1)
 
 
-def _recorded_requests(workspace: Workspace, data_dir: str, fetcher: Fetcher) -> DataFrame:
+def _recorded_requests(workspace: Workspace, data_dir: str, fetcher: Fetcher, batches: int | None = None) -> DataFrame:
     requests = stream_table(workspace.spark, data_dir, "api_requests").select("request_id", "url")
     if fetcher.transport is replay:
         requests = with_recordings(requests, read_table(workspace.spark, data_dir, "api_responses"))
-    return queued(requests, workspace.path("queue"), fetcher)
+    return queued(requests, workspace.path("queue"), fetcher, batches)
 
 
 def timed_live_ingest(
@@ -161,7 +176,7 @@ def poll_and_store_users(
     workspace.once("script", lambda: SharedPath(spark, workspace.path("setup.cql")).create_text(script))
     topic = (topic or workspace.topic()).create()
     poller = Poller(fetcher, topic, workspace.rejected_responses(), workspace.path("responses"))
-    poll = partial(poller.run, _recorded_requests(workspace, data_dir, fetcher), seconds=math.inf)
+    poll = partial(poller.run, _recorded_requests(workspace, data_dir, fetcher, _BATCHES_PER_PASS), seconds=math.inf)
 
     consumer = Consumer((table or workspace.table()).ensure(), workspace.dead_letters())
     with workspace.runner(Pace("2 seconds")).started(topic.stream(), consumer.write) as consuming:

@@ -163,6 +163,24 @@ def test_two_passes_give_two_users_for_each_profile_even_if_a_crash_repeats_mess
     assert "uuid PRIMARY KEY" in Path(workspace.path("setup.cql")).read_text()
 
 
+@pytest.mark.parametrize(("concurrency", "backlog"), [(None, 400), (2, 70)])
+def test_a_long_pass_takes_few_batches_and_still_fetches_in_small_tasks(
+    spark, workspace, tmp_path, concurrency, backlog
+):
+    body = response(0, profile(email="REQUEST", phone="TASK"))["body"]
+
+    def transport(asked, timeout):
+        task = TaskContext.get().taskAttemptId()
+        return 200, body.replace("REQUEST", str(asked["request_id"])).replace("TASK", str(task))
+
+    folder = data_folder(tmp_path, api_requests=map(request, range(backlog)))
+    fetcher = Fetcher(transport, concurrency=concurrency, requests_per_task=5)
+    users = poll_and_store_users(spark, folder, passes=1, fetcher=fetcher, work_dir=workspace.root)
+    assert sorted(int(number) for (number,) in tuples(users, "email")) == list(range(backlog))
+    assert len(list(Path(workspace.path("responses")).iterdir())) == 4
+    assert max(size for _, size in tuples(users.groupBy("phone").count())) < 15
+
+
 @pytest.mark.parametrize("concurrency", [None, 2])
 def test_a_lost_task_would_repeat_only_a_few_requests(spark, workspace, concurrency):
     fetcher = Fetcher(lambda *_: (200, str(TaskContext.get().taskAttemptId())), 1, concurrency, requests_per_task=50)
