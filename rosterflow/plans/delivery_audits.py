@@ -35,7 +35,8 @@ def delivery_traces(requests: DataFrame, responses: DataFrame, messages: DataFra
     """
     fingerprint = digest(*FINGERPRINT).alias("fingerprint")
     fetched = flat_records(responses).select("request_id", fingerprint).distinct()
-    asked = fetched.join(requests.select("request_id", "run_id", "requested_at"), "request_id")
+    # Requests compress so well that their size on disk would let Spark broadcast millions of them.
+    asked = fetched.join(requests.select("request_id", "run_id", "requested_at").hint("merge"), "request_id")
     sent = with_commit_time(valid_messages(messages, FINGERPRINT).select(*MESSAGE_ORDER, fingerprint), commits)
     deliveries = sent.select("fingerprint", F.struct(*MESSAGE_ORDER, "committed_at").alias("delivery"))
 

@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from rosterflow.plans import loading, privacy, reports, responses, stages, topic_audits
+from rosterflow.plans import delivery_audits, loading, privacy, reports, responses, stages, topic_audits
 from rosterflow.sources.recorded import read_table
 from rosterflow.sources.topics import FolderTopic
 from tests.support import deliver, message, plan_of
@@ -37,6 +37,18 @@ def test_copies_are_thinned_before_the_join_that_erases_rows(spark, recorded_dat
     assert plan.index("WindowGroupLimit") < plan.index("Exchange")
 
 
+def test_tracing_broadcasts_no_requests_however_small_they_look(spark, awkward_data, monkeypatch):
+    slice_by_sample, plans = delivery_audits.slice_by_sample, []
+
+    def recording(events, *rest):
+        plans.append(plan_of(events, "simple"))
+        return slice_by_sample(events, *rest)
+
+    monkeypatch.setattr(delivery_audits, "slice_by_sample", recording)
+    delivery_audits.trace_profile_delivery(spark, awkward_data)
+    assert re.findall(r"(\w+Join) \[request_id", plans[0]) == ["SortMergeJoin"]
+
+
 def test_other_topics_are_left_out_by_the_scan(spark, recorded_data):
     assert "EqualTo(topic,users_created)" in plan_of(stages.current_users(spark, recorded_data))
 
