@@ -1,25 +1,28 @@
 """What a stream remembers of earlier batches, so that a batch costs its own size and never that of a table.
 
 The memories are streaming aggregates over keys and small values, to be run in update mode. Payloads bypass them: they
-travel ``beside`` a memory's verdicts, and each batch picks its ``chosen_rows`` by a join.
+travel ``beside`` a memory's verdicts, and each batch picks its ``chosen_rows`` in one shuffle.
 """
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.internal import InternalFunction
 
-from rosterflow.operators.latest import one_per_key
 from rosterflow.operators.messages import message_version
 from rosterflow.schema import MESSAGE_ORDER
-from rosterflow.session import cached, shuffle_width, ship_with_tasks
+from rosterflow.session import cached, default_settings, shuffle_width, ship_with_tasks
 from rosterflow.streaming.dedup import first_of_each
 
 ship_with_tasks(__name__)
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+# What a task reads from the source takes several times that room in a shuffle, and more again in the cache.
+_PARTS_PER_SOURCE_TASK = 16
+
 
 def new_keys(stream: DataFrame, key: Sequence[str], among: DataFrame | None = None) -> DataFrame:
     """Each ``key`` in the first batch that has it; with ``among``, only if that stream has delivered it by then."""
@@ -59,11 +62,44 @@ def beside(verdicts: DataFrame, rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def chosen_rows(batch: DataFrame, key: Sequence[str]) -> Iterator[DataFrame]:
-    """For the duration of a block: one row for each ``key`` that has a verdict, with that verdict's other columns."""
-    with cached(batch):
-        rows, verdicts = (batch.where(F.isnotnull(side)).select(f"{side}.*") for side in ("row", "verdict"))
-        with cached(one_per_key(rows, key).join(verdicts, list(key))) as chosen:
-            yield chosen
+    """For the duration of a block: one row for each ``key`` that has a verdict, with that verdict's other columns.
+
+    A batch has at most one verdict for a key. Keys that hold a null match nothing.
+    """
+
+    def values(side: str, column: str) -> list[Column]:
+        return [F.col(column)[name].alias(name) for name in batch.schema[side].dataType.names if name not in key]
+
+    keys = (F.coalesce(F.col("row")[name], F.col("verdict")[name]).alias(name) for name in key)
+    keyed = batch.select(*keys, *values("row", "row"), F.col("verdict").alias("_verdict")).dropna(subset=list(key))
+    # A verdict ranks first and its row second. Spark applies that limit before the shuffle too, which thins hot keys.
+    order = Window.partitionBy(*key).orderBy(F.isnull("_verdict")).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = keyed.withColumns({"_rank": F.row_number().over(order), "_first": F.first("_verdict").over(order)})
+    paired = ranked.where("_rank = 2 AND _first IS NOT NULL").select("*", *values("verdict", "_first"))
+    with _tasks_by_size(batch), cached(paired.drop("_verdict", "_rank", "_first")) as chosen:
+        yield chosen
+
+
+@contextmanager
+def _tasks_by_size(batch: DataFrame) -> Iterator[None]:
+    """Within a block, cut shuffles by their bytes rather than into as many tasks as the state has partitions.
+
+    A stream turns adaptive execution off for the sake of its state, which a batch's further steps do not touch.
+    """
+    spark, width = batch.sparkSession, shuffle_width(batch.sparkSession)
+    parts = max(width, _PARTS_PER_SOURCE_TASK * (batch.rdd.getNumPartitions() - width))
+    sizing = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(parts),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    }
+    adaptive = spark.conf.get(_ADAPTIVE)
+    spark.conf.set(_ADAPTIVE, "true")
+    try:
+        with default_settings(spark, sizing):
+            yield
+    finally:
+        spark.conf.set(_ADAPTIVE, adaptive)
 
 
 def _latest_of_each(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from rosterflow.sources.topics import FolderTopic
 from rosterflow.streaming import activity, cutoff, derived, monitors, patching, producer, resends
 from rosterflow.streaming.dedup import settings_for
+from rosterflow.streaming.memory import beside, chosen_rows
 from rosterflow.streaming.runtime import StreamRunner
-from tests.support import data_folder, deliver, message, plan_of, uid, user
+from tests.support import data_folder, deliver, message, plan_of, tuples, uid, user
 
 BATCH_KEYS = 5_000
 
@@ -43,6 +45,29 @@ def test_a_second_batch_reads_only_its_own_messages(spark, workspace, tmp_path,
     assert BATCH_KEYS <= sum(rows for stage, rows in rows_scanned(spark).items() if stage > last_stage) < 3 * BATCH_KEYS
 
 
+def test_a_large_batch_is_forwarded_by_more_tasks_than_the_state_has_partitions(spark, workspace, tmp_path):
+    session = spark.newSession()
+    for setting in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"):
+        session.conf.set(f"spark.sql.adaptive.{setting}", "32k")
+    for partition in range(2):
+        copies = (message(n, {"id": uid(n)}, partition=partition) for n in range(BATCH_KEYS))
+        deliver(tmp_path, "topic_messages", copies)
+    source, clean = FolderTopic(session, str(tmp_path)), workspace.topic("clean")
+    forwarded = resends.stream_drop_resends(session, str(tmp_path), workspace.root, source, clean)
+    assert tuples(forwarded, "id") == [(uid(n),) for n in range(BATCH_KEYS)]
+    sent_by_task = [size for _, size in tuples(clean.read().groupBy("msg_partition").count())]
+    assert sum(sent_by_task) == BATCH_KEYS and max(sent_by_task) < BATCH_KEYS / 10
+
+
+def test_rows_meet_their_verdicts_in_one_shuffle_before_which_copies_are_thinned(spark):
+    rows = spark.createDataFrame([*[(1, "a"), (2, "b"), (None, "c")] * 50, (3, "d")], "key int, payload string")
+    verdicts = spark.createDataFrame([(1, "x"), (3, None), (4, "y"), (None, "z")], "key int, note string")
+    with chosen_rows(beside(verdicts, rows), ["key"]) as chosen:
+        plan = plan_of(chosen, "simple")
+        assert (chosen.columns, tuples(chosen)) == (["key", "payload", "note"], [(1, "a", "x"), (3, "d", None)])
+    assert re.findall("Exchange|WindowGroupLimit", plan) == ["WindowGroupLimit", "Exchange", "WindowGroupLimit"]
+
+
 def test_a_lookup_by_email_reads_one_bucket(spark, awkward_data):
     found = derived.stream_email_lookup(spark, awkward_data).where("email_key = 'u1@mail.example'")
     assert "SelectedBucketsCount: 1 out of" in plan_of(found)
